@@ -1,0 +1,120 @@
+"""The map side of a training pass: sums of residuals over one batch of rows.
+
+Tallies of different batches simply add up, so rows may be spread over any number of tasks.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from lagwise.models.trees import move_right
+from lagwise.operators.windows import lagged_view
+
+# Few enough rows that their bin numbers stay in the processor's cache.
+_ROWS_PER_STEP = 512
+
+
+class Request(NamedTuple):
+    """What a model wants to know from the next pass over all its rows."""
+
+    splits: list[list[tuple[int, int, int, bool]]]
+    """Leaf, feature, code and missing-goes-right of each split, for finished and then growing trees."""
+    values: list[np.ndarray]
+    """The leaf values of the finished trees."""
+    closing: bool
+    """Whether the first unfinished tree is fully grown and needs its leaf totals."""
+    questions: list[tuple[int, list[np.ndarray], list[int]]]
+    """Per growing tree: its number, the leaf values it assumes for the trees just before it, and the
+    leaves whose histograms it needs."""
+
+    @property
+    def settled(self) -> int:
+        """How many trees have final values that every question builds on."""
+        return min((tree - len(assumed) for tree, assumed, _ in self.questions), default=len(self.values))
+
+    def without(self, count: int) -> Request:
+        """The request for rows whose targets already had the first ``count`` trees subtracted."""
+        questions = [(tree - count, assumed, leaves) for tree, assumed, leaves in self.questions]
+        return Request(self.splits[count:], self.values[count:], self.closing, questions)
+
+
+# Histograms by leaf asked for, feature and code: the weighted residual sum plus 1j times the weight sum.
+# Leaf totals by statistic (count, and weighted sums of 1, r and r²), by fit or validation rows, and by leaf.
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+class Residuals:
+    """One model's residuals on consecutive rows. Work done for one request is kept for the next.
+
+    Every row from ``window_size`` on is the target of the rows before it, unless its target is NaN.
+    A lag feature is a shifted view of its column, so windows are never stored or sent.
+    """
+
+    def __init__(
+        self, codes: np.ndarray, targets: np.ndarray, weights: np.ndarray, held_out: np.ndarray, window_size: int, bins: int
+    ):
+        targets, self._weights, held_out = targets[window_size:], weights[window_size:], held_out[window_size:]
+        present = ~np.isnan(targets)
+        self._fits, self._validates = present & ~held_out, present & held_out
+        self._residuals = np.where(present, targets, 0.0)
+        by_column = np.ascontiguousarray(codes.T)
+        self._features = [column[lag : lag + len(targets)] for lag in range(window_size) for column in by_column]
+        offsets = np.arange(len(self._features)) * bins
+        self._cells = lagged_view(codes, window_size)[:-1] + offsets.astype(np.min_scalar_type(offsets[-1] + bins))
+        self._bins, self._applied = bins, 0
+        self._routed: dict[int, tuple[np.ndarray, int]] = {}
+
+    def remaining(self, request: Request) -> np.ndarray:
+        """What the request's settled trees leave of each window's target."""
+        self._subtract_trees(request, request.settled)
+        return np.where(self._fits | self._validates, self._residuals, np.nan)
+
+    def tally(self, request: Request) -> Tally:
+        asked = sum(len(leaves) for _, _, leaves in request.questions)
+        histograms = np.zeros((asked, len(self._features), self._bins), np.complex128)
+        unfilled = iter(histograms)
+        for tree, assumed, leaves in request.questions:
+            self._subtract_trees(request, tree - len(assumed))
+            for leaf in leaves:
+                rows = ((self._leaves(request, tree) == leaf) & self._fits).nonzero()[0]
+                residuals = self._residuals.take(rows)
+                for earlier, values in enumerate(assumed, start=tree - len(assumed)):
+                    residuals -= values.take(self._leaves(request, earlier).take(rows))
+                self._fill(next(unfilled).reshape(-1), rows, residuals)
+        return histograms, self._leaf_totals(request) if request.closing else np.zeros(0)
+
+    def _fill(self, histogram: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> None:
+        amounts = (residuals + 1j) * self._weights.take(rows)
+        for start in range(0, len(rows), _ROWS_PER_STEP):
+            step = slice(start, start + _ROWS_PER_STEP)
+            cells = self._cells.take(rows[step], axis=0)
+            np.add.at(histogram, cells.ravel().astype(np.intp), amounts[step].repeat(cells.shape[1]))
+
+    def _leaf_totals(self, request: Request) -> np.ndarray:
+        tree = len(request.values)
+        self._subtract_trees(request, tree)
+        width = len(request.splits[tree]) + 1
+        slots = self._leaves(request, tree) + self._validates * width
+        counted = self._fits | self._validates
+        weights = self._weights * counted
+        amounts = (counted, weights, weights * self._residuals, weights * self._residuals**2)
+        sums = np.array([np.bincount(slots, amount, 2 * width) for amount in amounts])
+        return sums.reshape(len(amounts), 2, width)
+
+    def _subtract_trees(self, request: Request, count: int) -> None:
+        for tree in range(self._applied, count):
+            self._residuals -= request.values[tree].take(self._leaves(request, tree))
+            del self._routed[tree]
+        self._applied = max(self._applied, count)
+
+    def _leaves(self, request: Request, tree: int) -> np.ndarray:
+        leaves, done = self._routed.get(tree) or (np.zeros(len(self._residuals), np.uint8), 0)
+        splits = request.splits[tree]
+        for new_leaf, (leaf, feature, code, missing_right) in enumerate(splits[done:], start=done + 1):
+            codes = self._features[feature]
+            # Subtracting one wraps the missing code around to the top.
+            move_right(leaves, codes - 1 >= code if missing_right else codes > code, leaf, new_leaf)
+        self._routed[tree] = leaves, len(splits)
+        return leaves
