@@ -68,22 +68,25 @@ class Residuals:
 
     def remaining(self, request: Request) -> np.ndarray:
         """What the request's settled trees leave of each window's target."""
-        self._subtract_trees(request, request.settled)
+        self._settle(request)
         return np.where(self._fits | self._validates, self._residuals, np.nan)
 
     def tally(self, request: Request) -> Tally:
         asked = sum(len(leaves) for _, _, leaves in request.questions)
         histograms = np.zeros((asked, len(self._features), self._bins), np.complex128)
         unfilled = iter(histograms)
+        self._settle(request)
+        after = {self._applied: self._residuals}
+        for tree in range(self._applied, len(request.values)):
+            after[tree + 1] = after[tree] - request.values[tree].take(self._leaves(request, tree))
         for tree, assumed, leaves in request.questions:
-            self._subtract_trees(request, tree - len(assumed))
             for leaf in leaves:
                 rows = ((self._leaves(request, tree) == leaf) & self._fits).nonzero()[0]
-                residuals = self._residuals.take(rows)
+                residuals = after[tree - len(assumed)].take(rows)
                 for earlier, values in enumerate(assumed, start=tree - len(assumed)):
                     residuals -= values.take(self._leaves(request, earlier).take(rows))
                 self._fill(next(unfilled).reshape(-1), rows, residuals)
-        return histograms, self._leaf_totals(request) if request.closing else np.zeros(0)
+        return histograms, self._leaf_totals(request, after[len(request.values)]) if request.closing else np.zeros(0)
 
     def _fill(self, histogram: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> None:
         amounts = (residuals + 1j) * self._weights.take(rows)
@@ -92,22 +95,21 @@ class Residuals:
             cells = self._cells.take(rows[step], axis=0)
             np.add.at(histogram, cells.ravel().astype(np.intp), amounts[step].repeat(cells.shape[1]))
 
-    def _leaf_totals(self, request: Request) -> np.ndarray:
+    def _leaf_totals(self, request: Request, residuals: np.ndarray) -> np.ndarray:
         tree = len(request.values)
-        self._subtract_trees(request, tree)
         width = len(request.splits[tree]) + 1
         slots = self._leaves(request, tree) + self._validates * width
         counted = self._fits | self._validates
         weights = self._weights * counted
-        amounts = (counted, weights, weights * self._residuals, weights * self._residuals**2)
+        amounts = (counted, weights, weights * residuals, weights * residuals**2)
         sums = np.array([np.bincount(slots, amount, 2 * width) for amount in amounts])
         return sums.reshape(len(amounts), 2, width)
 
-    def _subtract_trees(self, request: Request, count: int) -> None:
-        for tree in range(self._applied, count):
+    def _settle(self, request: Request) -> None:
+        for tree in range(self._applied, request.settled):
             self._residuals -= request.values[tree].take(self._leaves(request, tree))
             del self._routed[tree]
-        self._applied = max(self._applied, count)
+        self._applied = request.settled
 
     def _leaves(self, request: Request, tree: int) -> np.ndarray:
         leaves, done = self._routed.get(tree) or (np.zeros(len(self._residuals), np.uint8), 0)

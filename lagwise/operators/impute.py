@@ -35,9 +35,9 @@ def interpolate_holes(series: SeriesFrame) -> DataFrame:
     def known(position: Column, value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*named(index=position, value=value)))
 
-    bounded = series.groups.scan(
-        cells, ["row_index"], ["column_name"], a=LastBefore(known(index - 1, previous)), b=FirstAfter(known(index, own))
-    )
+    left, right = known(index - 1, previous), known(index, own)
+    scanned = series.groups.scan(cells, ["row_index"], ["column_name"], a=LastBefore(left), b=FirstAfter(right))
+    bounded = scanned.withColumn("a", F.coalesce(left, "a"))
     rise, run = F.col("b.value") - F.col("a.value"), F.col("b.index") - F.col("a.index")
     filled_value = F.col("a.value") + rise * (index - F.col("a.index")) / run
     gap_length = F.coalesce("b.index", "n_rows") - F.coalesce("a.index", F.lit(-1)) - 1

@@ -64,6 +64,12 @@ class SeriesFrame:
     def slots(self) -> list[str]:
         return [_slot(index) for index in range(len(self.names))]
 
+    @property
+    def other_columns(self) -> list[str]:
+        """The columns that are carried along but are neither key, order nor value."""
+        own = {*self.keys, *self.order, *self.slots, "_position", "_length"}
+        return [name for name in self.rows.columns if name not in own]
+
     @property
     def column_keys(self) -> list[str]:
         """The key of a result that has one row per series and column."""
@@ -85,9 +91,8 @@ class SeriesFrame:
         return SeriesFrame.of(self.to_frame(), self.order, self.keys, columns, self.known_groups)
 
     def narrowed(self) -> SeriesFrame:
-        """The same series without the columns that are neither key, order nor value."""
-        numbering = [name for name in ("_position", "_length") if name in self.rows.columns]
-        return replace(self, rows=self.rows.select(*self.keys, *self.order, *self.slots, *numbering))
+        """The same series without the :attr:`other_columns`."""
+        return replace(self, rows=self.rows.drop(*self.other_columns))
 
     def to_frame(self) -> DataFrame:
         """The rows with the value columns under their own names."""

@@ -5,5 +5,5 @@ FROM (
     SELECT *,
         rank() OVER (pair ORDER BY x) + count(*) OVER (pair ORDER BY x) AS x_rank,
         rank() OVER (pair ORDER BY y) + count(*) OVER (pair ORDER BY y) AS y_rank
-    FROM cell_pairs WINDOW pair AS (PARTITION BY series_id, column_a, column_b))
+    FROM cell_pairs WHERE column_a < column_b WINDOW pair AS (PARTITION BY series_id, column_a, column_b))
 GROUP BY ALL

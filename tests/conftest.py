@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lagwise.session import GROUP_LIMIT_SETTING, local_session
+from tests.odd_tables import all_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,17 @@ def both_paths(request, set_group_limit):
     """Run a test once with every group in one piece, and once with those above 40 rows split."""
     if request.param == "split":
         set_group_limit(40)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in all_tables().items():
+        write_table(folder, name, rows[::2], part=0)
+        write_table(folder, name, rows[1::2], part=1)
+    return str(folder)
+
+
+@pytest.fixture(params=["odd_tables", "small_tables"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(request.param)
