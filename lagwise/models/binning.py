@@ -8,11 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagwise.operators.kernels import columns_matrix, map_groups
+from lagwise.operators.kernels import Columns, Group, map_groups
 
 _SIGNIFICANT_BITS = 11
 
@@ -49,10 +48,10 @@ def fit_cuts(rows: DataFrame, bins: int) -> tuple[list[np.ndarray], int]:
     rounded = F.coalesce(F.rint(F.try_divide(value, unit)) * unit, value * 0).alias("value")
     counted = rows.select(F.posexplode("values").alias("column", "value")).groupBy("column", rounded).count()
 
-    def kernel(table: pa.Table) -> dict:
-        values, counts = columns_matrix(table.sort_by("value"), ["value", "count"])
+    def kernel(group: Group) -> Columns:
+        values, counts = group.columns(["value", "count"])
         present = ~np.isnan(values)
         return {"cuts": [cut_points(values[present], counts[present], bins)], "n_rows": [int(counts.sum())]}
 
-    columns = sorted(map_groups(counted, ["column"], kernel, "cuts array<double>, n_rows bigint").collect())
+    columns = sorted(map_groups(counted, ["column"], kernel, "cuts array<double>, n_rows bigint", ["value"]).collect())
     return [np.array(column.cuts) for column in columns], columns[0].n_rows if columns else 0

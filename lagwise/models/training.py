@@ -16,7 +16,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from lagwise.models import binning
 from lagwise.models.boosting import Booster
 from lagwise.models.tally import Request, Residuals, Tally
 from lagwise.models.trees import Model
-from lagwise.operators.kernels import arrays_matrix, map_groups
+from lagwise.operators.kernels import Columns, Group, arrays_matrix, map_groups
 from lagwise.operators.series import SeriesFrame
 from lagwise.session import CONCURRENT_JOBS, concurrently
 from lagwise.settings import BoostSettings, Settings
@@ -64,7 +63,7 @@ def train_columns(series: SeriesFrame, values: Column, weight: Column, held_out:
     if not n_windows:
         return []
     schema = "codes binary, weights binary, held_out binary, " + ", ".join(f"target{n} binary" for n in range(len(cuts)))
-    pieces = materialize(map_groups(rows, series.block_keys, partial(_pack, cuts=cuts, window_size=window_size), schema))
+    pieces = materialize(map_groups(rows, series.block_keys, partial(_pack, cuts=cuts, window_size=window_size), schema, ["row_index"]))
 
     # Models train side by side. Half as many tasks again as cores keep these busy while splits are chosen.
     busy_cores = math.ceil(1.5 * spark.sparkContext.defaultParallelism / min(len(cuts), CONCURRENT_JOBS))
@@ -80,12 +79,11 @@ def train_columns(series: SeriesFrame, values: Column, weight: Column, held_out:
     return concurrently(spark, train, range(len(cuts)))
 
 
-def _pack(block: pa.Table, cuts: Sequence[np.ndarray], window_size: int) -> dict:
+def _pack(block: Group, cuts: Sequence[np.ndarray], window_size: int) -> Columns:
     """Cut a block into pieces that start with the rows before their first window, so any can follow any."""
-    block = block.sort_by("row_index")
-    values, weights = arrays_matrix(block["values"]), block["weight"].to_numpy()
+    values, weights = arrays_matrix(block.arrow("values")), block["weight"]
     used = ~np.isnan(weights)
-    rows = {"codes": binning.encode(values, cuts), "weights": np.nan_to_num(weights), "held_out": block["held_out"].to_numpy()}
+    rows = {"codes": binning.encode(values, cuts), "weights": np.nan_to_num(weights), "held_out": block["held_out"]}
     targets = used.nonzero()[0]
     spans = [
         slice(run[0] - window_size, run[-1] + 1)

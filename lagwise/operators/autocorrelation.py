@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagwise.functions import statistics
 from lagwise.functions.columns import clip, named
 from lagwise.operators.correlation import RANKING_DECIMALS
-from lagwise.operators.kernels import columns_matrix, map_groups, matrix_arrays
+from lagwise.operators.kernels import Columns, Group
 from lagwise.operators.series import SeriesFrame
 from lagwise.operators.windows import feature_names, lagged_view
 from lagwise.settings import WINDOW_SIZE
@@ -29,16 +28,16 @@ def autocorrelation(series: SeriesFrame, max_lag: int = MAX_LAG, least_range: fl
     """
     slots = series.slots
 
-    def lag_products(block: pa.Table) -> dict:
-        values, overlap = _ordered_values(block, slots)
-        n = block["n_rows"][0].as_py()
+    def lag_products(block: Group) -> Columns:
+        values, n = block.columns(slots), int(block["n_rows"][0])
         lags = min(max_lag, n // 4)
-        padded = np.pad(np.nan_to_num(values), ((0, 0), (lags, 0)))[:, overlap:]
-        sums = np.array([np.correlate(column, column[lags:])[::-1] for column in padded])
-        return {"_column": range(len(slots)), "n": [n] * len(slots), "_sums": matrix_arrays(sums)}
+        padded = np.zeros((len(slots), lags + len(block)))
+        np.copyto(padded[:, lags:], values, where=~np.isnan(values))
+        sums = [np.correlate(column, column[lags:])[::-1] for column in padded[:, block["_overlap"].sum() :]]
+        return {"_column": range(len(slots)), "n": [n] * len(slots), "_sums": sums}
 
     blocks = _centred_blocks(series, max_lag, least_range)
-    sums = map_groups(blocks, series.block_keys, lag_products, "_column int, n bigint, _sums array<double>").select(
+    sums = series.map_blocks(blocks, lag_products, "_column int, n bigint, _sums array<double>").select(
         *series.keys,
         series.name_at(F.col("_column")).alias("column_name"),
         "n",
@@ -67,15 +66,15 @@ def strongest_lag_features(series: SeriesFrame, window_size: int = WINDOW_SIZE,
     """For each target column, the ``top`` lag features by absolute Pearson correlation ``r``."""
     slots, width = series.slots, len(series.names)
 
-    def co_moments(block: pa.Table) -> dict:
-        rows = _ordered_values(block, slots)[0].T
+    def co_moments(block: Group) -> Columns:
+        rows = block.columns(slots).T
         features = lagged_view(rows, window_size)[:-1]
         parts = np.hstack([_co_moments(features, target) for target in rows[window_size:].T])
         target, feature = np.divmod(np.arange(parts.shape[1]), window_size * width)
         return {"_target": target, "_feature": feature, **dict(zip(_CO_MOMENTS, parts))}
 
     schema = "_target int, _feature int, " + ", ".join(f"{name} double" for name in _CO_MOMENTS)
-    parts = map_groups(_centred_blocks(series, window_size), series.block_keys, co_moments, schema)
+    parts = series.map_blocks(_centred_blocks(series, window_size), co_moments, schema)
     parts = parts.where(F.col("n") > 0)
     if series.groups.has_large:
         parts = _merge_co_moments(parts, [*series.keys, "_target", "_feature"])
@@ -110,13 +109,7 @@ def _centred_blocks(series: SeriesFrame, lookback: int, least_range: float = 0.0
     means = series.rows.groupBy(*series.keys).agg(*map(centre, series.slots))
     deviations = {slot: F.col(slot) - F.col(f"{slot}_mean") for slot in series.slots}
     centred = series.with_rows(series.attach(means).rows.withColumns(deviations)).narrowed()
-    return centred.blocks(lookback).select(*series.block_keys, "row_index", "n_rows", "_overlap", *series.slots)
-
-
-def _ordered_values(block: pa.Table, slots: list[str]) -> tuple[np.ndarray, int]:
-    """A block's columns in time order, and how many leading positions belong to the block before."""
-    in_order = np.argsort(block["row_index"].to_numpy(), kind="stable")
-    return columns_matrix(block, slots)[:, in_order], int(block["_overlap"].to_numpy().sum())
+    return centred.blocks(lookback)
 
 
 def _co_moments(features: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from lagwise.functions import statistics
 from lagwise.functions.columns import named
 from lagwise.operators.series import SeriesFrame
+from lagwise.operators.versions import latest_versions
 from lagwise.operators.windows import lag_windows
 from lagwise.settings import WINDOW_SIZE
 from lagwise.sources.keyed_table import KeyedTable
+from lagwise.sources.outputs import OutputFolder
 
 
 def summary_state() -> dict[str, Column]:
-    """Aggregates of ``value`` that :func:`merge_summaries` can combine; ``squares`` is about the mean."""
+    """Aggregates of ``value`` that :func:`running_summaries` can combine; ``squares`` is about the mean."""
     return {
         **statistics.extent(),
         "n_missing": F.count_if(F.isnull("value")),
@@ -25,22 +27,26 @@ def summary_state() -> dict[str, Column]:
     }
 
 
-def merge_summaries(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`summary_state` of the union of a few parts per key (Chan, Golub and LeVeque, 1979)."""
-    # Measuring the parts' means from one of them keeps the digits of large values with a small spread.
-    based = parts.withColumn("_base", F.max_by("mean", "n").over(Window.partitionBy(*keys)))
+def running_summaries(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's :func:`summary_state` per ``batch``, merged with its earlier ones (Chan, Golub and LeVeque, 1979)."""
+    so_far = Window.partitionBy(*keys).orderBy("batch")
+    # Measuring the parts' means from the first keeps the digits of large values with a small spread.
+    based = parts.withColumn("_base", F.first("mean", ignorenulls=True).over(so_far))
     n, offset = F.col("n"), F.col("mean") - F.col("_base")
-    shift = F.try_divide(F.sum(n * offset), F.sum(n))
-    return based.groupBy(*keys).agg(
-        *named(
-            n=F.sum(n),
-            min_value=F.min("min_value"),
-            max_value=F.max("max_value"),
-            n_missing=F.sum("n_missing"),
-            mean=F.max("_base") + shift,
-            squares=F.sum("squares") + F.sum(n * offset * offset) - F.sum(n) * shift * shift,
-        )
+
+    def total(term: Column | str) -> Column:
+        return F.sum(term).over(so_far)
+
+    shift = F.try_divide(total(n * offset), total(n))
+    merged = named(
+        n=total(n),
+        min_value=F.min("min_value").over(so_far),
+        max_value=F.max("max_value").over(so_far),
+        n_missing=total("n_missing"),
+        mean=F.col("_base") + shift,
+        squares=total("squares") + total(n * offset * offset) - total(n) * shift * shift,
     )
+    return based.select(*keys, "batch", *merged)
 
 
 def state_std() -> Column:
@@ -48,12 +54,23 @@ def state_std() -> Column:
     return F.when(F.col("n") >= 2, F.sqrt(F.col("squares") / (F.col("n") - 1)))
 
 
-def updated_summaries(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """The state of each key in ``arrived`` once it is merged with what the table holds for that key."""
-    stored = table.read(wanted=arrived)
-    if stored is None:
-        return arrived
-    return merge_summaries(arrived.unionByName(stored.select(*arrived.columns)), table.keys)
+class SummaryTable:
+    """The stored :func:`summary_state` of each key, as of every ``batch`` in which the key had rows."""
+
+    def __init__(self, folder: OutputFolder, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table = KeyedTable(folder, keys, lambda states: latest_versions(states, keys, ["batch"]))
+
+    def merge(self, arrived: DataFrame, last_batch: int) -> None:
+        """Merge in the states of batches up to ``last_batch``. Batches that were merged before are ignored."""
+        finished = self.table.last_batch()
+        if finished is None:
+            merged = running_summaries(arrived, self.keys)
+        else:
+            is_new = F.col("batch") > finished
+            parts = arrived.where(is_new).unionByName(self.table.read(wanted=arrived))
+            merged = running_summaries(parts, self.keys).where(is_new)
+        self.table.upsert(merged, last_batch)
 
 
 def refresh_windows(

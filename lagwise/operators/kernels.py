@@ -1,60 +1,91 @@
-"""Running a NumPy function on groups of bounded size."""
+"""Running a NumPy function on groups of bounded size that Spark has shuffled and sorted."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lagwise.session import shuffle_width
 
-Kernel = Callable[..., Any]
+# What a kernel returns: equally long columns by name. NaN becomes null.
+Columns = Mapping[str, Sequence]
+
+
+class Group:
+    """A run of rows in an Arrow table. The groups of one table share its conversion to NumPy."""
+
+    def __init__(self, table: pa.Table, rows: slice | None = None, converted: dict | None = None):
+        self._table, self._rows = table, rows or slice(0, len(table))
+        self._converted = {} if converted is None else converted
+
+    def __len__(self) -> int:
+        return self._rows.stop - self._rows.start
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        """One column; a null double is NaN."""
+        if name not in self._converted:
+            self._converted[name] = self._table[name].to_numpy()
+        return self._converted[name][self._rows]
+
+    def columns(self, names: Sequence[str]) -> np.ndarray:
+        """Numeric columns as a matrix with one row per column."""
+        return np.array([self[name] for name in names], dtype=np.float64)
+
+    def arrow(self, name: str) -> pa.Array:
+        return self._table[name][self._rows].combine_chunks()
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, beside: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[Group], Columns], schema: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """The keys, and the columns in ``schema`` that ``kernel`` returns by name for each group.
+    """The keys, and the columns in ``schema`` that ``kernel`` returns for each group sorted by ``order``.
 
-    The kernel gets the group as an Arrow table, so the caller must have bounded its size. NaN in
-    its result becomes null. With ``beside`` it also gets that frame's rows of the same keys, and
-    groups that only one of the two has are skipped.
+    A group is held in memory, so the caller must have bounded its size. Unlike ``applyInArrow``, this
+    sends many small groups in one batch.
     """
-    result = StructType.fromDDL(schema)
-    output = StructType([rows.schema[key] for key in keys] + result.fields).toNullable()
-    arrow_output, arrow_result = to_arrow_schema(output), to_arrow_schema(result)
+    output = _output_schema(rows, keys, schema)
+    arrow_output = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, keys):
+            starts, converted = _group_starts(table, keys), {}
+            answers = [kernel(Group(table, slice(*span), converted)) for span in pairwise([*starts, len(table)])]
+            yield from _assemble(table.select(keys).take(starts), answers, arrow_output).to_batches()
+
+    return _spread(rows, keys).sortWithinPartitions(*keys, *order).mapInArrow(run, output)
 
-    def run(*tables: pa.Table) -> pa.Table:
-        if not all(table.num_rows for table in tables):
-            return arrow_output.empty_table()
-        answer = kernel(*tables)
-        columns = [pa.array(answer[field.name], field.type, from_pandas=True) for field in arrow_result]
-        repeated = [pa.repeat(tables[0][key][0], len(columns[0])) for key in keys]
-        return pa.table(repeated + columns, schema=arrow_output)
 
-    def grouped(frame: DataFrame) -> GroupedData:
-        # Kernels do much work per byte, so the stage keeps its width however small the shuffle is.
-        return frame.repartition(shuffle_width(frame.sparkSession), *keys).groupBy(*keys)
+def map_cogroups(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], kernel: Callable[[Group, list[dict]], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, also passing the group's rows of ``facts``, which are too large to join per row.
 
-    if beside is None:
-        return grouped(rows).applyInArrow(lambda table: run(table), output)
-    return grouped(rows).cogroup(grouped(beside)).applyInArrow(lambda table, other: run(table, other), output)
+    Keys that only one of the two frames has are skipped.
+    """
+    output = _output_schema(rows, keys, schema)
+    arrow_output = to_arrow_schema(output)
 
+    def run(table: pa.Table, own_facts: pa.Table) -> pa.Table:
+        if not len(table) or not len(own_facts):
+            return arrow_output.empty_table()
+        return _assemble(table.select(keys)[:1], [kernel(Group(table), own_facts.to_pylist())], arrow_output)
 
-def columns_matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    """Double columns as a matrix with one row per column; null becomes NaN."""
-    return np.array([table[name].to_numpy() for name in names], dtype=np.float64)
+    return _spread(rows, keys).groupBy(*keys).cogroup(_spread(facts, keys).groupBy(*keys)).applyInArrow(run, output)
 
 
-def arrays_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_columns(names: Sequence[str], rows: Sequence[tuple]) -> Columns:
+    return {name: [row[index] for row in rows] for index, name in enumerate(names)}
+
+
+def arrays_matrix(arrays: pa.Array) -> np.ndarray:
     """A column of equally long double arrays as a matrix with one row per array; null becomes NaN."""
-    if isinstance(arrays, pa.ChunkedArray):
-        arrays = arrays.combine_chunks()
     values = arrays.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
 
@@ -63,3 +94,46 @@ def matrix_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays; NaN becomes null."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Kernels do much work per byte, so their stage keeps its width however small the shuffle is."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def _output_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    return StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
+
+
+def _group_starts(rows: pa.Table, keys: Sequence[str]) -> list[int]:
+    changes = np.any([pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in keys], axis=0)
+    return [0, *(changes.nonzero()[0] + 1).tolist()]
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Sorted batches, cut and joined so that no group is divided between two tables."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_row = [part[-1:] for part in unfinished[-1:]]
+        if last_start := _group_starts(pa.Table.from_batches([*last_row, batch]), keys)[-1]:
+            cut = last_start - len(last_row)
+            yield pa.Table.from_batches([*unfinished, batch[:cut]])
+            unfinished, batch = [], batch[cut:]
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _assemble(keys: pa.Table, answers: Sequence[Columns], schema: pa.Schema) -> pa.Table:
+    """One table from the answers of several groups, whose keys are the rows of ``keys``."""
+    fields = list(schema)[keys.num_columns :]
+    columns = keys.take(np.repeat(np.arange(len(keys)), [len(answer[fields[0].name]) for answer in answers])).columns
+    for field in fields:
+        parts = [answer[field.name] for answer in answers]
+        if isinstance(parts[0], pa.Array):
+            columns.append(pa.concat_arrays(parts))
+        elif isinstance(parts[0], np.ndarray) and parts[0].ndim == 1:
+            columns.append(pa.array(np.concatenate(parts), field.type, from_pandas=True))
+        else:
+            columns.append(pa.array(list(chain.from_iterable(parts)), field.type, from_pandas=True))
+    return pa.table(columns, schema=schema)

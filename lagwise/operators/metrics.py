@@ -11,7 +11,7 @@ from lagwise.functions import statistics
 from lagwise.functions.columns import finite, named
 from lagwise.functions.text import by_name
 from lagwise.operators.series import SeriesFrame
-from lagwise.operators.windows import in_training_period
+from lagwise.operators.windows import holdout_start, in_training_period
 from lagwise.settings import TRAIN_SPLIT, WINDOW_SIZE
 
 # Labels for an R² above each bound, and the label for the rest.
@@ -119,7 +119,7 @@ def simple_forecast_metrics(
             for slot in series.slots
         }
 
-    held_out = series.with_rows(series.over_past(window_size, guesses).rows.where(~training))
+    held_out = series.over_past(window_size, guesses, holdout_start(window_size, train_split))
     pairs = (
         held_out.cells(train_means)
         .select(*series.column_keys, "value.*", "train_mean")

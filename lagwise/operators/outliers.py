@@ -5,15 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions import statistics
 from lagwise.functions.columns import named
 from lagwise.functions.statistics import OUTLIER_DEVIATIONS
-from lagwise.operators.kernels import columns_matrix, map_groups
+from lagwise.operators.kernels import Columns, Group, as_columns, map_groups
 from lagwise.operators.running import SumBefore
 from lagwise.operators.series import SeriesFrame
 from lagwise.session import union_all
@@ -50,26 +48,27 @@ def outliers_on_arrival(
     """
     value = F.col("value")
     # Sums run over distances from a value of the history, which keeps the digits of a small spread.
-    start = series.summarise(_origin=F.min_by(value, F.when(value.isNotNull(), F.struct(*series.order))))
+    first = series.folded(lambda slot: F.min_by(slot, F.when(F.isnotnull(slot), F.struct(*series.order)))).cells()
     if earlier is None:
-        start = start.withColumns({"_n": F.lit(0), "_squares": F.lit(0.0)})
+        start = first.select(*series.column_keys, *named(origin=value, n=F.lit(0), squares=F.lit(0.0)))
     else:
-        known = named(_origin=F.coalesce("mean", "_origin"), _n=F.zeroifnull("n"), _squares=F.zeroifnull("squares"))
-        start = start.join(earlier, series.column_keys, "left").select(*series.column_keys, *known)
-
-    distance = value - F.col("_origin")
-    cells = series.groups.scan(
-        series.gathered().cells(start).where(value.isNotNull()),
-        series.order,
-        ["column_name"],
-        _count=SumBefore(F.lit(1)),
-        _sum=SumBefore(distance),
-        _sum_of_squares=SumBefore(distance * distance),
-    )
-    n = F.col("_n") + F.col("_count")
-    shift = F.try_divide("_sum", n)
-    squares = F.col("_squares") + F.col("_sum_of_squares") - shift * F.col("_sum")
-    mean, std = F.col("_origin") + shift, F.sqrt(F.greatest(F.try_divide(squares, n - 1), F.lit(0.0)))
+        known = named(origin=F.coalesce("mean", value), n=F.zeroifnull("n"), squares=F.zeroifnull("squares"))
+        start = first.join(earlier, series.column_keys, "left").select(*series.column_keys, *known)
+
+    sums, histories = {}, {}
+    for slot in series.slots:
+        facts = F.col(f"{slot}_facts")
+        distance = F.col(slot) - facts["origin"]
+        terms = {"n": F.isnotnull(slot).cast("int"), "sum": distance, "squares": distance * distance}
+        sums |= {f"{slot}_{name}": SumBefore(term) for name, term in terms.items()}
+        totals = {name: facts[name] + F.col(f"{slot}_{name}") for name in ("n", "squares")}
+        histories[slot] = F.struct(*named(value=F.col(slot), origin=facts["origin"], sum=F.col(f"{slot}_sum"), **totals))
+    rows = series.groups.scan(series.gathered().with_facts(start).rows, series.order, **sums).withColumns(histories)
+    cells = series.with_rows(rows).cells().select(*series.column_keys, *series.order, "value.*")
+
+    n, shift = F.col("n"), F.try_divide("sum", "n")
+    variance = F.try_divide(F.col("squares") - shift * F.col("sum"), n - 1)
+    mean, std = F.col("origin") + shift, F.sqrt(F.greatest(variance, F.lit(0.0)))
     return cells.where((n >= least_history) & statistics.is_outlier(value, mean, std)).select(
         *series.column_keys, *series.order, value, *named(n_history=n, history_mean=mean, history_std=std)
     )
@@ -100,10 +99,10 @@ def _trim_in_tasks(short: SeriesFrame, deviations: float) -> DataFrame:
             mean, std = kept[0], 0.0 if len(kept) > 1 else math.nan
         return passes, len(values) - len(kept), len(kept), mean, std, kept.min(), kept.max()
 
-    def kernel(table: pa.Table) -> pd.DataFrame:
-        columns = [values[~np.isnan(values)] for values in columns_matrix(table, slots)]
+    def kernel(group: Group) -> Columns:
+        columns = [values[~np.isnan(values)] for values in group.columns(slots)]
         rows = [(name, *trim(values)) for name, values in zip(names, columns) if len(values)]
-        return pd.DataFrame(rows, columns=list(_TRIM_FIELDS))
+        return as_columns(list(_TRIM_FIELDS), rows)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _TRIM_FIELDS.items())
     return map_groups(short.rows.select(*short.keys, *slots), short.keys, kernel, schema)

@@ -80,11 +80,18 @@ class Preprocessed:
 
     @property
     def test(self) -> DataFrame:
-        return self.windows.where(F.col("split") == "test")
+        start = windows.holdout_start(self.settings.window_size, self.settings.train_split)
+        held_out = windows.lag_windows(self.scaled, self.settings.window_size, start=start)
+        return held_out.drop("horizon").withColumn("split", F.lit("test"))
 
     @property
     def final_windows(self) -> DataFrame:
-        return windows.final_windows(self.scaled, self.settings.window_size)
+        return self.windows_of(windows.series_tails(self.series, self.settings.window_size))
+
+    def windows_of(self, tails: DataFrame) -> DataFrame:
+        """The final windows of any series tails, scaled by the fitted extremes instead of their own."""
+        fitted = self.scaler.attach_once(tails.drop("data_min", "data_max"))
+        return windows.final_windows(fitted, self.series.keys, self.settings.window_size, self.scaler.enabled)
 
     def too_short(self, least_rows: int | None = None) -> DataFrame:
         """The series with fewer than ``least_rows``, by default those without a window."""

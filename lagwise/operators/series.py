@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import finite, named, numeric_columns, verbatim
 from lagwise.operators.groups import Groups
+from lagwise.operators.kernels import Columns, Group, map_groups
 from lagwise.session import shuffle_width
 
 SeriesOperator = Callable[["SeriesFrame"], DataFrame]
@@ -118,6 +120,16 @@ class SeriesFrame:
         """The series with one row of ``facts`` per series joined onto every row."""
         return self.with_rows(self.groups.attach(self.rows, facts, self.order, how, size))
 
+    def with_facts(self, facts: DataFrame) -> SeriesFrame:
+        """The series with a struct ``<slot>_facts`` per column, from one row of ``facts`` per series and column."""
+        entry = F.struct(*(name for name in facts.columns if name not in self.column_keys))
+        per_column = [
+            F.first(F.when(F.col("column_name") == name, entry), ignorenulls=True).alias(f"{slot}_facts")
+            for name, slot in zip(self.names, self.slots)
+        ]
+        size = self.groups.count * len(self.names) * len(facts.columns)
+        return self.attach(facts.groupBy(*self.keys).agg(*per_column), "left", size)
+
     def cells(self, facts: DataFrame | None = None) -> DataFrame:
         """One row per row and value column: ``column_name`` and ``value`` replace the slots.
 
@@ -125,25 +137,34 @@ class SeriesFrame:
         where it has no row. They are joined before the rows multiply.
         """
         rows, fields = self.rows, []
-        holders = [f"{slot}_facts" for slot in self.slots]
         if facts is not None:
-            fields = [name for name in facts.columns if name not in self.column_keys]
-            per_column = [
-                F.first(F.when(F.col("column_name") == name, F.struct(*fields)), ignorenulls=True).alias(holder)
-                for name, holder in zip(self.names, holders)
-            ]
-            per_series = facts.groupBy(*self.keys).agg(*per_column)
-            rows = self.attach(per_series, "left", self.groups.count * len(self.names) * len(facts.columns)).rows
+            rows, fields = self.with_facts(facts).rows, facts.drop(*self.column_keys).columns
         stacked = []
-        for name, slot, holder in zip(self.names, self.slots, holders):
-            stacked += [F.lit(name), slot, *(f"{holder}.{field}" for field in fields)]
+        for name, slot in zip(self.names, self.slots):
+            stacked += [F.lit(name), slot, *(f"{slot}_facts.{field}" for field in fields)]
         cells = F.stack(F.lit(len(self.names)), *stacked).alias("column_name", "value", *fields)
-        return rows.select("*", cells).drop(*self.slots, *holders)
+        return rows.select("*", cells).drop(*self.slots, *(f"{slot}_facts" for slot in self.slots))
 
     def summarise(self, **aggregates: Column) -> DataFrame:
         """Aggregates over :meth:`cells`, one row per series and column."""
         return self.cells().groupBy(*self.column_keys).agg(*named(**aggregates))
 
+    def folded(self, aggregate: Callable[[str], Column], *also_by: str) -> SeriesFrame:
+        """One row per series whose slots each hold the ``aggregate`` of their column.
+
+        For lists and sketches, which Spark keeps as objects, this is much faster than :meth:`summarise`.
+        """
+        slots = [aggregate(slot).alias(slot) for slot in self.slots]
+        return replace(self, rows=self.rows.groupBy(*self.keys, *also_by).agg(*slots), order=also_by)
+
+    def chunked(self) -> SeriesFrame:
+        """The series with a ``_chunk`` that deals each one's rows into heaps of about the group limit."""
+        if not self.groups.has_large:
+            return self.with_rows(self.gathered().rows.withColumn("_chunk", F.lit(0).cast("bigint")))
+        counts = self.rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / self.groups.limit).alias("_chunks"))
+        chunk = F.pmod(F.xxhash64(*self.order), "_chunks")
+        return self.with_rows(self.attach(counts).rows.withColumn("_chunk", chunk).drop("_chunks"))
+
     @cached_property
     def anchored(self) -> SeriesFrame:
         """The same series with the long ones numbered and stored.
@@ -193,14 +214,26 @@ class SeriesFrame:
             overlap = F.col("_block") != home
             index = F.when(is_long, F.col("_position")).otherwise(index)
             length = F.when(is_long, F.col("_length")).otherwise(length)
-        spread = rows.repartition(shuffle_width(rows.sparkSession), *self.block_keys)
+        # Stating that keys are not null lets both sides of a self-join share this shuffle.
+        spread = rows.where(reduce(and_, map(F.isnotnull, self.keys))).repartition(shuffle_width(rows.sparkSession), *self.block_keys)
         return spread.withColumns({"row_index": index, "n_rows": length, "_overlap": overlap})
 
-    def over_past(self, lookback: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> SeriesFrame:
-        """The indexed series with window expressions that reach at most ``lookback`` rows back."""
+    def over_past(
+        self, lookback: int, columns: Callable[[WindowSpec], Mapping[str, Column]], start: Column | None = None
+    ) -> SeriesFrame:
+        """The indexed series with window expressions that reach at most ``lookback`` rows back.
+
+        With ``start``, only the rows from that position on are computed.
+        """
+        rows, wanted = self.blocks(lookback), ~F.col("_overlap")
+        if start is not None:
+            rows, wanted = rows.where(F.col("row_index") >= start - lookback), wanted & (F.col("row_index") >= start)
         ordered = Window.partitionBy(*self.block_keys).orderBy(*self._block_order)
-        rows = self.blocks(lookback).withColumns(dict(columns(ordered)))
-        return self.with_rows(rows.where(~F.col("_overlap")).drop("_block", "_overlap"))
+        return self.with_rows(rows.withColumns(dict(columns(ordered))).where(wanted).drop("_block", "_overlap"))
+
+    def map_blocks(self, blocks: DataFrame, kernel: Callable[[Group], Columns], schema: str) -> DataFrame:
+        """The keys, and what a NumPy ``kernel`` makes of each of the :meth:`blocks` in time order."""
+        return map_groups(blocks, self.block_keys, kernel, schema, self._block_order).drop("_block")
 
     @property
     def _block_order(self) -> list[str]:

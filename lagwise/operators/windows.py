@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
+from lagwise.operators import scaling
 from lagwise.operators.series import SeriesFrame
 from lagwise.settings import TRAIN_SPLIT, WINDOW_SIZE
 
@@ -30,9 +31,13 @@ def training_windows(n_rows: Column, window_size: Column | int, train_split: Col
     return F.floor(F.greatest(n_rows - window_size, F.lit(0)) * train_split)
 
 
+def holdout_start(window_size: int = WINDOW_SIZE, train_split: float = TRAIN_SPLIT) -> Column:
+    """The position of the first hold-out target in an indexed row's series."""
+    return window_size + training_windows(F.col("n_rows"), window_size, float(train_split))
+
+
 def in_training_period(window_size: int = WINDOW_SIZE, train_split: float = TRAIN_SPLIT) -> Column:
-    """Whether an indexed row comes before the first target of its series' hold-out."""
-    return F.col("row_index") < window_size + training_windows(F.col("n_rows"), window_size, float(train_split))
+    return F.col("row_index") < holdout_start(window_size, train_split)
 
 
 def lag_windows(
@@ -41,12 +46,13 @@ def lag_windows(
     horizons: Sequence[int] = (1,),
     values: Column | None = None,
     extras: Callable[[WindowSpec], dict[str, Column]] = lambda past: {},
+    start: Column | None = None,
 ) -> DataFrame:
     """One row per target row and ``horizon``, with ``features`` and the row's own values as ``targets``.
 
     The features are the ``window_size`` rows that end ``horizon`` rows before the target. Missing
     values are null and drop no window. ``values`` may name an array to use instead of the value columns,
-    and ``extras`` adds window expressions over the same rows.
+    ``extras`` adds window expressions over the same rows, and ``start`` is the first target position wanted.
     """
     if window_size < 1 or min(horizons) < 1:
         raise ValueError("The window size and the horizons must be at least 1")
@@ -57,7 +63,7 @@ def lag_windows(
     def history(past: WindowSpec) -> dict[str, Column]:
         return {"_past": F.collect_list("targets").over(past.rowsBetween(-lookback, -1)), **extras(past)}
 
-    rows = packed.over_past(lookback, history).rows
+    rows = packed.over_past(lookback, history, start).rows
     horizon = F.col("horizon")
     return (
         rows.withColumn("horizon", F.explode(F.lit(list(horizons))) if len(horizons) > 1 else F.lit(horizons[0]))
@@ -73,38 +79,37 @@ def split_windows(series: SeriesFrame, window_size: int = WINDOW_SIZE, train_spl
     return lag_windows(series, window_size).drop("horizon").withColumn("split", split)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """Per key, ``last_rows``: its last ``count`` rows as structs, oldest first.
+def series_lengths(series: SeriesFrame) -> DataFrame:
+    return series.rows.groupBy(*series.keys).agg(F.count("*").alias("n_rows"))
+
+
+def series_tails(series: SeriesFrame, count: int, values: Column | None = None) -> DataFrame:
+    """Per series: ``n_rows``, its columns' extremes, and ``last_rows``, the last ``count`` with their ``values``.
 
     Spark applies the rank limit before the shuffle, so a long series sends few rows.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    newest = rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= count)
-    entry = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("last_rows"))
+    newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc, series.order))
+    newest = series.rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= count)
+    entry = F.struct(*series.order, (F.array(*series.slots) if values is None else values).alias("values"))
+    tails = newest.groupBy(*series.keys).agg(F.sort_array(F.collect_list(entry)).alias("last_rows"))
+    totals = series.rows.groupBy(*series.keys).agg(*named(n_rows=F.count("*"), **scaling.extremes(series.slots)))
+    return totals.join(tails, list(series.keys))
 
 
-def series_lengths(series: SeriesFrame) -> DataFrame:
-    return series.rows.groupBy(*series.keys).agg(F.count("*").alias("n_rows"))
+def tail_features(scaled: bool) -> Column:
+    """The ``last_rows`` of a tail as features, ``scaled`` by the row's ``data_min`` and ``data_max`` or not."""
+    rows = F.col("last_rows.values")
+    return F.flatten(F.transform(rows, lambda row: scaling.convert_all(row, scaling.scale)) if scaled else rows)
 
 
-def final_windows(series: SeriesFrame, window_size: int = WINDOW_SIZE, values: Column | None = None) -> DataFrame:
-    """The ``features`` from which the next row is predicted, for series of ``window_size`` rows or more.
+def final_windows(tails: DataFrame, keys: Sequence[str], window_size: int, scaled: bool) -> DataFrame:
+    """The ``features`` from which the next row is predicted, for the tails that fill a window.
 
     ``last`` holds the order columns of the last row. ``next_row_index`` counts from 1.
     """
-    values = F.array(*series.slots) if values is None else values
-    rows = series.rows.select(*series.keys, *series.order, values.alias("_values"))
-    tails = last_rows(rows, series.keys, series.order, window_size)
-    long_enough = series_lengths(series).where(F.col("n_rows") >= window_size)
-    return tails.join(long_enough, list(series.keys)).select(
-        *series.keys,
-        *named(
-            next_row_index=F.col("n_rows") + 1,
-            last=F.element_at("last_rows", -1).dropFields("_values"),
-            features=F.flatten("last_rows._values"),
-        ),
-    )
+    last = F.element_at("last_rows", -1).dropFields("values")
+    window = named(next_row_index=F.col("n_rows") + 1, last=last, features=tail_features(scaled))
+    return tails.where(F.col("n_rows") >= window_size).select(*keys, *window)
 
 
 def split_plan(series: SeriesFrame, configs: Sequence[tuple[int, int, float]]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwise.draws import audit, records
+from lagwise.session import shuffle_width
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.storage import materialize
 from lagwise.sources.tables import read_table
@@ -28,7 +29,7 @@ def draw_numeric_series(spark: SparkSession, data_dir: str, output_dir: str | No
     with OutputFolder(spark, output_dir).publish() as draft:
         series = draft.keep("series", records.numeric_series(_current_draws(spark, data_dir)))
         files = series.select(F.md5("game").alias("game_key"), "draw_date", *records.WINNING_SLOTS)
-        in_order = files.repartition("game_key").sortWithinPartitions("game_key", "draw_date")
+        in_order = files.repartition(shuffle_width(spark), "game_key").sortWithinPartitions("game_key", "draw_date")
         draft.csv("series_csv", in_order, partition_by=["game_key"])
     return series
 

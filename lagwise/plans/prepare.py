@@ -80,11 +80,11 @@ def horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' latest scaled window. Writes the ``short_series`` that have none."""
-    series = read_series(spark, data_dir)
+    tails = materialize(windows.series_tails(read_series(spark, data_dir), WINDOW_SIZE))
     with OutputFolder(spark, output_dir).publish() as draft:
-        draft.parquet("short_series", windows.series_lengths(series).where(F.col("n_rows") < WINDOW_SIZE))
-        latest = windows.final_windows(Scaler.fit(series).transform(series))
-        return latest.select("series_id", "next_row_index", F.col("last.ts").alias("last_ts"), "features")
+        draft.parquet("short_series", tails.where(F.col("n_rows") < WINDOW_SIZE).select("series_id", "n_rows"))
+    latest = windows.final_windows(tails, ["series_id"], WINDOW_SIZE, scaled=True)
+    return latest.select("series_id", "next_row_index", F.col("last.ts").alias("last_ts"), "features")
 
 
 def split_plan_by_config(spark: SparkSession, data_dir: str) -> DataFrame:

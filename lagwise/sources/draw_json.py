@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions.dates import parse_day
+from lagwise.session import use_all_cores
 
 # Fields are read as variants, so that a value of the wrong type is seen instead of coerced.
 DRAW_FILE_SCHEMA = "date variant, day_of_week variant, game variant, winning_numbers variant, special_numbers variant"
@@ -27,7 +28,7 @@ def parse_draw_files(files: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal, F.lit("}]"))
     values = F.from_json(sealed, f"array<struct<{DRAW_FILE_SCHEMA}, seal bigint>>", _STRICT_JSON)
     # Filters cannot be pushed through a generator, so none of them makes Spark parse a file twice.
-    read = files.withColumn("_values", F.explode(F.array(values)))
+    read = use_all_cores(files).withColumn("_values", F.explode(F.array(values)))
 
     record = F.get("_values", 0)
     whole = F.col("body").rlike(r"\A[ \t\r\n]*\{") & (F.get("_values", 1)["seal"] == seal)

@@ -21,7 +21,7 @@ class KeyedTable:
     ``snapshot`` of the whole table, so a read never opens more than sixteen.
 
     ``combine`` reduces several rows of a key to one and must not depend on how they are batched.
-    Without it, the row written last wins.
+    Without it, an upsert holds one row per key and the row written last wins.
     """
 
     def __init__(
@@ -40,7 +40,7 @@ class KeyedTable:
         return edition.notes["batch"] if edition else None
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge in ``changes``, one row per key. Batch numbers rise; one seen before is skipped."""
+        """Merge in ``changes``. Batch numbers rise; one seen before is skipped."""
         last = self.last_batch()
         if batch is not None and last is not None and batch <= last:
             return
@@ -79,8 +79,8 @@ class KeyedTable:
         rows = union_all(map(rows_of, editions))
         if wanted is not None:
             rows = rows.join(wanted.select(*self.keys), self.keys, "left_semi")
-        if len(editions) == 1:
-            return rows.drop("_edition")
         if self._combine:
             return self._combine(rows.drop("_edition"))
+        if len(editions) == 1:
+            return rows.drop("_edition")
         return latest_versions(rows, self.keys, ["_edition"]).drop("_edition")

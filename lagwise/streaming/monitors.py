@@ -64,13 +64,13 @@ def stream_outlier_alerts(
     """
     folder = OutputFolder(spark, output_dir)
     alerts = KeyedTable(folder.child("alerts"), ["row_id", "column_name"], combine=lambda appended: appended)
-    history = KeyedTable(folder.child("history"), ["series_id", "column_name"])
+    history = incremental.SummaryTable(folder.child("history"), ["series_id", "column_name"])
 
     def write_batch(readings: DataFrame, batch: int) -> None:
         series = SeriesFrame.of(readings, ["arrived_at", "row_id"], ["series_id"], READING_COLUMNS)
         # Alerts go first: if the batch comes again, they are either stored or the history is still without it.
-        alerts.upsert(outliers.outliers_on_arrival(series, history.read()), batch)
-        history.upsert(incremental.updated_summaries(history, series.summarise(**incremental.summary_state())), batch)
+        alerts.upsert(outliers.outliers_on_arrival(series, history.table.read()), batch)
+        history.merge(series.summarise(**incremental.summary_state()).withColumn("batch", F.lit(batch)), batch)
 
     run_available(stream_table(spark, data_dir, "readings", files_per_batch).drop("ts", "remark"), folder, write_batch)
     return stored_rows(

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagwise.functions.columns import named
 from lagwise.models.forecaster import Forecaster, predicted_cells
 from lagwise.models.pooled import ColumnModels
-from lagwise.operators import scaling
 from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.series import SeriesFrame
-from lagwise.operators.windows import last_rows
+from lagwise.operators.windows import series_lengths, series_tails, tail_features
 from lagwise.settings import WINDOW_SIZE, Settings
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
@@ -40,7 +38,7 @@ def stream_final_windows(
     def write_batch(readings: DataFrame, batch: int) -> None:
         window = {
             "last_ts": F.element_at("last_rows", -1)["ts"],
-            "features": F.when(F.col("n_rows") >= window_size, _features(scaled=True)),
+            "features": F.when(F.col("n_rows") >= window_size, tail_features(scaled=True)),
         }
         table.upsert(_updated_tails(table, as_series(readings), window_size).withColumns(window), batch)
 
@@ -72,22 +70,14 @@ def stream_next_step_forecast(
         with saved.publish() as draft:
             ColumnModels.train(Preprocessed.fit(history, replace(settings, train_split=1.0)).save(draft)).save(draft)
     frozen = Forecaster.load(saved.current(), history)
-    scaler, window_size = frozen.data.scaler, frozen.data.settings.window_size
+    window_size = frozen.data.settings.window_size
     tails = KeyedTable(folder.child("tails"), ["series_id"])
     forecasts = KeyedTable(folder.child("forecasts"), ["series_id", "column_name"])
 
     def write_batch(readings: DataFrame, batch: int) -> None:
         tails.upsert(_updated_tails(tails, as_series(readings), window_size), batch)
-        ready = tails.last_changes().where(F.col("n_rows") >= window_size).drop("data_min", "data_max")
-        windows = scaler.attach_once(ready).select(
-            "series_id",
-            *named(
-                next_row_index=F.col("n_rows") + 1,
-                last=F.element_at("last_rows", -1),
-                outputs=frozen.models.predict(_features(scaler.enabled)),
-            ),
-        )
-        cells = predicted_cells(frozen.data, windows)
+        windows = frozen.data.windows_of(tails.last_changes())
+        cells = predicted_cells(frozen.data, windows.withColumn("outputs", frozen.models.predict("features")))
         forecasts.upsert(cells.withColumn("last_row_id", F.col("last.row_id")).drop("last"), batch)
 
     run_available(_readings(spark, data_dir, files_per_batch), folder, write_batch)
@@ -98,18 +88,10 @@ def _readings(spark: SparkSession, data_dir: str, files_per_batch: int | None) -
     return stream_table(spark, data_dir, "readings", files_per_batch).drop("arrived_at", "remark")
 
 
-def _features(scaled: bool) -> Column:
-    rows = F.col("last_rows.values")
-    return F.flatten(F.transform(rows, lambda row: scaling.convert_all(row, scaling.scale)) if scaled else rows)
-
-
 def _updated_tails(table: KeyedTable, arrived: SeriesFrame, window_size: int) -> DataFrame:
     """The tail of each series in ``arrived``, merged with the one that the table holds."""
-    keys = list(arrived.keys)
-    totals = arrived.rows.groupBy(*keys).agg(*named(n_rows=F.count("*"), **scaling.extremes(arrived.slots)))
-    rows = arrived.rows.select(*keys, *arrived.order, F.array(*arrived.slots).alias("values"))
-    tails = totals.join(last_rows(rows, keys, arrived.order, window_size), keys)
-    stored = table.read(wanted=totals)
+    keys, tails = list(arrived.keys), series_tails(arrived, window_size)
+    stored = table.read(wanted=series_lengths(arrived))
     if stored is None:
         return tails
     before = stored.select(*keys, F.struct(*tails.drop(*keys).columns).alias("before"))

@@ -45,11 +45,12 @@ def stream_draw_ingest(
     draws = KeyedTable(folder.child("draws"), DRAW_KEY, settle)
     quarantine = KeyedTable(folder.child("quarantine"), ["file_id"])
 
-    def write_batch(files: DataFrame, batch: int) -> None:
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        files = draw_json.parse_draw_files(arrived)
         draws.upsert(settle(draw_json.good_files(files).withColumn("n_versions", F.lit(1))), batch)
         quarantine.upsert(draw_json.bad_files(files), batch)
 
-    run_available(draw_json.parse_draw_files(stream_table(spark, data_dir, "draw_files", files_per_batch)), folder, write_batch)
+    run_available(stream_table(spark, data_dir, "draw_files", files_per_batch), folder, write_batch)
     return stored_rows(draws, f"game string, draw_date date, file_id bigint, saved_at timestamp_ntz, {_BALLS}, n_versions bigint")
 
 
