@@ -16,7 +16,20 @@ from lagwise.sources.csv_file import read_csv_series
 from lagwise.sources.outputs import OutputFolder
 from lagwise.streaming import monitors, scoring, upserts
 
-_JOB_MODULES = (quality, explore, prepare, forecast, assess, uploads, collect, draws, draw_forecast, upserts, monitors, scoring)
+_JOB_MODULES = (
+    quality,
+    explore,
+    prepare,
+    forecast,
+    assess,
+    uploads,
+    collect,
+    draws,
+    draw_forecast,
+    upserts,
+    monitors,
+    scoring,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -109,7 +109,9 @@ def worklist(targets: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataF
         .agg(F.sum("count").alias("n_targets"))
     )
     attempts = latest_versions(
-        fetches.select("site_id", "page_date", "fetched_at", "fetch_id", "http_status", pages.is_usable().alias("_done")),
+        fetches.select(
+            "site_id", "page_date", "fetched_at", "fetch_id", "http_status", pages.is_usable().alias("_done")
+        ),
         ["site_id", "page_date"],
         ["fetched_at", "fetch_id"],
         n_attempts=F.count("*"),
@@ -119,7 +121,11 @@ def worklist(targets: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataF
         wanted.join(attempts, ["site_id", "page_date"], "left")
         .fillna({"n_attempts": 0, "_done": False})
         .where(~F.col("_done"))
-        .select(*wanted.columns, "n_attempts", *named(last_attempt_at=F.col("fetched_at"), last_http_status=F.col("http_status")))
+        .select(
+            *wanted.columns,
+            "n_attempts",
+            *named(last_attempt_at=F.col("fetched_at"), last_http_status=F.col("http_status")),
+        )
     )
 
 

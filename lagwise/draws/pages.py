@@ -45,7 +45,9 @@ def extract_draws(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     """
     unread = F.when(~is_draw_day("page_date"), "skipped").when(~is_usable(), "error")
     pages = fetches.select(
-        "fetch_id", "fetched_at", "site_id", "page_date", *named(status=unread, html=F.when(unread.isNull(), F.col("html")))
+        "fetch_id", "fetched_at", "site_id", "page_date", *named(
+            status=unread, html=F.when(unread.isNull(), F.col("html"))
+        )
     )
     sought = targets.select("site_id", "game").distinct()
     attempts = Groups.measure(fetches, ["site_id"]).join(with_blocks(pages), sought, salt_by=["fetch_id"])

@@ -36,7 +36,9 @@ class Forecaster:
 
     def next_row(self) -> DataFrame:
         """The :func:`predicted_cells` of the row that follows each series."""
-        return predicted_cells(self.data, self.data.final_windows.withColumn("outputs", self.models.predict("features")))
+        return predicted_cells(
+            self.data, self.data.final_windows.withColumn("outputs", self.models.predict("features"))
+        )
 
     def rows_ahead(self, steps: int) -> DataFrame:
         """One row per series and ``step``: the window used, and its predictions scaled and in original units."""
@@ -63,7 +65,9 @@ def scored_cells(data: Preprocessed, windows: DataFrame) -> DataFrame:
     ``actual`` and ``predicted`` are in original units; ``target`` and ``output`` are the model's view.
     """
     series = data.series
-    restored = data.scaler.attach(windows, series.groups, ["row_index"]).withColumn("_restored", data.scaler.restore(F.col("outputs")))
+    restored = data.scaler.attach(windows, series.groups, ["row_index"]).withColumn(
+        "_restored", data.scaler.restore(F.col("outputs"))
+    )
     index = F.col("_index")
     cells = restored.select("*", F.posexplode("actuals").alias("_index", "actual")).where(F.isnotnull("actual"))
     return cells.select(

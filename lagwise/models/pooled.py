@@ -76,7 +76,9 @@ class ColumnModels:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The :func:`models_frame` with each model's ``column_name``."""
-        return models_frame(spark, self.models).withColumn("column_name", F.lit(list(self.names))[F.col("target_no") - 1])
+        return models_frame(spark, self.models).withColumn(
+            "column_name", F.lit(list(self.names))[F.col("target_no") - 1]
+        )
 
     def predict(self, features: Column | str, steps: int = 1) -> Column:
         """The row that follows ``features``, as an array on the scale of the features.
@@ -102,9 +104,19 @@ class ColumnModels:
         lowest = F.array_position("model.validation_rmse", F.array_min("model.validation_rmse"))
         best = F.coalesce(lowest, F.size("model.fit_rmse")) - 1
         trained = self.to_frame(spark).where(F.col("model.n_samples") > 0)
-        points = trained.select("column_name", "model.validation_rmse", best.alias("_best"), F.posexplode("model.fit_rmse").alias("round_no", "fit_rmse"))
+        points = trained.select(
+            "column_name",
+            "model.validation_rmse",
+            best.alias("_best"),
+            F.posexplode("model.fit_rmse").alias("round_no", "fit_rmse"),
+        )
         at = F.col("round_no")
-        return points.select("column_name", at, "fit_rmse", *named(validation_rmse=F.col("validation_rmse")[at], is_best=at == F.col("_best")))
+        return points.select(
+            "column_name",
+            at,
+            "fit_rmse",
+            *named(validation_rmse=F.col("validation_rmse")[at], is_best=at == F.col("_best")),
+        )
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared-error reduction that a model's splits achieve."""

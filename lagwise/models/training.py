@@ -47,7 +47,9 @@ def is_held_out(settings: BoostSettings, *identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(settings.random_state), *identity), 1_000_000) < share * 1_000_000
 
 
-def train_columns(series: SeriesFrame, values: Column, weight: Column, held_out: Column, settings: Settings) -> list[Model]:
+def train_columns(
+    series: SeriesFrame, values: Column, weight: Column, held_out: Column, settings: Settings
+) -> list[Model]:
     """One model for each position of ``values``, trained on the lag windows of all the series together.
 
     ``weight`` and ``held_out`` describe an indexed row's window; one whose weight is null takes no
@@ -62,12 +64,18 @@ def train_columns(series: SeriesFrame, values: Column, weight: Column, held_out:
     cuts, n_windows = binning.fit_cuts(rows.where(F.isnotnull("weight")), settings.boosting.max_bins)
     if not n_windows:
         return []
-    schema = "codes binary, weights binary, held_out binary, " + ", ".join(f"target{n} binary" for n in range(len(cuts)))
-    pieces = materialize(map_groups(rows, series.block_keys, partial(_pack, cuts=cuts, window_size=window_size), schema, ["row_index"]))
+    schema = (
+        "codes binary, weights binary, held_out binary, " + ", ".join(f"target{n} binary" for n in range(len(cuts)))
+    )
+    pieces = materialize(
+        map_groups(rows, series.block_keys, partial(_pack, cuts=cuts, window_size=window_size), schema, ["row_index"])
+    )
 
     # Models train side by side. Half as many tasks again as cores keep these busy while splits are chosen.
     busy_cores = math.ceil(1.5 * spark.sparkContext.defaultParallelism / min(len(cuts), CONCURRENT_JOBS))
-    partitions = max(math.ceil(n_windows / _WINDOWS_PER_PARTITION), min(math.ceil(n_windows / series.groups.limit), busy_cores))
+    partitions = max(
+        math.ceil(n_windows / _WINDOWS_PER_PARTITION), min(math.ceil(n_windows / series.groups.limit), busy_cores)
+    )
 
     def train(target: int) -> Model:
         own = pieces.select("codes", F.col(f"target{target}").alias("targets"), "weights", "held_out")
@@ -91,7 +99,9 @@ def _pack(block: Group, cuts: Sequence[np.ndarray], window_size: int) -> Columns
     ]
     pieces = {name: [column[span].tobytes() for span in spans] for name, column in rows.items()}
     for number, column in enumerate(np.where(used, values.T, np.nan)):
-        pieces[f"target{number}"] = [_after_lead_in(column[span][window_size:], window_size).tobytes() for span in spans]
+        pieces[f"target{number}"] = [
+            _after_lead_in(column[span][window_size:], window_size).tobytes() for span in spans
+        ]
     return pieces
 
 
@@ -101,7 +111,9 @@ def _after_lead_in(targets: np.ndarray, window_size: int) -> np.ndarray:
 
 def _join(pieces: Sequence[Row]) -> Batch:
     kinds = (np.uint8, np.float64, np.float64, np.bool_)
-    codes, targets, weights, held_out = (np.frombuffer(b"".join(parts), kind) for parts, kind in zip(zip(*pieces), kinds))
+    codes, targets, weights, held_out = (
+        np.frombuffer(b"".join(parts), kind) for parts, kind in zip(zip(*pieces), kinds)
+    )
     return codes.reshape(len(targets), -1), targets, weights, held_out
 
 
@@ -149,7 +161,9 @@ def _residuals(batch: Batch, settings: Settings) -> Residuals:
 
 def _subtract_settled(batch: Batch, request: Request, settings: Settings) -> Batch:
     codes, _, weights, held_out = batch
-    return codes, _after_lead_in(_residuals(batch, settings).remaining(request), settings.window_size), weights, held_out
+    return (
+        codes, _after_lead_in(_residuals(batch, settings).remaining(request), settings.window_size), weights, held_out
+    )
 
 
 def _tally_partition(batches: Iterable[Batch], request: Request, settings: Settings) -> Iterator[Tally]:

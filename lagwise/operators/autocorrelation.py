@@ -136,4 +136,6 @@ def _merge_co_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
         return (F.sum(a + b) + between).alias(a + b)
 
     extremes = named(min_x=F.min("min_x"), max_x=F.max("max_x"), min_y=F.min("min_y"), max_y=F.max("max_y"))
-    return parts.groupBy(*keys).agg(F.sum(n).alias("n"), merged("x", "x"), merged("y", "y"), merged("x", "y"), *extremes)
+    return parts.groupBy(*keys).agg(
+        F.sum(n).alias("n"), merged("x", "x"), merged("y", "y"), merged("x", "y"), *extremes
+    )

@@ -28,7 +28,9 @@ def count_bins(series: SeriesFrame, facts: DataFrame, bin_number: Column, bins:
     """``n_values`` in every ``bin``, empty ones included, beside each column's ``facts``."""
     cells = series.cells(facts).where(F.isnotnull("value"))
     counts = cells.groupBy(*facts.columns, bin_number.alias("bin")).count()
-    by_bin = counts.groupBy(*facts.columns).agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
+    by_bin = counts.groupBy(*facts.columns).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts")
+    )
     every_bin = by_bin.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return every_bin.withColumn("n_values", F.coalesce(F.col("_counts")[F.col("bin")], F.lit(0))).drop("_counts")
 

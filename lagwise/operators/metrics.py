@@ -30,7 +30,9 @@ OVERALL_METRICS = ("mean_rmse", "mean_mae", "mean_r2", "total_rmse", "n_samples"
 def usable_pairs(pairs: DataFrame, identity: Sequence[str], *others: str) -> DataFrame:
     """The pairs with two finite values, counting copies of an ``identity`` once."""
     values = named(actual=finite("actual"), predicted=finite("predicted"))
-    return pairs.select(*identity, *others, *values).dropna(subset=["actual", "predicted"]).dropDuplicates(list(identity))
+    return (
+        pairs.select(*identity, *others, *values).dropna(subset=["actual", "predicted"]).dropDuplicates(list(identity))
+    )
 
 
 def error_aggregates(perfect_below: float = 0.0) -> dict[str, Column]:
@@ -115,7 +117,9 @@ def simple_forecast_metrics(
     def guesses(past: WindowSpec) -> dict[str, Column]:
         frame = past.rowsBetween(-window_size, -1)
         return {
-            slot: F.struct(*named(actual=F.col(slot), last_value=F.lag(slot).over(past), window_mean=F.avg(slot).over(frame)))
+            slot: F.struct(
+                *named(actual=F.col(slot), last_value=F.lag(slot).over(past), window_mean=F.avg(slot).over(frame))
+            )
             for slot in series.slots
         }
 

@@ -62,7 +62,9 @@ def outliers_on_arrival(
         terms = {"n": F.isnotnull(slot).cast("int"), "sum": distance, "squares": distance * distance}
         sums |= {f"{slot}_{name}": SumBefore(term) for name, term in terms.items()}
         totals = {name: facts[name] + F.col(f"{slot}_{name}") for name in ("n", "squares")}
-        histories[slot] = F.struct(*named(value=F.col(slot), origin=facts["origin"], sum=F.col(f"{slot}_sum"), **totals))
+        histories[slot] = F.struct(
+            *named(value=F.col(slot), origin=facts["origin"], sum=F.col(f"{slot}_sum"), **totals)
+        )
     rows = series.groups.scan(series.gathered().with_facts(start).rows, series.order, **sums).withColumns(histories)
     cells = series.with_rows(rows).cells().select(*series.column_keys, *series.order, "value.*")
 

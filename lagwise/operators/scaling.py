@@ -65,11 +65,18 @@ class Scaler:
         if "scaler" not in edition.notes:
             raise ValueError("The scaler must be fitted and saved before it is used")
         note = edition.notes["scaler"]
-        return cls(edition.read("scaler"), tuple(note["keys"]), tuple(note["columns"]), note["n_series"], note["enabled"])
+        return cls(
+            edition.read("scaler"), tuple(note["keys"]), tuple(note["columns"]), note["n_series"], note["enabled"]
+        )
 
     def save(self, draft: Draft) -> Scaler:
         """Store the scaler and return it as read back."""
-        draft.notes["scaler"] = {"keys": self.keys, "columns": self.names, "n_series": self.n_series, "enabled": self.enabled}
+        draft.notes["scaler"] = {
+            "keys": self.keys,
+            "columns": self.names,
+            "n_series": self.n_series,
+            "enabled": self.enabled,
+        }
         draft.parquet("scaler", self.extremes)
         return Scaler.load(draft)
 

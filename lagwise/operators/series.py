@@ -215,7 +215,9 @@ class SeriesFrame:
             index = F.when(is_long, F.col("_position")).otherwise(index)
             length = F.when(is_long, F.col("_length")).otherwise(length)
         # Stating that keys are not null lets both sides of a self-join share this shuffle.
-        spread = rows.where(reduce(and_, map(F.isnotnull, self.keys))).repartition(shuffle_width(rows.sparkSession), *self.block_keys)
+        spread = rows.where(reduce(and_, map(F.isnotnull, self.keys))).repartition(
+            shuffle_width(rows.sparkSession), *self.block_keys
+        )
         return spread.withColumns({"row_index": index, "n_rows": length, "_overlap": overlap})
 
     def over_past(

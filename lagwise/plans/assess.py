@@ -29,7 +29,9 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     column_name = bands.target_name(F.col("column_names"), F.col("target_no")).alias("column_name")
     labelled = metrics.error_metrics(pairs, _TARGET).join(names, "run_id", "left")
     with OutputFolder(spark, output_dir).publish() as draft:
-        per_target = draft.keep("metrics", labelled.select(*_TARGET, column_name, "n", *metrics.COLUMN_METRICS, "r2_band"))
+        per_target = draft.keep(
+            "metrics", labelled.select(*_TARGET, column_name, "n", *metrics.COLUMN_METRICS, "r2_band")
+        )
         overall = metrics.overall_metrics(per_target, pairs, ["run_id"], "step_no")
         reports = metrics.metrics_report(per_target, overall, ["run_id"])
         draft.json("metrics_reports", draft.carry_over("metrics_reports", reports, ["run_id"]))

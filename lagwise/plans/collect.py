@@ -24,7 +24,9 @@ def crawl_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def page_draw_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls of every sought game on every fetched page, with a status for each attempt."""
-    extracted = pages.extract_draws(read_table(spark, data_dir, "result_pages"), read_table(spark, data_dir, "crawl_targets"))
+    extracted = pages.extract_draws(
+        read_table(spark, data_dir, "result_pages"), read_table(spark, data_dir, "crawl_targets")
+    )
     return extracted.select("fetch_id", "game", "site_id", "page_date", "status", "winning_numbers", "special_numbers")
 
 
@@ -79,7 +81,11 @@ def draw_json_ingest(
 
     With ``from_folder``, ``data_dir`` holds the JSON files themselves. Returns every file's status.
     """
-    files = read_text_files(spark, data_dir, "*.json", "saved_at") if from_folder else read_table(spark, data_dir, "draw_files")
+    files = (
+        read_text_files(spark, data_dir, "*.json", "saved_at")
+        if from_folder
+        else read_table(spark, data_dir, "draw_files")
+    )
     parsed = draw_json.parse_draw_files(files)
     with OutputFolder(spark, output_dir).publish() as draft:
         draft.parquet("draws", draw_json.good_files(parsed))

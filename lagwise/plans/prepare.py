@@ -57,7 +57,9 @@ def saved_scaler_on_new_rows(spark: SparkSession, data_dir: str, output_dir: str
     low, high = F.col("data_min"), F.col("data_max")
     scaled = scaling.scale(F.col("value"), low, high)
     return cells.select(
-        "row_id", "column_name", "series_id", low, high, *named(scaled=scaled, restored=scaling.unscale(scaled, low, high))
+        "row_id", "column_name", "series_id", low, high, *named(
+            scaled=scaled, restored=scaling.unscale(scaled, low, high)
+        )
     )
 
 
@@ -91,7 +93,12 @@ def split_plan_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every usable settings file, each series' window counts and the first row of its hold-out."""
     configs = (
         read_table(spark, data_dir, "run_configs")
-        .select("config_id", *named(size=F.coalesce("window_size", F.lit(WINDOW_SIZE)), split=F.coalesce("train_split", F.lit(TRAIN_SPLIT))))
+        .select(
+            "config_id",
+            *named(
+                size=F.coalesce("window_size", F.lit(WINDOW_SIZE)), split=F.coalesce("train_split", F.lit(TRAIN_SPLIT))
+            ),
+        )
         .where((F.col("size") >= 1) & F.col("split").between(0, 1))
     )
     series = read_series(spark, data_dir)
@@ -105,7 +112,9 @@ def event_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as one hourly series with a column per event type, scaled, windowed and split."""
     events = read_table(spark, data_dir, "events").where(F.col("event_type").isin(*EVENT_TYPES))
     usable = events.select(*named(hour_start=hour_start("ts"), value=finite("value")), "event_type").dropna()
-    totals = [F.sum(F.when(F.col("event_type") == kind, F.col("value")).otherwise(0.0)).alias(kind) for kind in EVENT_TYPES]
+    totals = [
+        F.sum(F.when(F.col("event_type") == kind, F.col("value")).otherwise(0.0)).alias(kind) for kind in EVENT_TYPES
+    ]
     hourly = materialize(usable.groupBy("hour_start").agg(*totals).withColumn("source", F.lit("events")))
     data = Preprocessed.fit(SeriesFrame.of(hourly, order_by=["hour_start"], keys=["source"]))
     return data.windows.select("hour_start", "row_index", "split", "features", "targets")

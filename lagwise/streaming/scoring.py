@@ -81,7 +81,9 @@ def stream_next_step_forecast(
         forecasts.upsert(cells.withColumn("last_row_id", F.col("last.row_id")).drop("last"), batch)
 
     run_available(_readings(spark, data_dir, files_per_batch), folder, write_batch)
-    return stored_rows(forecasts, "series_id bigint, column_name string, row_index bigint, last_row_id bigint, prediction double")
+    return stored_rows(
+        forecasts, "series_id bigint, column_name string, row_index bigint, last_row_id bigint, prediction double"
+    )
 
 
 def _readings(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:

@@ -31,7 +31,9 @@ def stream_readings_upsert(
     settle = _counting_versions(keys, ["arrived_at", "row_id"])
     table = KeyedTable(folder.child("readings"), keys, settle)
     cleaned = as_series(stream_table(spark, data_dir, "readings", files_per_batch).drop("remark")).to_frame()
-    run_available(cleaned.withColumn("n_versions", F.lit(1)), folder, lambda rows, batch: table.upsert(settle(rows), batch))
+    run_available(
+        cleaned.withColumn("n_versions", F.lit(1)), folder, lambda rows, batch: table.upsert(settle(rows), batch)
+    )
     values = ", ".join(f"{name} double" for name in READING_COLUMNS)
     return stored_rows(table, f"series_id bigint, ts timestamp_ntz, row_id bigint, {values}, n_versions bigint")
 
@@ -51,7 +53,9 @@ def stream_draw_ingest(
         quarantine.upsert(draw_json.bad_files(files), batch)
 
     run_available(stream_table(spark, data_dir, "draw_files", files_per_batch), folder, write_batch)
-    return stored_rows(draws, f"game string, draw_date date, file_id bigint, saved_at timestamp_ntz, {_BALLS}, n_versions bigint")
+    return stored_rows(
+        draws, f"game string, draw_date date, file_id bigint, saved_at timestamp_ntz, {_BALLS}, n_versions bigint"
+    )
 
 
 def stream_page_draws(

@@ -80,7 +80,14 @@ def draw_file(body: str | None) -> tuple:
     else:
         listed = record["special_numbers"] if isinstance(record.get("special_numbers"), list) else []
         specials = [ball and (_text(ball.get("value")), ball.get("type")) for ball in listed]
-        return "ok", record["game"], strict_date(record["date"]), record.get("day_of_week"), list(map(_text, winning)), specials
+        return (
+            "ok",
+            record["game"],
+            strict_date(record["date"]),
+            record.get("day_of_week"),
+            list(map(_text, winning)),
+            specials,
+        )
     return fault, None, None, None, None, None
 
 
@@ -156,7 +163,9 @@ def page_draw(fetch: dict, game: str) -> tuple[str, list | None, list | None]:
 def crawls(data_dir) -> list[tuple[dict, list[tuple], bool]]:
     """Per valid target: its visits, each a date and its :func:`page_draw`, and whether misses ended the walk."""
     latest = defaultdict(lambda: None)
-    for fetch in sorted(filter(is_usable, read_rows(data_dir, "result_pages")), key=lambda f: (f["fetched_at"], f["fetch_id"])):
+    for fetch in sorted(
+        filter(is_usable, read_rows(data_dir, "result_pages")), key=lambda f: (f["fetched_at"], f["fetch_id"])
+    ):
         latest[fetch["site_id"], fetch["page_date"]] = fetch
     walks = []
     for target in read_rows(data_dir, "crawl_targets"):
@@ -165,7 +174,10 @@ def crawls(data_dir) -> list[tuple[dict, list[tuple], bool]]:
         span = (start - date(target["end_year"] or 2006, 1, 1)).days + 1
         days = [day for day in (start - timedelta(back) for back in range(span)) if day.weekday() in (2, 6)]
         fetches = [latest[target["site_id"], day] for day in days]
-        visits = [(day, *(page_draw(fetch, target["game"]) if fetch else ("error", None, None))) for day, fetch in zip(days, fetches)]
+        visits = [
+            (day, *(page_draw(fetch, target["game"]) if fetch else ("error", None, None)))
+            for day, fetch in zip(days, fetches)
+        ]
         letters = "".join({"not_found": "m", "error": "e"}.get(status, "f") for _, status, _, _ in visits)
         streak = re.search("m(e*m){11}", letters)
         walks.append((target, visits[: streak.end()] if streak else visits, bool(streak)))

@@ -149,16 +149,22 @@ def result_pages() -> list[tuple]:
     def block(title: str, number: int, scores: str = "game-scores") -> str:
         balls = "".join(f'<span class="score">&nbsp;{(number * slot) % 37:02d} </span>' for slot in range(1, 7))
         specials = "<SPAN CLASS='special2 score'><b>0</b> 7</SPAN><span class=\"score special2 special1\">9</span>"
-        head = f"<div class='card game-block'><div><img src=/logo.png><a href=/games/ class=game-title>{title}</a></div>"
+        head = (
+            f"<div class='card game-block'><div><img src=/logo.png><a href=/games/ class=game-title>{title}</a></div>"
+        )
         return f'{head}<div class="{scores}"><div><span class="score-label">n</span>{balls}</div>{specials}</div></div>'
 
     rows = []
     days = [day for day in (date(2024, 6, 30) - timedelta(back) for back in range(180)) if day.weekday() in (2, 6)]
     for number, day in enumerate(days):
         listed = number < 5 or number == 16 or number > 32
-        page = block("A&ntilde;o &amp; M&#225;s <i>Noche</i>", number) if listed else f"<!-- {block('Año & Más', 1)} -->"
+        page = (
+            block("A&ntilde;o &amp; M&#225;s <i>Noche</i>", number) if listed else f"<!-- {block('Año & Más', 1)} -->"
+        )
         page += block("Pick", number, "game-scores-pending") + (block("Pick 3", number) if number % 7 else "")
-        page += f"<script>show('{block('Pick', 2)}')</script><div class='game-block-ad'><a class='game-title'>Ad</a></div>"
+        page += (
+            f"<script>show('{block('Pick', 2)}')</script><div class='game-block-ad'><a class='game-title'>Ad</a></div>"
+        )
         rows.append((1, day, 503 if number == 20 else 200, page))
     rows += [
         (1, days[0], 200, block("Año & Más", 11)[:-90]),
@@ -180,12 +186,20 @@ def draws() -> list[tuple]:
     days = [day for day in (date(2023, 1, 1) + timedelta(ahead) for ahead in range(400)) if day.weekday() in (2, 6)]
     records = []
     for number, day in enumerate(days[:30] + days[31:50] + days[63:]):
-        balls = records[-1][3] if number in (8, 9, 40) else [f"{ball:02d}" for ball in sorted(random.choice(38, 6, False))]
+        balls = (
+            records[-1][3] if number in (8, 9, 40) else [f"{ball:02d}" for ball in sorted(random.choice(38, 6, False))]
+        )
         records.append((f"{day:%d-%m-%Y}", f"{day:%A}", "Pick", balls, specials))
     records += [
         ("01-01-2023", "Monday", "Pick", ["01", "01", None, "", "x", "1234567890", "7"], specials[:1]),
         ("30-06-2024", "Sunday", "Año & Más", ["1", "2", "3"], None),
-        ("03-01-2023", None, 'Odd, "game"', None, [None, {"value": None, "type": "special1"}, {"value": "4", "type": None}]),
+        (
+            "03-01-2023",
+            None,
+            'Odd, "game"',
+            None,
+            [None, {"value": None, "type": "special1"}, {"value": "4", "type": None}],
+        ),
         ("04-01-2023", "Wednesday", "pick ", [], []),
         ("08-01-2023", "Sunday", "pick ", [], []),
         ("29-02-2023", "Wednesday", "Pick", ["1"], []),
@@ -230,7 +244,10 @@ def draw_files() -> list[tuple]:
 
 def events() -> list[tuple]:
     kinds = ["click", "error", "purchase", "view", "View", None]
-    rows = [(n // 2, START + timedelta(minutes=17 * n), kinds[n % 6], NAN if n % 11 == 0 else n % 13 * 1.5) for n in range(300)]
+    rows = [
+        (n // 2, START + timedelta(minutes=17 * n), kinds[n % 6], NAN if n % 11 == 0 else n % 13 * 1.5)
+        for n in range(300)
+    ]
     return [*rows, (1, None, "click", 1.0), *rows[:5]]
 
 

@@ -27,7 +27,10 @@ def rows() -> np.ndarray:
 
 
 def train_locally(rows, settings, overlap=False, weights=None, held_out=None) -> trees.Model:
-    cuts = [binning.cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), settings.max_bins) for column in rows.T]
+    cuts = [
+        binning.cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), settings.max_bins)
+        for column in rows.T
+    ]
     weights = np.ones(len(rows)) if weights is None else weights
     held_out = np.zeros(len(rows), bool) if held_out is None else held_out
     residuals = Residuals(binning.encode(rows, cuts), rows[:, 0], weights, held_out, WINDOW, settings.max_bins)
@@ -113,7 +116,9 @@ def test_a_wrong_number_of_features_is_refused(rows):
 def test_training_on_spark_equals_training_on_all_rows_at_once(spark, rows, set_group_limit, limit, overlap):
     set_group_limit(limit)
     boosting = BoostSettings(max_iter=20, max_depth=3, early_stopping=False)
-    series = SeriesFrame.of(spark.createDataFrame(pd.DataFrame(rows, columns=["effect", "cause"]).reset_index()), ["index"])
+    series = SeriesFrame.of(
+        spark.createDataFrame(pd.DataFrame(rows, columns=["effect", "cause"]).reset_index()), ["index"]
+    )
     settings = Settings(window_size=WINDOW, boosting=boosting)
     model, _ = training.train_columns(series, F.array(*series.slots), F.lit(1.0), F.lit(False), settings)
     assert model["n_samples"] == len(rows) - WINDOW

@@ -107,7 +107,9 @@ def test_backfill_takes_a_start_date_and_reports_a_bad_one(spark, odd_tables, tm
 
 def test_json_ingest(spark, any_tables, tmp_path):
     files = [(file, brute_force.draw_file(file["body"])) for file in read_rows(any_tables, "draw_files")]
-    assert_same_rows(collect.draw_json_ingest(spark, any_tables, tmp_path), [(file["file_id"], *read) for file, read in files])
+    assert_same_rows(
+        collect.draw_json_ingest(spark, any_tables, tmp_path), [(file["file_id"], *read) for file, read in files]
+    )
     quarantine = OutputFolder(spark, tmp_path).current().read("quarantine").select("file_id", "body", "reason")
     assert_same_rows(quarantine, [(file["file_id"], file["body"], read[0]) for file, read in files if read[0] != "ok"])
 
@@ -141,7 +143,9 @@ def test_store_upsert_is_repeatable(spark, any_tables, tmp_path):
 def test_store_keeps_draws_whose_files_are_gone(spark, odd_tables, tmp_path):
     before = collect.draw_store_upsert(spark, odd_tables, tmp_path / "store").collect()
     write_table(tmp_path, "draws", [])
-    write_table(tmp_path, "draw_files", [(1, START, "a.json", '{"date": "01-01-2020", "game": "New", "winning_numbers": []}')])
+    write_table(
+        tmp_path, "draw_files", [(1, START, "a.json", '{"date": "01-01-2020", "game": "New", "winning_numbers": []}')]
+    )
     after = collect.draw_store_upsert(spark, tmp_path, tmp_path / "store").collect()
     assert_same_rows(after, [*before, ("New", date(2020, 1, 1), START, [], [], "inserted")])
 
@@ -155,5 +159,8 @@ def test_exported_csv_reads_back_under_each_games_header(spark, odd_tables, tmp_
 def test_the_loader_accepts_the_numeric_series(spark, odd_tables, tmp_path):
     series = draws.draw_numeric_series(spark, odd_tables, tmp_path).collect()
     loaded = uploads.csv_load_run(spark, OutputFolder(spark, tmp_path).current().path("series_csv"), from_folder=True)
-    expected = [(row.row_index, str(row.draw_date), *(ball if ball is None else float(ball) for ball in row[3:9])) for row in series]
+    expected = [
+        (row.row_index, str(row.draw_date), *(ball if ball is None else float(ball) for ball in row[3:9]))
+        for row in series
+    ]
     assert_same_rows(loaded.drop("file_id"), expected)

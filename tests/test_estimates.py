@@ -102,7 +102,9 @@ def test_estimated_distinct_counts(spark, any_tables):
 
 
 def test_distinct_rows_depend_on_where_a_value_is_missing(spark):
-    rows = spark.createDataFrame([(1, 1.0, None), (2, None, 1.0), (3, 0.0, 1.0), (4, -0.0, 1.0)], "t int, a double, b double")
+    rows = spark.createDataFrame(
+        [(1, 1.0, None), (2, None, 1.0), (3, 0.0, 1.0), (4, -0.0, 1.0)], "t int, a double, b double"
+    )
     assert profile.estimate_distinct(SeriesFrame.of(rows, ["t"])).first().distinct_rows == 3
 
 
@@ -121,4 +123,6 @@ def test_estimated_density_curves(spark, any_tables):
 
 
 def test_estimated_density_curves_of_a_long_spiky_series(awkward_series):
-    assert_curves_agree(density.density_curves(awkward_series, approximate=True), density.density_curves(awkward_series))
+    assert_curves_agree(
+        density.density_curves(awkward_series, approximate=True), density.density_curves(awkward_series)
+    )

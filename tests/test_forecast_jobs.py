@@ -58,11 +58,18 @@ def indexed(result, keys) -> pd.DataFrame:
 
 def columns_with_values(data_dir, least_rows: int) -> dict:
     frames = brute_force.series_frames(data_dir).items()
-    return {(key, name): frame[name] for key, frame in frames for name in frame.dropna(axis=1, how="all") if len(frame) >= least_rows}
+    return {
+        (key, name): frame[name]
+        for key, frame in frames
+        for name in frame.dropna(axis=1, how="all")
+        if len(frame) >= least_rows
+    }
 
 
 def json_records(edition, name: str) -> list[dict]:
-    return [json.loads(line) for path in Path(edition.path(name)).glob("part-*") for line in path.read_text().splitlines()]
+    return [
+        json.loads(line) for path in Path(edition.path(name)).glob("part-*") for line in path.read_text().splitlines()
+    ]
 
 
 def test_training(spark, any_tables, tmp_path):
@@ -87,7 +94,9 @@ def test_evaluation(spark, any_tables, tmp_path):
 
     edition = OutputFolder(spark, tmp_path).current()
     pairs = edition.read("holdout_pairs").toPandas()
-    np.testing.assert_allclose(result["rmse"] ** 2, pairs.assign(e=(pairs["actual"] - pairs["predicted"]) ** 2).groupby(COLUMN)["e"].mean())
+    np.testing.assert_allclose(
+        result["rmse"] ** 2, pairs.assign(e=(pairs["actual"] - pairs["predicted"]) ** 2).groupby(COLUMN)["e"].mean()
+    )
     assert edition.read("scatter_grid").toPandas()["n_pairs"].sum() == len(pairs)
     assert edition.read("residual_histograms").toPandas()["n_values"].sum() == len(pairs)
     for report in json_records(edition, "metrics_reports"):
@@ -98,14 +107,19 @@ def test_evaluation(spark, any_tables, tmp_path):
 def test_whole_job(spark, any_tables, tmp_path):
     result = indexed(forecast.forecast_full_run(spark, any_tables, tmp_path), COLUMN)
     expected = holdout_baselines(target_cells(any_tables))
-    assert result["row_index"].to_dict() == {key: len(values) + 1 for key, values in columns_with_values(any_tables, 16).items()}
+    assert (
+        result["row_index"].to_dict()
+        == {key: len(values) + 1 for key, values in columns_with_values(any_tables, 16).items()}
+    )
     assert result["n_test"].equals(expected["n_test"].reindex(result.index, fill_value=0))
     assert np.isfinite(result["prediction"]).all() and result["historical_rmse"].isna().equals(result["n_test"] == 0)
     np.testing.assert_allclose(result["upper_bound"], result["prediction"] + 1.96 * result["historical_rmse"])
     np.testing.assert_allclose(result["lower_bound"], result["prediction"] - 1.96 * result["historical_rmse"])
     assert pooled(result["historical_rmse"], expected) < pooled(expected["baseline_rmse"], expected)
     written = OutputFolder(spark, tmp_path).current().datasets.keys()
-    assert written >= {"summary", "issues", "exploration_report", "scaler", "models", "metrics_reports", "predictions_csv"}
+    assert (
+        written >= {"summary", "issues", "exploration_report", "scaler", "models", "metrics_reports", "predictions_csv"}
+    )
 
 
 def test_unknown_phase_and_absent_input_fail(spark, odd_tables, tmp_path):
@@ -130,12 +144,16 @@ def test_final_prediction(spark, any_tables, tmp_path):
     reports = json_records(OutputFolder(spark, tmp_path).current(), "prediction_reports")
     assert sorted(report["series_id"] for report in reports) == sorted({key for key, _ in columns})
     for report in reports:
-        predicted = {name: {"predicted_value": value} for name, value in result.loc[report["series_id"], "prediction"].items()}
+        predicted = {
+            name: {"predicted_value": value} for name, value in result.loc[report["series_id"], "prediction"].items()
+        }
         assert {name: entry for name, entry in report["predictions"].items() if entry} == predicted
 
 
 def test_learning_curves(spark, any_tables):
-    for _, curve in indexed(forecast.early_stopping_curve(spark, any_tables), ["column_name", "round_no"]).groupby(level=0):
+    for _, curve in indexed(
+        forecast.early_stopping_curve(spark, any_tables), ["column_name", "round_no"]
+    ).groupby(level=0):
         best = curve["validation_rmse"].argmin()
         assert list(curve.index.get_level_values(1)) == list(range(min(best + 10, 100) + 1))
         assert list(np.flatnonzero(curve["is_best"])) == [best]
@@ -144,7 +162,10 @@ def test_learning_curves(spark, any_tables):
 
 def test_importances(spark, any_tables):
     result = indexed(forecast.feature_importances(spark, any_tables), ["target_column", "feature_name"])
-    assert list(result.index) == sorted((name, feature) for name in READING_COLUMNS for feature in feature_names(READING_COLUMNS))
+    assert (
+        list(result.index)
+        == sorted((name, feature) for name in READING_COLUMNS for feature in feature_names(READING_COLUMNS))
+    )
     assert (result["source_column"] + "_lag_" + result["lag"].astype(str) == result.index.get_level_values(1)).all()
     assert (result["importance"] >= 0).all()
     np.testing.assert_allclose(result["importance"].groupby(level=0).sum(), 1)
@@ -173,9 +194,13 @@ def test_untrained_models_and_wrong_widths_are_refused(spark, odd_tables, tmp_pa
 
 def test_the_hold_out_takes_no_part_in_fitting(spark, odd_tables, tmp_path):
     held_out = set(target_cells(odd_tables).query("not training")["row_id"])
-    write_table(tmp_path, "readings", [(*row[:4], *[1e6] * 6, None) if row[0] in held_out else row for row in readings()])
+    write_table(
+        tmp_path, "readings", [(*row[:4], *[1e6] * 6, None) if row[0] in held_out else row for row in readings()]
+    )
     unscaled = Settings(use_scaling=False, boosting=QUICK.boosting)
-    original, altered = (ColumnModels.train(Preprocessed.fit(read_series(spark, folder), unscaled)) for folder in (odd_tables, tmp_path))
+    original, altered = (
+        ColumnModels.train(Preprocessed.fit(read_series(spark, folder), unscaled)) for folder in (odd_tables, tmp_path)
+    )
     assert original.models == altered.models
 
 
@@ -186,7 +211,9 @@ def test_recursive_forecast(spark, any_tables):
     for key, frame in frames.items():
         window, span = brute_force.scaled(frame).to_numpy()[-15:].ravel(), (frame.max() - frame.min()).replace(0, 1)
         for step, row in result.loc[key].iterrows():
-            features, scaled, restored = (np.array(row[name], float) for name in ("features", "scaled_predictions", "predictions"))
+            features, scaled, restored = (
+                np.array(row[name], float) for name in ("features", "scaled_predictions", "predictions")
+            )
             assert row["row_index"] == len(frame) + step and np.isfinite(scaled).all()
             np.testing.assert_allclose(features, window)
             np.testing.assert_allclose(restored, scaled * span + frame.min())
@@ -230,13 +257,19 @@ def test_recency_weights(spark, any_tables):
 
 
 def test_backtest(spark, any_tables):
-    result, cells = indexed(forecast.rolling_window_backtest(spark, any_tables), ["fold", "column_name"]), target_cells(any_tables)
+    result, cells = (
+        indexed(forecast.rolling_window_backtest(spark, any_tables), ["fold", "column_name"]), target_cells(any_tables)
+    )
     block = 10 * cells["window"] // cells["windows"]
     assert list(result.index) == [(fold, name) for fold in (1, 2, 3) for name in READING_COLUMNS]
     for (fold, name), row in result.iterrows():
         own = cells["column_name"] == name
-        train, test = cells["scaled"][own & block.between(fold - 1, fold + 5)], cells["scaled"][own & (block == fold + 6)]
-        assert list(row.drop("test_rmse")) == approx([len(train), len(test), np.mean((test - train.mean()) ** 2) ** 0.5])
+        train, test = (
+            cells["scaled"][own & block.between(fold - 1, fold + 5)], cells["scaled"][own & (block == fold + 6)]
+        )
+        assert (
+            list(row.drop("test_rmse")) == approx([len(train), len(test), np.mean((test - train.mean()) ** 2) ** 0.5])
+        )
     assert result["test_rmse"].mean() < result["baseline_rmse"].mean()
 
 
@@ -267,16 +300,24 @@ def test_draw_forecast(spark, any_tables):
     for record in sorted(read_rows(any_tables, "draws"), key=lambda record: (record["saved_at"], record["record_id"])):
         if record["game"] is not None and (day := brute_force.strict_date(record["date_text"])):
             latest[record["game"], day] = (record["winning_numbers"] or [])[:6]
-    kept = {key: list(map(int, balls)) for key, balls in latest.items() if sum(bool(b and b.isdigit() and len(b) < 10) for b in balls) == 6}
+    kept = {
+        key: list(map(int, balls))
+        for key, balls in latest.items()
+        if sum(bool(b and b.isdigit() and len(b) < 10) for b in balls) == 6
+    }
     expected = []
     for game, slots in pd.DataFrame(kept).T.sort_index().groupby(level=0):
         split = 15 + int(0.9 * (len(slots) - 15))
         errors = ((slots[split:] - slots[15:split].mean()) ** 2).mean() ** 0.5
-        expected += [(game, slot + 1, len(slots) + 1, len(slots) - split, errors[slot]) for slot in slots if len(slots) >= 17]
+        expected += [
+            (game, slot + 1, len(slots) + 1, len(slots) - split, errors[slot]) for slot in slots if len(slots) >= 17
+        ]
     result = draw_forecast.draws_to_forecast_run(spark, any_tables)
     assert_same_rows(result.select("game", "slot", "row_index", "n_test", "baseline_rmse"), expected)
     errors = result.toPandas()
-    model, baseline = (np.average(errors[name] ** 2, weights=errors["n_test"]) for name in ("historical_rmse", "baseline_rmse"))
+    model, baseline = (
+        np.average(errors[name] ** 2, weights=errors["n_test"]) for name in ("historical_rmse", "baseline_rmse")
+    )
     assert model <= 1.25**2 * baseline
 
 
@@ -284,7 +325,10 @@ def test_page_forecast_resumes_at_the_stage_that_failed(spark, odd_tables, tmp_p
     with pytest.raises(ValueError, match="must be trained"):
         draw_forecast.pages_to_forecast_run(spark, odd_tables, tmp_path, Settings(window_size=500))
     result = draw_forecast.pages_to_forecast_run(spark, odd_tables, tmp_path, QUICK)
-    assert [OutputFolder(spark, tmp_path / stage).current().number for stage in ("crawl", "store", "forecast")] == [1, 1, 1]
+    assert (
+        [OutputFolder(spark, tmp_path / stage).current().number for stage in ("crawl", "store", "forecast")]
+        == [1, 1, 1]
+    )
     store = OutputFolder(spark, tmp_path / "store").current().read("draws")
     assert {row.origin for row in store.collect()} == {"log", "file", "page"}
     from_log_alone = draw_forecast.draws_to_forecast_run(spark, odd_tables, settings=QUICK).first()

@@ -30,7 +30,9 @@ def test_job_matches_sql(spark, any_tables, name):
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_job_matches_sql_when_groups_are_split_and_nothing_is_broadcast(spark, odd_tables, set_group_limit, monkeypatch, name):
+def test_job_matches_sql_when_groups_are_split_and_nothing_is_broadcast(
+    spark, odd_tables, set_group_limit, monkeypatch, name
+):
     set_group_limit(40)
     monkeypatch.setattr("lagwise.operators.groups.MAX_BROADCAST_VALUES", 0)
     check(spark, name, odd_tables)

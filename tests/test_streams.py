@@ -77,7 +77,9 @@ def latest_draw_files(data_dir) -> list[tuple]:
 
 def latest_page_draws(data_dir) -> list[tuple]:
     latest, targets = {}, read_rows(data_dir, "crawl_targets")
-    for fetch in sorted(read_rows(data_dir, "result_pages"), key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])):
+    for fetch in sorted(
+        read_rows(data_dir, "result_pages"), key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])
+    ):
         for game in {target["game"] for target in targets if target["site_id"] == fetch["site_id"]}:
             status, *balls = brute_force.page_draw(fetch, game)
             if status == "success":
@@ -90,8 +92,14 @@ def test_draw_ingest(spark, any_tables):
 
 
 def test_draw_ingest_restarts(spark, interrupted, odd_tables, tmp_path):
-    assert_same_rows(interrupted(upserts.stream_draw_ingest, "draw_files", order=lambda row: row[2]), latest_draw_files(odd_tables))
-    bad = [(file["file_id"],) for file in read_rows(odd_tables, "draw_files") if brute_force.draw_file(file["body"])[0] != "ok"]
+    assert_same_rows(
+        interrupted(upserts.stream_draw_ingest, "draw_files", order=lambda row: row[2]), latest_draw_files(odd_tables)
+    )
+    bad = [
+        (file["file_id"],)
+        for file in read_rows(odd_tables, "draw_files")
+        if brute_force.draw_file(file["body"])[0] != "ok"
+    ]
     quarantine = KeyedTable(OutputFolder(spark, tmp_path / "out" / "quarantine"), ["file_id"])
     assert_same_rows(quarantine.history().select("file_id"), bad)
 
