@@ -61,7 +61,9 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = Settings.from_file(options.settings) if options.settings else Settings()
     if options.tables:
         return forecast.forecast_full_run(spark, options.tables, options.output, settings, options.phase)
-    series = read_csv_series(spark, options.csv, options.expected_columns, options.index_column, options.multi_line)
+    series = read_csv_series(
+        spark, options.csv, options.expected_columns, options.index_column, options.multi_line, options.key_column
+    )
     return run_phase(series, OutputFolder(spark, options.output), options.phase, settings, series.other_columns)
 
 
@@ -100,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--settings", help="JSON or YAML settings file")
     command.add_argument("--expected-columns", type=int, help="fail unless the CSV has so many data columns")
     command.add_argument("--index-column", type=int, help="position, from 0, of a CSV column that labels the rows")
+    command.add_argument("--key-column", help="name of a CSV column that tells several series in one file apart")
     command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
 
     command = add("crawl", _crawl, "Collect draws from fetched pages, walking back in time.")

@@ -19,10 +19,9 @@ from lagwise.sources.storage import materialize
 def shape_audit(draws: DataFrame) -> DataFrame:
     """Per game: its usual numbers of balls, and how many draws are irregular or faulty."""
     winning = F.array_compact("winning_numbers")
+    all_balls = F.concat("winning_numbers", "special_numbers.value")
     faults = {
-        "n_bad_balls": F.exists(
-            F.concat("winning_numbers", "special_numbers.value"), lambda text: parse_ball(text).isNull()
-        ),
+        "n_bad_balls": F.exists(all_balls, lambda text: parse_ball(text).isNull()),
         "n_repeated_balls": F.size(F.array_distinct(winning)) < F.size(winning),
         "n_wrong_weekday": ~F.col("day_of_week").eqNullSafe(dates.weekday_name("draw_date")),
         "n_off_day": ~dates.is_draw_day("draw_date"),

@@ -28,11 +28,9 @@ def bad_requests(targets: DataFrame) -> DataFrame:
 def requests(targets: DataFrame) -> DataFrame:
     """The targets with a valid start, and the numbers of their ``newest`` and ``oldest`` draw day."""
     first_of_year = F.make_date(clip(F.coalesce("end_year", F.lit(DEFAULT_END_YEAR)), 1, 10_000), F.lit(1), F.lit(1))
-    span = named(
-        newest=dates.draw_day_number("_start"), oldest=dates.draw_day_number(F.date_sub(first_of_year, 1)) + 1
-    )
+    newest, oldest = dates.draw_day_number("_start"), dates.draw_day_number(F.date_sub(first_of_year, 1)) + 1
     started = targets.withColumn("_start", dates.parse_day("start_date")).where(F.isnotnull("_start"))
-    return started.select("target_id", "site_id", "game", *span)
+    return started.select("target_id", "site_id", "game", *named(newest=newest, oldest=oldest))
 
 
 def calendar(targets: DataFrame) -> DataFrame:
@@ -51,9 +49,8 @@ def walk(targets: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     usable = fetches.where(pages.is_usable() & dates.is_draw_day("page_date")).drop("url", "http_status")
     latest = latest_versions(pages.with_blocks(usable), ["site_id", "page_date"], ["fetched_at", "fetch_id"])
-    by_year = requests(targets).where(F.col("oldest") <= F.col("newest")).withColumn(
-        "_year", F.explode(F.sequence(F.year(dates.draw_day(F.col("oldest"))), F.year(dates.draw_day(F.col("newest")))))
-    )
+    years = F.sequence(*(F.year(dates.draw_day(F.col(end))) for end in ("oldest", "newest")))
+    by_year = requests(targets).withColumn("_year", F.explode(F.when(F.col("oldest") <= F.col("newest"), years)))
     visits = (
         Groups.measure(targets, ["site_id"])
         .join(by_year, latest.withColumn("_year", F.year("page_date")), salt_by=["target_id"], also_on=["_year"])
@@ -73,21 +70,16 @@ def walk(targets: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def crawl_draws(targets: DataFrame, fetches: DataFrame) -> DataFrame:
     """The draws that each target's walk collects, with the fetch that they came from."""
-    return walk(targets, fetches).where(F.isnotnull("winning_numbers")).select(
-        "target_id",
-        *named(draw_date=F.col("page_date"), game=F.col("game"), day_of_week=dates.weekday_name("page_date")),
-        "winning_numbers",
-        "special_numbers",
-        "fetched_at",
-        "fetch_id",
-    )
+    drawn = walk(targets, fetches).where(F.isnotnull("winning_numbers")).withColumnRenamed("page_date", "draw_date")
+    weekday = dates.weekday_name("draw_date").alias("day_of_week")
+    balls = ["winning_numbers", "special_numbers"]
+    return drawn.select("target_id", "draw_date", "game", weekday, *balls, "fetched_at", "fetch_id")
 
 
 def stop_points(targets: DataFrame, fetches: DataFrame) -> DataFrame:
     """Where each walk stops, and how many of its dates were found, not found or without a page."""
-    tallies = walk(targets, fetches).groupBy("target_id").agg(
-        *named(stop_date=F.max("stop_date"), n_found=F.count_if("found"), n_not_found=F.count_if(~F.col("found")))
-    )
+    counts = named(stop_date=F.max("stop_date"), n_found=F.count_if("found"), n_not_found=F.count_if(~F.col("found")))
+    tallies = walk(targets, fetches).groupBy("target_id").agg(*counts)
     last_day = F.coalesce(dates.draw_day_number("stop_date"), "oldest")
     walked = F.greatest(F.col("newest") - last_day + 1, F.lit(0))
     return (
@@ -108,17 +100,11 @@ def worklist(targets: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataF
         .groupBy("site_id", dates.draw_day(F.col("_day")).alias("page_date"))
         .agg(F.sum("count").alias("n_targets"))
     )
-    attempts = latest_versions(
-        fetches.select(
-            "site_id", "page_date", "fetched_at", "fetch_id", "http_status", pages.is_usable().alias("_done")
-        ),
-        ["site_id", "page_date"],
-        ["fetched_at", "fetch_id"],
-        n_attempts=F.count("*"),
-        _done=F.max("_done"),
-    )
+    page, recency = ["site_id", "page_date"], ["fetched_at", "fetch_id"]
+    tried = fetches.select(*page, *recency, "http_status", pages.is_usable().alias("_done"))
+    attempts = latest_versions(tried, page, recency, n_attempts=F.count("*"), _done=F.max("_done"))
     return (
-        wanted.join(attempts, ["site_id", "page_date"], "left")
+        wanted.join(attempts, page, "left")
         .fillna({"n_attempts": 0, "_done": False})
         .where(~F.col("_done"))
         .select(

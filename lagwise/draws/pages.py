@@ -44,11 +44,8 @@ def extract_draws(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     The status is 'skipped' off draw days, then 'error', 'not_found', 'no_scores' or 'success'.
     """
     unread = F.when(~is_draw_day("page_date"), "skipped").when(~is_usable(), "error")
-    pages = fetches.select(
-        "fetch_id", "fetched_at", "site_id", "page_date", *named(
-            status=unread, html=F.when(unread.isNull(), F.col("html"))
-        )
-    )
+    triaged = named(status=unread, html=F.when(unread.isNull(), F.col("html")))
+    pages = fetches.select("fetch_id", "fetched_at", "site_id", "page_date", *triaged)
     sought = targets.select("site_id", "game").distinct()
     attempts = Groups.measure(fetches, ["site_id"]).join(with_blocks(pages), sought, salt_by=["fetch_id"])
     outcome = F.when(~F.col("found"), "not_found").when(F.isnull("winning_numbers"), "no_scores").otherwise("success")

@@ -58,6 +58,11 @@ def moments(value: Value = "value") -> dict[str, Column]:
     return {**extent(value), "mean": mean(value), "std": sample_std(value)}
 
 
+def mergeable_moments(value: Value = "value") -> dict[str, Column]:
+    """The :func:`extent` with ``mean`` and the sum of ``squares`` about it, which parts can be combined from."""
+    return {**extent(value), "mean": mean(value), "squares": F.count(value) * _spread(value, 1, F.var_pop(value))}
+
+
 def shape(value: Value = "value") -> dict[str, Column]:
     """The :func:`moments` with bias-adjusted ``skewness`` and ``kurtosis``."""
     return {**moments(value), "skewness": adjusted_skewness(value), "kurtosis": adjusted_kurtosis(value)}

@@ -25,6 +25,11 @@ def cut_points(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     return values[after] / 2 + values[after + 1] / 2
 
 
+def column_cuts(rows: np.ndarray, bins: int) -> list[np.ndarray]:
+    """The :func:`cut_points` of each column of a matrix that one task holds."""
+    return [cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), bins) for column in rows.T]
+
+
 def encode(rows: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """The codes of a matrix that has one column for each entry of ``cuts``."""
     codes = np.column_stack([np.searchsorted(points, values) + 1 for points, values in zip(cuts, rows.T)])

@@ -1,203 +1,209 @@
-"""The deciding side of squared-error gradient boosting: from summed tallies to splits and leaves.
-
-A booster never sees rows. It issues a request, gets the tally over all rows, and decides. A tree
-needs one pass per level, so on a cluster successive trees *overlap*: each pass starts one tree,
-deepens those under way and closes the oldest. A new tree aims at the residuals that remain if the
-unfinished ones stay as they are; its leaf values come from the true residuals when it closes. That
-takes ``max_iter + max_depth`` passes instead of their product.
-"""
+"""Squared-error gradient boosting on histograms: choosing splits and leaf values, and when to stop."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 import numpy as np
 
 from lagwise.models import binning
-from lagwise.models.tally import Request, Residuals, Tally
-from lagwise.models.trees import Model
+from lagwise.models.histograms import Split, Windows
+from lagwise.models.trees import Model, look_up
 from lagwise.settings import BoostSettings
 
+# Applies a function to every batch of windows, wherever they are, and adds up the tuples that it returns.
+SumOverWindows = Callable[[Callable[[Windows], tuple]], tuple]
+
+# Splits this close to the best count as equal and the first wins, so that rounding noise decides nothing.
+_TIE = 1 - 1e-7
+# Up to so many windows, summing them all for each tree costs less than completing the tree before.
+_MANY_WINDOWS = 1_000
+
+
+class Tree:
+    """A growing tree. It works from the histograms of its leaves and never sees a window.
+
+    A ``complete`` tree also asks for those of leaves too small to split. They give the histogram that
+    the next tree starts from, which saves summing all windows again.
+    """
+
+    def __init__(self, root: np.ndarray, settings: BoostSettings, complete: bool = True):
+        self.splits: list[Split] = []
+        self._settings, self._complete = settings, complete
+        self._histograms, self._depths = [root], [0]
+        self._candidates: dict[int, Split] = {}
+        self._siblings: dict[int, int] = {}
+        self._find_split(0)
+
+    @property
+    def n_leaves(self) -> int:
+        return len(self._depths)
+
+    @property
+    def wanted(self) -> list[int]:
+        """The leaves whose histograms are needed: of each new split the smaller, from which the other follows."""
+        return list(self._siblings)
+
+    def split(self, most: int) -> bool:
+        """Split the ``most`` promising leaves; False if none can be split."""
+        best_first = sorted(self._candidates.values(), key=attrgetter("gain"), reverse=True)
+        chosen = best_first[: min(most, self._settings.max_leaves - self.n_leaves)]
+        for split in chosen:
+            left, right, parent = split.leaf, self.n_leaves, self._histograms[split.leaf]
+            del self._candidates[left]
+            self.splits.append(split)
+            self._histograms.append(parent)
+            self._depths[left] += 1
+            self._depths.append(self._depths[left])
+            up_to_code = parent[1, :, split.feature].tolist()
+            on_left = up_to_code[split.code] - split.missing_right * up_to_code[0]
+            (_, smaller), (weight, larger) = sorted([(on_left, left), (up_to_code[-1] - on_left, right)])
+            if self._complete or weight >= 2 * self._settings.min_samples_leaf:
+                self._siblings[smaller] = larger
+        return bool(chosen)
+
+    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
+        """Take the histograms of the :attr:`wanted` leaves."""
+        for (smaller, larger), histogram in zip(self._siblings.items(), histograms):
+            self._histograms[smaller], self._histograms[larger] = histogram, self._histograms[larger] - histogram
+            self._find_split(smaller)
+            self._find_split(larger)
+        self._siblings = {}
+
+    def provisional_values(self) -> np.ndarray:
+        """The leaf values that would fit the residuals that the tree was started on."""
+        sums, weights = np.array([histogram[:, -1, 0] for histogram in self._histograms]).T
+        return _leaf_values(sums, weights, self._settings)
+
+    def subtract_from(self, histogram: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The histogram of all windows after these leaf ``values`` are taken off their residuals."""
+        remaining = histogram.copy()
+        for value, leaf in zip(values.tolist(), self._histograms):
+            remaining[0] -= value * leaf[1]
+        return remaining
+
+    def _find_split(self, leaf: int) -> None:
+        if self._depths[leaf] < self._settings.max_depth and self.n_leaves < self._settings.max_leaves:
+            if split := _best_split(leaf, self._histograms[leaf], self._settings):
+                self._candidates[leaf] = split
 
-class Booster:
-    """The state of one model in training. Call :meth:`request` and :meth:`absorb` in turn until ``done``."""
-
-    def __init__(self, settings: BoostSettings, overlap: bool):
-        self.done = False
-        self._settings, self._overlap = settings, overlap
-        # Tree 0 never splits: its single leaf is the base prediction.
-        self._trees = [_Tree(settings, assumed=[], grows=False)]
-        self._values: list[np.ndarray] = []
-        self._errors: list[np.ndarray] = []
-        self._counts = self._weights = np.zeros(2)
-
-    def request(self) -> Request:
-        unfinished = self._trees[len(self._values) :]
-        if self._values and len(self._trees) <= self._settings.max_iter and (self._overlap or not unfinished):
-            self._trees.append(_Tree(self._settings, [tree.provisional_values() for tree in unfinished]))
-        questions = []
-        for number, tree in enumerate(self._trees[len(self._values) :], start=len(self._values)):
-            if tree.wanted:
-                before = self._trees[number - len(tree.assumed) : number]
-                assumed = [earlier.inherit(values) for earlier, values in zip(before, tree.assumed)]
-                questions.append((number, assumed, [leaf for leaf, _, _ in tree.wanted]))
-        closing = not self._trees[len(self._values)].wanted
-        return Request([tree.splits for tree in self._trees], self._values, closing, questions)
-
-    def absorb(self, tally: Tally) -> None:
-        histograms, leaf_totals = iter(tally[0]), tally[1]
-        for tree in self._trees[len(self._values) :]:
-            if tree.wanted:
-                tree.grow([next(histograms) for _ in tree.wanted])
-        if leaf_totals.size:
-            self._close(*leaf_totals)
-
-    def run(self, residuals: Residuals) -> Booster:
-        """Train to the end on rows that are all at hand."""
-        while not self.done:
-            self.absorb(residuals.tally(self.request()))
-        return self
+
+class Ensemble:
+    """A model in training: its base prediction, its finished trees and their errors.
+
+    ``first_root`` is the histogram of the residuals that the base prediction leaves.
+    """
+
+    def __init__(self, summed: SumOverWindows, settings: BoostSettings):
+        self.splits: list[list[Split]] = []
+        self.values: list[np.ndarray] = []
+        self._settings = settings
+        self._n_samples, totals = summed(Windows.target_totals)
+        sums, self._weights = totals[:, :, 0]
+        self._mean = sums.sum() / (self._weights.sum() or 1.0)
+        self.base = base = float(sums[0] / self._weights[0] if self._weights[0] else self._mean)
+        squares, self.first_root = summed(lambda windows: windows.spread_about(base))
+        self._squares, self._best = [squares], 0
+
+    @property
+    def done(self) -> bool:
+        out_of_patience = len(self.values) - self._best >= self._settings.n_iter_no_change
+        return len(self.values) == self._settings.max_iter or out_of_patience or not self._n_samples
+
+    def add(self, tree: Tree, leaf_totals: np.ndarray) -> np.ndarray:
+        """Finish a tree from the true residuals in its leaves, and return its leaf values."""
+        sums, weights = leaf_totals
+        values = _leaf_values(sums[0], weights[0], self._settings)
+        self.splits.append(tree.splits)
+        self.values.append(values)
+        self._squares.append(np.maximum(self._squares[-1] - (2 * sums - weights * values) @ values, 0.0))
+        if not self._weights[1] or self._rmse(-1, 1) < self._rmse(self._best, 1):
+            self._best = len(self.values)
+        return values
 
     def model(self, cuts: Sequence[np.ndarray], window_size: int) -> Model:
         """The trained model, cut back to its lowest validation error but not to less than one tree."""
-        kept = max(self._best(), 1) + 1
-        with np.errstate(invalid="ignore"):
-            fit_rmse, validation_rmse = np.sqrt(np.array(self._errors) / self._weights).T
+        kept, weight = min(max(self._best, 1), len(self.values)), self._weights.sum() or 1.0
+        variance = self._squares[0].sum() / weight - (self._mean - self.base) ** 2
         return {
             "n_features": window_size * len(cuts),
-            "n_samples": int(self._counts.sum()),
-            "base": float(self._values[0][0]),
-            "fit_rmse": fit_rmse.tolist(),
-            "validation_rmse": validation_rmse.tolist(),
-            "trees": [tree.record(values, cuts) for tree, values in zip(self._trees[1:kept], self._values[1:])],
+            "n_samples": self._n_samples,
+            "base": self.base,
+            "train_rmse": math.sqrt(self._squares[kept].sum() / weight),
+            "baseline_rmse": math.sqrt(max(variance, 0.0)),
+            "fit_rmse": [self._rmse(trees, 0) for trees in range(len(self._squares))],
+            "validation_rmse": [self._rmse(trees, 1) for trees in range(len(self._squares))],
+            "trees": [_record(splits, values, cuts) for splits, values in zip(self.splits[:kept], self.values)],
         }
 
-    def _close(self, counts: np.ndarray, weights: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> None:
-        """Set the oldest tree's leaf values. Each argument has a row for fit and one for validation rows."""
-        if self._values:
-            values, errors = _leaf_values(sums[0], weights[0], self._settings), self._errors[-1]
-        else:
-            self._counts, self._weights, errors = counts[:, 0], weights[:, 0], squares[:, 0]
-            side = 0 if self._weights[0] else 1
-            values = sums[side] / (self._weights[side] or 1.0)
-        self._values.append(values)
-        self._errors.append(np.maximum(errors - ((2 * sums - weights * values) * values).sum(axis=1), 0.0))
-        trees = len(self._values) - 1
-        out_of_patience = trees - self._best() >= self._settings.n_iter_no_change
-        self.done = trees == self._settings.max_iter or out_of_patience or not self._counts.any()
-
-    def _best(self) -> int:
-        """How many trees gave the lowest validation error; all of them if nothing validates."""
-        if not self._weights[1]:
-            return len(self._errors) - 1
-        return int(np.sqrt(np.array(self._errors)[:, 1] / self._weights[1]).argmin())
-
-
-class _Candidate(NamedTuple):
-    gain: float
-    feature: int
-    code: int
-    missing_right: bool
-    left: complex
-    histogram: np.ndarray
-
-
-class _Tree:
-    """A tree that grows in at most ``max_depth`` steps, each splitting its most promising leaves."""
-
-    def __init__(self, settings: BoostSettings, assumed: list[np.ndarray], grows: bool = True):
-        self.assumed = assumed
-        self.splits: list[tuple[int, int, int, bool]] = []
-        # Only the smaller child of a split is tallied: its leaf, its sibling and their parent's histogram.
-        self.wanted: list[tuple[int, int | None, np.ndarray | None]] = [(0, None, None)] if grows else []
-        self._settings, self._steps_left = settings, settings.max_depth
-        self._gains: list[float] = []
-        self._totals = [0j]
-        self._candidates: dict[int, _Candidate] = {}
-
-    def grow(self, histograms: list[np.ndarray]) -> None:
-        for (leaf, sibling, parent), histogram in zip(self.wanted, histograms):
-            running = histogram.cumsum(axis=1, dtype=np.complex128)
-            if sibling is None:
-                self._totals[leaf] = complex(running[0, -1])
-            else:
-                self._consider(sibling, parent - running)
-            self._consider(leaf, running)
-        self.wanted = []
-        while self._candidates and not self.wanted:
-            self._split_best_leaves()
+    def _rmse(self, trees: int, side: int) -> float | None:
+        return math.sqrt(self._squares[trees][side] / self._weights[side]) if self._weights[side] else None
 
-    def provisional_values(self) -> np.ndarray:
-        totals = np.array(self._totals)
-        return _leaf_values(totals.real, totals.imag, self._settings)
 
-    def inherit(self, values: np.ndarray) -> np.ndarray:
-        """Values given to the leaves of an earlier stage, handed down to the present leaves."""
-        extended = values.tolist()
-        for leaf, _, _, _ in self.splits[len(extended) - 1 :]:
-            extended.append(extended[leaf])
-        return np.array(extended)
+def boost(windows: Windows, settings: BoostSettings) -> Ensemble:
+    """Train on windows that one task holds, growing each tree by its best leaf first."""
+    ensemble = Ensemble(lambda tally: tally(windows), settings)
+    residuals, root = windows.targets - ensemble.base, ensemble.first_root
+    many = len(residuals) > _MANY_WINDOWS
+    while not ensemble.done:
+        tree, leaves = Tree(root, settings, complete=many), windows.leaves()
+        while tree.split(1):
+            windows.apply(tree.splits[-1], leaves, len(tree.splits))
+            wanted = (windows.fitted_in(leaves, leaf) for leaf in tree.wanted)
+            tree.absorb([windows.histogram(numbers, residuals[numbers]) for numbers in wanted])
+        values = ensemble.add(tree, windows.leaf_totals(residuals, leaves, tree.n_leaves))
+        residuals -= look_up(values, leaves)
+        root = tree.subtract_from(root, values) if many else windows.root_histogram(residuals)
+    return ensemble
 
-    def record(self, values: np.ndarray, cuts: Sequence[np.ndarray]) -> dict:
-        return {
-            "leaf": [leaf for leaf, _, _, _ in self.splits],
-            "feature": [feature for _, feature, _, _ in self.splits],
-            "threshold": [binning.threshold(cuts, feature, code) for _, feature, code, _ in self.splits],
-            "missing_right": [missing_right for _, _, _, missing_right in self.splits],
-            "gain": self._gains,
-            "value": values.tolist(),
-        }
 
-    def _consider(self, leaf: int, running: np.ndarray) -> None:
-        if self._can_split(leaf) and (best := _best_split(running, self._totals[leaf], self._settings)):
-            self._candidates[leaf] = best
-
-    def _can_split(self, leaf: int) -> bool:
-        return self._totals[leaf].imag >= 2 * self._settings.min_samples_leaf
-
-    def _split_best_leaves(self) -> None:
-        """Spend an even share of the remaining leaves on this step."""
-        share = math.ceil((self._settings.max_leaves - len(self._totals)) / self._steps_left)
-        for leaf in sorted(self._candidates, key=lambda leaf: -self._candidates[leaf].gain)[:share]:
-            split, new_leaf = self._candidates.pop(leaf), len(self._totals)
-            self.splits.append((leaf, split.feature, split.code, split.missing_right))
-            self._gains.append(split.gain)
-            self._totals.append(self._totals[leaf] - split.left)
-            self._totals[leaf] = split.left
-            smaller, larger = sorted((leaf, new_leaf), key=lambda child: self._totals[child].imag)
-            if self._can_split(larger):
-                self.wanted.append((smaller, larger, split.histogram))
-        self._steps_left -= 1
-        if not self._steps_left or len(self._totals) == self._settings.max_leaves:
-            self.wanted, self._candidates = [], {}
-
-
-def _best_split(running: np.ndarray, total: complex, settings: BoostSettings) -> _Candidate | None:
-    """The split that lowers the squared error most, from a leaf's histogram summed along the codes.
+def _best_split(leaf: int, histogram: np.ndarray, settings: BoostSettings) -> Split | None:
+    """The split that lowers the squared error most.
 
     Missing values are tried on both sides. If the leaf has none, they will follow the larger child.
     """
     least, l2 = settings.min_samples_leaf, settings.l2_regularization
-    gappy = running[:, 0].imag.nonzero()[0]
-    left = np.concatenate((running, running[gappy] - running[gappy, :1])) if len(gappy) else running
-    allowed = (np.abs(left.imag - total.imag / 2) <= total.imag / 2 - least).ravel().nonzero()[0]
+    total, weight = histogram[:, -1, 0].tolist()
+    if weight < 2 * least:
+        return None
+    missing = histogram[1, 0]
+    gappy = missing.nonzero()[0]
+    if len(gappy):
+        without_missing = histogram.take(gappy, axis=2)
+        histogram = np.concatenate((histogram, without_missing - without_missing[:, :1]), axis=2)
+    sums, weights = histogram.reshape(2, -1)
+    allowed = ((weights >= least) & (weights <= weight - least)).nonzero()[0]
     if not len(allowed):
         return None
-    options = left.take(allowed)
-    scores = options.real**2 / (options.imag + l2) + (total.real - options.real) ** 2 / (total.imag + l2 - options.imag)
-    best = scores.argmax()
-    gain = float(scores[best]) - total.real**2 / (total.imag + l2)
+
+    # A split gains by how far its left sum lies from an even share of the total.
+    left, whole = weights[allowed] + l2, weight + 2 * l2
+    scores = sums[allowed]
+    scores -= left * (total / whole)
+    scores *= scores
+    scores /= left * (whole - left)
+    best = (scores >= scores[scores.argmax()] * _TIE).argmax()
+    gain = float(scores[best]) * whole + total**2 / whole - total**2 / (weight + l2)
     if not gain > 0:
         return None
-    row, code = divmod(int(allowed[best]), running.shape[1])
-    chosen = complex(options[best])
-    if row >= len(running):
-        return _Candidate(gain, int(gappy[row - len(running)]), code, True, chosen, running)
-    missing_right = not running[row, 0].imag and chosen.imag < total.imag / 2
-    return _Candidate(gain, row, code, missing_right, chosen, running)
+    code, feature = divmod(int(allowed[best]), histogram.shape[2])
+    if feature >= len(missing):
+        return Split(leaf, int(gappy[feature - len(missing)]), code, True, gain)
+    return Split(leaf, feature, code, not missing[feature] and bool(2 * left[best] < whole), gain)
 
 
 def _leaf_values(sums: np.ndarray, weights: np.ndarray, settings: BoostSettings) -> np.ndarray:
     return settings.learning_rate * sums / np.where(weights > 0, weights + settings.l2_regularization, 1.0)
+
+
+def _record(splits: Sequence[Split], values: np.ndarray, cuts: Sequence[np.ndarray]) -> dict:
+    return {
+        "leaf": [split.leaf for split in splits],
+        "feature": [split.feature for split in splits],
+        "threshold": [binning.threshold(cuts, split.feature, split.code) for split in splits],
+        "missing_right": [split.missing_right for split in splits],
+        "gain": [split.gain for split in splits],
+        "value": values.tolist(),
+    }

@@ -13,14 +13,23 @@ from lagwise.models.pooled import ColumnModels
 from lagwise.operators import metrics
 from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.series import SeriesFrame
-from lagwise.sources.outputs import Edition
+from lagwise.settings import Settings
+from lagwise.sources.outputs import Draft, Edition
 
 
 @dataclass(frozen=True)
 class Forecaster:
+    """Preprocessed series, and the models that predict their rows."""
+
     data: Preprocessed
     models: ColumnModels
 
+    @classmethod
+    def train(cls, draft: Draft, series: SeriesFrame, settings: Settings = Settings()) -> Forecaster:
+        """Fit the scaler, train on the training windows, and save settings, scaler and models."""
+        data = Preprocessed.fit(series, settings).save(draft)
+        return cls(data, ColumnModels.train(data).save(draft))
+
     @classmethod
     def load(cls, edition: Edition, series: SeriesFrame) -> Forecaster:
         """Apply saved settings, scaler and models to ``series``."""
@@ -36,9 +45,8 @@ class Forecaster:
 
     def next_row(self) -> DataFrame:
         """The :func:`predicted_cells` of the row that follows each series."""
-        return predicted_cells(
-            self.data, self.data.final_windows.withColumn("outputs", self.models.predict("features"))
-        )
+        windows = self.data.final_windows
+        return predicted_cells(self.data, windows.withColumn("outputs", self.models.predict("features")))
 
     def rows_ahead(self, steps: int) -> DataFrame:
         """One row per series and ``step``: the window used, and its predictions scaled and in original units."""
@@ -65,9 +73,8 @@ def scored_cells(data: Preprocessed, windows: DataFrame) -> DataFrame:
     ``actual`` and ``predicted`` are in original units; ``target`` and ``output`` are the model's view.
     """
     series = data.series
-    restored = data.scaler.attach(windows, series.groups, ["row_index"]).withColumn(
-        "_restored", data.scaler.restore(F.col("outputs"))
-    )
+    fitted = data.scaler.attach(windows, series.groups, ["row_index"])
+    restored = fitted.withColumn("_restored", data.scaler.restore(F.col("outputs")))
     index = F.col("_index")
     cells = restored.select("*", F.posexplode("actuals").alias("_index", "actual")).where(F.isnotnull("actual"))
     return cells.select(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lagwise.functions.columns import named
 from lagwise.models import training, trees
 from lagwise.operators.kernels import arrays_matrix, matrix_arrays
 from lagwise.operators.preprocess import Preprocessed
@@ -76,9 +75,8 @@ class ColumnModels:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The :func:`models_frame` with each model's ``column_name``."""
-        return models_frame(spark, self.models).withColumn(
-            "column_name", F.lit(list(self.names))[F.col("target_no") - 1]
-        )
+        column_name = F.lit(list(self.names))[F.col("target_no") - 1]
+        return models_frame(spark, self.models).withColumn("column_name", column_name)
 
     def predict(self, features: Column | str, steps: int = 1) -> Column:
         """The row that follows ``features``, as an array on the scale of the features.
@@ -99,47 +97,6 @@ class ColumnModels:
         # Marked so that the optimiser never copies the call into a filter and predicts twice.
         return next_rows.asNondeterministic()(features)
 
-    def learning_curves(self, spark: SparkSession) -> DataFrame:
-        """The fit and validation RMSE after each tree tried; ``round_no`` 0 is the base prediction alone."""
-        lowest = F.array_position("model.validation_rmse", F.array_min("model.validation_rmse"))
-        best = F.coalesce(lowest, F.size("model.fit_rmse")) - 1
-        trained = self.to_frame(spark).where(F.col("model.n_samples") > 0)
-        points = trained.select(
-            "column_name",
-            "model.validation_rmse",
-            best.alias("_best"),
-            F.posexplode("model.fit_rmse").alias("round_no", "fit_rmse"),
-        )
-        at = F.col("round_no")
-        return points.select(
-            "column_name",
-            at,
-            "fit_rmse",
-            *named(validation_rmse=F.col("validation_rmse")[at], is_best=at == F.col("_best")),
-        )
-
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the squared-error reduction that a model's splits achieve."""
-        trained = self.to_frame(spark).where(F.col("model.n_samples") > 0)
-        # Every feature is listed once with no gain, so that unused ones get a row too.
-        every_feature = F.sequence(F.lit(0), F.col("model.n_features") - 1)
-        splits = F.arrays_zip(
-            F.concat(every_feature, F.flatten("model.trees.feature")),
-            F.concat(F.array_repeat(F.lit(0.0), F.col("model.n_features")), F.flatten("model.trees.gain")),
-        )
-        total = F.aggregate(F.flatten("model.trees.gain"), F.lit(0.0), lambda so_far, gain: so_far + gain)
-        gains = trained.select(*named(target_column=F.col("column_name"), _total=total, _splits=splits))
-        shares = (
-            gains.select("target_column", "_total", F.inline("_splits").alias("_feature", "_gain"))
-            .groupBy("target_column", "_feature")
-            .agg(F.coalesce(F.try_divide(F.sum("_gain"), F.max("_total")), F.lit(0.0)).alias("importance"))
-        )
-        width = len(self.names)
-        source = F.lit(list(self.names))[F.col("_feature") % width]
-        lag = (self.record["n_features"] // width - F.floor(F.col("_feature") / width)).cast("int")
-        labels = named(feature_name=F.concat(source, F.lit("_lag_"), lag), source_column=source, lag=lag)
-        return shares.select("target_column", *labels, "importance")
-
     def _require_trained(self, use: str) -> None:
         if not self.is_trained:
             raise ValueError(f"The model must be trained before it is {use}; no series had a training window")

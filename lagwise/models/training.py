@@ -1,12 +1,7 @@
-"""Training one boosted-tree model per column on rows spread over the cluster.
+"""Training one boosted-tree model per column on the lag windows of many series.
 
-The rows are coded once, packed into pieces and stored. Each pass is then one Spark job that maps
-the cached pieces to residual histograms and sums them. Every window counts in every split and
-leaf, and only histograms, whose size the settings fix, leave the executors. Cached pieces follow
-from the stored ones, so a lost executor costs only their recomputation.
-
-This is the one place that uses RDDs: a hundred short passes over NumPy arrays gain nothing from
-query planning and would pay for it every time.
+The rows are coded once, packed into pieces and stored, at a few bytes per row however wide the window
+is. Each model then reads its own target from them and is boosted in :mod:`lagwise.models.passes`.
 """
 
 from __future__ import annotations
@@ -16,29 +11,27 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
 from lagwise.models import binning
-from lagwise.models.boosting import Booster
-from lagwise.models.tally import Request, Residuals, Tally
+from lagwise.models.boosting import boost
+from lagwise.models.histograms import Windows
+from lagwise.models.passes import boost_on_cluster
 from lagwise.models.trees import Model
 from lagwise.operators.kernels import Columns, Group, arrays_matrix, map_groups
 from lagwise.operators.series import SeriesFrame
-from lagwise.session import CONCURRENT_JOBS, concurrently
+from lagwise.session import CONCURRENT_JOBS, concurrently, group_limit
 from lagwise.settings import BoostSettings, Settings
 from lagwise.sources.storage import materialize
 
-# Codes, targets, weights and validation flags of consecutive rows.
-Batch = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# A coded row is about an eighth of the size of a row that Spark sorts, so a task takes that many more.
+CODED_ROWS_PER_ROW = 8
 
 _WINDOWS_PER_PIECE = 2_048
-_ROWS_PER_BATCH = 100_000
-_WINDOWS_PER_PARTITION = 2_000_000
-# Finished trees are applied anew in every pass until so many have piled up; then the cache is renewed.
-_TREES_PER_REFRESH = 12
+_ROWS_PER_BATCH = 250_000
+_WINDOWS_PER_PARTITION = 4_000_000
 
 
 def is_held_out(settings: BoostSettings, *identity: Column | str) -> Column:
@@ -53,8 +46,8 @@ def train_columns(
     """One model for each position of ``values``, trained on the lag windows of all the series together.
 
     ``weight`` and ``held_out`` describe an indexed row's window; one whose weight is null takes no
-    part. Without any window there are no models. If the windows are counted to be within the group
-    limit, a pass is not worth a job and each model is trained in a task of its own.
+    part. Without any window there are no models. If the windows are counted to be so few that a pass
+    takes less time than starting a job, the models train side by side in a task each.
     """
     spark, window_size = series.rows.sparkSession, settings.window_size
     is_target = ~F.col("_overlap") & (F.col("row_index") >= window_size)
@@ -64,117 +57,63 @@ def train_columns(
     cuts, n_windows = binning.fit_cuts(rows.where(F.isnotnull("weight")), settings.boosting.max_bins)
     if not n_windows:
         return []
-    schema = (
-        "codes binary, weights binary, held_out binary, " + ", ".join(f"target{n} binary" for n in range(len(cuts)))
-    )
-    pieces = materialize(
-        map_groups(rows, series.block_keys, partial(_pack, cuts=cuts, window_size=window_size), schema, ["row_index"])
-    )
+    targets = [f"target{number}" for number in range(len(cuts))]
+    schema = ", ".join(["start bigint", *(f"{name} binary" for name in ("codes", "weights", "held_out", *targets))])
+    pack = partial(_pack, cuts=cuts, window_size=window_size)
+    pieces = materialize(map_groups(rows, series.block_keys, pack, schema, ["row_index"]))
+    partitions = _partition_count(n_windows, len(targets), group_limit(spark), spark.sparkContext.defaultParallelism)
 
-    # Models train side by side. Half as many tasks again as cores keep these busy while splits are chosen.
-    busy_cores = math.ceil(1.5 * spark.sparkContext.defaultParallelism / min(len(cuts), CONCURRENT_JOBS))
-    partitions = max(
-        math.ceil(n_windows / _WINDOWS_PER_PARTITION), min(math.ceil(n_windows / series.groups.limit), busy_cores)
-    )
+    def train(target: str) -> Model:
+        # A fixed order of summing gives the same model in every run.
+        spread = pieces.repartition(partitions, *series.keys, "start").sortWithinPartitions(*series.keys, "start")
+        own = spread.select("codes", target, "weights", "held_out").rdd
+        if partitions == 1:
+            return own.glom().map(partial(_train_in_task, cuts=cuts, settings=settings)).collect()[0]
+        batches = own.mapPartitions(partial(_batches, settings=settings))
+        return boost_on_cluster(batches, settings.boosting).model(cuts, window_size)
 
-    def train(target: int) -> Model:
-        own = pieces.select("codes", F.col(f"target{target}").alias("targets"), "weights", "held_out")
-        spread = own.repartition(partitions).rdd
-        if n_windows <= series.groups.limit:
-            return spread.glom().map(partial(_train_in_task, cuts=cuts, settings=settings)).collect()[0]
-        return _train_in_passes(spread.mapPartitions(_batches), settings).model(cuts, window_size)
+    return concurrently(spark, train, targets)
 
-    return concurrently(spark, train, range(len(cuts)))
+
+def _partition_count(n_windows: int, n_models: int, limit: int, cores: int) -> int:
+    """Per model. Half as many tasks again as there are cores keep these busy while splits are chosen."""
+    busy_cores = max(2, math.ceil(1.5 * cores / min(n_models, CONCURRENT_JOBS)))
+    worth_a_task = math.ceil(n_windows / (CODED_ROWS_PER_ROW * limit))
+    return max(math.ceil(n_windows / _WINDOWS_PER_PARTITION), min(worth_a_task, busy_cores))
 
 
 def _pack(block: Group, cuts: Sequence[np.ndarray], window_size: int) -> Columns:
     """Cut a block into pieces that start with the rows before their first window, so any can follow any."""
     values, weights = arrays_matrix(block.arrow("values")), block["weight"]
     used = ~np.isnan(weights)
-    rows = {"codes": binning.encode(values, cuts), "weights": np.nan_to_num(weights), "held_out": block["held_out"]}
-    targets = used.nonzero()[0]
-    spans = [
-        slice(run[0] - window_size, run[-1] + 1)
-        for run in (targets[start : start + _WINDOWS_PER_PIECE] for start in range(0, len(targets), _WINDOWS_PER_PIECE))
-    ]
-    pieces = {name: [column[span].tobytes() for span in spans] for name, column in rows.items()}
+    runs = np.split(used.nonzero()[0], range(_WINDOWS_PER_PIECE, used.sum(), _WINDOWS_PER_PIECE))
+    spans = [slice(run[0] - window_size, run[-1] + 1) for run in runs if len(run)]
+    shared = {"codes": binning.encode(values, cuts), "weights": np.nan_to_num(weights), "held_out": block["held_out"]}
+    pieces = {name: [column[span].tobytes() for span in spans] for name, column in shared.items()}
+    lead_in = np.full(window_size, np.nan).tobytes()
     for number, column in enumerate(np.where(used, values.T, np.nan)):
-        pieces[f"target{number}"] = [
-            _after_lead_in(column[span][window_size:], window_size).tobytes() for span in spans
-        ]
-    return pieces
-
-
-def _after_lead_in(targets: np.ndarray, window_size: int) -> np.ndarray:
-    return np.concatenate((np.full(window_size, np.nan), targets))
+        pieces[f"target{number}"] = [lead_in + column[span][window_size:].tobytes() for span in spans]
+    return {"start": [block["row_index"][span.start] for span in spans], **pieces}
 
 
-def _join(pieces: Sequence[Row]) -> Batch:
+def _join(pieces: Sequence[Row], settings: Settings) -> Windows:
     kinds = (np.uint8, np.float64, np.float64, np.bool_)
-    codes, targets, weights, held_out = (
-        np.frombuffer(b"".join(parts), kind) for parts, kind in zip(zip(*pieces), kinds)
-    )
-    return codes.reshape(len(targets), -1), targets, weights, held_out
+    codes, targets, weights, held_out = map(np.frombuffer, map(b"".join, zip(*pieces)), kinds)
+    rows = codes.reshape(len(targets), -1)
+    return Windows(rows, targets, weights, held_out, settings.window_size, settings.boosting.max_bins)
 
 
-def _batches(pieces: Iterable[Row]) -> Iterator[Batch]:
+def _batches(pieces: Iterable[Row], settings: Settings) -> Iterator[Windows]:
     waiting, rows = [], 0
     for piece in pieces:
         waiting.append(piece)
         rows += len(piece.held_out)
         if rows >= _ROWS_PER_BATCH:
-            yield _join(waiting)
+            yield _join(waiting, settings)
             waiting, rows = [], 0
     if waiting:
-        yield _join(waiting)
+        yield _join(waiting, settings)
 
 
 def _train_in_task(pieces: Sequence[Row], cuts: Sequence[np.ndarray], settings: Settings) -> Model:
-    residuals = _residuals(_join(sorted(pieces)), settings)
-    return Booster(settings.boosting, overlap=False).run(residuals).model(cuts, settings.window_size)
-
-
-def _train_in_passes(batches: RDD, settings: Settings) -> Booster:
-    booster, subtracted = Booster(settings.boosting, overlap=True), 0
-    depth = max(1, math.ceil(math.log(batches.getNumPartitions(), 32)))
-    cached = [batches.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        while not booster.done:
-            request = booster.request().without(subtracted)
-            if request.settled >= _TREES_PER_REFRESH:
-                renewed = cached[-1].map(partial(_subtract_settled, request=request, settings=settings))
-                cached.append(renewed.persist(StorageLevel.MEMORY_AND_DISK))
-                subtracted, request = subtracted + request.settled, request.without(request.settled)
-            tallies = cached[-1].mapPartitions(partial(_tally_partition, request=request, settings=settings))
-            booster.absorb(tallies.treeReduce(_add, depth))
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-    finally:
-        for stale in cached:
-            stale.unpersist()
-    return booster
-
-
-def _residuals(batch: Batch, settings: Settings) -> Residuals:
-    return Residuals(*batch, settings.window_size, settings.boosting.max_bins)
-
-
-def _subtract_settled(batch: Batch, request: Request, settings: Settings) -> Batch:
-    codes, _, weights, held_out = batch
-    return (
-        codes, _after_lead_in(_residuals(batch, settings).remaining(request), settings.window_size), weights, held_out
-    )
-
-
-def _tally_partition(batches: Iterable[Batch], request: Request, settings: Settings) -> Iterator[Tally]:
-    total = None
-    for batch in batches:
-        tally = _residuals(batch, settings).tally(request)
-        total = tally if total is None else _add(total, tally)
-    if total is not None:
-        # Single precision halves the traffic and still counts a partition's windows exactly.
-        yield total[0].astype(np.complex64), total[1]
-
-
-def _add(one: Tally, other: Tally) -> Tally:
-    return np.add(one[0], other[0], dtype=np.complex128), one[1] + other[1]
+    return boost(_join(pieces, settings), settings.boosting).model(cuts, settings.window_size)

@@ -12,9 +12,11 @@ import numpy as np
 
 Model = dict[str, Any]
 
+# train_rmse is the error of the kept trees on all training windows, and baseline_rmse the spread of their targets.
 # The two learning curves start with the base alone and go on for every tree tried, kept or not.
 MODEL_TYPE = """struct<
-    n_features: int, n_samples: bigint, base: double, fit_rmse: array<double>, validation_rmse: array<double>,
+    n_features: int, n_samples: bigint, base: double, train_rmse: double, baseline_rmse: double,
+    fit_rmse: array<double>, validation_rmse: array<double>,
     trees: array<struct<
         leaf: array<smallint>, feature: array<int>, threshold: array<double>,
         missing_right: array<boolean>, gain: array<double>, value: array<double>>>>"""
@@ -23,8 +25,8 @@ MODEL_TYPE = """struct<
 def mean_model(targets: np.ndarray, n_features: int) -> Model:
     """The model without trees, for targets that are too few to split."""
     base, rmse = (float(targets.mean()), float(targets.std())) if len(targets) else (0.0, None)
-    curves = {"fit_rmse": [rmse], "validation_rmse": [None]}
-    return {"n_features": n_features, "n_samples": len(targets), "base": base, **curves, "trees": []}
+    errors = {"train_rmse": rmse, "baseline_rmse": rmse, "fit_rmse": [rmse], "validation_rmse": [None]}
+    return {"n_features": n_features, "n_samples": len(targets), "base": base, **errors, "trees": []}
 
 
 def predict(model: Model, columns: np.ndarray) -> np.ndarray:
@@ -38,7 +40,7 @@ def predict(model: Model, columns: np.ndarray) -> np.ndarray:
         for new_leaf, (leaf, feature, threshold, missing_right) in enumerate(splits, start=1):
             right = ~(columns[feature] <= threshold) if missing_right else columns[feature] > threshold
             move_right(leaves, right, leaf, new_leaf)
-        total += np.take(tree["value"], leaves)
+        total += look_up(np.asarray(tree["value"]), leaves)
     return total
 
 
@@ -46,3 +48,8 @@ def move_right(leaves: np.ndarray, right: np.ndarray, leaf: int, new_leaf: int)
     """Apply one split in place. Whole-array arithmetic is far faster here than picking out the rows."""
     right &= leaves == leaf
     leaves += right.view(np.uint8) * (new_leaf - leaf)
+
+
+def look_up(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``table[positions]`` for positions that are known to be valid; not checking them is twice as fast."""
+    return table.take(positions, mode="wrap")

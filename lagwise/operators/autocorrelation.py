@@ -18,6 +18,8 @@ MAX_LAG = 50
 MAX_SEASONAL_LAG = 100
 
 _CO_MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
+# A difference that is a smaller share of its terms than this has lost too many digits.
+_LEAST_SHARE = 0.01
 
 
 def autocorrelation(series: SeriesFrame, max_lag: int = MAX_LAG, least_range: float = 0.0) -> DataFrame:
@@ -68,17 +70,18 @@ def strongest_lag_features(series: SeriesFrame, window_size: int = WINDOW_SIZE,
 
     def co_moments(block: Group) -> Columns:
         rows = block.columns(slots).T
-        features = lagged_view(rows, window_size)[:-1]
-        parts = np.hstack([_co_moments(features, target) for target in rows[window_size:].T])
-        target, feature = np.divmod(np.arange(parts.shape[1]), window_size * width)
-        return {"_target": target, "_feature": feature, **dict(zip(_CO_MOMENTS, parts))}
-
-    schema = "_target int, _feature int, " + ", ".join(f"{name} double" for name in _CO_MOMENTS)
-    parts = series.map_blocks(_centred_blocks(series, window_size), co_moments, schema)
-    parts = parts.where(F.col("n") > 0)
-    if series.groups.has_large:
-        parts = _merge_co_moments(parts, [*series.keys, "_target", "_feature"])
+        figures = _co_moments(lagged_view(rows, window_size)[:-1], rows[window_size:])
+        feature, target = figures[0].nonzero()
+        return {"_target": target, "_feature": feature, **dict(zip(_CO_MOMENTS, figures[:, feature, target]))}
+
+    def by_block(part: SeriesFrame) -> DataFrame:
+        schema = "_target int, _feature int, " + ", ".join(f"{name} double" for name in _CO_MOMENTS)
+        return part.map_blocks(_centred_blocks(part, window_size), co_moments, schema)
 
+    pair = [*series.keys, "_target", "_feature"]
+    parts = series.by_length(
+        lambda short: by_block(short).drop("mean_x", "mean_y"), lambda long: _merge_co_moments(by_block(long), pair)
+    )
     defined = (F.col("n") >= 3) & (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
     r = F.round(F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy")), RANKING_DECIMALS)
     newest_first, column_order = F.floor(F.col("_feature") / width).desc(), F.col("_feature")
@@ -112,8 +115,27 @@ def _centred_blocks(series: SeriesFrame, lookback: int, least_range: float = 0.0
     return centred.blocks(lookback)
 
 
-def _co_moments(features: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The ``_CO_MOMENTS`` of each feature with the target, over the rows in which both are present."""
+def _co_moments(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The ``_CO_MOMENTS`` of each feature with each target, over the rows in which both are present.
+
+    They come from a few matrix products. A pair whose spread is lost in those is done again on its own;
+    the others plainly vary, and get infinite extremes.
+    """
+    has_x, has_y = 1.0 - np.isnan(features.T), 1.0 - np.isnan(targets)
+    x, y = np.nan_to_num(features.T), np.nan_to_num(targets)
+    n, raw_xx, raw_yy = has_x @ has_y, (x * x) @ has_y, has_x @ (y * y)
+    mean_x, mean_y = x @ has_y / np.maximum(n, 1), has_x @ y / np.maximum(n, 1)
+    xx, yy, xy = raw_xx - n * mean_x**2, raw_yy - n * mean_y**2, x @ y - n * mean_x * mean_y
+    far = np.full(n.shape, np.inf)
+    figures = np.array([n, mean_x, mean_y, xx, yy, xy, -far, far, -far, far])
+    doubtful = (n > 0) & ((xx <= _LEAST_SHARE * raw_xx) | (yy <= _LEAST_SHARE * raw_yy))
+    for target in doubtful.any(axis=0).nonzero()[0]:
+        again = doubtful[:, target]
+        figures[:, again, target] = _careful_co_moments(features[:, again], targets[:, target])
+    return figures
+
+
+def _careful_co_moments(features: np.ndarray, target: np.ndarray) -> np.ndarray:
     both = ~np.isnan(features) & ~np.isnan(target)[:, None]
     n = both.sum(axis=0)
     means, deviations, extremes = [], [], []

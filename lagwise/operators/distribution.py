@@ -9,6 +9,7 @@ from lagwise.functions import statistics
 from lagwise.functions.columns import named
 from lagwise.operators.quantiles import QUARTILES, quantiles
 from lagwise.operators.series import SeriesFrame
+from lagwise.sources.storage import materialize
 
 HISTOGRAM_BINS = 50
 NORMALITY_LEVEL = 0.05
@@ -18,6 +19,8 @@ WHISKER_REACH = 1.5
 NOTCH_REACH = 1.57
 FENCE_SLACK = 1e-9
 
+_BOX = ("n", "min_value", "max_value", *QUARTILES)
+
 
 def bin_of(value: Column, low: Column, high: Column, bins: int = HISTOGRAM_BINS) -> Column:
     """The value's bin among equal ones from ``low`` to ``high``; null if the two are equal."""
@@ -25,25 +28,28 @@ def bin_of(value: Column, low: Column, high: Column, bins: int = HISTOGRAM_BINS)
 
 
 def count_bins(series: SeriesFrame, facts: DataFrame, bin_number: Column, bins: int) -> DataFrame:
-    """``n_values`` in every ``bin``, empty ones included, beside each column's ``facts``."""
-    cells = series.cells(facts).where(F.isnotnull("value"))
-    counts = cells.groupBy(*facts.columns, bin_number.alias("bin")).count()
-    by_bin = counts.groupBy(*facts.columns).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts")
-    )
-    every_bin = by_bin.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.withColumn("n_values", F.coalesce(F.col("_counts")[F.col("bin")], F.lit(0))).drop("_counts")
+    """``n_values`` in every ``bin``, empty ones included, beside each column's ``facts``, which are read twice."""
+    keys = series.column_keys
+    counts = series.cells(facts).where(F.isnotnull("value")).groupBy(*keys, bin_number.alias("bin")).count()
+    by_bin = F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts")
+    columns = counts.groupBy(*keys).agg(by_bin).join(facts, keys)
+    every_bin = columns.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return every_bin.withColumn("n_values", F.zeroifnull(F.col("_counts")[F.col("bin")])).drop("_counts")
 
 
-def histograms(series: SeriesFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(series: SeriesFrame, bins: int = HISTOGRAM_BINS, summary: DataFrame | None = None) -> DataFrame:
     """Equal-width bins over each column's range, with its mean and median.
 
-    A constant column is centred in a range of width 1.
+    A constant column is centred in a range of width 1. Passing a ``summary`` with the columns' moments
+    and ``q50`` saves computing them.
     """
-    facts = quantiles(series, {"median": 0.5}, mean=statistics.mean("value"), _min=F.min("value"), _max=F.max("value"))
-    bin_number = F.coalesce(bin_of(F.col("value"), F.col("_min"), F.col("_max"), bins), F.lit(bins // 2))
-    padding = F.when(F.col("_min") == F.col("_max"), 0.5).otherwise(0.0)
-    low, high = F.col("_min") - padding, F.col("_max") + padding
+    if summary is None:
+        summary = materialize(quantiles(series, {"q50": 0.5}, **statistics.moments()))
+    least, most = F.col("min_value"), F.col("max_value")
+    facts = summary.select(*series.column_keys, least, most, "mean", F.col("q50").alias("median"))
+    bin_number = F.coalesce(bin_of(F.col("value"), least, most, bins), F.lit(bins // 2))
+    padding = F.when(least == most, 0.5).otherwise(0.0)
+    low, high = least - padding, most + padding
 
     def edge(number: Column) -> Column:
         return F.when(number == bins, high).otherwise(low + number * (high - low) / bins)
@@ -54,19 +60,16 @@ def histograms(series: SeriesFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def boxes(series: SeriesFrame) -> DataFrame:
-    """The quartiles and extent of each varying column: the input of the two functions below."""
-    return quantiles(series, QUARTILES, **statistics.extent()).where(F.col("min_value") < F.col("max_value"))
+    """The quartiles and extent of each column: the input of the two functions below."""
+    return quantiles(series, QUARTILES, **statistics.extent())
 
 
 def box_statistics(series: SeriesFrame, column_boxes: DataFrame) -> DataFrame:
-    """Quartiles, whiskers and notches on each column's 0-to-1 scale, and the number of fliers."""
+    """Quartiles, whiskers and notches on each varying column's 0-to-1 scale, and the number of fliers."""
     inside = F.when(~_is_flier(), F.col("value"))
-    reach = (
-        series.cells(column_boxes)
-        .where(F.isnotnull("value") & F.isnotnull("n"))
-        .groupBy(*column_boxes.columns)
-        .agg(*named(_lowest=F.min(inside), _highest=F.max(inside), n_fliers=F.count_if(_is_flier())))
-    )
+    found = named(_lowest=F.min(inside), _highest=F.max(inside), n_fliers=F.count_if(_is_flier()))
+    carried = [F.first(name).alias(name) for name in _BOX]
+    reach = _boxed_cells(series, column_boxes).groupBy(*series.column_keys).agg(*found, *carried)
     notch = NOTCH_REACH * (F.col("q75") - F.col("q25")) / F.sqrt("n")
     levels = {
         **{name: F.col(name) for name in QUARTILES},
@@ -82,7 +85,8 @@ def box_statistics(series: SeriesFrame, column_boxes: DataFrame) -> DataFrame:
 def box_fliers(series: SeriesFrame, column_boxes: DataFrame) -> DataFrame:
     """The cells beyond the whiskers' fences, with their ``scaled_value``."""
     scaled = _on_unit_scale(F.col("value")).alias("scaled_value")
-    return series.cells(column_boxes).where(_is_flier()).select(*series.column_keys, *series.order, "value", scaled)
+    fliers = _boxed_cells(series, column_boxes).where(_is_flier())
+    return fliers.select(*series.column_keys, *series.order, "value", scaled)
 
 
 def normality(series: SeriesFrame) -> DataFrame:
@@ -101,6 +105,11 @@ def normality(series: SeriesFrame) -> DataFrame:
     return shape.select(*series.column_keys, "n", k2.alias("k2")).withColumns({"p_value": p_value, "verdict": verdict})
 
 
+def _boxed_cells(series: SeriesFrame, column_boxes: DataFrame) -> DataFrame:
+    cells = series.cells(column_boxes.select(*series.column_keys, *_BOX))
+    return cells.where(F.isnotnull("value") & (F.col("min_value") < F.col("max_value")))
+
+
 def _is_flier() -> Column:
     reach = WHISKER_REACH * (F.col("q75") - F.col("q25"))
     return ~F.col("value").between(F.col("q25") - reach - FENCE_SLACK, F.col("q75") + reach + FENCE_SLACK)

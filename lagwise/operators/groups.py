@@ -7,11 +7,10 @@ ordered work cuts them into segments by range, which copes with any distribution
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
@@ -21,13 +20,15 @@ from lagwise.sources.storage import materialize
 
 # The largest groups are listed by key. Any other holds less than 1/MAX_LISTED of the rows.
 MAX_LISTED = 10_000
+# So many plain keys are picked out by a filter, which reaches the scan; more take a join.
+MAX_FILTERED = 100
 # The most single values, of about eight bytes each, that are sent to every executor.
 MAX_BROADCAST_VALUES = 4_000_000
 
 GroupOperator = Callable[[DataFrame, "Groups"], DataFrame]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Groups:
     """Upper bounds on the groups of a frame. They also hold for any frame filtered from it."""
 
@@ -35,9 +36,11 @@ class Groups:
     limit: int
     count: int
     small_rows: int
-    large_rows: int
+    large_rows: int = 0
     largest: DataFrame | None = None
     """Keys and ``_size`` of at most ``MAX_LISTED`` large groups."""
+    is_large: Column | None = None
+    """A filter for the rows of large groups, if those are few."""
     all_large: DataFrame | None = None
     """The keys of all large groups, as a stored table, if ``largest`` could not hold them."""
 
@@ -46,11 +49,12 @@ class Groups:
         """Count the groups and find the large ones, reading only the key columns."""
         spark = rows.sparkSession
         limit = group_limit(spark)
-        is_large = F.col("_size") > limit
+        over_limit = F.col("_size") > limit
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+        # One entry sums up all small groups; each large one has an entry of its own.
         listing = (
-            sizes.groupBy(is_large.alias("_large"), *(F.when(is_large, F.col(key)).alias(key) for key in keys))
+            sizes.groupBy(over_limit.alias("_large"), *(F.when(over_limit, F.col(key)).alias(key) for key in keys))
             .agg(*named(_size=F.sum("_size"), _count=F.count("*"), _null_key=F.max(null_key)))
             .orderBy("_large", F.desc("_null_key"), F.desc("_size"))
             .limit(MAX_LISTED)
@@ -60,19 +64,19 @@ class Groups:
         if any(entry["_null_key"] for entry in entries):
             raise ValueError(f"Key columns must not be null: {', '.join(keys)}")
 
-        count = sum(entry["_count"] for entry in entries)
-        total = sum(entry["_size"] for entry in entries)
-        small_rows = sum(entry["_size"] for entry in entries if not entry["_large"])
-        if total == small_rows:
-            return cls(tuple(keys), limit, count, small_rows, 0)
-        listed = spark.createDataFrame(table, listing.schema)
-        largest = listed.where("_large").select(*keys, "_size")
-        all_large = None
+        large = [entry for entry in entries if entry["_large"]]
+        large_rows = sum(entry["_size"] for entry in large)
+        small_rows = sum(entry["_size"] for entry in entries) - large_rows
+        groups = cls(tuple(keys), limit, sum(entry["_count"] for entry in entries), small_rows, large_rows)
+        if not large:
+            return groups
+        largest = spark.createDataFrame(table, listing.schema).where("_large").select(*keys, "_size")
         if len(entries) == MAX_LISTED:
             sizes = materialize(sizes)
             count, total = sizes.agg(F.count("*"), F.sum("_size")).first()
-            all_large = sizes.where(is_large).select(*keys)
-        return cls(tuple(keys), limit, count, small_rows, total - small_rows, largest, all_large)
+            all_large = sizes.where(over_limit).select(*keys)
+            return replace(groups, count=count, large_rows=total - small_rows, largest=largest, all_large=all_large)
+        return replace(groups, largest=largest, is_large=_key_filter(keys, large))
 
     @property
     def has_large(self) -> bool:
@@ -82,28 +86,14 @@ class Groups:
     def total_rows(self) -> int:
         return self.small_rows + self.large_rows
 
-    def subdivide(self, rows: DataFrame, columns: Sequence[str]) -> Groups:
-        """The finer groups by keys and ``columns``. Parts of small groups need no counting."""
-        keys = (*self.keys, *columns)
-        if self.has_large:
-            return Groups.measure(rows, keys)
-        return replace(self, keys=keys, count=self.total_rows)
-
     def by_size(self, rows: DataFrame, small: GroupOperator, large: GroupOperator) -> DataFrame:
         """Unite one operator's result for the small groups with another's for the large ones."""
         if not self.has_large:
             return small(rows, self)
         if not self.small_rows:
             return large(rows, self)
-        if self.all_large is None:
-            listed = F.broadcast(self.largest.select(*self.keys))
-            small_part = rows.join(listed, list(self.keys), "left_anti")
-            large_part = rows.join(listed, list(self.keys), "left_semi")
-        else:
-            marked = self.attach(rows, self.all_large.withColumn("_large", F.lit(True)), rows.columns, "left")
-            small_part = marked.where(F.isnull("_large")).drop("_large")
-            large_part = marked.where("_large").drop("_large")
-        only_small = replace(self, large_rows=0, largest=None, all_large=None)
+        small_part, large_part = self._divide(rows)
+        only_small = Groups(self.keys, self.limit, self.count, self.small_rows)
         only_large = replace(self, small_rows=0, count=min(self.count, self.large_rows // self.limit))
         return small(small_part, only_small).unionByName(large(large_part, only_large))
 
@@ -140,86 +130,89 @@ class Groups:
         keys = list(self.keys)
         if not self.has_large:
             return rows.join(other, [*keys, *also_on], how)
-        wanted = F.least(F.ceil(F.col("_size") / self.limit), F.lit(shuffle_width(rows.sparkSession)))
+        wanted = F.least(F.ceil(F.col("_size") / self.limit), F.lit(4 * shuffle_width(rows.sparkSession)))
         listed = F.broadcast(self.largest.select(*keys, wanted.alias("_salts")))
         salts = F.coalesce("_salts", F.lit(1))
         left = rows.join(listed, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
         right = other.join(listed, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return left.drop("_salts").join(right.drop("_salts"), [*keys, *also_on, "_salt"], how).drop("_salt")
 
-    def number(
-        self, rows: DataFrame, order: Sequence[str], position: str, size: str, within: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add each row's ``position`` from 0 and its group's ``size``.
+    def number(self, rows: DataFrame, order: Sequence[str], position: str, size: str) -> DataFrame:
+        """Add each row's ``position`` from 0 and its group's ``size``, by one distributed sort.
 
-        ``within`` divides the groups further. ``order`` should tell a group's rows apart.
+        ``order`` should tell a group's rows apart.
         """
-        group = [*self.keys, *within]
+        keys = list(self.keys)
+        stored = _sort_and_store(rows, [*keys, *order])
+        group = Window.partitionBy(*keys)
+        rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
+        offsets = (
+            stored.groupBy(*keys, "_range")
+            .agg(*named(_rows=F.count("*"), _first=F.min("_serial")))
+            .withColumns({"_shift": rows_before - F.col("_first"), size: F.sum("_rows").over(group)})
+            .drop("_rows", "_first")
+        )
+        # Each border between ranges divides at most one group.
+        if (self.count + shuffle_width(rows.sparkSession)) * len(offsets.columns) <= MAX_BROADCAST_VALUES:
+            offsets = F.broadcast(offsets)
+        joined = stored.join(offsets, [*keys, "_range"])
+        return joined.withColumn(position, F.col("_serial") + F.col("_shift")).drop("_range", "_serial", "_shift")
 
-        def in_one_piece(part: DataFrame, _: Groups) -> DataFrame:
-            ordered = Window.partitionBy(*group).orderBy(*order)
-            whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            index = F.row_number().over(ordered).cast("bigint") - 1
-            return part.withColumns({position: index, size: F.count("*").over(whole)})
-
-        def in_segments(part: DataFrame, groups: Groups) -> DataFrame:
-            cut = groups._segments(part, [*group, *order])
-            segments = Window.partitionBy(*group)
-            rows_before = F.sum("_rows").over(segments.orderBy("_segment")) - F.col("_rows")
-            offsets = (
-                cut.groupBy(*group, "_segment")
-                .agg(*named(_rows=F.count("*"), _first=F.min("_serial")))
-                .withColumns({"_shift": rows_before - F.col("_first"), size: F.sum("_rows").over(segments)})
-                .drop("_rows", "_first")
-            )
-            joined = groups._join_segments(cut, offsets, within)
-            return joined.withColumn(position, F.col("_serial") + F.col("_shift")).drop(
-                "_segment", "_serial", "_shift"
-            )
+    def scan(self, rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **results: Running) -> DataFrame:
+        """Add running aggregates along each group.
 
-        return self.by_size(rows, in_one_piece, in_segments)
-
-    def scan(
-        self, rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), **results: Running
-    ) -> DataFrame:
-        """Add running aggregates along each group. Arguments are as for :meth:`number`."""
+        ``within`` divides the groups further. ``order`` should tell a group's rows apart.
+        """
         group = [*self.keys, *within]
 
         def in_one_piece(part: DataFrame, _: Groups) -> DataFrame:
             window = Window.partitionBy(*group)
             return part.withColumns({name: run.over(run.value, window, order) for name, run in results.items()})
 
-        def in_segments(part: DataFrame, groups: Groups) -> DataFrame:
-            cut = groups._segments(part, [*group, *order]).drop("_serial")
-            across, inside = Window.partitionBy(*group), Window.partitionBy(*group, "_segment")
+        def in_segments(part: DataFrame, _: Groups) -> DataFrame:
+            cut = _sort_and_store(part, [*group, *order]).withColumn("_segment", F.expr(f"_serial div {self.limit}"))
+            segment = ["_segment", *group]
+            across, inside = Window.partitionBy(*group), Window.partitionBy(*segment)
             carries = {f"_carried_{name}": run for name, run in results.items()}
             carried = (
-                cut.groupBy(*group, "_segment")
-                .agg(*(run.summary(F.struct(*order)).alias(name) for name, run in carries.items()))
+                cut.groupBy(*segment)
+                .agg(*(run.summary(F.col("_serial")).alias(name) for name, run in carries.items()))
                 .withColumns({name: run.over(F.col(name), across, ["_segment"]) for name, run in carries.items()})
             )
             merged = {
-                name: run.merge(run.over(run.value, inside, order), F.col(carry))
+                name: run.merge(run.over(run.value, inside, ["_serial"]), F.col(carry))
                 for (name, run), carry in zip(results.items(), carries)
             }
-            return groups._join_segments(cut, carried, within).withColumns(merged).drop("_segment", *carries)
+            joined = cut.repartition(shuffle_width(cut.sparkSession), *segment).join(carried, segment)
+            return joined.withColumns(merged).drop("_range", "_serial", "_segment", *carries)
 
         return self.by_size(rows, in_one_piece, in_segments)
 
-    def _segments(self, rows: DataFrame, sort: Sequence[str]) -> DataFrame:
-        """The rows with a ``_segment`` that rises along ``sort`` and a dense ``_serial`` inside it.
+    def _divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the small groups, and those of the large ones."""
+        if self.is_large is not None:
+            return rows.where(~self.is_large), rows.where(self.is_large)
+        if self.all_large is None:
+            listed = F.broadcast(self.largest.select(*self.keys))
+            return rows.join(listed, list(self.keys), "left_anti"), rows.join(listed, list(self.keys), "left_semi")
+        marked = self.attach(rows, self.all_large.withColumn("_large", F.lit(True)), rows.columns, "left")
+        return marked.where(F.isnull("_large")).drop("_large"), marked.where("_large").drop("_large")
 
-        Range bounds may differ when a stage is run again, so the result is stored before any use.
-        """
-        return materialize(
-            rows.repartitionByRange(shuffle_width(rows.sparkSession), *sort)
-            .sortWithinPartitions(*sort)
-            .withColumns({"_segment": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-        )
 
-    def _join_segments(self, cut: DataFrame, facts: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Join one row of facts per group and segment. No such key is larger than a partition."""
-        most_rows = math.inf if within else self.count + shuffle_width(cut.sparkSession)
-        if most_rows * len(facts.columns) <= MAX_BROADCAST_VALUES:
-            facts = F.broadcast(facts)
-        return cut.join(facts, [*self.keys, *within, "_segment"])
+def _key_filter(keys: Sequence[str], entries: Sequence[dict]) -> Column | None:
+    values = [entry[keys[0]] for entry in entries]
+    if len(keys) == 1 and len(values) <= MAX_FILTERED and isinstance(values[0], int | str):
+        return F.col(keys[0]).isin(values)
+    return None
+
+
+def _sort_and_store(rows: DataFrame, sort: Sequence[str]) -> DataFrame:
+    """The rows with a ``_range`` and a ``_serial`` that both rise along ``sort``; serials in a range are dense.
+
+    Range bounds may differ when a stage is run again, so the result is stored before any use.
+    """
+    return materialize(
+        rows.repartitionByRange(shuffle_width(rows.sparkSession), *sort)
+        .sortWithinPartitions(*sort)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )

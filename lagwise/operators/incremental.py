@@ -14,17 +14,11 @@ from lagwise.operators.versions import latest_versions
 from lagwise.operators.windows import lag_windows
 from lagwise.settings import WINDOW_SIZE
 from lagwise.sources.keyed_table import KeyedTable
-from lagwise.sources.outputs import OutputFolder
 
 
 def summary_state() -> dict[str, Column]:
-    """Aggregates of ``value`` that :func:`running_summaries` can combine; ``squares`` is about the mean."""
-    return {
-        **statistics.extent(),
-        "n_missing": F.count_if(F.isnull("value")),
-        "mean": statistics.mean("value"),
-        "squares": F.count("value") * statistics.population_std("value") ** 2,
-    }
+    """Aggregates of ``value`` that :func:`running_summaries` can combine."""
+    return {**statistics.mergeable_moments(), "n_missing": F.count_if(F.isnull("value"))}
 
 
 def running_summaries(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,23 +48,19 @@ def state_std() -> Column:
     return F.when(F.col("n") >= 2, F.sqrt(F.col("squares") / (F.col("n") - 1)))
 
 
-class SummaryTable:
-    """The stored :func:`summary_state` of each key, as of every ``batch`` in which the key had rows."""
-
-    def __init__(self, folder: OutputFolder, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.table = KeyedTable(folder, keys, lambda states: latest_versions(states, keys, ["batch"]))
+class SummaryTable(KeyedTable):
+    """The current :func:`summary_state` of each key. The log ``states`` has it as of every batch with rows."""
 
     def merge(self, arrived: DataFrame, last_batch: int) -> None:
         """Merge in the states of batches up to ``last_batch``. Batches that were merged before are ignored."""
-        finished = self.table.last_batch()
+        finished = self.last_batch()
         if finished is None:
-            merged = running_summaries(arrived, self.keys)
+            states = running_summaries(arrived, self.keys)
         else:
             is_new = F.col("batch") > finished
-            parts = arrived.where(is_new).unionByName(self.table.read(wanted=arrived))
-            merged = running_summaries(parts, self.keys).where(is_new)
-        self.table.upsert(merged, last_batch)
+            parts = arrived.where(is_new).unionByName(self.read(wanted=arrived))
+            states = running_summaries(parts, self.keys).where(is_new)
+        self.upsert(latest_versions(states, self.keys, ["batch"]), last_batch, states=states)
 
 
 def refresh_windows(

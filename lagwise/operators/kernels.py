@@ -77,7 +77,9 @@ def map_cogroups(
             return arrow_output.empty_table()
         return _assemble(table.select(keys)[:1], [kernel(Group(table), own_facts.to_pylist())], arrow_output)
 
-    return _spread(rows, keys).groupBy(*keys).cogroup(_spread(facts, keys).groupBy(*keys)).applyInArrow(run, output)
+    # Facts are often derived from the rows; fresh aliases let Spark tell the two sides' columns apart.
+    left, right = (_spread(side.toDF(*side.columns), keys).groupBy(*keys) for side in (rows, facts))
+    return left.cogroup(right).applyInArrow(run, output)
 
 
 def as_columns(names: Sequence[str], rows: Sequence[tuple]) -> Columns:

@@ -30,9 +30,8 @@ OVERALL_METRICS = ("mean_rmse", "mean_mae", "mean_r2", "total_rmse", "n_samples"
 def usable_pairs(pairs: DataFrame, identity: Sequence[str], *others: str) -> DataFrame:
     """The pairs with two finite values, counting copies of an ``identity`` once."""
     values = named(actual=finite("actual"), predicted=finite("predicted"))
-    return (
-        pairs.select(*identity, *others, *values).dropna(subset=["actual", "predicted"]).dropDuplicates(list(identity))
-    )
+    complete = pairs.select(*identity, *others, *values).where(F.isnotnull("actual") & F.isnotnull("predicted"))
+    return complete.dropDuplicates(list(identity))
 
 
 def error_aggregates(perfect_below: float = 0.0) -> dict[str, Column]:
@@ -108,7 +107,7 @@ def constant_guess_rmse(guess: Column, truth_mean: Column, truth_std: Column) ->
 def simple_forecast_metrics(
     series: SeriesFrame, window_size: int = WINDOW_SIZE, train_split: float = TRAIN_SPLIT
 ) -> DataFrame:
-    """Hold-out errors of three ``method`` s that need no model: last value, window mean, training mean."""
+    """Hold-out errors of each ``method`` that needs no model: last value, window mean and training mean."""
     training, is_target = in_training_period(window_size, train_split), F.col("row_index") >= window_size
     train_means = series.with_rows(series.indexed.rows.where(training & is_target)).summarise(
         train_mean=statistics.mean("value")

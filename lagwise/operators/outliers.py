@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions import statistics
@@ -19,16 +20,13 @@ from lagwise.sources.storage import materialize
 
 LEAST_HISTORY = 15
 
-_TRIM_FIELDS = {
-    "column_name": "string",
-    "rounds": "int",
-    "n_removed": "bigint",
-    "n_kept": "bigint",
-    "mean": "double",
-    "std": "double",
-    "min_value": "double",
-    "max_value": "double",
-}
+# So many group limits of a long column's lowest values, and as many of its highest, meet in one task.
+_END_LIMITS = 4
+_KEPT = ("rounds", "n_kept", "mean", "std", "min_value", "max_value")
+_TRIM_STATE = (
+    "_total bigint, _settled boolean, "
+    "rounds int, n_kept bigint, mean double, std double, min_value double, max_value double"
+)
 
 
 def find_outliers(series: SeriesFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -81,54 +79,84 @@ def trim_outliers(series: SeriesFrame, deviations: float = OUTLIER_DEVIATIONS) -
 
     A large outlier widens the deviation enough to hide smaller ones, which show once it is gone.
     """
-    return series.by_length(
+    trimmed = series.by_length(
         lambda short: _trim_in_tasks(short, deviations), lambda long: _trim_in_passes(long, deviations)
     )
+    n_removed = (F.col("_total") - F.col("n_kept")).alias("n_removed")
+    return trimmed.select(*series.column_keys, "rounds", n_removed, *_KEPT[1:])
 
 
 def _trim_in_tasks(short: SeriesFrame, deviations: float) -> DataFrame:
     names, slots = short.names, short.slots
 
-    def trim(values: np.ndarray) -> tuple:
-        kept, passes = values, 0
-        while kept.min() < kept.max():
-            mean, std = kept.mean(), kept.std(ddof=1)
-            outside = np.abs(kept - mean) > deviations * std
-            if not (std > 0 and outside.any()):
-                break
-            kept, passes = kept[~outside], passes + 1
-        else:
-            mean, std = kept[0], 0.0 if len(kept) > 1 else math.nan
-        return passes, len(values) - len(kept), len(kept), mean, std, kept.min(), kept.max()
-
     def kernel(group: Group) -> Columns:
-        columns = [values[~np.isnan(values)] for values in group.columns(slots)]
-        rows = [(name, *trim(values)) for name, values in zip(names, columns) if len(values)]
-        return as_columns(list(_TRIM_FIELDS), rows)
+        columns = [(name, values[~np.isnan(values)]) for name, values in zip(names, group.columns(slots))]
+        rows = [(name, len(own), *_trim(_single_lumps(own), 0, deviations)) for name, own in columns if len(own)]
+        return as_columns(["column_name", "_total", "_settled", *_KEPT], rows)
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in _TRIM_FIELDS.items())
-    return map_groups(short.rows.select(*short.keys, *slots), short.keys, kernel, schema)
+    return map_groups(short.rows.select(*short.keys, *slots), short.keys, kernel, f"column_name string, {_TRIM_STATE}")
 
 
 def _trim_in_passes(long: SeriesFrame, deviations: float) -> DataFrame:
-    """One aggregation per pass. The kept values form an interval, which is all the state there is."""
+    """Each pass gathers a column's outermost values, and the middle of every chunk as a single lump.
+
+    Trimming goes on over those until a fence reaches into a lump, which usually is never. The kept
+    values form an interval, and that is all the state between passes.
+    """
     keys = long.column_keys
-    value, mean, std = F.col("value"), F.col("mean"), F.col("std")
-    has_outliers = F.coalesce(
-        statistics.is_outlier(F.col("min_value"), mean, std, deviations)
-        | statistics.is_outlier(F.col("max_value"), mean, std, deviations),
-        F.lit(False),
-    )
-    stays = value.between(F.col("min_value"), F.col("max_value")) & ~statistics.is_outlier(value, mean, std, deviations)
+    chunks = long.chunked().folded(F.collect_list, "_chunk", "_chunks")
+    chunks = chunks.with_rows(materialize(chunks.rows))
+    lumps = F.arrow_udf(_lump_middles, "binary")("value", F.floor(_END_LIMITS * long.groups.limit / F.col("_chunks")))
+
+    def kernel(column: Group) -> Columns:
+        gathered = np.frombuffer(b"".join(column["_lumps"])).reshape(-1, 5)
+        total = column["_total"][0] or int(gathered[:, 0].sum())
+        return as_columns(["_total", "_settled", *_KEPT], [(total, *_trim(gathered, column["rounds"][0], deviations))])
+
+    def stays(value: Column) -> Column:
+        outside = statistics.is_outlier(value, F.col("mean"), F.col("std"), deviations)
+        return value.between(F.col("min_value"), F.col("max_value")) & ~outside
 
-    state = long.summarise(_total=F.count(value), **statistics.moments()).where(F.col("n") > 0)
-    settled = []
+    pending, states = chunks.cells().withColumns({"_total": F.lit(0), "rounds": F.lit(0)}), []
     while True:
-        state = materialize(state)
-        settled.append(state.where(~has_outliers).withColumn("rounds", F.lit(len(settled))))
-        unsettled = state.where(has_outliers)
+        lumped = pending.where(F.size("value") > 0).select(*keys, "_total", "rounds", lumps.alias("_lumps"))
+        states.append(materialize(map_groups(lumped, keys, kernel, _TRIM_STATE)))
+        unsettled = states[-1].where("not _settled")
         if unsettled.isEmpty():
-            break
-        state = long.cells(unsettled).where(stays).groupBy(*keys, "_total").agg(*named(**statistics.moments()))
-    counts = {"n_removed": F.col("_total") - F.col("n"), "n_kept": F.col("n")}
-    return union_all(settled).withColumns(counts).select(*long.keys, *_TRIM_FIELDS)
+            return union_all(states).where("_settled")
+        next_round = {"value": F.filter("value", stays), "rounds": F.col("rounds") + 1}
+        pending = chunks.cells(unsettled).where("not _settled").withColumns(next_round)
+
+
+def _single_lumps(values: np.ndarray) -> np.ndarray:
+    """A lump is a row of count, mean, sum of squares about that mean, minimum and maximum."""
+    return np.column_stack((np.ones_like(values), values, np.zeros_like(values), values, values))
+
+
+def _lump_middles(chunks: pa.Array, ends: pa.Array) -> pa.Array:
+    """Each chunk as packed lumps: so many values at both ``ends`` singly, and the others as one."""
+    packed = []
+    for chunk, end in zip(chunks, ends.to_pylist()):
+        lowest, middle, highest = np.split(np.sort(chunk.values.to_numpy()), [end, max(len(chunk) - end, end)])
+        lumps = [_single_lumps(lowest), _single_lumps(highest)]
+        if len(middle):
+            lumps.append([len(middle), middle.mean(), len(middle) * middle.var(), middle[0], middle[-1]])
+        packed.append(np.vstack(lumps).tobytes())
+    return pa.array(packed, pa.binary())
+
+
+def _trim(lumps: np.ndarray, rounds: int, deviations: float) -> tuple:
+    """Whether trimming came to its end, and the ``_KEPT`` figures. It halts if a fence divides a lump."""
+    while True:
+        counts, means, squares, lows, highs = np.ascontiguousarray(lumps.T)
+        n, low, high = int(counts.sum()), lows.min(), highs.max()
+        if low == high:
+            return True, rounds, n, low, 0.0 if n > 1 else math.nan, low, high
+        mean = (counts * means).sum() / n
+        std = math.sqrt((squares + counts * (means - mean) ** 2).sum() / (n - 1))
+        reach = deviations * std or math.inf
+        touched = (mean - lows > reach) | (highs - mean > reach)
+        gone = (mean - highs > reach) | (lows - mean > reach)
+        if not touched.any() or (touched != gone).any():
+            return not touched.any(), rounds, n, mean, std, low, high
+        lumps, rounds = lumps[~gone], rounds + 1

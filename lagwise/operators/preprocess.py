@@ -28,7 +28,7 @@ class Preprocessed:
         """Fit the scaler on ``'all'`` rows, or on the ``'train'`` period so that no hold-out value leaks in."""
         if fit_on not in ("all", "train"):
             raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
-        series = fitted = series.anchored
+        fitted = series
         if fit_on == "train":
             training = windows.in_training_period(settings.window_size, settings.train_split)
             fitted = series.with_rows(series.indexed.rows.where(training))
@@ -49,10 +49,9 @@ class Preprocessed:
     def write_windows(self, draft: Draft) -> DataFrame:
         """Write the ``windows`` by split, the ``final_windows`` and the ``short_series``; return the windows."""
         columns = [*self.series.keys, *self.series.order, "row_index", "split", "features", "targets"]
-        draft.parquet("windows", self.windows.select(*dict.fromkeys(columns)), partition_by=["split"])
         draft.parquet("final_windows", self.final_windows)
         draft.parquet("short_series", self.too_short())
-        return draft.read("windows")
+        return draft.keep("windows", self.windows.select(*dict.fromkeys(columns)), partition_by=["split"])
 
     @property
     def is_training(self) -> Column:
@@ -66,7 +65,7 @@ class Preprocessed:
     @cached_property
     def scaled(self) -> SeriesFrame:
         """The scaled series. ``actuals`` keeps each row's values in original units."""
-        rows = self.series.rows.withColumn("actuals", F.array(*self.series.slots))
+        rows = self.series.anchored.rows.withColumn("actuals", F.array(*self.series.slots))
         return self.scaler.transform(self.series.with_rows(rows))
 
     @cached_property

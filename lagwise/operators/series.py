@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lagwise.functions.columns import finite, named, numeric_columns, verbatim
 from lagwise.operators.groups import Groups
-from lagwise.operators.kernels import Columns, Group, map_groups
-from lagwise.session import shuffle_width
+from lagwise.operators.kernels import Columns, Group, map_cogroups, map_groups
+from lagwise.session import computed_once, shuffle_width
 
 SeriesOperator = Callable[["SeriesFrame"], DataFrame]
 
@@ -77,7 +77,7 @@ class SeriesFrame:
         """The key of a result that has one row per series and column."""
         return [*self.keys, "column_name"]
 
-    @cached_property
+    @computed_once
     def groups(self) -> Groups:
         """The sizes of the series, counted when first needed."""
         return self.known_groups or Groups.measure(self.rows, self.keys)
@@ -146,8 +146,10 @@ class SeriesFrame:
         return rows.select("*", cells).drop(*self.slots, *(f"{slot}_facts" for slot in self.slots))
 
     def summarise(self, **aggregates: Column) -> DataFrame:
-        """Aggregates over :meth:`cells`, one row per series and column."""
-        return self.cells().groupBy(*self.column_keys).agg(*named(**aggregates))
+        """Aggregates of ``value``, one row per series and column."""
+        cells = self.rows.select("*", F.posexplode(F.array(*self.slots)).alias("_column", "value"))
+        totals = cells.groupBy(*self.keys, "_column").agg(*named(**aggregates))
+        return totals.select(*self.keys, self.name_at(F.col("_column")).alias("column_name"), *aggregates)
 
     def folded(self, aggregate: Callable[[str], Column], *also_by: str) -> SeriesFrame:
         """One row per series whose slots each hold the ``aggregate`` of their column.
@@ -158,14 +160,28 @@ class SeriesFrame:
         return replace(self, rows=self.rows.groupBy(*self.keys, *also_by).agg(*slots), order=also_by)
 
     def chunked(self) -> SeriesFrame:
-        """The series with a ``_chunk`` that deals each one's rows into heaps of about the group limit."""
+        """The series with their rows dealt by hash into so many ``_chunks``, each numbered by ``_chunk``.
+
+        A chunk holds about the group limit. In very long series it grows with the root of the length,
+        so that there are always far fewer chunks than rows in one.
+        """
         if not self.groups.has_large:
-            return self.with_rows(self.gathered().rows.withColumn("_chunk", F.lit(0).cast("bigint")))
-        counts = self.rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / self.groups.limit).alias("_chunks"))
-        chunk = F.pmod(F.xxhash64(*self.order), "_chunks")
-        return self.with_rows(self.attach(counts).rows.withColumn("_chunk", chunk).drop("_chunks"))
+            return self.with_rows(self.gathered().rows.withColumns({"_chunk": F.lit(0), "_chunks": F.lit(1)}))
+        n_rows = F.count("*")
+        chunks = F.ceil(n_rows / F.greatest(F.lit(self.groups.limit), 4 * F.sqrt(n_rows)))
+        rows = self.attach(self.rows.groupBy(*self.keys).agg(chunks.alias("_chunks"))).rows
+        return self.with_rows(rows.withColumn("_chunk", F.pmod(F.xxhash64(*self.order), "_chunks")))
+
+    def map_chunks(self, facts: DataFrame, kernel: Callable[[Group, list[dict]], Columns], schema: str) -> DataFrame:
+        """What a NumPy ``kernel`` makes of each chunk of a :meth:`chunked` frame, given its series' ``facts``.
+
+        The facts must hold ``_chunks``; they are copied once per chunk rather than once per row.
+        """
+        keys = [*self.keys, "_chunk"]
+        copies = facts.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        return map_cogroups(self.rows.select(*keys, *self.slots), copies, keys, kernel, schema)
 
-    @cached_property
+    @computed_once
     def anchored(self) -> SeriesFrame:
         """The same series with the long ones numbered and stored.
 
@@ -183,7 +199,7 @@ class SeriesFrame:
 
         return self.with_rows(self.by_length(leave, number))
 
-    @cached_property
+    @computed_once
     def indexed(self) -> SeriesFrame:
         """The same series with ``row_index``, the position from 0, and ``n_rows``, the length."""
         if {"row_index", "n_rows"} <= set(self.rows.columns):

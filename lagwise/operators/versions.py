@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from lagwise.functions.columns import named
 
 
-def latest_versions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
+def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, the whole row that is greatest by ``order``, with ``totals`` over all its versions.
 
     This is an aggregate, so a key with very many versions is reduced before the shuffle.

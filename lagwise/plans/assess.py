@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lagwise.operators import bands, metrics
 from lagwise.operators.diagnostics import Diagnostics
-from lagwise.operators.groups import Groups
 from lagwise.operators.versions import latest_versions
 from lagwise.sources.outputs import OutputFolder
+from lagwise.sources.storage import materialize
 from lagwise.sources.tables import read_series, read_table
 
 PAIR_IDENTITY = ("run_id", "target_no", "step_no")
@@ -98,9 +98,8 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnostics(spark: SparkSession, data_dir: str) -> Diagnostics:
-    # Counting the raw rows bounds the groups without the shuffle that removes copies.
-    groups = Groups.measure(read_table(spark, data_dir, "holdout_pairs"), _TARGET)
-    return Diagnostics(_pairs(spark, data_dir), ["run_id"], "step_no", groups)
+    # Every view reads the pairs several times, which should not each remove the copies again.
+    return Diagnostics(materialize(_pairs(spark, data_dir)), ["run_id"], "step_no")
 
 
 def _cells(runs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,9 +24,8 @@ def crawl_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def page_draw_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls of every sought game on every fetched page, with a status for each attempt."""
-    extracted = pages.extract_draws(
-        read_table(spark, data_dir, "result_pages"), read_table(spark, data_dir, "crawl_targets")
-    )
+    fetches, targets = read_table(spark, data_dir, "result_pages"), read_table(spark, data_dir, "crawl_targets")
+    extracted = pages.extract_draws(fetches, targets)
     return extracted.select("fetch_id", "game", "site_id", "page_date", "status", "winning_numbers", "special_numbers")
 
 

@@ -61,9 +61,8 @@ def pages_to_forecast_run(
         draft.parquet("draws", crawl.crawl_draws(targets, read_table(spark, data_dir, "result_pages")))
 
     crawled = stage("crawl", crawl_pages).read("draws")
-    store = records.from_json_records(
-        stage("store", lambda draft: merge_into_store(draft, data_dir, crawled)).read("draws")
-    )
+    merged = stage("store", lambda draft: merge_into_store(draft, data_dir, crawled))
+    store = records.from_json_records(merged.read("draws"))
     with folder.child("forecast").publish() as draft:
         draft.csv_lines("draws_csv", records.flatten(store), records.DRAW_KEY)
         series = _write_series(draft, store)
@@ -81,10 +80,8 @@ def _write_series(draft: Draft, draws: DataFrame) -> SeriesFrame:
 
 
 def _forecast(draft: Draft, series: SeriesFrame, settings: Settings) -> DataFrame:
+    data = Preprocessed.fit(series, settings).save(draft)
     # Two windows are the fewest that leave one to train on and one to test.
-    forecasts = phases.forecast_with_bands(
-        draft, Preprocessed.fit(series, settings).save(draft), charts=False, least_windows=2
-    )
-    return forecasts.withColumnRenamed("target_no", "slot").select(
-        "game", "slot", "row_index", "n_test", "prediction", "historical_rmse", "baseline_rmse", "lower_bound", "upper_bound"
-    )
+    forecasts = phases.forecast_with_bands(draft, data, charts=False, least_windows=2)
+    figures = ["prediction", "historical_rmse", "baseline_rmse", "lower_bound", "upper_bound"]
+    return forecasts.select("game", F.col("target_no").alias("slot"), "row_index", "n_test", *figures)

@@ -20,17 +20,21 @@ def draw_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lines
 
 
-def draw_numeric_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def draw_numeric_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_per_game: bool = False
+) -> DataFrame:
     """Each game's draws as a date-ordered numeric series.
 
-    Writes ``series_csv`` with one file per game in the shape that the CSV loader takes: the date as
-    index, then six winning numbers. A file's folder is named by the MD5 of its game.
+    Writes ``series_csv`` in the shape that the CSV loader takes: an index, then six winning numbers. A
+    game's rows stand together in date order, with the game as index, so that many games share a file.
+    With ``file_per_game`` the date is the index, and each file's folder is named by the MD5 of its game.
     """
     with OutputFolder(spark, output_dir).publish() as draft:
         series = draft.keep("series", records.numeric_series(_current_draws(spark, data_dir)))
-        files = series.select(F.md5("game").alias("game_key"), "draw_date", *records.WINNING_SLOTS)
-        in_order = files.repartition(shuffle_width(spark), "game_key").sortWithinPartitions("game_key", "draw_date")
-        draft.csv("series_csv", in_order, partition_by=["game_key"])
+        games = series.withColumn("game_key", F.md5("game")).repartition(shuffle_width(spark), "game_key")
+        index, folders = ("draw_date", ["game_key"]) if file_per_game else ("game", [])
+        lines = games.sortWithinPartitions("game_key", "draw_date").select(index, *records.WINNING_SLOTS, *folders)
+        draft.csv("series_csv", lines, partition_by=folders)
     return series
 
 

@@ -48,7 +48,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def saved_scaler_on_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the scaler on the training period and save it; scale and restore the later rows from the saved state."""
     folder = OutputFolder(spark, output_dir)
-    series = read_series(spark, data_dir).anchored
+    series = read_series(spark, data_dir)
     with folder.publish() as draft:
         Preprocessed.fit(series, fit_on="train").save(draft)
 
@@ -56,11 +56,8 @@ def saved_scaler_on_new_rows(spark: SparkSession, data_dir: str, output_dir: str
     cells = saved.series.with_rows(saved.series.indexed.rows.where(~saved.is_training)).cells(saved.scaler.by_column())
     low, high = F.col("data_min"), F.col("data_max")
     scaled = scaling.scale(F.col("value"), low, high)
-    return cells.select(
-        "row_id", "column_name", "series_id", low, high, *named(
-            scaled=scaled, restored=scaling.unscale(scaled, low, high)
-        )
-    )
+    figures = named(scaled=scaled, restored=scaling.unscale(scaled, low, high))
+    return cells.select("row_id", "column_name", "series_id", low, high, *figures)
 
 
 def preprocess_run(
@@ -91,16 +88,9 @@ def final_windows(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def split_plan_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every usable settings file, each series' window counts and the first row of its hold-out."""
-    configs = (
-        read_table(spark, data_dir, "run_configs")
-        .select(
-            "config_id",
-            *named(
-                size=F.coalesce("window_size", F.lit(WINDOW_SIZE)), split=F.coalesce("train_split", F.lit(TRAIN_SPLIT))
-            ),
-        )
-        .where((F.col("size") >= 1) & F.col("split").between(0, 1))
-    )
+    size, split = F.coalesce("window_size", F.lit(WINDOW_SIZE)), F.coalesce("train_split", F.lit(TRAIN_SPLIT))
+    usable = read_table(spark, data_dir, "run_configs").where((size >= 1) & split.between(0, 1))
+    configs = usable.select("config_id", size, split)
     series = read_series(spark, data_dir)
     batches = list(batched(configs.toLocalIterator(), _CONFIGS_PER_SCAN)) or [()]
     plan = union_all(windows.split_plan(series, batch) for batch in batches)

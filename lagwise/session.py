@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import reduce, wraps
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,15 +56,26 @@ def in_job_group(spark: SparkSession, action: Callable[..., Result]) -> Callable
     return inheritable_thread_target(spark)(action)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(in_job_group(spark, action), item) for item in items]
         return [future.result() for future in started]
 
 
+def computed_once(method: Callable[[Item], Result]) -> property:
+    """A cached property for results that take Spark jobs: threads that ask at the same time share one."""
+
+    @wraps(method)
+    def get(owner: Item) -> Result:
+        with vars(owner).setdefault("_lock", RLock()):
+            if method.__name__ not in vars(owner):
+                vars(owner)[method.__name__] = method(owner)
+            return vars(owner)[method.__name__]
+
+    return property(get)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -17,24 +17,31 @@ def read_csv_series(
     expected_columns: int | None = None,
     index_column: int | None = None,
     multi_line: bool = False,
+    key_column: str | None = None,
 ) -> SeriesFrame:
     """One series per ``file_path`` under ``path``, made of the columns that hold only numbers.
 
     The column at position ``index_column``, counted from 0, labels the rows and is left out. Other
-    text columns stay in the rows. A large file is read in parallel unless ``multi_line`` allows
+    text columns stay in the rows. With a ``key_column``, a file holds one series for each of its
+    values, which become ``series_key``. A large file is read in parallel unless ``multi_line`` allows
     line breaks inside quotes.
     """
-    table = spark.read.csv(require_path(spark, path), header=True, escape='"', multiLine=multi_line)
-    names = [name for position, name in enumerate(table.columns) if position != index_column]
+    table = spark.read.csv(require_path(spark, str(path)), header=True, escape='"', multiLine=multi_line)
+    names = [name for position, name in enumerate(table.columns) if position != index_column and name != key_column]
     if expected_columns is not None and len(names) != expected_columns:
         raise ValueError(f"{path} should have {expected_columns} data columns but has {len(names)}: {names}")
 
+    keys = {"file_path": F.col("_metadata.file_path")}
+    if key_column:
+        keys["series_key"] = F.coalesce(verbatim(key_column), F.lit(""))
+    order = {"file_offset": F.col("_metadata.file_block_start"), "record_no": F.monotonically_increasing_id()}
+    if taken := sorted({*keys, *order} & set(names)):
+        raise ValueError(f"{path} has columns named {taken}, which are reserved for each row's place")
     # Serial numbers depend on how splits are packed into tasks, so they are stored before any use.
-    position = named(file_offset=F.col("_metadata.file_block_start"), record_no=F.monotonically_increasing_id())
-    texts = materialize(
-        table.select("_metadata.file_path", *position, *(present_text(verbatim(name)).alias(name) for name in names))
-    )
+    fields = [present_text(verbatim(name)).alias(name) for name in names]
+    texts = materialize(table.select(*named(**keys, **order), *fields))
+
     only_numbers = texts.select(*(F.count(verbatim(name)) == F.count(parse_number(verbatim(name))) for name in names))
     numeric = [name for name, holds in zip(names, only_numbers.first() or ()) if holds]
     typed = [parse_number(verbatim(name)).alias(name) if name in numeric else verbatim(name) for name in texts.columns]
-    return SeriesFrame.of(texts.select(*typed), ["file_offset", "record_no"], ["file_path"], numeric)
+    return SeriesFrame.of(texts.select(*typed), list(order), list(keys), numeric)

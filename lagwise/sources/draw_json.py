@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lagwise.functions.dates import parse_day
 from lagwise.session import use_all_cores
+from lagwise.sources.storage import materialize
 
 # Fields are read as variants, so that a value of the wrong type is seen instead of coerced.
 DRAW_FILE_SCHEMA = "date variant, day_of_week variant, game variant, winning_numbers variant, special_numbers variant"
@@ -18,16 +19,17 @@ _BALL_TYPES = r"^(STRING|VOID|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 
 
 def parse_draw_files(files: DataFrame) -> DataFrame:
-    """The files with a ``status`` and, if that is 'ok', the draw in their ``body``.
+    """The files with a ``status`` and, if that is 'ok', their draw in place of their ``body``.
 
-    The status names the first fault: 'bad_json', 'bad_game', 'bad_date' or 'bad_numbers'.
+    The status names the first fault: 'bad_json', 'bad_game', 'bad_date' or 'bad_numbers'. The result
+    is stored, so that good and bad files come from one parse.
     """
     # Spark stops reading after the first JSON value. A seal that follows the body in a list is
     # reached only if the body is exactly one complete value.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal, F.lit("}]"))
     values = F.from_json(sealed, f"array<struct<{DRAW_FILE_SCHEMA}, seal bigint>>", _STRICT_JSON)
-    # Filters cannot be pushed through a generator, so none of them makes Spark parse a file twice.
+    # Behind a generator, the parse is not repeated for each field that is taken from it.
     read = use_all_cores(files).withColumn("_values", F.explode(F.array(values)))
 
     record = F.get("_values", 0)
@@ -49,7 +51,8 @@ def parse_draw_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     good = {name: F.when(F.col("status") == "ok", value) for name, value in draw.items()}
-    return read.withColumn("status", status).withColumns(good).drop("_values")
+    bad = {"body": F.when(F.col("status") != "ok", F.col("body"))}
+    return materialize(read.withColumn("status", status).withColumns(good | bad).drop("_values"))
 
 
 def good_files(parsed: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ class KeyedTable:
     Every upsert publishes an edition holding its ``changes``. Every sixteenth also holds a
     ``snapshot`` of the whole table, so a read never opens more than sixteen.
 
-    ``combine`` reduces several rows of a key to one and must not depend on how they are batched.
-    Without it, an upsert holds one row per key and the row written last wins.
+    An upsert holds one row per key. ``combine`` reduces the rows of several upserts to that, and must
+    not depend on how they are batched; without it the row written last wins.
     """
 
     def __init__(
@@ -39,14 +39,15 @@ class KeyedTable:
         edition = self.folder.latest()
         return edition.notes["batch"] if edition else None
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Merge in ``changes``. Batch numbers rise; one seen before is skipped."""
+    def upsert(self, changes: DataFrame, batch: int | None = None, **logs: DataFrame) -> None:
+        """Merge in ``changes``, and store any ``logs`` with them. Batch numbers rise; one seen before is skipped."""
         last = self.last_batch()
         if batch is not None and last is not None and batch <= last:
             return
         with self.folder.publish() as draft:
             draft.notes["batch"] = last if batch is None else batch
-            draft.parquet("changes", changes)
+            for name, rows in {"changes": changes, **logs}.items():
+                draft.parquet(name, rows)
             if draft.number % CHANGES_PER_SNAPSHOT == 0:
                 draft.parquet("snapshot", self._merge([draft, *self._live_editions()]))
 
@@ -58,10 +59,10 @@ class KeyedTable:
     def last_changes(self) -> DataFrame:
         return self.folder.current().read("changes")
 
-    def history(self) -> DataFrame:
-        """Every row that was ever upserted."""
-        paths = [edition.path("changes") for edition in self.folder.editions()]
-        return self.folder.spark.read.schema(self.last_changes().schema).parquet(*paths)
+    def history(self, name: str = "changes") -> DataFrame:
+        """Every row that was ever upserted, or stored in the log of this ``name``."""
+        paths = [edition.path(name) for edition in self.folder.editions()]
+        return self.folder.spark.read.schema(self.folder.current().read(name).schema).parquet(*paths)
 
     def _live_editions(self) -> list[Edition]:
         live = []
@@ -79,8 +80,8 @@ class KeyedTable:
         rows = union_all(map(rows_of, editions))
         if wanted is not None:
             rows = rows.join(wanted.select(*self.keys), self.keys, "left_semi")
-        if self._combine:
-            return self._combine(rows.drop("_edition"))
         if len(editions) == 1:
             return rows.drop("_edition")
+        if self._combine:
+            return self._combine(rows.drop("_edition"))
         return latest_versions(rows, self.keys, ["_edition"]).drop("_edition")

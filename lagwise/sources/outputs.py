@@ -82,17 +82,15 @@ class Draft(Edition):
         Rows that share a header share a ``layout`` folder, in which they are spread over files by
         the first ``order`` column. Without rows there is no file.
         """
+        width = shuffle_width(self.spark)
+        part = F.pmod(F.hash(order[0]), width)
+        placed = lines.withColumns({"layout": F.md5("csv_header"), "part": part}).repartitionById(width, "part")
+        # A task writes one file per layout, and holds exactly one part.
         file = Window.partitionBy("layout", "part").orderBy(*order)
         header = F.when(F.row_number().over(file) == 1, F.col("csv_header"))
-        placed = lines.withColumns(
-            {"layout": F.md5("csv_header"), "part": F.pmod(F.xxhash64(order[0]), shuffle_width(self.spark))}
-        )
-        text = (
-            placed.withColumn("value", F.concat_ws("\n", header, "csv_line"))
-            .sortWithinPartitions("layout", "part", *order)
-            .select("value", "layout", "part")
-        )
-        self._write(name, text, "text", {}, ["layout", "part"])
+        text = placed.withColumn("value", F.concat_ws("\n", header, "csv_line"))
+        in_order = text.sortWithinPartitions("layout", "part", *order)
+        self._write(name, in_order.select("value", "layout"), "text", {}, ["layout"])
 
     def keep(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet data set and read it back, so that later steps don't compute it again."""
@@ -121,9 +119,7 @@ class Draft(Edition):
         for write in self._writes.values():
             write.result()
 
-    def _write(
-        self, name: str, frame: DataFrame, form: str, options: dict, partition_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, name: str, frame: DataFrame, form: str, options: dict, partition_by: Sequence[str] = ()) -> None:
         self.datasets[name] = {"format": form, "options": options, "schema": frame.schema.jsonValue()}
         writer = frame.write.format(form).options(**options).partitionBy(*partition_by)
         self._writes[name] = self._pool.submit(in_job_group(self.spark, writer.save), self.path(name))

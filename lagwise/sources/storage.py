@@ -32,7 +32,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    # Building dictionaries costs more time than they save in a table that is read only a few times.
+    frame.write.option("parquet.enable.dictionary", False).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -45,9 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(require_path(spark, f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of files, oldest first."""
     require_path(spark, f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwise.models.forecaster import Forecaster, predicted_cells
-from lagwise.models.pooled import ColumnModels
-from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.series import SeriesFrame
 from lagwise.operators.windows import series_lengths, series_tails, tail_features
 from lagwise.settings import WINDOW_SIZE, Settings
@@ -68,7 +66,7 @@ def stream_next_step_forecast(
     saved = OutputFolder(spark, model_dir) if model_dir else folder.child("model")
     if not model_dir and saved.latest() is None:
         with saved.publish() as draft:
-            ColumnModels.train(Preprocessed.fit(history, replace(settings, train_split=1.0)).save(draft)).save(draft)
+            Forecaster.train(draft, history, replace(settings, train_split=1.0))
     frozen = Forecaster.load(saved.current(), history)
     window_size = frozen.data.settings.window_size
     tails = KeyedTable(folder.child("tails"), ["series_id"])

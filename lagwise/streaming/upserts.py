@@ -31,9 +31,8 @@ def stream_readings_upsert(
     settle = _counting_versions(keys, ["arrived_at", "row_id"])
     table = KeyedTable(folder.child("readings"), keys, settle)
     cleaned = as_series(stream_table(spark, data_dir, "readings", files_per_batch).drop("remark")).to_frame()
-    run_available(
-        cleaned.withColumn("n_versions", F.lit(1)), folder, lambda rows, batch: table.upsert(settle(rows), batch)
-    )
+    versions = cleaned.withColumn("n_versions", F.lit(1))
+    run_available(versions, folder, lambda rows, batch: table.upsert(settle(rows), batch))
     values = ", ".join(f"{name} double" for name in READING_COLUMNS)
     return stored_rows(table, f"series_id bigint, ts timestamp_ntz, row_id bigint, {values}, n_versions bigint")
 

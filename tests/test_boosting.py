@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lagwise import BoostSettings, SeriesFrame, Settings
 from lagwise.models import binning, training, trees
-from lagwise.models.boosting import Booster
-from lagwise.models.tally import Residuals
+from lagwise.models.boosting import boost
+from lagwise.models.histograms import Windows
+from lagwise.models.passes import boost_in_passes
 from lagwise.operators.windows import lagged_view
 
 WINDOW = 2
@@ -33,8 +34,9 @@ def train_locally(rows, settings, overlap=False, weights=None, held_out=None) ->
     ]
     weights = np.ones(len(rows)) if weights is None else weights
     held_out = np.zeros(len(rows), bool) if held_out is None else held_out
-    residuals = Residuals(binning.encode(rows, cuts), rows[:, 0], weights, held_out, WINDOW, settings.max_bins)
-    return Booster(settings, overlap).run(residuals).model(cuts, WINDOW)
+    windows = Windows(binning.encode(rows, cuts), rows[:, 0], weights, held_out, WINDOW, settings.max_bins)
+    ensemble = boost_in_passes(lambda tally: tally(windows), settings) if overlap else boost(windows, settings)
+    return ensemble.model(cuts, WINDOW)
 
 
 def outputs(model, rows) -> np.ndarray:
@@ -60,7 +62,23 @@ def exhaustive_tree(features, residuals, depth, settings) -> np.ndarray:
     return fitted
 
 
-def test_boosting_equals_an_exhaustive_search(rows):
+@pytest.mark.parametrize("width, bins", [(1, 5), (3, 5), (2, 5), (3, 256)])
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize("count", [0, 20, 9000])
+def test_histograms_equal_plain_sums(width, bins, weighted, count):
+    random = np.random.default_rng(count)
+    codes, residuals = random.integers(0, bins, (9100, width), np.uint8), random.normal(size=count)
+    weights = random.random(9100) if weighted else np.ones(9100)
+    chosen = np.sort(random.choice(9097, count, replace=False))
+    windows = Windows(codes, np.zeros(9100), weights, np.zeros(9100, bool), 3, bins)
+    up_to_code, own = lagged_view(codes, 3)[chosen] <= np.arange(bins)[:, None, None], weights[3:][chosen]
+    expected = [(own * residuals) @ up_to_code, own @ up_to_code]
+    np.testing.assert_allclose(windows.histogram(chosen, residuals), expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_boosting_equals_an_exhaustive_search(rows, copies):
+    rows = np.tile(rows, (copies, 1))
     settings = BoostSettings(max_iter=4, max_depth=3, learning_rate=0.3, l2_regularization=2.0)
     features, targets = lagged_view(rows, WINDOW)[:-1], rows[WINDOW:, 0]
     expected = np.full(len(targets), targets.mean())
@@ -88,9 +106,10 @@ def test_overlapping_trees_predict_about_as_well_as_successive_ones(rows):
     assert holdout_error(True) < 1.05 * holdout_error(False) < 0.35 * np.std(rows[:, 0])
 
 
-def test_trees_respect_depth_leaf_count_and_leaf_size(rows):
+@pytest.mark.parametrize("overlap", [False, True])
+def test_trees_respect_depth_leaf_count_and_leaf_size(rows, overlap):
     settings = BoostSettings(max_iter=6, max_depth=4, max_leaves=9, min_samples_leaf=30)
-    model = train_locally(rows, settings, overlap=True)
+    model = train_locally(rows, settings, overlap)
     for tree in model["trees"]:
         depths = [0]
         for leaf in tree["leaf"]:

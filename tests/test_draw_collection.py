@@ -2,14 +2,16 @@
 
 import csv
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from lagwise.draws.markup import Layout, read_blocks
+from lagwise.draws.records import WINNING_SLOTS
 from lagwise.plans import collect, draws, uploads
+from lagwise.sources.csv_file import read_csv_series
 from lagwise.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -157,10 +159,20 @@ def test_exported_csv_reads_back_under_each_games_header(spark, odd_tables, tmp_
 
 
 def test_the_loader_accepts_the_numeric_series(spark, odd_tables, tmp_path):
-    series = draws.draw_numeric_series(spark, odd_tables, tmp_path).collect()
+    series = draws.draw_numeric_series(spark, odd_tables, tmp_path, file_per_game=True).collect()
     loaded = uploads.csv_load_run(spark, OutputFolder(spark, tmp_path).current().path("series_csv"), from_folder=True)
     expected = [
         (row.row_index, str(row.draw_date), *(ball if ball is None else float(ball) for ball in row[3:9]))
         for row in series
     ]
     assert_same_rows(loaded.drop("file_id"), expected)
+
+
+def test_both_loaders_accept_games_that_share_files(spark, any_tables, tmp_path):
+    series = draws.draw_numeric_series(spark, any_tables, tmp_path)
+    folder = OutputFolder(spark, tmp_path).current().path("series_csv")
+    slots = [series[name].cast("double") for name in WINNING_SLOTS]
+    loaded = uploads.csv_load_run(spark, folder, from_folder=True).drop("file_id", "row_index")
+    assert Counter(loaded.collect()) == Counter(series.select("game", *slots).collect())
+    read = read_csv_series(spark, folder, expected_columns=6, key_column="game").indexed.to_frame()
+    assert_same_rows(read.select("series_key", "row_index", *WINNING_SLOTS), series.select("game", "row_index", *slots))

@@ -9,6 +9,7 @@ import pytest
 
 from lagwise import SeriesFrame
 from lagwise.operators import density, profile, quantiles, rank_correlation
+from lagwise.operators.ranks import count_inversions
 from lagwise.plans import explore, quality
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -68,7 +69,7 @@ def test_inversions_are_counted_with_their_weights(size):
     random = np.random.default_rng(size)
     ranks, weights = random.integers(0, 20, size), random.integers(1, 5, size).astype(float)
     expected = sum(weights[i] * weights[j] for i, j in combinations(range(size), 2) if ranks[i] > ranks[j])
-    assert rank_correlation.count_inversions(ranks, weights) == expected
+    assert count_inversions(ranks, weights) == expected
 
 
 def test_bracketed_quantiles_are_exact(awkward, awkward_series):

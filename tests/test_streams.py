@@ -24,8 +24,8 @@ def interrupted(spark, tmp_path, monkeypatch):
     """Feed a table to a stream in three files, with a crash just after the second batch's first write."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_crash(*arguments):
-        upsert(*arguments)
+    def upsert_and_crash(*arguments, **logs):
+        upsert(*arguments, **logs)
         raise RuntimeError("made-up crash")
 
     def run(job, table: str, order=None, **options):
