@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and show the start of its result. Returns the exit code."""
     options = _parser().parse_args(arguments)
     try:
-        spark = SparkSession.builder.appName(f"lagwise {options.command}").getOrCreate()
+        builder = SparkSession.builder.appName(f"lagwise {options.command}")
+        spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
         options.run(spark, options).show(truncate=60)
     except (FileNotFoundError, ValueError) as error:
         print(f"lagwise: {error}", file=sys.stderr)
@@ -91,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--output", required=True, help="folder to publish the outputs in")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page during the run")
         command.set_defaults(run=run)
         return command
 

@@ -10,11 +10,15 @@ from lagwise.draws.markup import SPECIAL_TYPES
 from lagwise.draws.records import DRAW_KEY
 from lagwise.functions import dates
 from lagwise.functions.columns import named
+from lagwise.functions.statistics import Z_90
 from lagwise.functions.text import parse_ball
 from lagwise.operators.autocorrelation import autocorrelation
 from lagwise.operators.series import SeriesFrame
 from lagwise.sources.storage import materialize
 
+# The chi-square approximation needs every ball to be expected at least so often.
+LEAST_EXPECTED_TIMES = 5
+
 
 def shape_audit(draws: DataFrame) -> DataFrame:
     """Per game: its usual numbers of balls, and how many draws are irregular or faulty."""
@@ -103,6 +107,24 @@ def ball_frequencies(draws: DataFrame) -> DataFrame:
     return counts.select("game", "kind", "ball", "n_times", share.alias("share"), "last_date", "draws_since")
 
 
+def fairness(draws: DataFrame) -> DataFrame:
+    """Pearson's test, at the 5% level, of whether the winning balls that a game has shown come equally often.
+
+    ``z_score`` is the normal score of ``chi_square`` (Wilson and Hilferty, 1931), null with too few balls.
+    Drawing without replacement evens the counts, so the test errs on the side of calling a game fair.
+    """
+    texts = draws.select("game", F.explode("winning_numbers").alias("_text"))
+    counts = texts.groupBy("game", parse_ball(F.col("_text")).alias("_ball")).count().dropna()
+    n_balls, n_numbers = F.sum("count"), F.count("*")
+    chi_square = n_numbers * F.var_pop("count") / F.avg("count")
+    freedom = F.when((n_numbers > 1) & (n_balls >= LEAST_EXPECTED_TIMES * n_numbers), n_numbers - 1)
+    variance = 2 / (9 * freedom)
+    z_score = (F.cbrt(chi_square / freedom) - 1 + variance) / F.sqrt(variance)
+    return counts.groupBy("game").agg(
+        *named(n_balls=n_balls, n_numbers=n_numbers, chi_square=chi_square, z_score=z_score, looks_fair=z_score <= Z_90)
+    )
+
+
 def slot_autocorrelation(draws: DataFrame) -> DataFrame:
     """Whether a winning ``slot`` depends on its past. Draws without a number in it are closed up."""
     balls = draws.select(*DRAW_KEY, F.posexplode("winning_numbers").alias("_index", "_text"))

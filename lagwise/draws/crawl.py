@@ -14,6 +14,7 @@ from lagwise.functions import dates
 from lagwise.functions.columns import clip, named
 from lagwise.operators.groups import Groups
 from lagwise.operators.versions import latest_versions
+from lagwise.session import shuffle_width
 
 DEFAULT_END_YEAR = 2006
 MAX_CONSECUTIVE_MISSES = 12
@@ -117,4 +118,5 @@ def worklist(targets: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataF
 
 def _each_day(spans: DataFrame) -> DataFrame:
     days = F.when(F.col("oldest") <= F.col("newest"), F.sequence("oldest", "newest"))
-    return spans.withColumn("_day", F.explode(days))
+    # A span becomes up to thousands of rows, so even few bytes of spans are worth spreading.
+    return spans.repartition(shuffle_width(spans.sparkSession)).withColumn("_day", F.explode(days))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,11 +33,12 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
       | <(script|style)(?![^\s/>]).*?(?:</\1\s*>|\Z)
-      | (</?[a-z]{_ATTRIBUTES})(?:>|\Z)
+      | (</?[a-z]{_ATTRIBUTES}>?)
       | <[!?/][^>]*+>?
       | ((?:[^<]++|<(?![a-z!?/]))++)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_WHOLE_TAG = re.compile(rf"<{_ATTRIBUTES}>")
 _TAG_NAME = re.compile(r"</?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
@@ -95,37 +97,36 @@ def _outline(page: str, layout: Layout, known_tags: dict) -> tuple[list[_Element
 
     An end tag closes the nearest open element of its name and all that were opened after it.
     """
-    elements, texts, open_names, open_elements = [], [], [], []
-    for token in _TOKEN.finditer(page):
-        _, tag, text = token.groups()
+    elements, texts, opened, open_counts = [], [], [], defaultdict(int)
+    for _, tag, text in _TOKEN.findall(page):
         if text:
             texts.append(text)
-        elif tag and token.end() > token.end(2):
-            name, role, special = known_tags.get(tag) or known_tags.setdefault(tag, _read_tag(tag, layout))
-            if tag[1] != "/" and name not in _VOID_TAGS:
+        elif tag:
+            known = known_tags.get(tag) or known_tags.setdefault(tag, _read_tag(tag, layout))
+            name, opens, closes, role, special = known
+            if opens:
                 if role:
                     elements.append(_Element(role, special, len(elements) + 1, len(texts)))
-                open_names.append(name)
-                open_elements.append(elements[-1] if role else None)
-            if (tag[1] == "/" or _closes_itself(tag, name)) and name in open_names:
-                while True:
-                    if closed := open_elements.pop():
-                        closed.last_child, closed.last_text = len(elements), len(texts)
-                    if open_names.pop() == name:
-                        break
+                opened.append((name, role and elements[-1]))
+                open_counts[name] += 1
+            while closes and open_counts[name]:
+                innermost, element = opened.pop()
+                open_counts[innermost] -= 1
+                if element:
+                    element.last_child, element.last_text = len(elements), len(texts)
+                closes = innermost != name
     return elements, texts
 
 
-def _closes_itself(tag: str, name: str) -> bool:
-    """A final slash closes a tag unless it ends an unquoted value, as in ``<a href=/games/>``."""
-    return tag[-1] == "/" and (tag[-2] in " \t\r\n\"'" or len(tag) == len(name) + 2)
-
-
-def _read_tag(tag: str, layout: Layout) -> tuple[str, str | None, str | None]:
-    """The tag's name, its role in the layout, and the special type among its classes."""
-    start = _TAG_NAME.match(tag)
-    name = start[1].lower()
-    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(tag, start.end())}
+def _read_tag(tag: str, layout: Layout) -> tuple[str, bool, bool, str | None, str | None]:
+    """The tag's name, whether it opens and whether it closes an element, its role, and its special type."""
+    is_whole, inner = _WHOLE_TAG.fullmatch(tag) is not None, tag.removesuffix(">")
+    start = _TAG_NAME.match(inner)
+    name, is_end = start[1].lower(), inner[1] == "/"
+    # A final slash closes a tag unless it ends an unquoted value, as in <a href=/games/>.
+    closes_itself = inner[-1] == "/" and (inner[-2] in " \t\r\n\"'" or len(inner) == len(name) + 2)
+    opens, closes = is_whole and not is_end and name not in _VOID_TAGS, is_whole and (is_end or closes_itself)
+    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(inner, start.end())}
     classes = html.unescape(attributes.get("class", "")).split()
     roles = (role for role, (wanted, marker) in zip(layout._fields, layout) if name == wanted and marker in classes)
-    return name, next(roles, None), next((kind for kind in SPECIAL_TYPES if kind in classes), None)
+    return name, opens, closes, next(roles, None), next((kind for kind in SPECIAL_TYPES if kind in classes), None)

@@ -52,6 +52,18 @@ def extract_draws(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     return find_game(attempts).withColumn("status", F.coalesce("status", outcome)).drop("found")
 
 
+def draw_conflicts(fetches: DataFrame, targets: DataFrame) -> DataFrame:
+    """The dates for which a site showed different draws of a sought game, with the first and the last shown."""
+    shown = extract_draws(fetches, targets).where(F.col("status") == "success")
+    keys, balls = ["site_id", "game", "page_date"], ["winning_numbers", "special_numbers"]
+    version = F.struct("fetched_at", "fetch_id", *balls)
+    versions = shown.groupBy(*keys, *balls).agg(*named(n=F.count("*"), first=F.min(version), last=F.max(version)))
+    tallies = named(n_fetches=F.sum("n"), n_versions=F.count("*"), first=F.min("first"), last=F.max("last"))
+    ends = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in ("fetch_id", *balls)]
+    conflicts = versions.groupBy(*keys).agg(*tallies).where(F.col("n_versions") > 1)
+    return conflicts.select(*keys, "n_fetches", "n_versions", *ends)
+
+
 def game_catalog(fetches: DataFrame) -> DataFrame:
     """The block titles that each site shows: how often, over which dates and with how many balls."""
     pages = with_blocks(fetches.where(is_usable()).select("site_id", "page_date", "html"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagwise.draws.markup import SPECIAL_TYPES
-from lagwise.functions.columns import named
+from lagwise.functions.columns import evaluated_once, named
 from lagwise.functions.dates import format_day, parse_day
 from lagwise.functions.text import csv_line, parse_ball
 from lagwise.operators.versions import latest_versions
@@ -28,7 +28,8 @@ _BALL_LISTS = ("winning_numbers", "special_numbers")
 def dated_records(log: DataFrame) -> DataFrame:
     """The records that name a game and a real date, with ``draw_date``. Null lists become empty."""
     lists = {name: F.coalesce(name, F.array()) for name in _BALL_LISTS}
-    return log.withColumns({"draw_date": parse_day("date_text"), **lists}).dropna(subset=list(DRAW_KEY))
+    dated = log.withColumn("draw_date", evaluated_once(parse_day("date_text"))).drop("date_text")
+    return dated.withColumns(lists).dropna(subset=list(DRAW_KEY))
 
 
 def current_draws(log: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def named(**expressions: Column) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, from a generator. Spark copies a plain expression into every filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     """The integer, floating and decimal columns, in schema order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]

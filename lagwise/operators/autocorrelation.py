@@ -64,6 +64,25 @@ def seasonal_lags(series: SeriesFrame, max_lag: int = MAX_SEASONAL_LAG) -> DataF
     return significant.select(*series.column_keys, "lag", "acf", F.row_number().over(strongest).alias("strength_rank"))
 
 
+def seasonal_profiles(series: SeriesFrame, max_lag: int = MAX_SEASONAL_LAG) -> DataFrame:
+    """Each cyclic column's ``period``, and the ``mean`` of its ``n`` values in every ``phase`` of it.
+
+    The period is the significant lag at which the autocorrelation has climbed furthest from an earlier
+    low, by more than the width of its confidence band. That of a trend or a random walk only falls.
+    """
+    acf, limit = F.col("acf"), F.col("conf_limit")
+    climb = acf - F.min(acf).over(Window.partitionBy(*series.column_keys).orderBy("lag"))
+    lags = autocorrelation(series.anchored, max_lag).withColumn("_climb", F.round(climb, RANKING_DECIMALS))
+    periods = (
+        lags.where((acf > limit) & (F.col("_climb") > 2 * limit))
+        .groupBy(*series.column_keys)
+        .agg(F.max_by("lag", F.struct("_climb", -F.col("lag"))).alias("period"))
+    )
+    cells = series.indexed.cells(periods).where(F.isnotnull("period") & F.isnotnull("value"))
+    phase = (F.col("row_index") % F.col("period")).cast("int").alias("phase")
+    return cells.groupBy(*series.column_keys, "period", phase).agg(*named(n=F.count("*"), mean=F.avg("value")))
+
+
 def strongest_lag_features(series: SeriesFrame, window_size: int = WINDOW_SIZE, top: int = 5) -> DataFrame:
     """For each target column, the ``top`` lag features by absolute Pearson correlation ``r``."""
     slots, width = series.slots, len(series.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
@@ -24,13 +24,9 @@ def interpolate_holes(series: SeriesFrame) -> DataFrame:
 
     The value is null in a hole at either end of the series. ``gap_length`` is the hole's length.
     """
-
-    def mark_edges(past: WindowSpec) -> dict[str, Column]:
-        return {slot: F.struct(*named(own=F.col(slot), previous=F.lag(slot).over(past))) for slot in series.slots}
-
     # Only holes and the value just after each take part in the scan; a hole's first cell brings the one before.
-    index, own, previous = F.col("row_index"), F.col("value.own"), F.col("value.previous")
-    cells = series.over_past(1, mark_edges).cells().where(own.isNull() | previous.isNull())
+    index, own, previous = F.col("row_index"), F.col("value"), F.col("lag_1")
+    cells = series.lagged_cells(1).where(own.isNull() | previous.isNull())
 
     def known(position: Column, value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*named(index=position, value=value)))

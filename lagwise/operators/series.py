@@ -177,8 +177,11 @@ class SeriesFrame:
 
         The facts must hold ``_chunks``; they are copied once per chunk rather than once per row.
         """
-        keys = [*self.keys, "_chunk"]
-        copies = facts.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        keys, width, last = [*self.keys, "_chunk"], shuffle_width(facts.sparkSession), F.col("_chunks") - 1
+        # Copying in two steps keeps one task from making all the copies for a very long series.
+        firsts = facts.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(width - 1)))))
+        others = F.explode(F.sequence("_chunk", last, F.lit(width)))
+        copies = firsts.repartition(width, *keys).withColumn("_chunk", others)
         return map_cogroups(self.rows.select(*keys, *self.slots), copies, keys, kernel, schema)
 
     @computed_once
@@ -249,6 +252,17 @@ class SeriesFrame:
         ordered = Window.partitionBy(*self.block_keys).orderBy(*self._block_order)
         return self.with_rows(rows.withColumns(dict(columns(ordered))).where(wanted).drop("_block", "_overlap"))
 
+    def lagged_cells(self, lags: int) -> DataFrame:
+        """The indexed :meth:`cells` with their column's earlier values, ``lag_1`` up to ``lags``."""
+        names = ["value", *(f"lag_{lag}" for lag in range(1, lags + 1))]
+
+        def history(slot: str, past: WindowSpec) -> Column:
+            values = [F.col(slot), *(F.lag(slot, lag).over(past) for lag in range(1, lags + 1))]
+            return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+        cells = self.over_past(lags, lambda past: {slot: history(slot, past) for slot in self.slots}).cells()
+        return cells.withColumns({name: F.col("value")[name] for name in names})
+
     def map_blocks(self, blocks: DataFrame, kernel: Callable[[Group], Columns], schema: str) -> DataFrame:
         """The keys, and what a NumPy ``kernel`` makes of each of the :meth:`blocks` in time order."""
         return map_groups(blocks, self.block_keys, kernel, schema, self._block_order).drop("_block")

@@ -67,12 +67,16 @@ def prediction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """An error band around each point forecast, from its run's hold-out RMSE."""
-    runs = read_table(spark, data_dir, "forecast_runs")
-    runs = runs.withColumn("confidence_level", F.coalesce("confidence_level", F.lit(bands.DEFAULT_LEVEL)))
-    banded = bands.with_band(_cells(runs, data_dir), F.col("band_rmse"), bands.z_score(F.col("confidence_level")))
+    cells = _cells(_runs_with_levels(spark, data_dir), data_dir)
+    banded = bands.with_band(cells, F.col("band_rmse"), bands.z_score(F.col("confidence_level")))
     return banded.select(*_TARGET, "prediction", "confidence_level", "margin_of_error", "lower_bound", "upper_bound")
 
 
+def empirical_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An error band around each point forecast at exactly the level asked for, from its run's ranked errors."""
+    return bands.empirical_bands(_runs_with_levels(spark, data_dir), materialize(_pairs(spark, data_dir)))
+
+
 def prediction_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest forecast of each series and row with its 95% bands, exported as CSV and JSON."""
     runs = read_table(spark, data_dir, "forecast_runs").where(F.size("next_values") > 0)
@@ -93,6 +97,11 @@ def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.band_coverage(_cells(runs, data_dir).where(F.col("target_no") <= len(series.names)), series.keys)
 
 
+def _runs_with_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    level = F.coalesce("confidence_level", F.lit(bands.DEFAULT_LEVEL))
+    return read_table(spark, data_dir, "forecast_runs").withColumn("confidence_level", level)
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_pairs(read_table(spark, data_dir, "holdout_pairs"), PAIR_IDENTITY)
 

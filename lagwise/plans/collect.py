@@ -29,6 +29,12 @@ def page_draw_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("fetch_id", "game", "site_id", "page_date", "status", "winning_numbers", "special_numbers")
 
 
+def page_draw_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws on which the fetches of one page disagree, because it was corrected, stale or cut off."""
+    fetches, targets = read_table(spark, data_dir, "result_pages"), read_table(spark, data_dir, "crawl_targets")
+    return pages.draw_conflicts(fetches, targets)
+
+
 def page_game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which games each site shows, over which dates and with how many balls."""
     return pages.game_catalog(read_table(spark, data_dir, "result_pages"))
@@ -69,7 +75,7 @@ def crawl_backfill_run(
         saved = draft.carry_over("draws", records.to_json_records(found), ["target_id", "date"])
         draft.json("draws", saved)
         lines = records.flatten(records.from_json_records(saved), ["target_id"])
-        draft.csv_lines("draws_csv", lines, ["target_id", "draw_date"])
+        draft.csv_lines("draws_csv", lines, ["target_id"], ["draw_date"])
     return found
 
 

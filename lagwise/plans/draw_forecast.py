@@ -64,7 +64,7 @@ def pages_to_forecast_run(
     merged = stage("store", lambda draft: merge_into_store(draft, data_dir, crawled))
     store = records.from_json_records(merged.read("draws"))
     with folder.child("forecast").publish() as draft:
-        draft.csv_lines("draws_csv", records.flatten(store), records.DRAW_KEY)
+        draft.csv_lines("draws_csv", records.flatten(store), ["game"], ["draw_date"])
         series = _write_series(draft, store)
         validation.write_validation(draft, series)
         return _forecast(draft, series, settings)

@@ -16,7 +16,7 @@ def draw_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every draw as a CSV line with as many ball columns as its game needs. The export replaces the last."""
     lines = materialize(records.flatten(_current_draws(spark, data_dir)))
     with OutputFolder(spark, output_dir).publish() as draft:
-        draft.csv_lines("draws_csv", lines, records.DRAW_KEY)
+        draft.csv_lines("draws_csv", lines, ["game"], ["draw_date"])
     return lines
 
 
@@ -58,6 +58,11 @@ def draw_ball_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ball_frequencies(_current_draws(spark, data_dir))
 
 
+def draw_fairness_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each game's winning numbers come about equally often."""
+    return audit.fairness(_current_draws(spark, data_dir))
+
+
 def draw_slot_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether past draws say anything about later ones, per game and winning slot."""
     return audit.slot_autocorrelation(_current_draws(spark, data_dir))

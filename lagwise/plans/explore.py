@@ -42,6 +42,11 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.drift(read_series(spark, data_dir))
 
 
+def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series column returns to a mean, or wanders where tree models cannot follow."""
+    return trend.stationarity(read_series(spark, data_dir))
+
+
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation matrix of every series."""
     return correlation.pearson_matrix(read_series(spark, data_dir))
@@ -78,6 +83,11 @@ def significant_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lagged.seasonal_lags(read_series(spark, data_dir))
 
 
+def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length and the average course of the cycle in every series column that has one."""
+    return lagged.seasonal_profiles(read_series(spark, data_dir))
+
+
 def lag_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lag features that carry the most linear signal for each target column."""
     return lagged.strongest_lag_features(read_series(spark, data_dir))

@@ -1,6 +1,7 @@
 -- uses: current_draws
 WITH shaped AS (
-    SELECT *, len(winning_numbers)::INT AS w, len(special_numbers)::INT AS s, count(*) OVER (PARTITION BY game, w, s) AS alike,
+    SELECT *, len(winning_numbers)::INT AS w, len(special_numbers)::INT AS s,
+        count(*) OVER (PARTITION BY game, w, s) AS alike,
         winning_numbers || [b.value FOR b IN special_numbers] AS balls
     FROM current_draws)
 SELECT game, count(*) AS n_draws, max(w) AS max_winning, max(s) AS max_special,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagwise.functions.columns import evaluated_once
 from lagwise.functions.dates import parse_day
 from lagwise.session import use_all_cores
 from lagwise.sources.storage import materialize
@@ -29,8 +30,7 @@ def parse_draw_files(files: DataFrame) -> DataFrame:
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal, F.lit("}]"))
     values = F.from_json(sealed, f"array<struct<{DRAW_FILE_SCHEMA}, seal bigint>>", _STRICT_JSON)
-    # Behind a generator, the parse is not repeated for each field that is taken from it.
-    read = use_all_cores(files).withColumn("_values", F.explode(F.array(values)))
+    read = use_all_cores(files).withColumn("_values", evaluated_once(values))
 
     record = F.get("_values", 0)
     whole = F.col("body").rlike(r"\A[ \t\r\n]*\{") & (F.get("_values", 1)["seal"] == seal)

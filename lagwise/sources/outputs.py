@@ -76,14 +76,14 @@ class Draft(Edition):
     def csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, frame, "csv", _CSV_OPTIONS, partition_by)
 
-    def csv_lines(self, name: str, lines: DataFrame, order: Sequence[str]) -> None:
+    def csv_lines(self, name: str, lines: DataFrame, together: Sequence[str], order: Sequence[str] = ()) -> None:
         """CSV whose columns differ between rows: each ``csv_line`` stands under its ``csv_header``.
 
-        Rows that share a header share a ``layout`` folder, in which they are spread over files by
-        the first ``order`` column. Without rows there is no file.
+        Rows that share a header share a ``layout`` folder. Those that are equal in ``together`` share a
+        file in it, sorted by ``order``. Without rows there is no file.
         """
-        width = shuffle_width(self.spark)
-        part = F.pmod(F.hash(order[0]), width)
+        width, order = shuffle_width(self.spark), [*together, *order]
+        part = F.pmod(F.hash(*together), width)
         placed = lines.withColumns({"layout": F.md5("csv_header"), "part": part}).repartitionById(width, "part")
         # A task writes one file per layout, and holds exactly one part.
         file = Window.partitionBy("layout", "part").orderBy(*order)

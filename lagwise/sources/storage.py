@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Dictionaries cost more time than they save in a table that is read only a few times. Its rows may be
+# large packed arrays, so the writer watches its buffers from the first one.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -32,8 +36,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
-    # Building dictionaries costs more time than they save in a table that is read only a few times.
-    frame.write.option("parquet.enable.dictionary", False).parquet(folder)
+    frame.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -12,7 +12,7 @@ from lagwise.operators.series import SeriesFrame
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, as_series, stream_table
-from lagwise.streaming.runner import run_available, stored_rows
+from lagwise.streaming.runner import run_stream, stored_rows
 
 
 def stream_daily_quality(
@@ -72,7 +72,7 @@ def stream_outlier_alerts(
         alerts.upsert(outliers.outliers_on_arrival(series, history.read()), batch)
         history.merge(series.summarise(**incremental.summary_state()).withColumn("batch", F.lit(batch)), batch)
 
-    run_available(stream_table(spark, data_dir, "readings", files_per_batch).drop("ts", "remark"), folder, write_batch)
+    run_stream(stream_table(spark, data_dir, "readings", files_per_batch).drop("ts", "remark"), folder, write_batch)
     return stored_rows(
         alerts,
         "row_id bigint, column_name string, series_id bigint, value double, "
@@ -88,5 +88,5 @@ def _keep_updated(aggregates: DataFrame, folder: OutputFolder, name: str, keys:
         # Its rows are whole new totals, which makes writing them twice harmless.
         table.upsert(updated)
 
-    run_available(aggregates, folder, write_batch, mode="update")
+    run_stream(aggregates, folder, write_batch, mode="update")
     return stored_rows(table, aggregates.schema.toDDL())

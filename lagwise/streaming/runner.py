@@ -1,4 +1,4 @@
-"""Running a stream over the files that have arrived."""
+"""Running a stream of files, once over those that have arrived or continuously."""
 
 from __future__ import annotations
 
@@ -11,14 +11,17 @@ from lagwise.session import shuffle_width
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 
+TRIGGER_SETTING = "spark.lagwise.triggerInterval"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(
+def run_stream(
     stream: DataFrame, folder: OutputFolder, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Feed all new files to ``write_batch`` and stop. Progress is kept in the folder's ``checkpoint``.
+    """Feed all new files to ``write_batch``. Progress is kept in the folder's ``checkpoint``.
 
+    The stream then ends, unless the session's ``TRIGGER_SETTING`` names an interval at which to go on.
     After a failure Spark offers the last batch again under the same number, which a
     :class:`KeyedTable` recognises; together they count every row exactly once.
     """
@@ -30,7 +33,9 @@ def run_available(
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(availableNow=True)
+    interval = spark.conf.get(TRIGGER_SETTING, None)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     try:
         for name in unset:
             spark.conf.set(name, defaults[name])

@@ -19,7 +19,7 @@ from lagwise.settings import WINDOW_SIZE, Settings
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import as_series, read_series, stream_table
-from lagwise.streaming.runner import run_available, stored_rows
+from lagwise.streaming.runner import run_stream, stored_rows
 
 
 def stream_final_windows(
@@ -40,7 +40,7 @@ def stream_final_windows(
         }
         table.upsert(_updated_tails(table, as_series(readings), window_size).withColumns(window), batch)
 
-    run_available(_readings(spark, data_dir, files_per_batch), folder, write_batch)
+    run_stream(_readings(spark, data_dir, files_per_batch), folder, write_batch)
     return stored_rows(
         table,
         "series_id bigint, n_rows bigint, last_ts timestamp_ntz, "
@@ -78,7 +78,7 @@ def stream_next_step_forecast(
         cells = predicted_cells(frozen.data, windows.withColumn("outputs", frozen.models.predict("features")))
         forecasts.upsert(cells.withColumn("last_row_id", F.col("last.row_id")).drop("last"), batch)
 
-    run_available(_readings(spark, data_dir, files_per_batch), folder, write_batch)
+    run_stream(_readings(spark, data_dir, files_per_batch), folder, write_batch)
     return stored_rows(
         forecasts, "series_id bigint, column_name string, row_index bigint, last_row_id bigint, prediction double"
     )

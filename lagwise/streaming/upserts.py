@@ -18,7 +18,7 @@ from lagwise.sources import draw_json
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, as_series, read_table, stream_table
-from lagwise.streaming.runner import run_available, stored_rows
+from lagwise.streaming.runner import run_stream, stored_rows
 
 _BALLS = f"winning_numbers array<string>, special_numbers array<{draw_json.SPECIAL_BALL}>"
 
@@ -32,7 +32,7 @@ def stream_readings_upsert(
     table = KeyedTable(folder.child("readings"), keys, settle)
     cleaned = as_series(stream_table(spark, data_dir, "readings", files_per_batch).drop("remark")).to_frame()
     versions = cleaned.withColumn("n_versions", F.lit(1))
-    run_available(versions, folder, lambda rows, batch: table.upsert(settle(rows), batch))
+    run_stream(versions, folder, lambda rows, batch: table.upsert(settle(rows), batch))
     values = ", ".join(f"{name} double" for name in READING_COLUMNS)
     return stored_rows(table, f"series_id bigint, ts timestamp_ntz, row_id bigint, {values}, n_versions bigint")
 
@@ -51,7 +51,7 @@ def stream_draw_ingest(
         draws.upsert(settle(draw_json.good_files(files).withColumn("n_versions", F.lit(1))), batch)
         quarantine.upsert(draw_json.bad_files(files), batch)
 
-    run_available(stream_table(spark, data_dir, "draw_files", files_per_batch), folder, write_batch)
+    run_stream(stream_table(spark, data_dir, "draw_files", files_per_batch), folder, write_batch)
     return stored_rows(
         draws, f"game string, draw_date date, file_id bigint, saved_at timestamp_ntz, {_BALLS}, n_versions bigint"
     )
@@ -73,7 +73,7 @@ def stream_page_draws(
         table.upsert(settle(attempts.where(F.col("status") == "success").drop("status")), batch)
 
     fetched = stream_table(spark, data_dir, "result_pages", files_per_batch)
-    run_available(fetched.where(pages.is_usable() & is_draw_day("page_date")), folder, write_batch)
+    run_stream(fetched.where(pages.is_usable() & is_draw_day("page_date")), folder, write_batch)
     return stored_rows(table, f"site_id bigint, game string, page_date date, fetch_id bigint, {_BALLS}")
 
 

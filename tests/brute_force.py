@@ -46,7 +46,7 @@ def strict_date(text) -> date | None:
 
 def csv_table(body: str | None) -> tuple[list[str], list[list[str | None]]] | None:
     """The header and the padded, trimmed records of a readable file."""
-    text = (body or "").replace("﻿", "").replace("\r\n", "\n")
+    text = (body or "").replace("\ufeff", "").replace("\r\n", "\n")
     *rows, last = [row for row in csv.reader(io.StringIO(text + "\nend of file")) if row]
     if last != ["end of file"] or not rows or any(len(row) > len(rows[0]) for row in rows):
         return None
@@ -80,14 +80,8 @@ def draw_file(body: str | None) -> tuple:
     else:
         listed = record["special_numbers"] if isinstance(record.get("special_numbers"), list) else []
         specials = [ball and (_text(ball.get("value")), ball.get("type")) for ball in listed]
-        return (
-            "ok",
-            record["game"],
-            strict_date(record["date"]),
-            record.get("day_of_week"),
-            list(map(_text, winning)),
-            specials,
-        )
+        day, weekday = strict_date(record["date"]), record.get("day_of_week")
+        return "ok", record["game"], day, weekday, list(map(_text, winning)), specials
     return fault, None, None, None, None, None
 
 
@@ -144,6 +138,10 @@ def page_blocks(page: str) -> list[tuple[str, list[tuple[str, str | None]] | Non
     return blocks
 
 
+def fetches_in_order(data_dir) -> list[dict]:
+    return sorted(read_rows(data_dir, "result_pages"), key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"]))
+
+
 def is_usable(fetch: dict) -> bool:
     return fetch["html"] is not None and fetch["http_status"] is not None and fetch["http_status"] < 400
 
@@ -160,12 +158,21 @@ def page_draw(fetch: dict, game: str) -> tuple[str, list | None, list | None]:
     return "no_scores" if matches else "not_found", None, None
 
 
+def shown_draws(data_dir) -> dict[tuple, list[tuple]]:
+    """Per site, sought game and date: the id and balls of every fetch that gave a draw, oldest first."""
+    shown, targets = defaultdict(list), read_rows(data_dir, "crawl_targets")
+    for fetch in fetches_in_order(data_dir):
+        for game in {target["game"] for target in targets if target["site_id"] == fetch["site_id"]}:
+            status, *balls = page_draw(fetch, game)
+            if status == "success":
+                shown[fetch["site_id"], game, fetch["page_date"]].append((fetch["fetch_id"], *balls))
+    return shown
+
+
 def crawls(data_dir) -> list[tuple[dict, list[tuple], bool]]:
     """Per valid target: its visits, each a date and its :func:`page_draw`, and whether misses ended the walk."""
     latest = defaultdict(lambda: None)
-    for fetch in sorted(
-        filter(is_usable, read_rows(data_dir, "result_pages")), key=lambda f: (f["fetched_at"], f["fetch_id"])
-    ):
+    for fetch in filter(is_usable, fetches_in_order(data_dir)):
         latest[fetch["site_id"], fetch["page_date"]] = fetch
     walks = []
     for target in read_rows(data_dir, "crawl_targets"):

@@ -1,5 +1,6 @@
-"""Comparing results without regard to row order or rounding noise."""
+"""Reading results back, and comparing them without regard to row order or rounding noise."""
 
+import json
 import math
 from pathlib import Path
 
@@ -17,6 +18,11 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def json_records(edition, name: str) -> list[dict]:
+    texts = (path.read_text("utf-8") for path in Path(edition.path(name)).glob("part-*"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def assert_same_rows(actual, expected, tolerance: float = TOLERANCE) -> None:
     """Both sides are a DataFrame, an Arrow table, or a list of dicts or tuples."""
     actual, expected = _rows(actual), _rows(expected)

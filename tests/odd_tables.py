@@ -36,11 +36,8 @@ def read_rows(data_dir, name: str) -> list[dict]:
 
 
 def all_tables() -> dict[str, list[tuple]]:
-    builders = (
-        readings, run_configs, forecast_runs, holdout_pairs, csv_files, crawl_targets, result_pages, draws,
-        draw_files, events, lineitem,
-    )
-    return {build.__name__: build() for build in builders}
+    series = [readings, run_configs, forecast_runs, holdout_pairs, csv_files, events, lineitem]
+    return {build.__name__: build() for build in [*series, crawl_targets, result_pages, draws, draw_files]}
 
 
 def readings() -> list[tuple]:
@@ -117,7 +114,7 @@ def csv_files() -> list[tuple]:
         "",
         "\n\n",
         "a,b,c,d,e,f",
-        "﻿a, b ,\"c,d\",e.f,a,é\r\n+1,02,3.,.4,5e-1, 6 \r\n\r\n1,2\r\nNA,N/A,NaN,nan,null,NULL",
+        "\ufeffa, b ,\"c,d\",e.f,a,é\r\n+1,02,3.,.4,5e-1, 6 \r\n\r\n1,2\r\nNA,N/A,NaN,nan,null,NULL",
         'i,a,b,c,d,e,f\n"two\nlines",1,2,3,4,5,"6"\n"say ""hi""",1d,inf,1e999,0x1,--,5 kg\n NA ,,,,,,\n',
         'a,b\n1,"never closed\n2,3\n',
         "a,b\n1,2\n1,2,3\n",
@@ -128,8 +125,13 @@ def csv_files() -> list[tuple]:
         "day,wave,flat,noise,blank,word,count\n" + wave,
         "only\n" + "word\n" * 20,
         "early,late\n" + "1,\n" * 15 + ",\n,2\n",
+        "early,never\n" + "1,\n" * 15 + ",\n,\n",
+    ]
+    versions = ["a\n" + "1\n" * (number // 2 % 9) for number in range(45)]
+    return [
+        *((number, START, f"uploads/{number % 5}.csv", body) for number, body in enumerate(bodies)),
+        *((200 - number, START + timedelta(number), "uploads/daily.csv", body) for number, body in enumerate(versions)),
     ]
-    return [(number, START, f"uploads/{number % 5}.csv", body) for number, body in enumerate(bodies)]
 
 
 def crawl_targets() -> list[tuple]:
@@ -149,22 +151,19 @@ def result_pages() -> list[tuple]:
     def block(title: str, number: int, scores: str = "game-scores") -> str:
         balls = "".join(f'<span class="score">&nbsp;{(number * slot) % 37:02d} </span>' for slot in range(1, 7))
         specials = "<SPAN CLASS='special2 score'><b>0</b> 7</SPAN><span class=\"score special2 special1\">9</span>"
-        head = (
-            f"<div class='card game-block'><div><img src=/logo.png><a href=/games/ class=game-title>{title}</a></div>"
-        )
+        link = f"<a href=/games/ class=game-title>{title}</a>"
+        head = f"<div class='card game-block'><div><img src=/logo.png>{link}</div>"
         return f'{head}<div class="{scores}"><div><span class="score-label">n</span>{balls}</div>{specials}</div></div>'
 
     rows = []
     days = [day for day in (date(2024, 6, 30) - timedelta(back) for back in range(180)) if day.weekday() in (2, 6)]
     for number, day in enumerate(days):
         listed = number < 5 or number == 16 or number > 32
-        page = (
-            block("A&ntilde;o &amp; M&#225;s <i>Noche</i>", number) if listed else f"<!-- {block('Año & Más', 1)} -->"
-        )
+        hidden = f"<!-- {block('Año & Más', 1)} -->"
+        page = block("A&ntilde;o &amp; M&#225;s <i>Noche</i>", number) if listed else hidden
         page += block("Pick", number, "game-scores-pending") + (block("Pick 3", number) if number % 7 else "")
-        page += (
-            f"<script>show('{block('Pick', 2)}')</script><div class='game-block-ad'><a class='game-title'>Ad</a></div>"
-        )
+        page += f"<script>show('{block('Pick', 2)}')</script>"
+        page += "<div class='game-block-ad'><a class='game-title'>Ad</a></div>"
         rows.append((1, day, 503 if number == 20 else 200, page))
     rows += [
         (1, days[0], 200, block("Año & Más", 11)[:-90]),
@@ -186,9 +185,8 @@ def draws() -> list[tuple]:
     days = [day for day in (date(2023, 1, 1) + timedelta(ahead) for ahead in range(400)) if day.weekday() in (2, 6)]
     records = []
     for number, day in enumerate(days[:30] + days[31:50] + days[63:]):
-        balls = (
-            records[-1][3] if number in (8, 9, 40) else [f"{ball:02d}" for ball in sorted(random.choice(38, 6, False))]
-        )
+        is_stale = number in (8, 9, 40)
+        balls = records[-1][3] if is_stale else [f"{ball:02d}" for ball in sorted(random.choice(38, 6, False))]
         records.append((f"{day:%d-%m-%Y}", f"{day:%A}", "Pick", balls, specials))
     records += [
         ("01-01-2023", "Monday", "Pick", ["01", "01", None, "", "x", "1234567890", "7"], specials[:1]),

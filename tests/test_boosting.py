@@ -11,7 +11,7 @@ from lagwise import BoostSettings, SeriesFrame, Settings
 from lagwise.models import binning, training, trees
 from lagwise.models.boosting import boost
 from lagwise.models.histograms import Windows
-from lagwise.models.passes import boost_in_passes
+from lagwise.models.passes import boost_in_passes, boost_on_cluster
 from lagwise.operators.windows import lagged_view
 
 WINDOW = 2
@@ -28,10 +28,7 @@ def rows() -> np.ndarray:
 
 
 def train_locally(rows, settings, overlap=False, weights=None, held_out=None) -> trees.Model:
-    cuts = [
-        binning.cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), settings.max_bins)
-        for column in rows.T
-    ]
+    cuts = binning.column_cuts(rows, settings.max_bins)
     weights = np.ones(len(rows)) if weights is None else weights
     held_out = np.zeros(len(rows), bool) if held_out is None else held_out
     windows = Windows(binning.encode(rows, cuts), rows[:, 0], weights, held_out, WINDOW, settings.max_bins)
@@ -94,6 +91,8 @@ def test_learning_curves_are_the_true_errors_and_stop_training(rows, overlap):
     kept, errors = len(model["trees"]), rows[WINDOW:, 0] - outputs(model, rows)
     assert model["fit_rmse"][kept] == pytest.approx(np.sqrt(np.mean(errors[~held_out[WINDOW:]] ** 2)))
     assert model["validation_rmse"][kept] == pytest.approx(np.sqrt(np.mean(errors[held_out[WINDOW:]] ** 2)))
+    assert model["train_rmse"] == pytest.approx(np.sqrt(np.mean(errors**2)))
+    assert model["baseline_rmse"] == pytest.approx(np.std(rows[WINDOW:, 0]))
     assert kept == np.argmin(model["validation_rmse"]) == len(model["validation_rmse"]) - 11
     assert (np.diff(model["fit_rmse"]) <= 0).all()
 
@@ -135,15 +134,24 @@ def test_a_wrong_number_of_features_is_refused(rows):
 def test_training_on_spark_equals_training_on_all_rows_at_once(spark, rows, set_group_limit, limit, overlap):
     set_group_limit(limit)
     boosting = BoostSettings(max_iter=20, max_depth=3, early_stopping=False)
-    series = SeriesFrame.of(
-        spark.createDataFrame(pd.DataFrame(rows, columns=["effect", "cause"]).reset_index()), ["index"]
-    )
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["effect", "cause"]).reset_index())
+    series = SeriesFrame.of(table, ["index"])
     settings = Settings(window_size=WINDOW, boosting=boosting)
     model, _ = training.train_columns(series, F.array(*series.slots), F.lit(1.0), F.lit(False), settings)
     assert model["n_samples"] == len(rows) - WINDOW
     np.testing.assert_allclose(outputs(model, rows), outputs(train_locally(rows, boosting, overlap), rows))
 
 
+def test_losing_the_cache_changes_no_model(spark, rows, monkeypatch):
+    # With nothing ever cached, every pass has to rebuild its residuals as after the loss of an executor.
+    monkeypatch.setattr("pyspark.RDD.persist", lambda batches, level: batches)
+    settings = BoostSettings(max_iter=12, max_depth=2)
+    cuts, unweighted = binning.column_cuts(rows, settings.max_bins), np.ones(len(rows))
+    windows = Windows(binning.encode(rows, cuts), rows[:, 0], unweighted, unweighted == 0, WINDOW, settings.max_bins)
+    model = boost_on_cluster(spark.sparkContext.parallelize([windows], 1), settings).model(cuts, WINDOW)
+    np.testing.assert_allclose(outputs(model, rows), outputs(train_locally(rows, settings, overlap=True), rows))
+
+
 @pytest.mark.parametrize("change", [{"max_iter": 0}, {"learning_rate": float("nan")}, {"max_bins": 300}])
 def test_impossible_settings_are_named(change):
     with pytest.raises(ValueError, match=next(iter(change))):

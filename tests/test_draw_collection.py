@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lagwise.draws.markup import Layout, read_blocks
 from lagwise.draws.records import WINNING_SLOTS
@@ -25,6 +26,7 @@ def csv_records(folder: str) -> list[dict]:
     return [record for text in texts for record in csv.DictReader(text.splitlines(keepends=True))]
 
 
+# The damaged markup is made up for the test.
 @pytest.mark.parametrize(
     "rest, balls",
     [
@@ -59,6 +61,15 @@ def test_extraction(spark, any_tables):
     assert_same_rows(collect.page_draw_extraction(spark, any_tables), expected)
 
 
+def test_conflicts(spark, any_tables):
+    expected = []
+    for key, shown in brute_force.shown_draws(any_tables).items():
+        versions = {str(draw[1:]) for draw in shown}
+        if len(versions) > 1:
+            expected.append((*key, len(shown), len(versions), *shown[0], *shown[-1]))
+    assert_same_rows(collect.page_draw_conflicts(spark, any_tables), expected)
+
+
 def test_catalog(spark, any_tables):
     sightings = defaultdict(list)
     for fetch in filter(brute_force.is_usable, read_rows(any_tables, "result_pages")):
@@ -109,9 +120,8 @@ def test_backfill_takes_a_start_date_and_reports_a_bad_one(spark, odd_tables, tm
 
 def test_json_ingest(spark, any_tables, tmp_path):
     files = [(file, brute_force.draw_file(file["body"])) for file in read_rows(any_tables, "draw_files")]
-    assert_same_rows(
-        collect.draw_json_ingest(spark, any_tables, tmp_path), [(file["file_id"], *read) for file, read in files]
-    )
+    expected = [(file["file_id"], *read) for file, read in files]
+    assert_same_rows(collect.draw_json_ingest(spark, any_tables, tmp_path), expected)
     quarantine = OutputFolder(spark, tmp_path).current().read("quarantine").select("file_id", "body", "reason")
     assert_same_rows(quarantine, [(file["file_id"], file["body"], read[0]) for file, read in files if read[0] != "ok"])
 
@@ -145,9 +155,8 @@ def test_store_upsert_is_repeatable(spark, any_tables, tmp_path):
 def test_store_keeps_draws_whose_files_are_gone(spark, odd_tables, tmp_path):
     before = collect.draw_store_upsert(spark, odd_tables, tmp_path / "store").collect()
     write_table(tmp_path, "draws", [])
-    write_table(
-        tmp_path, "draw_files", [(1, START, "a.json", '{"date": "01-01-2020", "game": "New", "winning_numbers": []}')]
-    )
+    body = json.dumps({"date": "01-01-2020", "game": "New", "winning_numbers": []})
+    write_table(tmp_path, "draw_files", [(1, START, "a.json", body)])
     after = collect.draw_store_upsert(spark, tmp_path, tmp_path / "store").collect()
     assert_same_rows(after, [*before, ("New", date(2020, 1, 1), START, [], [], "inserted")])
 
@@ -173,6 +182,6 @@ def test_both_loaders_accept_games_that_share_files(spark, any_tables, tmp_path)
     folder = OutputFolder(spark, tmp_path).current().path("series_csv")
     slots = [series[name].cast("double") for name in WINNING_SLOTS]
     loaded = uploads.csv_load_run(spark, folder, from_folder=True).drop("file_id", "row_index")
-    assert Counter(loaded.collect()) == Counter(series.select("game", *slots).collect())
+    assert Counter(loaded.collect()) == Counter(series.select(F.trim("game"), *slots).collect())
     read = read_csv_series(spark, folder, expected_columns=6, key_column="game").indexed.to_frame()
     assert_same_rows(read.select("series_key", "row_index", *WINNING_SLOTS), series.select("game", "row_index", *slots))

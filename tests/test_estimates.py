@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from lagwise import SeriesFrame
-from lagwise.operators import density, profile, quantiles, rank_correlation
+from lagwise.operators import density, outliers, profile, quantiles, rank_correlation
 from lagwise.operators.ranks import count_inversions
 from lagwise.plans import explore, quality
 from tests import brute_force
@@ -103,9 +103,8 @@ def test_estimated_distinct_counts(spark, any_tables):
 
 
 def test_distinct_rows_depend_on_where_a_value_is_missing(spark):
-    rows = spark.createDataFrame(
-        [(1, 1.0, None), (2, None, 1.0), (3, 0.0, 1.0), (4, -0.0, 1.0)], "t int, a double, b double"
-    )
+    values = [(1, 1.0, None), (2, None, 1.0), (3, 0.0, 1.0), (4, -0.0, 1.0)]
+    rows = spark.createDataFrame(values, "t int, a double, b double")
     assert profile.estimate_distinct(SeriesFrame.of(rows, ["t"])).first().distinct_rows == 3
 
 
@@ -124,6 +123,17 @@ def test_estimated_density_curves(spark, any_tables):
 
 
 def test_estimated_density_curves_of_a_long_spiky_series(awkward_series):
-    assert_curves_agree(
-        density.density_curves(awkward_series, approximate=True), density.density_curves(awkward_series)
-    )
+    estimated = density.density_curves(awkward_series, approximate=True)
+    assert_curves_agree(estimated, density.density_curves(awkward_series))
+
+
+def test_trimming_takes_further_passes_when_the_tails_are_too_long(spark, set_group_limit):
+    values = kept = np.random.default_rng(4).standard_cauchy(2000) ** 3
+    rounds = 0
+    while (outside := np.abs(kept - kept.mean()) > 4 * kept.std(ddof=1)).any():
+        kept, rounds = kept[~outside], rounds + 1
+    set_group_limit(20)
+    series = SeriesFrame.of(spark.createDataFrame(pd.DataFrame({"x": values}).reset_index()), ["index"])
+    expected = (0, "x", rounds, len(values) - len(kept), len(kept), kept.mean(), kept.std(ddof=1), min(kept), max(kept))
+    assert len(values) - len(kept) > 160
+    assert_same_rows(outliers.trim_outliers(series), [expected])

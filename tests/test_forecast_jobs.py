@@ -1,7 +1,6 @@
 """The model jobs: counts and baselines against pandas, and held-out accuracy against the baselines."""
 
-import json
-from pathlib import Path
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,6 +9,7 @@ from pytest import approx
 
 from lagwise import BoostSettings, Settings
 from lagwise.models.forecaster import Forecaster
+from lagwise.models.per_series import load_series_models
 from lagwise.models.pooled import ColumnModels
 from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.windows import feature_names
@@ -17,7 +17,7 @@ from lagwise.plans import draw_forecast, forecast
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, read_series
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, json_records
 from tests.odd_tables import read_rows, readings, write_table
 
 COLUMN = ["series_id", "column_name"]
@@ -66,12 +66,6 @@ def columns_with_values(data_dir, least_rows: int) -> dict:
     }
 
 
-def json_records(edition, name: str) -> list[dict]:
-    return [
-        json.loads(line) for path in Path(edition.path(name)).glob("part-*") for line in path.read_text().splitlines()
-    ]
-
-
 def test_training(spark, any_tables, tmp_path):
     result = indexed(forecast.train_run(spark, any_tables, tmp_path / "new" / "folder"), "column_name")
     targets = target_cells(any_tables).query("training").groupby("column_name")["scaled"]
@@ -83,6 +77,11 @@ def test_training(spark, any_tables, tmp_path):
     assert (record["rounds"], record["n_samples"]) == (result["rounds"].to_dict(), targets.size().to_dict())
     assert record["training_duration_seconds"] > 0 and record["trained_at"]
 
+    saved = Forecaster.load(OutputFolder(spark, tmp_path / "new" / "folder").current(), read_series(spark, any_tables))
+    scored = saved.score(saved.data.is_training).toPandas()
+    squares = ((scored["target"] - scored["output"]) ** 2).groupby(scored["column_name"]).mean()
+    np.testing.assert_allclose(result["train_rmse"] ** 2, squares, rtol=1e-9)
+
 
 def test_evaluation(spark, any_tables, tmp_path):
     result = indexed(forecast.evaluate_run(spark, any_tables, tmp_path), COLUMN)
@@ -107,19 +106,16 @@ def test_evaluation(spark, any_tables, tmp_path):
 def test_whole_job(spark, any_tables, tmp_path):
     result = indexed(forecast.forecast_full_run(spark, any_tables, tmp_path), COLUMN)
     expected = holdout_baselines(target_cells(any_tables))
-    assert (
-        result["row_index"].to_dict()
-        == {key: len(values) + 1 for key, values in columns_with_values(any_tables, 16).items()}
-    )
+    columns = columns_with_values(any_tables, 16)
+    assert result["row_index"].to_dict() == {key: len(values) + 1 for key, values in columns.items()}
     assert result["n_test"].equals(expected["n_test"].reindex(result.index, fill_value=0))
     assert np.isfinite(result["prediction"]).all() and result["historical_rmse"].isna().equals(result["n_test"] == 0)
     np.testing.assert_allclose(result["upper_bound"], result["prediction"] + 1.96 * result["historical_rmse"])
     np.testing.assert_allclose(result["lower_bound"], result["prediction"] - 1.96 * result["historical_rmse"])
     assert pooled(result["historical_rmse"], expected) < pooled(expected["baseline_rmse"], expected)
     written = OutputFolder(spark, tmp_path).current().datasets.keys()
-    assert (
-        written >= {"summary", "issues", "exploration_report", "scaler", "models", "metrics_reports", "predictions_csv"}
-    )
+    assert written >= {"summary", "issues", "exploration_report", "scaler", "models"}
+    assert written >= {"metrics_reports", "prediction_reports", "predictions_csv"}
 
 
 def test_unknown_phase_and_absent_input_fail(spark, odd_tables, tmp_path):
@@ -151,9 +147,8 @@ def test_final_prediction(spark, any_tables, tmp_path):
 
 
 def test_learning_curves(spark, any_tables):
-    for _, curve in indexed(
-        forecast.early_stopping_curve(spark, any_tables), ["column_name", "round_no"]
-    ).groupby(level=0):
+    curves = indexed(forecast.early_stopping_curve(spark, any_tables), ["column_name", "round_no"])
+    for _, curve in curves.groupby(level=0):
         best = curve["validation_rmse"].argmin()
         assert list(curve.index.get_level_values(1)) == list(range(min(best + 10, 100) + 1))
         assert list(np.flatnonzero(curve["is_best"])) == [best]
@@ -162,10 +157,7 @@ def test_learning_curves(spark, any_tables):
 
 def test_importances(spark, any_tables):
     result = indexed(forecast.feature_importances(spark, any_tables), ["target_column", "feature_name"])
-    assert (
-        list(result.index)
-        == sorted((name, feature) for name in READING_COLUMNS for feature in feature_names(READING_COLUMNS))
-    )
+    assert list(result.index) == sorted(product(READING_COLUMNS, feature_names(READING_COLUMNS)))
     assert (result["source_column"] + "_lag_" + result["lag"].astype(str) == result.index.get_level_values(1)).all()
     assert (result["importance"] >= 0).all()
     np.testing.assert_allclose(result["importance"].groupby(level=0).sum(), 1)
@@ -194,9 +186,8 @@ def test_untrained_models_and_wrong_widths_are_refused(spark, odd_tables, tmp_pa
 
 def test_the_hold_out_takes_no_part_in_fitting(spark, odd_tables, tmp_path):
     held_out = set(target_cells(odd_tables).query("not training")["row_id"])
-    write_table(
-        tmp_path, "readings", [(*row[:4], *[1e6] * 6, None) if row[0] in held_out else row for row in readings()]
-    )
+    spoiled = [(*row[:4], *[1e6] * 6, None) if row[0] in held_out else row for row in readings()]
+    write_table(tmp_path, "readings", spoiled)
     unscaled = Settings(use_scaling=False, boosting=QUICK.boosting)
     original, altered = (
         ColumnModels.train(Preprocessed.fit(read_series(spark, folder), unscaled)) for folder in (odd_tables, tmp_path)
@@ -228,6 +219,12 @@ def test_per_series_models(spark, any_tables, tmp_path):
     np.testing.assert_allclose(result[figures], expected[figures], atol=1e-9)
     assert pooled(result["test_rmse"], expected) < pooled(result["baseline_rmse"], expected)
 
+    key = int(result["n_train"].idxmax()[0])
+    frame, rounds = brute_force.series_frames(any_tables)[key], result.loc[key, "rounds"]
+    loaded = load_series_models(OutputFolder(spark, tmp_path).current(), series_id=key).collect()
+    found = {row.column_name: (len(row.model.trees), row.data_min) for row in loaded}
+    assert found.items() >= {name: (count, frame[name].min()) for name, count in rounds.items()}.items()
+
 
 def test_a_series_is_not_affected_by_others(spark, odd_tables, tmp_path):
     longest = max(row[1] for row in readings())
@@ -236,8 +233,9 @@ def test_a_series_is_not_affected_by_others(spark, odd_tables, tmp_path):
     assert_same_rows(forecast.per_series_models(spark, tmp_path), together)
 
 
-def test_very_long_series_get_their_own_models_too(spark, odd_tables, set_group_limit):
-    set_group_limit(40)
+@pytest.mark.parametrize("limit", [40, 20])
+def test_very_long_series_get_their_own_models_too(spark, odd_tables, set_group_limit, limit):
+    set_group_limit(limit)
     result = indexed(forecast.per_series_models(spark, odd_tables, settings=QUICK), COLUMN)
     expected = holdout_baselines(target_cells(odd_tables)).dropna()
     np.testing.assert_allclose(result[["n_train", "n_test"]], expected[["n_train", "n_test"]])
@@ -257,19 +255,16 @@ def test_recency_weights(spark, any_tables):
 
 
 def test_backtest(spark, any_tables):
-    result, cells = (
-        indexed(forecast.rolling_window_backtest(spark, any_tables), ["fold", "column_name"]), target_cells(any_tables)
-    )
+    result = indexed(forecast.rolling_window_backtest(spark, any_tables), ["fold", "column_name"])
+    cells = target_cells(any_tables)
     block = 10 * cells["window"] // cells["windows"]
     assert list(result.index) == [(fold, name) for fold in (1, 2, 3) for name in READING_COLUMNS]
     for (fold, name), row in result.iterrows():
         own = cells["column_name"] == name
-        train, test = (
-            cells["scaled"][own & block.between(fold - 1, fold + 5)], cells["scaled"][own & (block == fold + 6)]
-        )
-        assert (
-            list(row.drop("test_rmse")) == approx([len(train), len(test), np.mean((test - train.mean()) ** 2) ** 0.5])
-        )
+        train = cells["scaled"][own & block.between(fold - 1, fold + 5)]
+        test = cells["scaled"][own & (block == fold + 6)]
+        baseline = np.mean((test - train.mean()) ** 2) ** 0.5
+        assert list(row.drop("test_rmse")) == approx([len(train), len(test), baseline])
     assert result["test_rmse"].mean() < result["baseline_rmse"].mean()
 
 

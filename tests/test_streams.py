@@ -1,6 +1,8 @@
 """Streams give the same table however their input is batched, stopped and restarted."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import read_series
 from lagwise.specs import sql_specs
 from lagwise.streaming import scoring, upserts
+from lagwise.streaming.runner import TRIGGER_SETTING
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import all_tables, read_rows, write_table
@@ -66,6 +69,33 @@ def test_alerts_carry_history_across_batches(interrupted, odd_tables):
     assert_same_rows(alerts, run_sql(sql_specs()["stream_outlier_alerts"], odd_tables))
 
 
+def test_a_continuous_stream_takes_files_as_they_land(spark, odd_tables, tmp_path):
+    rows, landing = all_tables()["readings"], tmp_path / "readings.parquet"
+    write_table(tmp_path, "readings", rows[:200], part=0)
+    write_table(tmp_path / "later", "readings", rows[200:], part=1)
+    table = KeyedTable(OutputFolder(spark, tmp_path / "out" / "readings"), ["series_id", "ts"])
+
+    def wait_for(batch: int) -> None:
+        deadline = time.monotonic() + 120
+        while table.last_batch() != batch:
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+
+    spark.conf.set(TRIGGER_SETTING, "1 second")
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(upserts.stream_readings_upsert, spark, str(tmp_path), tmp_path / "out")
+        try:
+            wait_for(0)
+            (landing / "part-001.parquet").hardlink_to(tmp_path / "later" / "readings.parquet" / "part-001.parquet")
+            wait_for(1)
+        finally:
+            spark.conf.unset(TRIGGER_SETTING)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(stream.result(), run_sql(sql_specs()["stream_readings_upsert"], odd_tables))
+
+
 def latest_draw_files(data_dir) -> list[tuple]:
     versions = defaultdict(list)
     for file in sorted(read_rows(data_dir, "draw_files"), key=lambda file: (file["saved_at"], file["file_id"])):
@@ -76,15 +106,7 @@ def latest_draw_files(data_dir) -> list[tuple]:
 
 
 def latest_page_draws(data_dir) -> list[tuple]:
-    latest, targets = {}, read_rows(data_dir, "crawl_targets")
-    for fetch in sorted(
-        read_rows(data_dir, "result_pages"), key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])
-    ):
-        for game in {target["game"] for target in targets if target["site_id"] == fetch["site_id"]}:
-            status, *balls = brute_force.page_draw(fetch, game)
-            if status == "success":
-                latest[fetch["site_id"], game, fetch["page_date"]] = fetch["fetch_id"], *balls
-    return [(*key, *draw) for key, draw in latest.items()]
+    return [(*key, *draws[-1]) for key, draws in brute_force.shown_draws(data_dir).items()]
 
 
 def test_draw_ingest(spark, any_tables):
@@ -92,14 +114,10 @@ def test_draw_ingest(spark, any_tables):
 
 
 def test_draw_ingest_restarts(spark, interrupted, odd_tables, tmp_path):
-    assert_same_rows(
-        interrupted(upserts.stream_draw_ingest, "draw_files", order=lambda row: row[2]), latest_draw_files(odd_tables)
-    )
-    bad = [
-        (file["file_id"],)
-        for file in read_rows(odd_tables, "draw_files")
-        if brute_force.draw_file(file["body"])[0] != "ok"
-    ]
+    stored = interrupted(upserts.stream_draw_ingest, "draw_files", order=lambda row: row[2])
+    assert_same_rows(stored, latest_draw_files(odd_tables))
+    files = read_rows(odd_tables, "draw_files")
+    bad = [(file["file_id"],) for file in files if brute_force.draw_file(file["body"])[0] != "ok"]
     quarantine = KeyedTable(OutputFolder(spark, tmp_path / "out" / "quarantine"), ["file_id"])
     assert_same_rows(quarantine.history().select("file_id"), bad)
 
