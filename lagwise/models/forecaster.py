@@ -32,11 +32,11 @@ class Forecaster:
 
     @classmethod
     def load(cls, edition: Edition, series: SeriesFrame) -> Forecaster:
-        """Apply saved settings, scaler and models to ``series``."""
+        """Apply saved settings, scaler and models to ``series``. Models fitted on all windows leave no hold-out."""
         data, models = Preprocessed.load(edition, series), ColumnModels.load(edition)
         if len(data.feature_names) != models.record["n_features"]:
             raise ValueError(f"The model takes {models.record['n_features']} features, not {len(data.feature_names)}")
-        return cls(data, models)
+        return cls(data.with_split(models.record["settings"]["train_split"]), models)
 
     def score(self, where: Column | None = None) -> DataFrame:
         """The :func:`scored_cells` of the windows that meet ``where``, by default the hold-out."""

@@ -32,7 +32,7 @@ def interpolate_holes(series: SeriesFrame) -> DataFrame:
         return F.when(value.isNotNull(), F.struct(*named(index=position, value=value)))
 
     left, right = known(index - 1, previous), known(index, own)
-    scanned = series.groups.scan(cells, ["row_index"], ["column_name"], a=LastBefore(left), b=FirstAfter(right))
+    scanned = series.scan_cells(cells, a=LastBefore(left), b=FirstAfter(right))
     bounded = scanned.withColumn("a", F.coalesce(left, "a"))
     rise, run = F.col("b.value") - F.col("a.value"), F.col("b.index") - F.col("a.index")
     filled_value = F.col("a.value") + rise * (index - F.col("a.index")) / run

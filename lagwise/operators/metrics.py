@@ -11,6 +11,7 @@ from lagwise.functions import statistics
 from lagwise.functions.columns import finite, named
 from lagwise.functions.text import by_name
 from lagwise.operators.series import SeriesFrame
+from lagwise.operators.versions import drop_copies
 from lagwise.operators.windows import holdout_start, in_training_period
 from lagwise.settings import TRAIN_SPLIT, WINDOW_SIZE
 
@@ -31,7 +32,7 @@ def usable_pairs(pairs: DataFrame, identity: Sequence[str], *others: str) -> Dat
     """The pairs with two finite values, counting copies of an ``identity`` once."""
     values = named(actual=finite("actual"), predicted=finite("predicted"))
     complete = pairs.select(*identity, *others, *values).where(F.isnotnull("actual") & F.isnotnull("predicted"))
-    return complete.dropDuplicates(list(identity))
+    return drop_copies(complete, identity)
 
 
 def error_aggregates(perfect_below: float = 0.0) -> dict[str, Column]:

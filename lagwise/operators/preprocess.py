@@ -46,6 +46,10 @@ class Preprocessed:
         draft.notes["feature_names"] = self.feature_names
         return replace(self, scaler=self.scaler.save(draft))
 
+    def with_split(self, train_split: float) -> Preprocessed:
+        """The same series and scaler with another share of training windows."""
+        return replace(self, settings=replace(self.settings, train_split=train_split))
+
     def write_windows(self, draft: Draft) -> DataFrame:
         """Write the ``windows`` by split, the ``final_windows`` and the ``short_series``; return the windows."""
         columns = [*self.series.keys, *self.series.order, "row_index", "split", "features", "targets"]

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lagwise.functions.columns import finite, named, numeric_columns, verbatim
 from lagwise.operators.groups import Groups
 from lagwise.operators.kernels import Columns, Group, map_cogroups, map_groups
+from lagwise.operators.running import Running
 from lagwise.session import computed_once, shuffle_width
+from lagwise.sources.storage import materialize
 
 SeriesOperator = Callable[["SeriesFrame"], DataFrame]
 
@@ -263,6 +265,16 @@ class SeriesFrame:
         cells = self.over_past(lags, lambda past: {slot: history(slot, past) for slot in self.slots}).cells()
         return cells.withColumns({name: F.col("value")[name] for name in names})
 
+    def scan_cells(self, cells: DataFrame, **results: Running) -> DataFrame:
+        """Running aggregates along each column over some of its indexed ``cells``.
+
+        Even of a long series these are often few, so they are stored and counted before any is split.
+        """
+        if not self.groups.has_large:
+            return self.groups.scan(cells, ["row_index"], ["column_name"], **results)
+        stored = materialize(cells)
+        return Groups.measure(stored, self.column_keys).scan(stored, ["row_index"], **results)
+
     def map_blocks(self, blocks: DataFrame, kernel: Callable[[Group], Columns], schema: str) -> DataFrame:
         """The keys, and what a NumPy ``kernel`` makes of each of the :meth:`blocks` in time order."""
         return map_groups(blocks, self.block_keys, kernel, schema, self._block_order).drop("_block")

@@ -1,9 +1,10 @@
-"""Choosing among several versions of one record."""
+"""Choosing among several versions or copies of one record."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +19,15 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     others = [name for name in rows.columns if name not in keys and name not in totals]
     winner = F.max_by(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(*named(_winner=winner, **totals)).select(*keys, "_winner.*", *totals)
+
+
+def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row per ``identity``, whose rows are all copies of each other. A stream remembers them for good."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    # Spark removes copies before the shuffle only in a batch job; in a stream, a flood of them would meet in one task.
+    thinned = rows.mapInArrow(thin_out, rows.schema.toNullable()) if rows.isStreaming else rows
+    return thinned.dropDuplicates(list(identity))

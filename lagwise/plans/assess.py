@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lagwise.operators import bands, metrics
 from lagwise.operators.diagnostics import Diagnostics
-from lagwise.operators.versions import latest_versions
+from lagwise.operators.versions import drop_copies, latest_versions
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.storage import materialize
 from lagwise.sources.tables import read_series, read_table
@@ -61,7 +61,7 @@ def actual_vs_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truth, prediction and gap over the last hundred hold-out steps of every run."""
-    pairs = read_table(spark, data_dir, "holdout_pairs").dropDuplicates(list(PAIR_IDENTITY))
+    pairs = drop_copies(read_table(spark, data_dir, "holdout_pairs"), PAIR_IDENTITY)
     return Diagnostics(pairs, ["run_id"], "step_no").timeline()
 
 

@@ -6,5 +6,6 @@ WITH compared AS (
     FROM current_draws WINDOW own AS (PARTITION BY game ORDER BY draw_date))
 SELECT game, draw_date, previous_date, original_date,
     row_number() OVER (PARTITION BY game, original_date ORDER BY draw_date)::INT AS repeat_no, winning_numbers
-FROM (SELECT *, max(draw_date) FILTER (NOT stale) OVER (PARTITION BY game ORDER BY draw_date) AS original_date FROM compared)
+FROM (SELECT *, max(draw_date) FILTER (NOT stale) OVER (PARTITION BY game ORDER BY draw_date) AS original_date
+    FROM compared)
 WHERE stale

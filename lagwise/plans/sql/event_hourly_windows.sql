@@ -5,7 +5,8 @@ WITH sums AS (
     GROUP BY ALL),
 hours AS (
     SELECT hour_start, list((total - lo) / CASE WHEN hi > lo THEN hi - lo ELSE 1 END ORDER BY kind) AS targets
-    FROM sums JOIN (SELECT kind, min(total) AS lo, max(total) AS hi FROM sums GROUP BY kind) USING (kind) GROUP BY hour_start)
+    FROM sums JOIN (SELECT kind, min(total) AS lo, max(total) AS hi FROM sums GROUP BY kind) USING (kind)
+    GROUP BY hour_start)
 SELECT hour_start, row_number() OVER (ORDER BY hour_start) - 1 AS row_index,
     CASE WHEN row_index - 15 < floor(0.9::DOUBLE * (count(*) OVER () - 15)) THEN 'train' ELSE 'test' END AS split,
     flatten(list(targets) OVER (ORDER BY hour_start ROWS BETWEEN 15 PRECEDING AND 1 PRECEDING)) AS features, targets

@@ -6,6 +6,7 @@ WITH strengths AS (
     JOIN cells f ON f.series_id = t.series_id AND f.row_index = t.row_index - t.k AND f.value IS NOT NULL
     GROUP BY ALL HAVING n >= 3 AND min(t.value) < max(t.value) AND min(f.value) < max(f.value))
 SELECT series_id, target_column,
-    row_number() OVER (PARTITION BY series_id, target_column ORDER BY abs(r) DESC, k, source_column)::INT AS feature_rank,
+    row_number() OVER (PARTITION BY series_id, target_column ORDER BY abs(r) DESC, k,
+        source_column)::INT AS feature_rank,
     source_column || '_lag_' || k AS feature_name, n, r
 FROM strengths QUALIFY feature_rank <= 5

@@ -71,9 +71,7 @@ def read_text_files(spark: SparkSession, path: str, pattern: str, time_column: s
 
     The id is a hash of the path, so a file keeps it from one load to the next.
     """
-    files = spark.read.text(
-        require_path(spark, path), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True
-    )
+    files = spark.read.text(require_path(spark, path), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias(time_column),

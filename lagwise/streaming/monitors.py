@@ -9,6 +9,7 @@ from lagwise.functions.columns import named
 from lagwise.functions.dates import is_late, week_start
 from lagwise.operators import incremental, metrics, outliers
 from lagwise.operators.series import SeriesFrame
+from lagwise.operators.versions import drop_copies
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, as_series, stream_table
@@ -23,7 +24,7 @@ def stream_daily_quality(
     missing = sum(F.isnull(slot).cast("int") for slot in series.slots)
     rows = series.rows.select("series_id", "ts", *named(missing=missing, late=is_late()))
     # Streams cannot count distinct values, so the first sighting of each moment travels as an extra row.
-    moments = rows.select("series_id", "ts").dropDuplicates()
+    moments = drop_copies(rows.select("series_id", "ts"), ["series_id", "ts"])
     n_rows = F.count("missing")
     days = (
         rows.unionByName(moments, allowMissingColumns=True)

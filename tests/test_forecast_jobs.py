@@ -113,7 +113,9 @@ def test_whole_job(spark, any_tables, tmp_path):
     np.testing.assert_allclose(result["upper_bound"], result["prediction"] + 1.96 * result["historical_rmse"])
     np.testing.assert_allclose(result["lower_bound"], result["prediction"] - 1.96 * result["historical_rmse"])
     assert pooled(result["historical_rmse"], expected) < pooled(expected["baseline_rmse"], expected)
-    written = OutputFolder(spark, tmp_path).current().datasets.keys()
+    edition = OutputFolder(spark, tmp_path).current()
+    assert Forecaster.load(edition, read_series(spark, any_tables)).score().isEmpty()
+    written = edition.datasets.keys()
     assert written >= {"summary", "issues", "exploration_report", "scaler", "models"}
     assert written >= {"metrics_reports", "prediction_reports", "predictions_csv"}
 
