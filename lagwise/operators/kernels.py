@@ -8,7 +8,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,12 +43,17 @@ class Group:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[Group], Columns], schema: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[Group], Columns],
+    schema: str,
+    order: Sequence[str] = (),
+    place: Column | None = None,
 ) -> DataFrame:
     """The keys, and the columns in ``schema`` that ``kernel`` returns for each group sorted by ``order``.
 
     A group is held in memory, so the caller must have bounded its size. Unlike ``applyInArrow``, this
-    sends many small groups in one batch.
+    sends many small groups in one batch. Groups are spread by hash, or dealt in turn by the integer ``place``.
     """
     output = _output_schema(rows, keys, schema)
     arrow_output = to_arrow_schema(output)
@@ -59,7 +64,8 @@ def map_groups(
             answers = [kernel(Group(table, slice(*span), converted)) for span in pairwise([*starts, len(table)])]
             yield from _assemble(table.select(keys).take(starts), answers, arrow_output).to_batches()
 
-    return _spread(rows, keys).sortWithinPartitions(*keys, *order).mapInArrow(run, output)
+    spread = _spread(rows, keys) if place is None else rows.repartitionById(shuffle_width(rows.sparkSession), place)
+    return spread.sortWithinPartitions(*keys, *order).mapInArrow(run, output)
 
 
 def map_cogroups(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce, wraps
+from operator import call
 from threading import RLock
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in started]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Like :func:`concurrently` for steps that each do something else."""
+    return concurrently(spark, call, steps)
+
+
 def computed_once(method: Callable[[Item], Result]) -> property:
     """A cached property for results that take Spark jobs: threads that ask at the same time share one."""
 

@@ -28,7 +28,7 @@ class BoostSettings:
     """How each column's boosted-tree model is trained.
 
     ``max_bins`` is the number of codes a feature is reduced to for the split search, one of them
-    standing for a missing value.
+    standing for a missing value. Weighted windows count towards ``min_samples_leaf`` by their weight.
     """
 
     max_iter: int = 100

@@ -1,12 +1,14 @@
 """The command line, settings files and plain CSV input."""
 
 import json
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from lagwise import BoostSettings, Settings
-from lagwise.cli import main
+from lagwise.cli import jobs, main
 from lagwise.sources.csv_file import read_csv_series
 from lagwise.sources.outputs import OutputFolder
 from tests.compare import assert_same_rows
@@ -56,6 +58,11 @@ def test_any_job_runs_by_name_and_stores_its_result(spark, odd_tables, tmp_path)
     assert not OutputFolder(spark, tmp_path / "result").current().read("crawl_calendar").isEmpty()
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(jobs())
+
+
 def test_settings_files_give_only_what_differs_from_the_defaults(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "settings.yaml"
