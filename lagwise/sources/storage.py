@@ -29,16 +29,23 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lagwise/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared one, which is dropped when the application ends."""
+    folder = fresh_folder(spark, label)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a table that outlives any executor, and read that instead.
 
     The table gets a new folder of its own, which is dropped when the application ends.
     """
     spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    frame.write.options(**_SCRATCH_OPTIONS).parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = scratch_folder(spark, "scratch")
+    frame.write.options(**_SCRATCH_OPTIONS).mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -54,6 +61,20 @@ def require_path(spark: SparkSession, location: str) -> str:
     return location
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder if it is absent, and return its address in full, with a scheme."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it is absent."""
     file_system, path = _locate(spark, folder)
