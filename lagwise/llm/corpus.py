@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagwise.sources.storage import materialize
+
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -31,6 +33,12 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
+    ids = broadcast_if_small(materialize(rejected.select("doc_id")), 16)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwise.llm import bpe, quality_rules, secret_scan
+from lagwise.llm.decontamination import contamination
+from lagwise.llm.jaccard_join import similarity_classes
+from lagwise.llm.quality_classifier import QualityModel
 from lagwise.llm.segments import TokenizerFile
+from lagwise.llm.substring_dedup import remove_repeats
 from lagwise.llm.token_counts import count_tokens
 from lagwise.llm.token_store import TokenStore
+from lagwise.llm.toxicity import ToxicityModel
 from lagwise.sources.storage import scratch_folder, size_in_bytes
 from lagwise.sources.tables import read_table
 
@@ -16,6 +21,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 2
+THRESHOLD = 0.3
 
 _LEAST_SPLIT_BYTES = 4 << 20
 
@@ -27,6 +33,32 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores, "doc_id") if small else docs
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of ``n_folds`` fixed folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The quality model for ``docs``, from the folder's labels outside the held-out fifth."""
+    return QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~in_fold(0, 5)))
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether the quality rules keep it."""
     return quality_rules.judge(read_documents(spark, data_dir)).drop("text", "rejected_by")
@@ -38,6 +70,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class among those that share 80% of their five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     coded = bpe.round_trip(read_documents(spark, data_dir), TokenizerFile.read(spark, BYTE_TOKENIZER))
@@ -46,6 +83,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out quarter."""
+    labels, held_out = read_table(spark, data_dir, "labels"), in_fold(2, 4)
+    model = ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels.where(~held_out))
+    return _predictions(model.score(read_documents(spark, data_dir)), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of a held-out fifth."""
+    model = fit_quality(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return _predictions(model.score(read_documents(spark, data_dir)), in_fold(0, 5))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of those of the base kinds."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -65,6 +115,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds half or more of an item of the ``benchmark`` table, and which."""
+    return contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back by key.
 

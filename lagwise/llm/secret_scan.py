@@ -125,16 +125,29 @@ def _matches(rule: SecretRule, order: int) -> Column:
     return let(F.regexp_extract_all("text", pattern, 0), located)
 
 
-def redact(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, marker: str = "[REDACTED]") -> DataFrame:
+def redact(
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = DEFAULT_RULES,
+    marker: str = "[REDACTED]",
+    length_column: str | None = None,
+) -> DataFrame:
     """``docs`` with ``marker`` in place of every secret; overlapping secrets share one.
 
-    All rows and columns stay, and a text without secrets is untouched, even if it is null.
+    All rows and columns stay, and a text without secrets is untouched, even if it is null. Where a text
+    changes, ``length_column`` gets its new number of characters, if ``docs`` has that column.
     """
     found = materialize(scan(docs, rules).where(F.size("spans") > 0))
     found = broadcast_if_small(found, 64 * (F.size("spans") + 1))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), whole_text().alias("text"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    cleaned = F.col("row").withField("text", _without_spans(F.col("text"), F.col("spans"), marker))
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_column not in docs.columns:
+            return row
+        return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+
+    cleaned = let(_without_spans(F.col("text"), F.col("spans"), marker), with_text)
     result = F.when(F.col("spans").isNull(), F.col("row")).otherwise(cleaned)
     return rows.join(found, same, "left").select(result.alias("row")).select("row.*")
 
