@@ -1,8 +1,8 @@
 """Cutting texts at boundaries that no token crosses, and encoding each distinct segment once.
 
-A boundary is safe before a space, tab or line feed that is followed by a character of a word. Byte-level
-pre-tokenizers start a new word exactly there, and those that drop white space end one. Normalisers that
-compose or lower-case characters never look across it.
+A boundary is safe before a space, tab or line feed that is followed by a character of a word, and between
+an ASCII letter and punctuation. The known pre-tokenizers always start a new word there, and normalisers
+that compose or lower-case characters never look across it.
 """
 
 from __future__ import annotations
@@ -24,14 +24,17 @@ from tokenizers import Tokenizer
 from lagwise.llm.arrays import balanced_cuts, offsets_of, pack, row_sums, unpack
 from lagwise.sources.storage import read_text
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 160 << 20
 ENCODE_BYTES = 32 << 10
 _ENTRY_BYTES = 128
 
 # First bytes of characters that are never white space: ASCII letters and digits, and all UTF-8 lead
 # bytes but C2 and E1 to E3.
-_WORD_LEADS = bytes([*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_LEADS_WORD = np.isin(np.arange(256), list(_WORD_LEADS))
+_WORD_LEADS = [*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_LEADS_WORD = np.isin(np.arange(256), _WORD_LEADS)
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n"))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;?'))
 
 # Tokenizer steps that are known to respect safe boundaries.
 _LOCAL_NORMALIZERS = (
@@ -48,8 +51,6 @@ _WORD_SPLITTERS = (
         "behavior": "Removed",
         "invert": True,
     },
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 
 Built = TypeVar("Built")
@@ -118,16 +119,19 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 
 def _stays_in_segment(token: dict) -> bool:
-    content = token["content"]
-    strips = token["lstrip"] or token["rstrip"]
-    return content.split() == [content] and content.encode()[0] not in _WORD_LEADS and not strips
+    """Whether an added token is found without regard to its surroundings, and is never cut or parted from a blank."""
+    is_uncut = len(cut_at_safe_boundaries(*unpack(pa.array([f"a {token['content']}a"])))) == 2
+    return is_uncut and not (token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"])
 
 
 def cut_at_safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the segments of the given texts; an empty text has none."""
     starts = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(((data == 0x20) | (data == 0x0A) | (data == 0x09))[:-1])
-    starts[blanks] = _LEADS_WORD[data[blanks + 1]]
+    places = np.flatnonzero(data[1:-1] < ord("A"))
+    before, here, after = (data[shift:].take(places) for shift in range(3))
+    starts[1:][places] = _IS_BLANK[here] & _LEADS_WORD[after] | _IS_LETTER[before] & _IS_PUNCTUATION[here]
+    # What follows the last byte of a text belongs to another one.
+    starts[offsets - 1] = False
     starts[offsets] = True
     return np.flatnonzero(starts)
 

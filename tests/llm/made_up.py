@@ -13,8 +13,8 @@ ODD_TEXTS = [
     "\n\n",
     "a",
     "It's  two   spaces\tand\r\n\nbreaks \n end ",
-    "﻿naïve café ΟΔΟΣ İstanbul ß 漢字かな 🙂🙂 ́x",
-    "a   b  c   d　e\u0085f\x1cg\x0bh\x00i",
+    "\ufeffnaïve cafe\u0301 ΟΔΟΣ İstanbul ß 漢字かな 🙂🙂 \u0301x",
+    "a\u00a0  b \u00a0c \u2003 d\u3000e\u0085f\x1cg\x0bh\x00i",
     "one <|endoftext|> two  <|endoftext|><|startoftext|>three <|ENDOFTEXT|>",
     "we'll 's  'd 12345 3.14 x1 -7",
     "ab" * 3000,

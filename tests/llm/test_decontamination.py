@@ -56,7 +56,7 @@ def test_reordered_and_reformatted_items_are_caught_and_quotes_are_not(spark):
     docs = [
         f"{prose(rng, 50)} {' '.join(item)} {prose(rng, 50)}",
         " ".join(f"{part} {prose(rng, 6)}" for part in reversed(parts)),
-        "“" + ", \n".join(item).upper() + "”",
+        "“" + ",\u00a0\n".join(item).upper() + "”",
         " ".join(item[:20]),
         " ".join(item[:19]),
         f"{parts[0]}. " * 30,

@@ -53,7 +53,7 @@ def holds(query, text):
 
 def mixed_rows():
     rng = random.Random(14)
-    parts = [*SECRETS.values(), "token=", "ToKeN : abc", "toKen=abcdef", "AKIA1", "ab12", "🙂", "﻿", " ", "\n"]
+    parts = [*SECRETS.values(), "token=", "ToKeN : abc", "to\u212aen=abcdef", "AKIA1", "ab12", "🙂", "\ufeff", " ", "\n"]
     parts += ["https://me:madeup@example.org"]
     return [(rng.randrange(-(2**40), 2**40), "".join(rng.choices(parts, k=rng.randint(0, 9)))) for _ in range(150)]
 
