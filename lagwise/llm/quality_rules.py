@@ -68,17 +68,21 @@ def measure(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words and ``n_dup_lines`` the lines with a word that equal an
     earlier line. ``n_repeat_words`` counts the words inside three-word windows that occur more than once.
     """
-    words = F.col("words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
-    }
-    split = texts(docs).withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
-    measured = split.select("doc_id", "text", *(count.cast("long").alias(name) for name, count in counts.items()))
+
+    def counts(words: Column) -> Column:
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
+            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+        }
+        return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
+
+    # The counts come from a generator, since Spark would copy a plain expression into every filter on them.
+    once = F.inline(F.array(let(F.regexp_extract_all("text", F.lit(_WORD), 0), counts)))
+    measured = texts(docs).select("*", once)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
