@@ -6,6 +6,7 @@ Code 0 is a missing value. Code ``c`` holds the values above cut ``c - 2`` and u
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,21 +14,35 @@ from pyspark.sql import functions as F
 
 from lagwise.operators.kernels import Columns, Group, map_groups
 
+# Values are counted at this precision. That bounds the distinct ones and, unlike a sketch, gives the same
+# cuts however the rows are partitioned.
 _SIGNIFICANT_BITS = 11
 
 
+class PoolCuts(NamedTuple):
+    cuts: list[np.ndarray]
+    n_rows: int
+
+
 def cut_points(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
-    """Cuts between sorted distinct ``values`` that give ``bins - 1`` codes about equal shares of the rows."""
+    """Cuts between sorted distinct ``values`` that give at most ``bins`` ranges about equal shares of the rows."""
     after = np.arange(len(values) - 1)
-    if len(values) >= bins:
-        shares = counts.sum() * np.arange(1, bins - 1) / (bins - 1)
+    if len(values) > bins:
+        shares = counts.sum() * np.arange(1, bins) / bins
         after = np.unique(np.minimum(np.searchsorted(np.cumsum(counts), shares), len(values) - 2))
     return values[after] / 2 + values[after + 1] / 2
 
 
 def column_cuts(rows: np.ndarray, bins: int) -> list[np.ndarray]:
-    """The :func:`cut_points` of each column of a matrix that one task holds."""
-    return [cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), bins) for column in rows.T]
+    """What :func:`fit_cuts` gives, for the columns of a matrix that one task holds."""
+    fractions, exponents = np.frexp(rows)
+    rounded = np.ldexp(np.rint(np.ldexp(fractions, _SIGNIFICANT_BITS + 1)), exponents - _SIGNIFICANT_BITS - 1)
+    return [cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), bins) for column in rounded.T]
+
+
+def n_codes(cuts: Sequence[np.ndarray]) -> int:
+    """The number of codes that the column with the most cuts needs."""
+    return max(map(len, cuts)) + 2
 
 
 def encode(rows: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
@@ -42,21 +57,21 @@ def threshold(cuts: Sequence[np.ndarray], feature: int, code: int) -> float:
     return -np.inf if code == 0 else np.inf if code > len(points) else float(points[code - 1])
 
 
-def fit_cuts(rows: DataFrame, bins: int) -> tuple[list[np.ndarray], int]:
-    """The cut points for each position of the rows' ``values``, and the number of rows.
-
-    Every value is counted, rounded to eleven significant bits. That bounds the distinct values and,
-    unlike a sketch, gives the same cuts however the rows are partitioned.
-    """
+def fit_cuts(rows: DataFrame, bins: int) -> dict[int, PoolCuts]:
+    """For each of a few ``pool`` numbers, the cut points of each position of ``values``, from all its rows."""
     value = F.col("value")
     unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - _SIGNIFICANT_BITS)
     rounded = F.coalesce(F.rint(F.try_divide(value, unit)) * unit, value * 0).alias("value")
-    counted = rows.select(F.posexplode("values").alias("column", "value")).groupBy("column", rounded).count()
+    cells = rows.select("pool", F.posexplode("values").alias("column", "value"))
+    counted = cells.groupBy("pool", "column", rounded).count()
 
     def kernel(group: Group) -> Columns:
         values, counts = group.columns(["value", "count"])
         present = ~np.isnan(values)
         return {"cuts": [cut_points(values[present], counts[present], bins)], "n_rows": [int(counts.sum())]}
 
-    columns = sorted(map_groups(counted, ["column"], kernel, "cuts array<double>, n_rows bigint", ["value"]).collect())
-    return [np.array(column.cuts) for column in columns], columns[0].n_rows if columns else 0
+    found = map_groups(counted, ["pool", "column"], kernel, "cuts array<double>, n_rows bigint", ["value"])
+    pools: dict[int, PoolCuts] = {}
+    for column in sorted(found.collect()):
+        pools.setdefault(column.pool, PoolCuts([], column.n_rows)).cuts.append(np.array(column.cuts))
+    return pools

@@ -1,209 +1,209 @@
-"""Squared-error gradient boosting on histograms: choosing splits and leaf values, and when to stop."""
+"""Squared-error gradient boosting on histograms: choosing splits and leaf values, and when to stop.
+
+There is one learner for data of every size. It never sees a window: it asks questions, and whoever holds
+the windows answers, be that one task or a pass over the cluster. Each tree is fitted to the residuals of
+all trees before it, and grows level by level until it has ``max_leaves`` leaves or ``max_depth`` levels.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from operator import attrgetter
+from collections.abc import Generator, Sequence
+from functools import reduce
 
 import numpy as np
 
 from lagwise.models import binning
-from lagwise.models.histograms import Split, Windows
-from lagwise.models.trees import Model, look_up
+from lagwise.models.histograms import HISTOGRAM_UNITS, MOMENT_UNITS, Question, Scale, Split, Step, Tally, Windows
+from lagwise.models.trees import Model
 from lagwise.settings import BoostSettings
 
-# Applies a function to every batch of windows, wherever they are, and adds up the tuples that it returns.
-SumOverWindows = Callable[[Callable[[Windows], tuple]], tuple]
-
-# Splits this close to the best count as equal and the first wins, so that rounding noise decides nothing.
-_TIE = 1 - 1e-7
-# Up to so many windows, summing them all for each tree costs less than completing the tree before.
-_MANY_WINDOWS = 1_000
-
 
-class Tree:
-    """A growing tree. It works from the histograms of its leaves and never sees a window.
+class Learner:
+    """A model in training. Give the answer to its ``question`` to :meth:`hear` until it has none left."""
 
-    A ``complete`` tree also asks for those of leaves too small to split. They give the histogram that
-    the next tree starts from, which saves summing all windows again.
-    """
-
-    def __init__(self, root: np.ndarray, settings: BoostSettings, complete: bool = True):
-        self.splits: list[Split] = []
-        self._settings, self._complete = settings, complete
-        self._histograms, self._depths = [root], [0]
-        self._candidates: dict[int, Split] = {}
-        self._siblings: dict[int, int] = {}
-        self._find_split(0)
-
-    @property
-    def n_leaves(self) -> int:
-        return len(self._depths)
-
-    @property
-    def wanted(self) -> list[int]:
-        """The leaves whose histograms are needed: of each new split the smaller, from which the other follows."""
-        return list(self._siblings)
-
-    def split(self, most: int) -> bool:
-        """Split the ``most`` promising leaves; False if none can be split."""
-        best_first = sorted(self._candidates.values(), key=attrgetter("gain"), reverse=True)
-        chosen = best_first[: min(most, self._settings.max_leaves - self.n_leaves)]
-        for split in chosen:
-            left, right, parent = split.leaf, self.n_leaves, self._histograms[split.leaf]
-            del self._candidates[left]
-            self.splits.append(split)
-            self._histograms.append(parent)
-            self._depths[left] += 1
-            self._depths.append(self._depths[left])
-            up_to_code = parent[1, :, split.feature].tolist()
-            on_left = up_to_code[split.code] - split.missing_right * up_to_code[0]
-            (_, smaller), (weight, larger) = sorted([(on_left, left), (up_to_code[-1] - on_left, right)])
-            if self._complete or weight >= 2 * self._settings.min_samples_leaf:
-                self._siblings[smaller] = larger
-        return bool(chosen)
-
-    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
-        """Take the histograms of the :attr:`wanted` leaves."""
-        for (smaller, larger), histogram in zip(self._siblings.items(), histograms):
-            self._histograms[smaller], self._histograms[larger] = histogram, self._histograms[larger] - histogram
-            self._find_split(smaller)
-            self._find_split(larger)
-        self._siblings = {}
-
-    def provisional_values(self) -> np.ndarray:
-        """The leaf values that would fit the residuals that the tree was started on."""
-        sums, weights = np.array([histogram[:, -1, 0] for histogram in self._histograms]).T
-        return _leaf_values(sums, weights, self._settings)
-
-    def subtract_from(self, histogram: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The histogram of all windows after these leaf ``values`` are taken off their residuals."""
-        remaining = histogram.copy()
-        for value, leaf in zip(values.tolist(), self._histograms):
-            remaining[0] -= value * leaf[1]
-        return remaining
-
-    def _find_split(self, leaf: int) -> None:
-        if self._depths[leaf] < self._settings.max_depth and self.n_leaves < self._settings.max_leaves:
-            if split := _best_split(leaf, self._histograms[leaf], self._settings):
-                self._candidates[leaf] = split
-
-
-class Ensemble:
-    """A model in training: its base prediction, its finished trees and their errors.
-
-    ``first_root`` is the histogram of the residuals that the base prediction leaves.
-    """
-
-    def __init__(self, summed: SumOverWindows, settings: BoostSettings):
-        self.splits: list[list[Split]] = []
-        self.values: list[np.ndarray] = []
+    def __init__(self, settings: BoostSettings):
         self._settings = settings
-        self._n_samples, totals = summed(Windows.target_totals)
-        sums, self._weights = totals[:, :, 0]
-        self._mean = sums.sum() / (self._weights.sum() or 1.0)
-        self.base = base = float(sums[0] / self._weights[0] if self._weights[0] else self._mean)
-        squares, self.first_root = summed(lambda windows: windows.spread_about(base))
-        self._squares, self._best = [squares], 0
-
-    @property
-    def done(self) -> bool:
-        out_of_patience = len(self.values) - self._best >= self._settings.n_iter_no_change
-        return len(self.values) == self._settings.max_iter or out_of_patience or not self._n_samples
-
-    def add(self, tree: Tree, leaf_totals: np.ndarray) -> np.ndarray:
-        """Finish a tree from the true residuals in its leaves, and return its leaf values."""
-        sums, weights = leaf_totals
-        values = _leaf_values(sums[0], weights[0], self._settings)
-        self.splits.append(tree.splits)
-        self.values.append(values)
-        self._squares.append(np.maximum(self._squares[-1] - (2 * sums - weights * values) @ values, 0.0))
-        if not self._weights[1] or self._rmse(-1, 1) < self._rmse(self._best, 1):
-            self._best = len(self.values)
-        return values
+        self._trees: list[Step] = []
+        self._squares: list[np.ndarray] = []
+        self._weights = np.zeros(2)
+        self._base = self._mean = 0.0
+        self._n_samples = self._best = 0
+        self._training = self._train()
+        self.question: Question | None = next(self._training)
+
+    def hear(self, tally: Tally) -> None:
+        try:
+            self.question = self._training.send(tally)
+        except StopIteration:
+            self.question = None
 
     def model(self, cuts: Sequence[np.ndarray], window_size: int) -> Model:
         """The trained model, cut back to its lowest validation error but not to less than one tree."""
-        kept, weight = min(max(self._best, 1), len(self.values)), self._weights.sum() or 1.0
-        variance = self._squares[0].sum() / weight - (self._mean - self.base) ** 2
+        kept, weight = min(max(self._best, 1), len(self._trees)), self._weights.sum() or 1.0
+        variance = self._squares[0].sum() / weight - (self._mean - self._base) ** 2
         return {
             "n_features": window_size * len(cuts),
             "n_samples": self._n_samples,
-            "base": self.base,
+            "base": self._base,
             "train_rmse": math.sqrt(self._squares[kept].sum() / weight),
             "baseline_rmse": math.sqrt(max(variance, 0.0)),
             "fit_rmse": [self._rmse(trees, 0) for trees in range(len(self._squares))],
             "validation_rmse": [self._rmse(trees, 1) for trees in range(len(self._squares))],
-            "trees": [_record(splits, values, cuts) for splits, values in zip(self.splits[:kept], self.values)],
+            "trees": [_record(tree, cuts) for tree in self._trees[:kept]],
         }
 
+    def _train(self) -> Generator[Question, Tally, None]:
+        highest, lowest, heaviest, lightest = ((yield Question()).extremes * [1, -1, 1, -1]).tolist()
+        if not heaviest > 0:
+            self._squares.append(np.zeros(2))
+            return
+        scale = Scale(highest - lowest or 1.0, heaviest, lightest < heaviest)
+        self._start(lowest, _moments((yield Question([_constant(lowest)], scale)), scale))
+        base = [_constant(lowest), _constant(self._base - lowest)]
+
+        while True:
+            steps, is_last = [*base, *self._trees], len(self._trees) == self._settings.max_iter
+            root = yield Question(steps, scale, leaves=[] if is_last else [0])
+            if self._stops_at(_moments(root, scale)[3]):
+                return
+            tree = _Tree(root.histograms[0], scale, self._settings)
+            while wanted := tree.deepen():
+                tree.absorb((yield Question(steps, scale, list(tree.splits), wanted)).histograms)
+            if not tree.splits:
+                break
+            self._trees.append(Step(tree.splits, tree.values()))
+            scale = scale._replace(reach=float(root.extremes[:2].max() + np.abs(self._trees[-1].values).max()))
+
+        # Nothing can be split any more, so all further rounds are empty and need no answers.
+        self._trees.append(_constant(0.0))
+        while not self._stops_at(self._squares[-1]):
+            self._trees.append(_constant(0.0))
+
+    def _start(self, origin: float, moments: np.ndarray) -> None:
+        """The base prediction is the mean of the fitted targets, or of all if every one is held out."""
+        counts, self._weights, sums, _ = moments
+        self._n_samples, self._mean = int(counts.sum()), origin + float(sums.sum() / self._weights.sum())
+        self._base = origin + float(sums[0] / self._weights[0]) if self._weights[0] else self._mean
+
+    def _stops_at(self, squares: np.ndarray) -> bool:
+        """Note the squared errors after the latest tree, and say whether training ends with it."""
+        # A tree cannot raise the error that it was fitted to, though rounding can.
+        self._squares.append(np.minimum(squares, [self._squares[-1][0], np.inf]) if self._squares else squares)
+        if not self._weights[1] or self._rmse(-1, 1) < self._rmse(self._best, 1):
+            self._best = len(self._trees)
+        out_of_patience = len(self._trees) - self._best >= self._settings.n_iter_no_change
+        return out_of_patience or len(self._trees) == self._settings.max_iter
+
     def _rmse(self, trees: int, side: int) -> float | None:
         return math.sqrt(self._squares[trees][side] / self._weights[side]) if self._weights[side] else None
 
 
-def boost(windows: Windows, settings: BoostSettings) -> Ensemble:
-    """Train on windows that one task holds, growing each tree by its best leaf first."""
-    ensemble = Ensemble(lambda tally: tally(windows), settings)
-    residuals, root = windows.targets - ensemble.base, ensemble.first_root
-    many = len(residuals) > _MANY_WINDOWS
-    while not ensemble.done:
-        tree, leaves = Tree(root, settings, complete=many), windows.leaves()
-        while tree.split(1):
-            windows.apply(tree.splits[-1], leaves, len(tree.splits))
-            wanted = (windows.fitted_in(leaves, leaf) for leaf in tree.wanted)
-            tree.absorb([windows.histogram(numbers, residuals[numbers]) for numbers in wanted])
-        values = ensemble.add(tree, windows.leaf_totals(residuals, leaves, tree.n_leaves))
-        residuals -= look_up(values, leaves)
-        root = tree.subtract_from(root, values) if many else windows.root_histogram(residuals)
-    return ensemble
-
-
-def _best_split(leaf: int, histogram: np.ndarray, settings: BoostSettings) -> Split | None:
-    """The split that lowers the squared error most.
-
-    Missing values are tried on both sides. If the leaf has none, they will follow the larger child.
-    """
-    least, l2 = settings.min_samples_leaf, settings.l2_regularization
-    total, weight = histogram[:, -1, 0].tolist()
-    if weight < 2 * least:
-        return None
-    missing = histogram[1, 0]
-    gappy = missing.nonzero()[0]
-    if len(gappy):
-        without_missing = histogram.take(gappy, axis=2)
-        histogram = np.concatenate((histogram, without_missing - without_missing[:, :1]), axis=2)
-    sums, weights = histogram.reshape(2, -1)
-    allowed = ((weights >= least) & (weights <= weight - least)).nonzero()[0]
-    if not len(allowed):
-        return None
-
-    # A split gains by how far its left sum lies from an even share of the total.
-    left, whole = weights[allowed] + l2, weight + 2 * l2
-    scores = sums[allowed]
-    scores -= left * (total / whole)
-    scores *= scores
-    scores /= left * (whole - left)
-    best = (scores >= scores[scores.argmax()] * _TIE).argmax()
-    gain = float(scores[best]) * whole + total**2 / whole - total**2 / (weight + l2)
-    if not gain > 0:
-        return None
-    code, feature = divmod(int(allowed[best]), histogram.shape[2])
-    if feature >= len(missing):
-        return Split(leaf, int(gappy[feature - len(missing)]), code, True, gain)
-    return Split(leaf, feature, code, not missing[feature] and bool(2 * left[best] < whole), gain)
-
-
-def _leaf_values(sums: np.ndarray, weights: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    return settings.learning_rate * sums / np.where(weights > 0, weights + settings.l2_regularization, 1.0)
-
-
-def _record(splits: Sequence[Split], values: np.ndarray, cuts: Sequence[np.ndarray]) -> dict:
+def boost(batches: Sequence[Windows], settings: BoostSettings) -> Learner:
+    """Train on windows that one task holds."""
+    learner, n_taken = Learner(settings), 0
+    while question := learner.question:
+        batches, n_taken = [windows.less(question.steps[n_taken:]) for windows in batches], len(question.steps)
+        learner.hear(reduce(Tally.plus, (windows.answer(question._replace(steps=())) for windows in batches)))
+    return learner
+
+
+class _Tree:
+    """A growing tree. It keeps the histograms of its newest leaves, summed up to each code."""
+
+    def __init__(self, root: np.ndarray, scale: Scale, settings: BoostSettings):
+        self.splits: list[Split] = []
+        self._settings, self._depth = settings, 0
+        self._sum_unit = scale.reach * scale.heaviest / HISTOGRAM_UNITS
+        self._weight_layer = 2 if scale.is_weighted else 0
+        self._weight_unit = scale.heaviest / HISTOGRAM_UNITS if scale.is_weighted else scale.heaviest
+        self._newest = {0: root.cumsum(axis=2, dtype=np.int64)}
+        self._totals = [self._newest[0][:, 0, -1]]
+        self._awaited: list[tuple[int, int, np.ndarray]] = []
+
+    def deepen(self) -> list[int]:
+        """Split the newest leaves, or the most promising ones if not all fit; give the leaves to sum next.
+
+        Those are the smaller of each pair that may be split again. The other follows by subtraction.
+        """
+        settings, self._awaited = self._settings, []
+        found = filter(None, (self._best_split(leaf, histogram) for leaf, histogram in self._newest.items()))
+        for split, left in sorted(found, key=lambda best: -best[0].gain)[: settings.max_leaves - len(self._totals)]:
+            self.splits.append(split)
+            self._totals.append(self._totals[split.leaf] - left)
+            self._totals[split.leaf] = left
+            smaller, larger = sorted((split.leaf, len(self.splits)), key=lambda leaf: self._totals[leaf][0])
+            if self._totals[larger][0] >= 2 * settings.min_samples_leaf:
+                self._awaited.append((smaller, larger, self._newest[split.leaf]))
+        self._depth += 1
+        is_full = self._depth == settings.max_depth or len(self._totals) == settings.max_leaves
+        return [] if is_full else [smaller for smaller, _, _ in self._awaited]
+
+    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
+        """Take the histograms of the leaves that :meth:`deepen` gave."""
+        self._newest = {}
+        for (smaller, larger, parent), histogram in zip(self._awaited, histograms):
+            self._newest[smaller] = histogram.cumsum(axis=2, dtype=np.int64)
+            self._newest[larger] = parent - self._newest[smaller]
+
+    def values(self) -> np.ndarray:
+        totals = np.transpose(self._totals)
+        weights = totals[self._weight_layer] * self._weight_unit + self._settings.l2_regularization
+        return self._settings.learning_rate * totals[1] * self._sum_unit / weights
+
+    def _best_split(self, leaf: int, histogram: np.ndarray) -> tuple[Split, np.ndarray] | None:
+        """The split that lowers the squared error most, and the totals of its left side. The first of equals wins.
+
+        Missing values are tried on both sides. If the leaf has none, they will follow the larger child.
+        """
+        least, totals = self._settings.min_samples_leaf, histogram[:, 0, -1].tolist()
+        if totals[0] < 2 * least:
+            return None
+        missing = histogram[0, :, 0]
+        gappy = missing.nonzero()[0]
+        if len(gappy):
+            histogram = histogram.take(np.append(np.arange(len(missing)), gappy), axis=1)
+            histogram[:, len(missing) :] -= histogram[:, len(missing) :, :1].copy()
+        lefts = histogram.reshape(len(histogram), -1)
+        allowed = (lefts[0] >= least) & (lefts[0] <= totals[0] - least)
+        allowed[1:] &= lefts[0, 1:] != lefts[0, :-1]
+        if self._weight_layer:
+            allowed &= (lefts[2] > 0) & (lefts[2] < totals[2])
+        if not len(cells := allowed.nonzero()[0]):
+            return None
+
+        # A split gains by how far its left sum lies from an even share of the total.
+        l2 = self._settings.l2_regularization / self._weight_unit
+        total, whole = totals[1], totals[self._weight_layer] + 2 * l2
+        weights = lefts[self._weight_layer].take(cells) + l2
+        scores = lefts[1].take(cells) - weights * (total / whole)
+        scores *= scores
+        scores /= weights * (whole - weights)
+        best = scores.argmax()
+        gain = (float(scores[best]) * whole - total**2 * l2 / (whole * (whole - l2))) / self._weight_unit
+        if not gain > 0:
+            return None
+        left, (feature, code) = lefts[:, cells[best]].copy(), divmod(int(cells[best]), histogram.shape[2])
+        missing_right = feature >= len(missing) or bool(not missing[feature] and 2 * left[0] < totals[0])
+        feature = int(gappy[feature - len(missing)]) if feature >= len(missing) else feature
+        return Split(leaf, feature, code, missing_right, gain * self._sum_unit * self._sum_unit), left
+
+
+def _constant(value: float) -> Step:
+    return Step((), np.array([value]))
+
+
+def _moments(tally: Tally, scale: Scale) -> np.ndarray:
+    unit = scale.heaviest / MOMENT_UNITS
+    return tally.moments.astype(float) * [[1], [unit], [unit * scale.reach], [unit * scale.reach * scale.reach]]
+
+
+def _record(tree: Step, cuts: Sequence[np.ndarray]) -> dict:
     return {
-        "leaf": [split.leaf for split in splits],
-        "feature": [split.feature for split in splits],
-        "threshold": [binning.threshold(cuts, split.feature, split.code) for split in splits],
-        "missing_right": [split.missing_right for split in splits],
-        "gain": [split.gain for split in splits],
-        "value": values.tolist(),
+        "leaf": [split.leaf for split in tree.splits],
+        "feature": [split.feature for split in tree.splits],
+        "threshold": [binning.threshold(cuts, split.feature, split.code) for split in tree.splits],
+        "missing_right": [split.missing_right for split in tree.splits],
+        "gain": [split.gain for split in tree.splits],
+        "value": tree.values.tolist(),
     }

@@ -1,15 +1,15 @@
 """The work of a training task: summing the residuals of its windows by feature and code.
 
-A *histogram* has the shape (2, codes, features). For each feature and code it holds the weighted sum
-of residuals and the sum of weights over the windows up to that code. Histograms of different rows
-simply add up, so the rows may be spread over any number of tasks.
+All sums are whole numbers of small units, so they add up exactly. However the windows are spread over
+tasks, the totals are the same to the last bit, and so is the model.
+
+A *histogram* has the shape (layers, features, codes). Its layers hold the number of windows, their weighted
+residuals and, only if the weights differ, their weights.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,14 @@ import numpy as np
 from lagwise.models.trees import look_up, move_right
 from lagwise.operators.windows import lagged_view
 
-# Few enough windows at a time that their codes stay in the processor's cache.
-_WINDOWS_PER_STEP = 512
+# One Windows object holds fewer rows than this.
+MAX_ROWS = 1 << 19
+# Units in the largest residual or weight. Histograms stay within 64 bits up to four trillion windows.
+HISTOGRAM_UNITS = 1 << 21
+MOMENT_UNITS = 1 << 43
+
+# Few enough windows at a time that a count and a sum of residuals fit side by side in one exact double.
+_WINDOWS_PER_STEP = 2_048
 
 
 class Split(NamedTuple):
@@ -31,119 +37,116 @@ class Split(NamedTuple):
     gain: float
 
 
-class Windows:
+class Step(NamedTuple):
+    """A finished tree. One without splits is a constant."""
+
+    splits: Sequence[Split]
+    values: np.ndarray
+
+
+class Scale(NamedTuple):
+    """No residual exceeds ``reach`` and no weight ``heaviest``."""
+
+    reach: float
+    heaviest: float
+    is_weighted: bool
+
+
+class Question(NamedTuple):
+    """Asks, for the residuals that ``steps`` leave, for the histograms of some ``leaves`` of a growing tree.
+
+    A question without ``splits`` also gets the extremes and, if it has a ``scale``, the moments.
+    Its ``steps`` start with those of the model's earlier questions.
+    """
+
+    steps: Sequence[Step] = ()
+    scale: Scale | None = None
+    splits: Sequence[Split] = ()
+    leaves: Sequence[int] = ()
+
+
+class Tally(NamedTuple):
+    """The answer to a question.
+
+    ``extremes`` are the greatest residual, negated residual, weight and negated weight. ``moments`` has the
+    count, weights, weighted residuals and weighted squares, each for the fitted and the held-out windows.
+    """
+
+    extremes: np.ndarray = np.full(4, -np.inf)
+    moments: np.ndarray = np.zeros((4, 2), object)
+    histograms: Sequence[np.ndarray] = ()
+
+    def plus(self, other: Tally) -> Tally:
+        histograms = [np.add(*pair, dtype=np.int64) for pair in zip(self.histograms, other.histograms)]
+        return Tally(np.maximum(self.extremes, other.extremes), self.moments + other.moments, histograms)
+
+
+class Windows(NamedTuple):
     """The lag windows of consecutive coded rows, as one model sees them.
 
-    Every row from ``window_size`` on is the target of the rows before it, unless its target is NaN.
+    The last rows of ``codes`` are each the target of the rows before it, unless its residual is NaN.
     A lag feature is a shifted view of its column, so the windows themselves are never stored or sent.
-    Results with two rows hold the fitted windows in the first and the held-out ones in the second.
     """
 
-    def __init__(
-        self,
-        codes: np.ndarray,
-        targets: np.ndarray,
-        weights: np.ndarray,
-        held_out: np.ndarray,
-        window_size: int,
-        bins: int,
-    ):
-        self._arguments = codes, targets, weights, held_out, window_size, bins
-        self._codes, self._window_size, self._bins = codes, window_size, bins
-        self._present = ~np.isnan(targets[window_size:])
-        self._held_out = held_out[window_size:]
-        self._fitted = self._present & ~self._held_out
-        self._weights = weights[window_size:] * self._present
-        self._is_weighted = not np.array_equal(self._weights, self._present)
-        self.targets = np.where(self._present, targets[window_size:], 0.0)
-        columns = np.ascontiguousarray(codes.T)
-        self._features = [column[lag : lag + len(self.targets)] for lag in range(window_size) for column in columns]
-        self._feature_numbers, self._up_to_code = np.arange(len(self._features)), np.tri(bins)
-
-    def __reduce__(self) -> tuple:
-        """Only the rows are cached, not the views of them."""
-        return type(self), self._arguments
-
-    def less(self, outputs: np.ndarray) -> Windows:
-        """The same windows with a model's ``outputs`` taken off their targets."""
-        codes, targets, *others = self._arguments
-        return type(self)(codes, targets - np.pad(outputs, (self._window_size, 0)), *others)
-
-    def leaves(self, splits: Sequence[Split] = ()) -> np.ndarray:
+    codes: np.ndarray
+    residuals: np.ndarray
+    weights: np.ndarray | float
+    held_out: np.ndarray
+    bins: int
+
+    def less(self, steps: Sequence[Step]) -> Windows:
+        """The same windows with the outputs of ``steps`` taken off their residuals, one after another."""
+        residuals = self.residuals
+        for splits, values in steps:
+            residuals = residuals - look_up(values, self.leaves(splits))
+        return self._replace(residuals=residuals)
+
+    def answer(self, question: Question) -> Tally:
+        steps, scale, splits, wanted = question
+        windows = self.less(steps)
+        leaves, fitted = self.leaves(splits), ~(np.isnan(self.residuals) | self.held_out)
+        histograms = [windows.histogram(((leaves == leaf) & fitted).nonzero()[0], scale) for leaf in wanted]
+        return (Tally() if splits else windows._totals(scale))._replace(histograms=histograms)
+
+    def leaves(self, splits: Sequence[Split]) -> np.ndarray:
         """Each window's leaf in the tree that these splits make."""
-        leaves = np.zeros(len(self.targets), np.uint8)
+        columns, leaves = np.ascontiguousarray(self.codes.T), np.zeros(len(self.residuals), np.uint8)
         for new_leaf, split in enumerate(splits, start=1):
-            self.apply(split, leaves, new_leaf)
+            lag, column = divmod(split.feature, len(columns))
+            codes = columns[column, lag : lag + len(leaves)]
+            # Subtracting one wraps the missing code around to the top.
+            right = codes - 1 >= split.code if split.missing_right else codes > split.code
+            move_right(leaves, right, split.leaf, new_leaf)
         return leaves
 
-    def apply(self, split: Split, leaves: np.ndarray, new_leaf: int) -> None:
-        codes = self._features[split.feature]
-        # Subtracting one wraps the missing code around to the top.
-        right = codes - 1 >= split.code if split.missing_right else codes > split.code
-        move_right(leaves, right, split.leaf, new_leaf)
-
-    def fitted_in(self, leaves: np.ndarray, leaf: int) -> np.ndarray:
-        """The numbers of the fitted windows in one leaf."""
-        return ((leaves == leaf) & self._fitted).nonzero()[0]
-
-    def leaf_totals(self, residuals: np.ndarray, leaves: np.ndarray, n_leaves: int) -> np.ndarray:
-        """The weighted residual sums and the weight sums of the leaves, in two rows each."""
-        slots = leaves + self._held_out * n_leaves
-        totals = [np.bincount(slots, amounts, 2 * n_leaves) for amounts in (self._weights * residuals, self._weights)]
-        return np.reshape(totals, (2, 2, n_leaves))
-
-    def target_totals(self) -> tuple[int, np.ndarray]:
-        """The number of windows, and the :meth:`leaf_totals` of their targets in a single leaf."""
-        return int(self._present.sum()), self.leaf_totals(self.targets, self.leaves(), 1)
-
-    def spread_about(self, base: float) -> tuple[np.ndarray, np.ndarray]:
-        """The squared errors, in two rows, and the histogram that remain when predicting ``base``."""
-        residuals = self.targets - base
-        return np.bincount(self._held_out, self._weights * residuals**2, 2), self.root_histogram(residuals)
-
-    def root_histogram(self, residuals: np.ndarray) -> np.ndarray:
-        """The histogram of all fitted windows, given the residuals of all windows."""
-        return self.histogram(self._fitted.nonzero()[0], residuals[self._fitted])
-
-    def histogram(self, windows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """The histogram of the numbered ``windows``, which have these ``residuals``."""
-        sum_by_code = self._sum_in_pairs if len(windows) > self._bins**2 else self._sum_singly
-        if self._is_weighted:
-            own = self._weights[windows]
-            return self._up_to_code @ np.stack([sum_by_code(windows, own * residuals), sum_by_code(windows, own)])
-        # One sum does for both: its whole part counts the windows and its fraction adds up their residuals.
-        unit = 4 * math.sqrt(len(residuals) * residuals.dot(residuals)) or 1.0
-        histogram = np.empty((2, self._bins, len(self._features)))
-        sums = self._up_to_code.dot(sum_by_code(windows, 1 + residuals / unit), out=histogram[0])
-        sums -= np.rint(sums, out=histogram[1])
-        sums *= unit
-        return histogram
-
-    def _sum_singly(self, windows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        width, half = len(self._features), len(windows) // 2
-        if len(windows) > _WINDOWS_PER_STEP:
-            return self._sum_singly(windows[:half], amounts[:half]) + self._sum_singly(windows[half:], amounts[half:])
-        cells = self._code_offsets[windows]
-        cells += self._feature_numbers
-        return np.bincount(cells.ravel(), amounts.repeat(width), self._bins * width).reshape(self._bins, width)
-
-    def _sum_in_pairs(self, windows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """For many windows: sum by the joint code of two columns at a time, which halves the work."""
-        bins, ones, sums = self._bins, np.ones(self._bins), []
-        for lag in range(self._window_size):
-            for codes in self._joint_codes:
-                joint = np.bincount(look_up(codes[lag:], windows), amounts, bins * bins).reshape(bins, bins)
-                sums += [joint @ ones, ones @ joint]
-            if self._codes.shape[1] % 2:
-                sums.pop()
-        return np.transpose(sums)
-
-    @cached_property
-    def _code_offsets(self) -> np.ndarray:
-        return lagged_view(self._codes.astype(np.intp) * len(self._features), self._window_size)
-
-    @cached_property
-    def _joint_codes(self) -> np.ndarray:
-        """One row per two columns. An odd last column is paired with the first."""
-        columns = np.ascontiguousarray(self._codes.T)
-        return columns[::2].astype(np.uint16) * self._bins + np.roll(columns, -1, axis=0)[::2]
+    def histogram(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:
+        """The histogram of the windows with these ``numbers``, in 32 bits if it fits."""
+        shares = np.broadcast_to(self.weights, self.residuals.shape)[numbers] / scale.heaviest
+        units = np.rint(shares * self.residuals[numbers] / scale.reach * HISTOGRAM_UNITS)
+        both = self._sum_by_code(numbers, units * MAX_ROWS + 1)
+        layers = [both & (MAX_ROWS - 1), both // MAX_ROWS]
+        if scale.is_weighted:
+            layers.append(self._sum_by_code(numbers, np.ceil(shares * HISTOGRAM_UNITS)))
+        is_small = all(-(2**31) <= layer.min() and layer.max() < 2**31 for layer in layers[1:])
+        return np.array(layers, np.int32 if is_small else np.int64)
+
+    def _sum_by_code(self, numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        features = lagged_view(self.codes, len(self.codes) - len(self.residuals))
+        width = features.shape[1]
+        sums, first_cells = np.zeros(width * self.bins, np.int64), np.arange(width) * self.bins
+        for start in range(0, len(numbers), _WINDOWS_PER_STEP):
+            step = slice(start, start + _WINDOWS_PER_STEP)
+            cells = features[numbers[step]] + first_cells
+            sums += np.bincount(cells.ravel(), amounts[step].repeat(width), len(sums)).astype(np.int64)
+        return sums.reshape(width, self.bins)
+
+    def _totals(self, scale: Scale | None) -> Tally:
+        present = ~np.isnan(self.residuals)
+        residuals, weights = self.residuals[present], np.broadcast_to(self.weights, present.shape)[present]
+        extremes = np.array([values.max(initial=-np.inf) for values in (residuals, -residuals, weights, -weights)])
+        if scale is None:
+            return Tally(extremes)
+        shares, sizes = weights / scale.heaviest * MOMENT_UNITS, residuals / scale.reach
+        terms = np.rint([np.ones(len(sizes)), shares, shares * sizes, shares * sizes * sizes]).astype(np.int64)
+        held_out = terms[:, self.held_out[present]].sum(axis=1)
+        return Tally(extremes, np.stack([terms.sum(axis=1) - held_out, held_out], axis=1).astype(object))

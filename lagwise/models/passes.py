@@ -1,169 +1,70 @@
 """Boosting on windows that are spread over the cluster, with one Spark job per pass over them.
 
-A tree needs one pass per level, so successive trees *overlap*: each pass starts one tree, deepens those
-under way and finishes the oldest. A new tree aims at the residuals that remain if the unfinished ones
-stay as they are; its leaf values come from the true residuals when it is finished. That takes
-``max_iter + max_depth`` passes instead of their product.
-
+A pass answers the current question of every model in training, so it advances all of them by a level.
 Every window counts in every split and leaf. Only histograms, whose size the settings fix, leave the
-executors. This is the one place that uses RDDs: a hundred short passes over cached NumPy arrays gain
+executors. This is the one place that uses RDDs: hundreds of short passes over cached NumPy arrays gain
 nothing from query planning and would pay for it every time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
-from operator import add
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial, reduce
 
-import numpy as np
 from pyspark import RDD, StorageLevel
 
-from lagwise.models.boosting import Ensemble, SumOverWindows, Tree
-from lagwise.models.histograms import Split, Windows
-from lagwise.models.trees import look_up
+from lagwise.models.boosting import Learner
+from lagwise.models.histograms import Question, Tally, Windows
 from lagwise.settings import BoostSettings
 
-# Takes a constant and the outputs of some trees, given as splits and leaf values, off all targets for good.
-Subtract = Callable[[float, Sequence[Sequence[Split]], Sequence[np.ndarray]], None]
+# Some windows, and the number of the model that they belong to.
+Batch = tuple[int, Windows]
 
-# Finished trees are applied anew in every pass until so many have piled up; then they are subtracted.
-_TREES_PER_SUBTRACTION = 8
+# Finished trees are applied anew in every pass until so many have piled up; then they are subtracted for good.
+_STEPS_PER_SUBTRACTION = 4
 _PARTITIONS_PER_REDUCER = 32
 
 
-class _Question(NamedTuple):
-    """The ``leaves`` whose histograms a ``tree`` wants, and the leaf values it assumes for the trees just before."""
-
-    tree: int
-    leaves: list[int]
-    assumed: list[np.ndarray]
-
-
-class _Request(NamedTuple):
-    """One pass: the finished and then the growing trees, and whether the first growing one is ``closing``."""
-
-    base: float
-    splits: list[list[Split]]
-    values: list[np.ndarray]
-    questions: list[_Question]
-    closing: bool
-
-
-@dataclass
-class _UnderWay:
-    tree: Tree
-    assumed: list[np.ndarray]
-    passes_left: int
-
-    def deepen(self, max_leaves: int) -> None:
-        """Spend an even share of the remaining leaves on the next pass."""
-        if self.passes_left:
-            grew = self.tree.split(math.ceil((max_leaves - self.tree.n_leaves) / self.passes_left))
-            self.passes_left = self.passes_left - 1 if grew else 0
-
-
-def boost_on_cluster(batches: RDD[Windows], settings: BoostSettings) -> Ensemble:
-    """Train on batches of windows. They are cached, and a lost executor costs only their recomputation."""
-    depth = max(1, math.ceil(math.log(batches.getNumPartitions(), _PARTITIONS_PER_REDUCER)))
+def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings) -> list[Learner]:
+    """Train all models together. The batches are cached, and a lost executor costs only their recomputation."""
+    depth = max(1, math.ceil(math.log(max(batches.getNumPartitions(), 1), _PARTITIONS_PER_REDUCER)))
+    learners, n_subtracted = [Learner(settings) for _ in range(n_models)], [0] * n_models
     cached = [batches.persist(StorageLevel.MEMORY_AND_DISK)]
 
-    def summed(tally: Callable[[Windows], tuple]) -> tuple:
-        total = cached[-1].map(tally).treeReduce(_add_tuples, depth)
-        while len(cached) > 1:
-            cached.pop(0).unpersist()
-        return total
-
-    def subtract(base: float, splits: Sequence[Sequence[Split]], values: Sequence[np.ndarray]) -> None:
-        def with_residuals(windows: Windows) -> Windows:
-            return windows.less(base + sum(look_up(own, windows.leaves(tree)) for tree, own in zip(splits, values)))
-
-        cached.append(cached[-1].map(with_residuals).persist(StorageLevel.MEMORY_AND_DISK))
+    def open_questions() -> dict[int, Question]:
+        return {
+            model: learner.question._replace(steps=learner.question.steps[n_subtracted[model] :])
+            for model, learner in enumerate(learners)
+            if learner.question
+        }
 
     try:
-        return boost_in_passes(summed, settings, subtract)
+        while questions := open_questions():
+            if any(len(question.steps) >= _STEPS_PER_SUBTRACTION for question in questions.values()):
+                remaining = cached[-1].mapPartitions(partial(_subtract, questions))
+                cached.append(remaining.persist(StorageLevel.MEMORY_AND_DISK))
+                for model, question in questions.items():
+                    n_subtracted[model] += len(question.steps)
+            tallies = cached[-1].mapPartitions(partial(_answer, open_questions())).treeReduce(_merge, depth)
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            for model in questions:
+                learners[model].hear(tallies.get(model, Tally()))
     finally:
         for stale in cached:
             stale.unpersist()
+    return learners
+
+
+def _subtract(questions: Mapping[int, Question], batches: Iterable[Batch]) -> Iterator[Batch]:
+    return ((model, windows.less(questions[model].steps)) for model, windows in batches if model in questions)
+
+
+def _answer(questions: Mapping[int, Question], batches: Iterable[Batch]) -> Iterator[dict[int, Tally]]:
+    tallies = ({model: windows.answer(questions[model])} for model, windows in batches if model in questions)
+    yield reduce(_merge, tallies, {})
 
 
-def boost_in_passes(summed: SumOverWindows, settings: BoostSettings, subtract: Subtract | None = None) -> Ensemble:
-    """Train overlapping trees, calling ``summed`` once per pass."""
-    ensemble = Ensemble(summed, settings)
-    root, base, subtracted = ensemble.first_root, ensemble.base, 0
-    under_way: list[_UnderWay] = []
-    while not ensemble.done:
-        finished = len(ensemble.values)
-        if finished + len(under_way) < settings.max_iter:
-            under_way.append(_start_tree(root, under_way, settings))
-        for growing in under_way:
-            growing.deepen(settings.max_leaves)
-
-        settled = finished - len(under_way[0].assumed)
-        if subtract and settled - subtracted >= _TREES_PER_SUBTRACTION:
-            subtract(base, ensemble.splits[subtracted:settled], ensemble.values[subtracted:settled])
-            base, subtracted = 0.0, settled
-        request = _request(base, ensemble.splits[subtracted:], ensemble.values[subtracted:], under_way)
-        answers = iter(summed(partial(_answer, request)))
-
-        for growing in under_way:
-            growing.tree.absorb([next(answers) for _ in growing.tree.wanted])
-        if request.closing:
-            tree = under_way.pop(0).tree
-            root = tree.subtract_from(root, ensemble.add(tree, next(answers)))
-    return ensemble
-
-
-def _start_tree(root: np.ndarray, under_way: Sequence[_UnderWay], settings: BoostSettings) -> _UnderWay:
-    assumed = [growing.tree.provisional_values() for growing in under_way]
-    for growing, values in zip(under_way, assumed):
-        root = growing.tree.subtract_from(root, values)
-    return _UnderWay(Tree(root, settings), assumed, settings.max_depth)
-
-
-def _request(
-    base: float, finished: list[list[Split]], values: list[np.ndarray], under_way: Sequence[_UnderWay]
-) -> _Request:
-    splits = [*finished, *(growing.tree.splits for growing in under_way)]
-    questions = []
-    for number, growing in enumerate(under_way, start=len(finished)):
-        earlier = splits[number - len(growing.assumed) : number]
-        questions.append(_Question(number, growing.tree.wanted, list(map(_hand_down, growing.assumed, earlier))))
-    return _Request(base, splits, values, questions, closing=not under_way[0].passes_left)
-
-
-def _hand_down(values: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
-    """Values that were given to the leaves of a younger tree, for the leaves that have since split off them."""
-    inherited = values.tolist()
-    for split in splits[len(values) - 1 :]:
-        inherited.append(inherited[split.leaf])
-    return np.array(inherited)
-
-
-def _answer(request: _Request, windows: Windows) -> tuple[np.ndarray, ...]:
-    """The histograms asked for, followed by the closing tree's leaf totals."""
-    leaves = [windows.leaves(splits) for splits in request.splits]
-    residuals_after = [windows.targets - request.base]
-    for values, own in zip(request.values, leaves):
-        residuals_after.append(residuals_after[-1] - look_up(values, own))
-
-    answers = []
-    for tree, wanted, assumed in request.questions:
-        first_assumed = tree - len(assumed)
-        for leaf in wanted:
-            numbers = windows.fitted_in(leaves[tree], leaf)
-            residuals = residuals_after[first_assumed][numbers]
-            for values, own in zip(assumed, leaves[first_assumed:]):
-                residuals -= look_up(values, look_up(own, numbers))
-            answers.append(windows.histogram(numbers, residuals))
-    if request.closing:
-        tree = len(request.values)
-        answers.append(windows.leaf_totals(residuals_after[tree], leaves[tree], len(request.splits[tree]) + 1))
-    return tuple(answers)
-
-
-def _add_tuples(one: tuple, other: tuple) -> tuple:
-    return tuple(map(add, one, other))
+def _merge(one: dict[int, Tally], other: dict[int, Tally]) -> dict[int, Tally]:
+    return one | {model: one[model].plus(tally) if model in one else tally for model, tally in other.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -41,20 +42,32 @@ class ColumnModels:
     @classmethod
     def train(cls, data: Preprocessed, where: Column | None = None, weight: Column | None = None) -> ColumnModels:
         """Train on the windows whose indexed target row meets ``where``, by default the training ones."""
+        return cls.train_horizons(data, [1], where, weight)[1]
+
+    @classmethod
+    def train_horizons(
+        cls, data: Preprocessed, horizons: Sequence[int], where: Column | None = None, weight: Column | None = None
+    ) -> dict[int, ColumnModels]:
+        """Like :meth:`train`, for targets that lie each of ``horizons`` rows after their window's end."""
         started, series = time.monotonic(), data.scaled
         weights = F.when(data.is_training if where is None else where, 1.0 if weight is None else weight)
         held_out = training.is_held_out(data.settings.boosting, *series.keys, "row_index")
-        models = training.train_columns(series, F.array(*series.slots), weights, held_out, data.settings)
-        record = {
-            "trained_at": datetime.now(timezone.utc).isoformat(),
-            "training_duration_seconds": time.monotonic() - started,
-            "n_features": len(data.feature_names),
-            "n_targets": len(series.names),
-            "n_samples": {name: model["n_samples"] for name, model in zip(series.names, models)},
-            "rounds": {name: len(model["trees"]) for name, model in zip(series.names, models)},
-            "settings": data.settings.to_dict(),
-        }
-        return cls(series.names, models, record)
+        trained = training.train_models(series, F.array(*series.slots), weights, held_out, data.settings, horizons)
+
+        def of_horizon(horizon: int) -> ColumnModels:
+            models = [model for key, model in trained.items() if key.horizon == horizon]
+            record = {
+                "trained_at": datetime.now(timezone.utc).isoformat(),
+                "training_duration_seconds": time.monotonic() - started,
+                "n_features": len(data.feature_names),
+                "n_targets": len(series.names),
+                "n_samples": {name: model["n_samples"] for name, model in zip(series.names, models)},
+                "rounds": {name: len(model["trees"]) for name, model in zip(series.names, models)},
+                "settings": data.settings.to_dict(),
+            }
+            return cls(series.names, models, record)
+
+        return {horizon: of_horizon(horizon) for horizon in horizons}
 
     @classmethod
     def load(cls, edition: Edition) -> ColumnModels:
@@ -67,6 +80,10 @@ class ColumnModels:
     def is_trained(self) -> bool:
         return any(model["n_samples"] for model in self.models)
 
+    def has_model(self, index: Column) -> Column:
+        """Whether the column at this position, counted from 0, had a training target."""
+        return F.lit([model["n_samples"] > 0 for model in self.models] or [False] * len(self.names))[index]
+
     def save(self, draft: Draft) -> ColumnModels:
         self._require_trained("saved")
         draft.notes["training"] = self.record

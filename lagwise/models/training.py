@@ -1,37 +1,43 @@
-"""Training one boosted-tree model per column on the lag windows of many series.
+"""Training boosted-tree models, one per column and horizon, on the lag windows of many series.
 
-The rows are coded once, packed into pieces and stored, at a few bytes per row however wide the window
-is. Each model then reads its own target from them and is boosted in :mod:`lagwise.models.passes`.
+The rows are coded once and packed into pieces, at a few bytes per row however wide the window is. One
+shuffle deals every model's pieces over the tasks, and :mod:`lagwise.models.passes` trains all models at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
 from lagwise.models import binning
-from lagwise.models.boosting import boost
-from lagwise.models.histograms import Windows
-from lagwise.models.passes import boost_on_cluster
+from lagwise.models.histograms import MAX_ROWS, Windows
+from lagwise.models.passes import Batch, boost_in_passes
 from lagwise.models.trees import Model
-from lagwise.operators.kernels import Columns, Group, arrays_matrix, map_groups
+from lagwise.operators.kernels import Columns, Group, arrays_matrix, as_columns, map_groups
 from lagwise.operators.series import SeriesFrame
-from lagwise.session import CONCURRENT_JOBS, concurrently, group_limit
+from lagwise.session import group_limit
 from lagwise.settings import BoostSettings, Settings
-from lagwise.sources.storage import materialize
-
-# A coded row is about an eighth of the size of a row that Spark sorts, so a task takes that many more.
-CODED_ROWS_PER_ROW = 8
 
 _WINDOWS_PER_PIECE = 2_048
-_ROWS_PER_BATCH = 250_000
-_WINDOWS_PER_PARTITION = 4_000_000
+_WINDOWS_PER_TASK = 4_000_000
+_PIECE = {"model": "int", "start": "bigint", **dict.fromkeys(["codes", "targets", "weights", "held_out"], "binary")}
+
+
+class ModelKey(NamedTuple):
+    """A model predicts one ``column``, ``horizon`` rows ahead, for the series of one ``pool``."""
+
+    pool: int
+    horizon: int
+    column: int
 
 
 def is_held_out(settings: BoostSettings, *identity: Column | str) -> Column:
@@ -40,80 +46,90 @@ def is_held_out(settings: BoostSettings, *identity: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(settings.random_state), *identity), 1_000_000) < share * 1_000_000
 
 
-def train_columns(
-    series: SeriesFrame, values: Column, weight: Column, held_out: Column, settings: Settings
-) -> list[Model]:
-    """One model for each position of ``values``, trained on the lag windows of all the series together.
+def train_models(
+    series: SeriesFrame,
+    values: Column,
+    weight: Column,
+    held_out: Column,
+    settings: Settings,
+    horizons: Sequence[int] = (1,),
+    pool: Column | int = 0,
+) -> dict[ModelKey, Model]:
+    """One model for each horizon and position of ``values``, trained on the windows of all series of a pool.
 
-    ``weight`` and ``held_out`` describe an indexed row's window; one whose weight is null takes no
-    part. Without any window there are no models. If the windows are counted to be so few that a pass
-    takes less time than starting a job, the models train side by side in a task each.
+    ``weight`` and ``held_out`` describe an indexed row as a target; one whose weight is null takes no
+    part. ``pool`` numbers a few sets of series that share nothing. A pool without such rows has no models.
     """
-    spark, window_size = series.rows.sparkSession, settings.window_size
-    is_target = ~F.col("_overlap") & (F.col("row_index") >= window_size)
-    rows = series.blocks(window_size).select(
-        *series.block_keys, "row_index", *named(values=values, weight=F.when(is_target, weight), held_out=held_out)
+    rows = series.blocks(settings.window_size + max(horizons) - 1).select(
+        *series.block_keys,
+        "row_index",
+        *named(pool=F.lit(pool), values=values, weight=F.when(~F.col("_overlap"), weight), held_out=held_out),
     )
-    cuts, n_windows = binning.fit_cuts(rows.where(F.isnotnull("weight")), settings.boosting.max_bins)
-    if not n_windows:
-        return []
-    targets = [f"target{number}" for number in range(len(cuts))]
-    schema = ", ".join(["start bigint", *(f"{name} binary" for name in ("codes", "weights", "held_out", *targets))])
-    pack = partial(_pack, cuts=cuts, window_size=window_size)
-    pieces = materialize(map_groups(rows, series.block_keys, pack, schema, ["row_index"]))
-    partitions = _partition_count(n_windows, len(targets), group_limit(spark), spark.sparkContext.defaultParallelism)
-
-    def train(target: str) -> Model:
-        # A fixed order of summing gives the same model in every run.
-        spread = pieces.repartition(partitions, *series.keys, "start").sortWithinPartitions(*series.keys, "start")
-        own = spread.select("codes", target, "weights", "held_out").rdd
-        if partitions == 1:
-            return own.glom().map(partial(_train_in_task, cuts=cuts, settings=settings)).collect()[0]
-        batches = own.mapPartitions(partial(_batches, settings=settings))
-        return boost_on_cluster(batches, settings.boosting).model(cuts, window_size)
-
-    return concurrently(spark, train, targets)
-
-
-def _partition_count(n_windows: int, n_models: int, limit: int, cores: int) -> int:
-    """Per model. Half as many tasks again as there are cores keep these busy while splits are chosen."""
-    busy_cores = max(2, math.ceil(1.5 * cores / min(n_models, CONCURRENT_JOBS)))
-    worth_a_task = math.ceil(n_windows / (CODED_ROWS_PER_ROW * limit))
-    return max(math.ceil(n_windows / _WINDOWS_PER_PARTITION), min(worth_a_task, busy_cores))
-
-
-def _pack(block: Group, cuts: Sequence[np.ndarray], window_size: int) -> Columns:
-    """Cut a block into pieces that start with the rows before their first window, so any can follow any."""
-    values, weights = arrays_matrix(block.arrow("values")), block["weight"]
-    used = ~np.isnan(weights)
-    runs = np.split(used.nonzero()[0], range(_WINDOWS_PER_PIECE, used.sum(), _WINDOWS_PER_PIECE))
-    spans = [slice(run[0] - window_size, run[-1] + 1) for run in runs if len(run)]
-    shared = {"codes": binning.encode(values, cuts), "weights": np.nan_to_num(weights), "held_out": block["held_out"]}
-    pieces = {name: [column[span].tobytes() for span in spans] for name, column in shared.items()}
-    lead_in = np.full(window_size, np.nan).tobytes()
-    for number, column in enumerate(np.where(used, values.T, np.nan)):
-        pieces[f"target{number}"] = [lead_in + column[span][window_size:].tobytes() for span in spans]
-    return {"start": [block["row_index"][span.start] for span in spans], **pieces}
-
-
-def _join(pieces: Sequence[Row], settings: Settings) -> Windows:
-    kinds = (np.uint8, np.float64, np.float64, np.bool_)
-    codes, targets, weights, held_out = map(np.frombuffer, map(b"".join, zip(*pieces)), kinds)
-    rows = codes.reshape(len(targets), -1)
-    return Windows(rows, targets, weights, held_out, settings.window_size, settings.boosting.max_bins)
-
-
-def _batches(pieces: Iterable[Row], settings: Settings) -> Iterator[Windows]:
-    waiting, rows = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        rows += len(piece.held_out)
-        if rows >= _ROWS_PER_BATCH:
-            yield _join(waiting, settings)
-            waiting, rows = [], 0
-    if waiting:
-        yield _join(waiting, settings)
+    pools = binning.fit_cuts(rows.where(F.isnotnull("weight")), settings.boosting.max_bins)
+    keys = [
+        ModelKey(number, horizon, column)
+        for number, (cuts, _) in pools.items()
+        for horizon in horizons
+        for column in range(len(cuts))
+    ]
+    if not keys:
+        return {}
+    cuts = {number: found.cuts for number, found in pools.items()}
+    pack = partial(_pack, keys=keys, cuts=cuts, window_size=settings.window_size)
+    pieces = map_groups(rows, series.block_keys, pack, ", ".join(map(" ".join, _PIECE.items())), ["row_index"])
+    dealt = _deal(pieces, series.keys, [pools[key.pool].n_rows for key in keys])
+    bins = [binning.n_codes(cuts[key.pool]) for key in keys]
+    batches = dealt.rdd.mapPartitions(partial(_batches, bins=bins, window_size=settings.window_size))
+    learners = boost_in_passes(batches, len(keys), settings.boosting)
+    return {key: learner.model(cuts[key.pool], settings.window_size) for key, learner in zip(keys, learners)}
+
+
+def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """Cut each model's windows into slices of about a task's share, at least two, and deal the slices in turn.
+
+    A model that few tasks hold sends few histograms.
+    """
+    spark = pieces.sparkSession
+    worth_a_task = min(math.ceil(sum(sizes) / group_limit(spark)), spark.sparkContext.defaultParallelism)
+    n_tasks = max(2, worth_a_task, math.ceil(sum(sizes) / _WINDOWS_PER_TASK))
+    slices = [max(2, math.ceil(size * n_tasks / sum(sizes))) for size in sizes]
+    first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
+    placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash(*series_keys, "start"), count))
+    return placed.sortWithinPartitions("model").select(*_PIECE)
 
 
-def _train_in_task(pieces: Sequence[Row], cuts: Sequence[np.ndarray], settings: Settings) -> Model:
-    return boost(_join(pieces, settings), settings.boosting).model(cuts, settings.window_size)
+def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], window_size: int) -> Columns:
+    """Cut a block into pieces that start with the rows before their first window, so any can follow any."""
+    values, weights, index = arrays_matrix(block.arrow("values")), block["weight"], block["row_index"]
+    pool, pieces = block["pool"][0], []
+    codes = binning.encode(values, cuts[pool]) if pool in cuts else None
+    for model, (_, horizon, column) in ((model, key) for model, key in enumerate(keys) if key.pool == pool):
+        used = ~np.isnan(weights) & (index >= window_size + horizon - 1)
+        targets, places = np.where(used, values[:, column], np.nan), used.nonzero()[0]
+        for start in range(0, len(places), _WINDOWS_PER_PIECE):
+            first, last = places[start : start + _WINDOWS_PER_PIECE][[0, -1]]
+            span = np.arange(first - window_size, last + 1)
+            own = np.where(span >= first, targets[span], np.nan)
+            arrays = codes[span - (horizon - 1)], own, weights[span], block["held_out"][span]
+            pieces.append((model, index[first], *(array.tobytes() for array in arrays)))
+    return as_columns(list(_PIECE), pieces)
+
+
+def _batches(pieces: Iterable[Row], bins: Sequence[int], window_size: int) -> Iterator[Batch]:
+    for model, own in groupby(pieces, attrgetter("model")):
+        waiting, rows = [], 0
+        for piece in own:
+            if rows + len(piece.held_out) >= MAX_ROWS:
+                yield model, _join(waiting, bins[model], window_size)
+                waiting, rows = [], 0
+            waiting.append((piece.codes, piece.targets, piece.weights, piece.held_out))
+            rows += len(piece.held_out)
+        yield model, _join(waiting, bins[model], window_size)
+
+
+def _join(pieces: Sequence[tuple], bins: int, window_size: int) -> Windows:
+    kinds = (np.uint8, np.float64, np.float64, np.bool_)
+    codes, *per_row = map(np.frombuffer, map(b"".join, zip(*pieces)), kinds)
+    targets, weights, held_out = (array[window_size:] for array in per_row)
+    weights = 1.0 if (weights[~np.isnan(targets)] == 1).all() else weights
+    return Windows(codes.reshape(len(per_row[0]), -1), targets, weights, held_out, bins)

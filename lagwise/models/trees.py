@@ -22,13 +22,6 @@ MODEL_TYPE = """struct<
         missing_right: array<boolean>, gain: array<double>, value: array<double>>>>"""
 
 
-def mean_model(targets: np.ndarray, n_features: int) -> Model:
-    """The model without trees, for targets that are too few to split."""
-    base, rmse = (float(targets.mean()), float(targets.std())) if len(targets) else (0.0, None)
-    errors = {"train_rmse": rmse, "baseline_rmse": rmse, "fit_rmse": [rmse], "validation_rmse": [None]}
-    return {"n_features": n_features, "n_samples": len(targets), "base": base, **errors, "trees": []}
-
-
 def predict(model: Model, columns: np.ndarray) -> np.ndarray:
     """The model's output for a matrix with one row per feature, in which NaN is a missing value."""
     if len(columns) != model["n_features"]:

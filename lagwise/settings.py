@@ -11,6 +11,8 @@ from typing import Any
 
 WINDOW_SIZE = 15
 TRAIN_SPLIT = 0.9
+HORIZONS = (1, 3, 7)
+CORRELATION_METHODS = ("pearson", "spearman", "kendall")
 
 
 def _require(settings: object, rules: Mapping[str, tuple[bool, str]]) -> None:
@@ -27,8 +29,8 @@ def _require(settings: object, rules: Mapping[str, tuple[bool, str]]) -> None:
 class BoostSettings:
     """How each column's boosted-tree model is trained.
 
-    ``max_bins`` is the number of codes a feature is reduced to for the split search, one of them
-    standing for a missing value. Weighted windows count towards ``min_samples_leaf`` by their weight.
+    ``max_bins`` is the number of ranges that a feature's values are reduced to for the split search;
+    missing values have a further one. ``min_samples_leaf`` counts windows, whatever their weights.
     """
 
     max_iter: int = 100
@@ -41,7 +43,7 @@ class BoostSettings:
     validation_fraction: float = 0.1
     n_iter_no_change: int = 10
     max_leaves: int = 31
-    max_bins: int = 64
+    max_bins: int = 255
 
     def __post_init__(self) -> None:
         _require(
@@ -55,7 +57,28 @@ class BoostSettings:
                 "validation_fraction": (0 <= self.validation_fraction < 1, "from 0 to below 1"),
                 "n_iter_no_change": (self.n_iter_no_change >= 1, "at least 1"),
                 "max_leaves": (2 <= self.max_leaves <= 256, "from 2 to 256"),
-                "max_bins": (3 <= self.max_bins <= 256, "from 3 to 256"),
+                "max_bins": (2 <= self.max_bins <= 255, "from 2 to 255"),
+            },
+        )
+
+
+@dataclass(frozen=True)
+class ExploreSettings:
+    """The correlation ``method``, the ``threshold`` of a strong one, the last lag, and the rolling frame's rows."""
+
+    method: str = "pearson"
+    threshold: float = 0.5
+    max_lag: int = 50
+    rolling_rows: int = 50
+
+    def __post_init__(self) -> None:
+        _require(
+            self,
+            {
+                "method": (self.method in CORRELATION_METHODS, f"one of {', '.join(CORRELATION_METHODS)}"),
+                "threshold": (0 <= self.threshold <= 1, "from 0 to 1"),
+                "max_lag": (self.max_lag >= 0, "0 or more"),
+                "rolling_rows": (self.rolling_rows >= 2, "at least 2"),
             },
         )
 

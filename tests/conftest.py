@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from lagwise.models.boosting import Learner, boost
+from lagwise.models.histograms import Tally
 from lagwise.session import GROUP_LIMIT_SETTING, local_session
 from tests.odd_tables import all_tables, write_table
 
@@ -38,6 +40,23 @@ def both_paths(request, set_group_limit):
         set_group_limit(40)
 
 
+@pytest.fixture
+def answers_in_process(monkeypatch):
+    """Answer the learner here instead of in hundreds of Spark jobs. The boosting tests show that the models are equal."""
+
+    def learn(own: list, settings) -> Learner:
+        if own:
+            return boost(own, settings)
+        (untrained := Learner(settings)).hear(Tally())
+        return untrained
+
+    def boost_here(batches, n_models, settings) -> list[Learner]:
+        held = batches.collect()
+        return [learn([windows for owner, windows in held if owner == model], settings) for model in range(n_models)]
+
+    monkeypatch.setattr("lagwise.models.training.boost_in_passes", boost_here)
+
+
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")

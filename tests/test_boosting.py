@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lagwise import BoostSettings, SeriesFrame, Settings
 from lagwise.models import binning, training, trees
 from lagwise.models.boosting import boost
-from lagwise.models.histograms import Windows
-from lagwise.models.passes import boost_in_passes, boost_on_cluster
+from lagwise.models.histograms import HISTOGRAM_UNITS, Scale, Windows
+from lagwise.models.passes import boost_in_passes
+from lagwise.models.per_series import train_per_series
 from lagwise.operators.windows import lagged_view
 
 WINDOW = 2
@@ -27,13 +28,19 @@ def rows() -> np.ndarray:
     return np.column_stack([effect, cause])
 
 
-def train_locally(rows, settings, overlap=False, weights=None, held_out=None) -> trees.Model:
-    cuts = binning.column_cuts(rows, settings.max_bins)
+def batches_of(rows, cuts, weights=None, held_out=None, size=10_000) -> list[Windows]:
     weights = np.ones(len(rows)) if weights is None else weights
     held_out = np.zeros(len(rows), bool) if held_out is None else held_out
-    windows = Windows(binning.encode(rows, cuts), rows[:, 0], weights, held_out, WINDOW, settings.max_bins)
-    ensemble = boost_in_passes(lambda tally: tally(windows), settings) if overlap else boost(windows, settings)
-    return ensemble.model(cuts, WINDOW)
+    codes, spans = binning.encode(rows, cuts), [slice(at, at + size) for at in range(WINDOW, len(rows), size)]
+    return [
+        Windows(codes[own.start - WINDOW : own.stop], rows[own, 0], weights[own], held_out[own], binning.n_codes(cuts))
+        for own in spans
+    ]
+
+
+def train_locally(rows, settings, **options) -> trees.Model:
+    cuts = binning.column_cuts(rows, settings.max_bins)
+    return boost(batches_of(rows, cuts, **options), settings).model(cuts, WINDOW)
 
 
 def outputs(model, rows) -> np.ndarray:
@@ -64,13 +71,13 @@ def exhaustive_tree(features, residuals, depth, settings) -> np.ndarray:
 @pytest.mark.parametrize("count", [0, 20, 9000])
 def test_histograms_equal_plain_sums(width, bins, weighted, count):
     random = np.random.default_rng(count)
-    codes, residuals = random.integers(0, bins, (9100, width), np.uint8), random.normal(size=count)
-    weights = random.random(9100) if weighted else np.ones(9100)
+    codes, residuals = random.integers(0, bins, (9100, width), np.uint8), random.uniform(-1, 4, 9097)
+    weights = random.random(9097) if weighted else np.ones(9097)
     chosen = np.sort(random.choice(9097, count, replace=False))
-    windows = Windows(codes, np.zeros(9100), weights, np.zeros(9100, bool), 3, bins)
-    up_to_code, own = lagged_view(codes, 3)[chosen] <= np.arange(bins)[:, None, None], weights[3:][chosen]
-    expected = [(own * residuals) @ up_to_code, own @ up_to_code]
-    np.testing.assert_allclose(windows.histogram(chosen, residuals), expected, atol=1e-6)
+    found = Windows(codes, residuals, weights, np.zeros(9097, bool), bins).histogram(chosen, Scale(4.0, 1.0, weighted))
+    amounts = [np.ones(9097), np.rint(weights * residuals / 4 * HISTOGRAM_UNITS), np.ceil(weights * HISTOGRAM_UNITS)]
+    expected = [[np.bincount(own, layer[chosen], bins) for own in lagged_view(codes, 3)[chosen].T] for layer in amounts]
+    np.testing.assert_array_equal(found, expected[: 2 + weighted])
 
 
 @pytest.mark.parametrize("copies", [1, 2])
@@ -78,16 +85,15 @@ def test_boosting_equals_an_exhaustive_search(rows, copies):
     rows = np.tile(rows, (copies, 1))
     settings = BoostSettings(max_iter=4, max_depth=3, learning_rate=0.3, l2_regularization=2.0)
     features, targets = lagged_view(rows, WINDOW)[:-1], rows[WINDOW:, 0]
-    expected = np.full(len(targets), targets.mean())
+    expected, unit = np.full(len(targets), targets.mean()), np.ptp(targets) / HISTOGRAM_UNITS
     for _ in range(settings.max_iter):
         expected += settings.learning_rate * exhaustive_tree(features, targets - expected, settings.max_depth, settings)
-    np.testing.assert_allclose(outputs(train_locally(rows, settings), rows), expected)
+    np.testing.assert_allclose(outputs(train_locally(rows, settings), rows), expected, atol=unit)
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_learning_curves_are_the_true_errors_and_stop_training(rows, overlap):
+def test_learning_curves_are_the_true_errors_and_stop_training(rows):
     held_out = np.arange(len(rows)) % 5 == 0
-    model = train_locally(rows, BoostSettings(learning_rate=0.3), overlap, held_out=held_out)
+    model = train_locally(rows, BoostSettings(learning_rate=0.3), held_out=held_out)
     kept, errors = len(model["trees"]), rows[WINDOW:, 0] - outputs(model, rows)
     assert model["fit_rmse"][kept] == pytest.approx(np.sqrt(np.mean(errors[~held_out[WINDOW:]] ** 2)))
     assert model["validation_rmse"][kept] == pytest.approx(np.sqrt(np.mean(errors[held_out[WINDOW:]] ** 2)))
@@ -97,18 +103,37 @@ def test_learning_curves_are_the_true_errors_and_stop_training(rows, overlap):
     assert (np.diff(model["fit_rmse"]) <= 0).all()
 
 
-def test_overlapping_trees_predict_about_as_well_as_successive_ones(rows):
-    def holdout_error(overlap):
-        model = train_locally(rows[:700], BoostSettings(max_iter=40), overlap)
-        return np.std(rows[700 + WINDOW :, 0] - outputs(model, rows[700:]))
+def test_a_model_is_the_same_to_the_last_bit_however_its_windows_are_batched(rows):
+    noisy = rows + np.random.default_rng(2).normal(size=rows.shape)
+    options = {"weights": np.linspace(0.1, 1, len(rows)), "held_out": np.arange(len(rows)) % 9 == 0}
+    assert train_locally(noisy, BoostSettings(), **options) == train_locally(noisy, BoostSettings(), size=37, **options)
+
+
+def test_later_rows_are_predicted_well(rows):
+    model = train_locally(rows[:700], BoostSettings(max_iter=40))
+    assert np.std(rows[700 + WINDOW :, 0] - outputs(model, rows[700:])) < np.std(rows[:, 0]) / 3
+
 
-    assert holdout_error(True) < 1.05 * holdout_error(False) < 0.35 * np.std(rows[:, 0])
+def test_the_least_leaf_counts_windows_and_not_their_weights():
+    cause = np.append([0, *np.random.default_rng(3).permutation([0, 1] * 25)], 0).astype(float)
+    halves = np.column_stack([np.roll(cause, 1), cause])
+    (tree,) = train_locally(halves, BoostSettings(max_iter=1), weights=np.linspace(0.06, 0.5, 52))["trees"]
+    assert (tree["feature"], tree["threshold"]) == ([3], [0.5])
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_trees_respect_depth_leaf_count_and_leaf_size(rows, overlap):
+def test_a_short_series_gets_all_bins(spark):
+    cause = np.random.default_rng(4).permutation(255).astype(float)
+    table = spark.createDataFrame(pd.DataFrame({"effect": np.roll(cause, 1) > 100, "cause": cause}).reset_index())
+    series = SeriesFrame.of(table, ["index"], columns=["effect", "cause"])
+    listed = series.with_rows(series.rows.withColumn("values", F.array(*series.slots)))
+    settings = Settings(WINDOW, train_split=1.0, boosting=BoostSettings(max_iter=1, max_depth=1, early_stopping=False))
+    assert len(binning.column_cuts(cause[:, None], settings.boosting.max_bins)[0]) == 254
+    assert train_per_series(listed, settings).where("target_no = 1").first().model.trees[0].threshold == [100.5]
+
+
+def test_trees_respect_depth_leaf_count_and_leaf_size(rows):
     settings = BoostSettings(max_iter=6, max_depth=4, max_leaves=9, min_samples_leaf=30)
-    model = train_locally(rows, settings, overlap)
+    model = train_locally(rows, settings)
     for tree in model["trees"]:
         depths = [0]
         for leaf in tree["leaf"]:
@@ -130,26 +155,41 @@ def test_a_wrong_number_of_features_is_refused(rows):
         trees.predict(train_locally(rows, BoostSettings(max_iter=1)), np.zeros((3, 5)))
 
 
-@pytest.mark.parametrize("limit, overlap", [(100, True), (10_000, False)])
-def test_training_on_spark_equals_training_on_all_rows_at_once(spark, rows, set_group_limit, limit, overlap):
+@pytest.mark.parametrize("limit, n_tasks", [(100, 5), (10_000, 2)])
+def test_training_on_spark_equals_training_in_one_task(spark, rows, set_group_limit, monkeypatch, limit, n_tasks):
     set_group_limit(limit)
-    boosting = BoostSettings(max_iter=20, max_depth=3, early_stopping=False)
-    table = spark.createDataFrame(pd.DataFrame(rows, columns=["effect", "cause"]).reset_index())
-    series = SeriesFrame.of(table, ["index"])
-    settings = Settings(window_size=WINDOW, boosting=boosting)
-    model, _ = training.train_columns(series, F.array(*series.slots), F.lit(1.0), F.lit(False), settings)
-    assert model["n_samples"] == len(rows) - WINDOW
-    np.testing.assert_allclose(outputs(model, rows), outputs(train_locally(rows, boosting, overlap), rows))
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", n_tasks)
+    noisy, boosting = rows + np.random.default_rng(2).normal(size=rows.shape), BoostSettings(learning_rate=0.6)
+    series = SeriesFrame.of(spark.createDataFrame(pd.DataFrame(noisy, columns=["y", "x"]).reset_index()), ["index"])
+    inputs = F.array(*series.slots), F.lit(1.0), F.col("row_index") % 9 == 0
+    model = training.train_models(series, *inputs, Settings(window_size=WINDOW, boosting=boosting))[0, 1, 0]
+    assert model["n_samples"] == len(rows) - WINDOW and 1 < len(model["trees"]) < 50
+    assert model == train_locally(noisy, boosting, held_out=np.arange(len(rows)) % 9 == 0)
+
+
+def test_a_long_series_gets_the_same_models_in_passes_and_beside_other_series(spark, rows, set_group_limit):
+    noisy = pd.DataFrame(rows + np.random.default_rng(2).normal(size=rows.shape), columns=["y", "x"]).reset_index()
+    table = spark.createDataFrame(noisy.assign(key=np.repeat([0, 1, 2, 3], [400, 400, 86, 14])))
+
+    def models(some_series):
+        series = SeriesFrame.of(some_series, ["index"], ["key"])
+        listed = series.with_rows(series.rows.withColumn("values", F.array(*series.slots)))
+        trained = train_per_series(listed, Settings(WINDOW, boosting=BoostSettings(max_iter=4))).collect()
+        return {(row.key, row.target_no): row.model for row in trained}
+
+    in_tasks = models(table)
+    set_group_limit(40)
+    assert len(in_tasks) == 8 and models(table) == in_tasks
+    assert models(table.where("key = 0")) == {key: model for key, model in in_tasks.items() if key[0] == 0}
 
 
 def test_losing_the_cache_changes_no_model(spark, rows, monkeypatch):
     # With nothing ever cached, every pass has to rebuild its residuals as after the loss of an executor.
     monkeypatch.setattr("pyspark.RDD.persist", lambda batches, level: batches)
     settings = BoostSettings(max_iter=12, max_depth=2)
-    cuts, unweighted = binning.column_cuts(rows, settings.max_bins), np.ones(len(rows))
-    windows = Windows(binning.encode(rows, cuts), rows[:, 0], unweighted, unweighted == 0, WINDOW, settings.max_bins)
-    model = boost_on_cluster(spark.sparkContext.parallelize([windows], 1), settings).model(cuts, WINDOW)
-    np.testing.assert_allclose(outputs(model, rows), outputs(train_locally(rows, settings, overlap=True), rows))
+    cuts = binning.column_cuts(rows, settings.max_bins)
+    batches = spark.sparkContext.parallelize([(0, windows) for windows in batches_of(rows, cuts, size=300)], 2)
+    assert boost_in_passes(batches, 1, settings)[0].model(cuts, WINDOW) == train_locally(rows, settings)
 
 
 @pytest.mark.parametrize("change", [{"max_iter": 0}, {"learning_rate": float("nan")}, {"max_bins": 300}])
