@@ -1,4 +1,4 @@
-"""The command line: ``python -m lagwise forecast|crawl|job …``, also usable with ``spark-submit``."""
+"""The command line: ``python -m lagwise forecast|predict|explore|crawl|job …``, also usable with ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwise.models.phases import PHASES, run_phase
+from lagwise.models.phases import PHASES, forecast_from_saved, run_phase
+from lagwise.operators.bands import DEFAULT_LEVEL
+from lagwise.operators.series import SeriesFrame
 from lagwise.plans import assess, collect, draw_forecast, draws, explore, forecast, prepare, quality, uploads
-from lagwise.settings import Settings
+from lagwise.settings import CORRELATION_METHODS, ExploreSettings, Settings
 from lagwise.sources.csv_file import read_csv_series
 from lagwise.sources.outputs import OutputFolder
+from lagwise.sources.tables import read_series
 from lagwise.streaming import monitors, scoring, upserts
 
 _JOB_MODULES = (
@@ -62,10 +65,30 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = Settings.from_file(options.settings) if options.settings else Settings()
     if options.tables:
         return forecast.forecast_full_run(spark, options.tables, options.output, settings, options.phase)
-    series = read_csv_series(
+    series = _series(spark, options)
+    return run_phase(series, OutputFolder(spark, options.output), options.phase, settings, series.other_columns)
+
+
+def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    state = OutputFolder(spark, options.model).current()
+    with OutputFolder(spark, options.output).publish() as draft:
+        return forecast_from_saved(draft, state, _series(spark, options), options.confidence_level)
+
+
+def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    chosen = ExploreSettings(options.method, options.threshold, options.max_lag, options.rolling_rows)
+    if options.tables:
+        return explore.eda_report_run(spark, options.tables, options.output, chosen)
+    source = options.csv_folder or options.uploads
+    return uploads.csv_exploration_run(spark, source, options.output, bool(options.csv_folder), chosen)
+
+
+def _series(spark: SparkSession, options: argparse.Namespace) -> SeriesFrame:
+    if options.tables:
+        return read_series(spark, options.tables)
+    return read_csv_series(
         spark, options.csv, options.expected_columns, options.index_column, options.multi_line, options.key_column
     )
-    return run_phase(series, OutputFolder(spark, options.output), options.phase, settings, series.other_columns)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -96,16 +119,33 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add("forecast", _forecast, "Run the forecasting job, or its phases up to one.")
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", help="a CSV file, or a folder of CSV files with the same header")
-    source.add_argument("--tables", help="folder that holds readings.parquet")
+    def reading_series(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--csv", help="a CSV file, or a folder of CSV files with the same header")
+        source.add_argument("--tables", help="folder that holds readings.parquet")
+        command.add_argument("--expected-columns", type=int, help="fail unless the CSV has so many data columns")
+        command.add_argument("--index-column", type=int, help="position, from 0, of a CSV column that labels the rows")
+        command.add_argument("--key-column", help="name of a CSV column that tells several series in one file apart")
+        command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
+        return command
+
+    command = reading_series(add("forecast", _forecast, "Run the forecasting job, or its phases up to one."))
     command.add_argument("--phase", choices=PHASES, default="all")
     command.add_argument("--settings", help="JSON or YAML settings file")
-    command.add_argument("--expected-columns", type=int, help="fail unless the CSV has so many data columns")
-    command.add_argument("--index-column", type=int, help="position, from 0, of a CSV column that labels the rows")
-    command.add_argument("--key-column", help="name of a CSV column that tells several series in one file apart")
-    command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
+
+    command = reading_series(add("predict", _predict, "Forecast each series' next row from saved models."))
+    command.add_argument("--model", required=True, help="output folder of an earlier training run")
+    command.add_argument("--confidence-level", type=float, default=DEFAULT_LEVEL, help="of the bands")
+
+    command = add("explore", _explore, "Write the data behind all exploratory charts.")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder that holds readings.parquet")
+    source.add_argument("--uploads", help="folder that holds csv_files.parquet")
+    source.add_argument("--csv-folder", help="folder of CSV files, each with its own columns")
+    command.add_argument("--method", choices=CORRELATION_METHODS, default=ExploreSettings.method)
+    command.add_argument("--threshold", type=float, default=ExploreSettings.threshold, help="of a strong correlation")
+    command.add_argument("--max-lag", type=int, default=ExploreSettings.max_lag, help="of the autocorrelation")
+    command.add_argument("--rolling-rows", type=int, default=ExploreSettings.rolling_rows, help="in a rolling frame")
 
     command = add("crawl", _crawl, "Collect draws from fetched pages, walking back in time.")
     command.add_argument("--tables", required=True, help="folder that holds the requests and pages")

@@ -107,22 +107,33 @@ def ball_frequencies(draws: DataFrame) -> DataFrame:
     return counts.select("game", "kind", "ball", "n_times", share.alias("share"), "last_date", "draws_since")
 
 
-def fairness(draws: DataFrame) -> DataFrame:
-    """Pearson's test, at the 5% level, of whether the winning balls that a game has shown come equally often.
+def fairness(draws: DataFrame, ball_range: tuple[int, int] | None = None) -> DataFrame:
+    """Pearson's test, at the 5% level, of whether all of a game's ``n_numbers`` come equally often.
 
-    ``z_score`` is the normal score of ``chi_square`` (Wilson and Hilferty, 1931), null with too few balls.
-    Drawing without replacement evens the counts, so the test errs on the side of calling a game fair.
+    The numbers are those of ``ball_range``; by default they run from 1, or from 0 if that was drawn, to the
+    highest drawn. One that never came counts as such. Only draws with the game's usual number of distinct
+    balls take part, and not those that repeat the draw before. ``chi_square`` is corrected for drawing without
+    replacement (Joe, 1993). ``z_score`` is its normal score (Wilson and Hilferty, 1931), null with too few balls.
     """
-    texts = draws.select("game", F.explode("winning_numbers").alias("_text"))
-    counts = texts.groupBy("game", parse_ball(F.col("_text")).alias("_ball")).count().dropna()
-    n_balls, n_numbers = F.sum("count"), F.count("*")
-    chi_square = n_numbers * F.var_pop("count") / F.avg("count")
+    numbers, game = F.col("winning_numbers"), Window.partitionBy("game")
+    is_stale = numbers.eqNullSafe(F.lag(numbers).over(game.orderBy("draw_date")))
+    balls = F.array_distinct(F.array_compact(F.transform(numbers, parse_ball)))
+    if ball_range:
+        balls = F.filter(balls, lambda ball: ball.between(*ball_range))
+    marked = draws.select("game", *named(_balls=balls, _size=F.size(numbers), _stale=is_stale))
+    sound = marked.where(~F.col("_stale") & (F.size("_balls") == F.col("_size")) & (F.col("_size") > 0))
+    regular = sound.withColumn("_usual", F.mode("_size", deterministic=True).over(game)).where("_size = _usual")
+    counts = regular.select("game", "_size", F.explode("_balls").alias("_ball")).groupBy("game", "_size", "_ball").count()
+
+    lowest, highest = map(F.lit, ball_range or (F.least(F.min("_ball"), F.lit(1)), F.max("_ball")))
+    n_balls, n_numbers = F.sum("count"), (highest - lowest + 1).cast("bigint")
+    plain = n_numbers * F.sum(F.pow("count", 2)) / n_balls - n_balls
+    chi_square = F.try_divide(plain * (n_numbers - 1), n_numbers - F.max("_size"))
     freedom = F.when((n_numbers > 1) & (n_balls >= LEAST_EXPECTED_TIMES * n_numbers), n_numbers - 1)
     variance = 2 / (9 * freedom)
     z_score = (F.cbrt(chi_square / freedom) - 1 + variance) / F.sqrt(variance)
-    return counts.groupBy("game").agg(
-        *named(n_balls=n_balls, n_numbers=n_numbers, chi_square=chi_square, z_score=z_score, looks_fair=z_score <= Z_90)
-    )
+    sizes = named(n_balls=n_balls, n_numbers=n_numbers, n_never_drawn=n_numbers - F.count("*"))
+    return counts.groupBy("game").agg(*sizes, *named(chi_square=chi_square, z_score=z_score, looks_fair=z_score <= Z_90))
 
 
 def slot_autocorrelation(draws: DataFrame) -> DataFrame:

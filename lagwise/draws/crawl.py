@@ -47,21 +47,24 @@ def walk(targets: DataFrame, fetches: DataFrame) -> DataFrame:
 
     A date's page is its latest usable fetch. Dates without one neither count as a miss nor reset the
     count, so only the pages are joined, not the whole calendar. A target has at most one row per draw day.
+    The fetches to visit are chosen first, and only their pages are parsed.
     """
-    usable = fetches.where(pages.is_usable() & dates.is_draw_day("page_date")).drop("url", "http_status")
-    latest = latest_versions(pages.with_blocks(usable), ["site_id", "page_date"], ["fetched_at", "fetch_id"])
+    usable = fetches.where(pages.is_usable() & dates.is_draw_day("page_date"))
+    page, recency = ["site_id", "page_date"], ["fetched_at", "fetch_id"]
+    latest = latest_versions(usable.select(*page, *recency), page, recency)
     years = F.sequence(*(F.year(dates.draw_day(F.col(end))) for end in ("oldest", "newest")))
     by_year = requests(targets).withColumn("_year", F.explode(F.when(F.col("oldest") <= F.col("newest"), years)))
-    visits = (
+    visits = materialize(
         Groups.measure(targets, ["site_id"])
         .join(by_year, latest.withColumn("_year", F.year("page_date")), salt_by=["target_id"], also_on=["_year"])
         .where(dates.draw_day_number("page_date").between(F.col("oldest"), F.col("newest")))
     )
+    parsed = pages.with_blocks(usable.select("fetch_id", "html"), wanted=visits.select("fetch_id"))
     backwards = Window.partitionBy("target_id").orderBy(F.desc("page_date"))
     recent_misses = F.count_if(~F.col("found")).over(backwards.rowsBetween(1 - MAX_CONSECUTIVE_MISSES, 0))
     whole_walk = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        pages.find_game(visits)
+        pages.find_game(visits.join(parsed, "fetch_id"))
         .withColumn("stop_date", F.when(recent_misses == MAX_CONSECUTIVE_MISSES, F.col("page_date")))
         .withColumn("stop_date", F.max("stop_date").over(whole_walk))
         .where(F.isnull("stop_date") | (F.col("page_date") >= F.col("stop_date")))

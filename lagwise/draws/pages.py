@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagwise.draws.markup import game_blocks
 from lagwise.functions.columns import named
 from lagwise.functions.dates import is_draw_day
-from lagwise.operators.groups import Groups
+from lagwise.operators.groups import MAX_BROADCAST_VALUES, Groups
 from lagwise.session import use_all_cores
 
 
@@ -17,9 +17,16 @@ def is_usable() -> Column:
     return F.isnotnull("html") & F.isnotnull("http_status") & (F.col("http_status") < 400)
 
 
-def with_blocks(fetches: DataFrame) -> DataFrame:
-    """The fetches with their ``html`` replaced by its much smaller ``blocks``. Each page is read once."""
-    return use_all_cores(fetches).withColumn("blocks", game_blocks("html")).drop("html")
+def with_blocks(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The fetches with their ``html`` replaced by its much smaller ``blocks``. Each page is read once.
+
+    With ``wanted``, only the fetches that agree with one of its rows are kept, and no other is parsed.
+    """
+    fetches = use_all_cores(fetches)
+    if wanted is not None:
+        is_small = wanted.count() * len(wanted.columns) <= MAX_BROADCAST_VALUES
+        fetches = fetches.join(F.broadcast(wanted) if is_small else wanted.distinct(), wanted.columns, "left_semi")
+    return fetches.withColumn("blocks", game_blocks("html")).drop("html")
 
 
 def find_game(rows: DataFrame) -> DataFrame:
@@ -47,7 +54,8 @@ def extract_draws(fetches: DataFrame, targets: DataFrame) -> DataFrame:
     triaged = named(status=unread, html=F.when(unread.isNull(), F.col("html")))
     pages = fetches.select("fetch_id", "fetched_at", "site_id", "page_date", *triaged)
     sought = targets.select("site_id", "game").distinct()
-    attempts = Groups.measure(fetches, ["site_id"]).join(with_blocks(pages), sought, salt_by=["fetch_id"])
+    parsed = with_blocks(pages, wanted=targets.select("site_id"))
+    attempts = Groups.measure(fetches, ["site_id"]).join(parsed, sought, salt_by=["fetch_id"])
     outcome = F.when(~F.col("found"), "not_found").when(F.isnull("winning_numbers"), "no_scores").otherwise("success")
     return find_game(attempts).withColumn("status", F.coalesce("status", outcome)).drop("found")
 

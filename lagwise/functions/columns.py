@@ -39,6 +39,14 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number + 0.0)
 
 
+def round_half_even(value: Column, decimals: int, slack: float = 1e-9) -> Column:
+    """The value rounded for display. Within ``slack`` of halfway counts as halfway, so no rounding noise decides."""
+    scaled = value * 10.0**decimals
+    halfway = F.rint(scaled - 0.5) + 0.5
+    nearest = F.rint(F.when(F.abs(scaled - halfway) <= slack * 10.0**decimals, halfway).otherwise(scaled))
+    return F.when(F.abs(scaled) < 2.0**52, nearest / 10.0**decimals + 0.0).otherwise(value)
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """The value held within the bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -55,6 +55,12 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return elapsed.cast("decimal(18,6)").cast("double")
 
 
+def microseconds(moment: Column | str) -> Column:
+    """The whole microseconds from 1970 to a timestamp without time zone."""
+    elapsed = (as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("interval second")
+    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def is_late(measured: Column | str = "ts", arrived: Column | str = "arrived_at") -> Column:
     """Whether a reading arrived more than an hour after it was measured."""
     return as_column(arrived) > as_column(measured) + F.expr("INTERVAL 1 HOUR")

@@ -13,6 +13,7 @@ from lagwise.models.pooled import ColumnModels
 from lagwise.operators import metrics
 from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.series import SeriesFrame
+from lagwise.operators.windows import series_lengths
 from lagwise.settings import Settings
 from lagwise.sources.outputs import Draft, Edition
 
@@ -48,6 +49,26 @@ class Forecaster:
         windows = self.data.final_windows
         return predicted_cells(self.data, windows.withColumn("outputs", self.models.predict("features")))
 
+    def next_row_with_status(self) -> DataFrame:
+        """:meth:`next_row` for every series and column, with the fitted extremes and a ``status`` that says why not."""
+        series, position = self.data.series, F.col("_index")
+        numbered_names = F.posexplode(F.lit(list(series.names))).alias("_index", "column_name")
+        columns = series_lengths(series).select("*", numbered_names)
+        predictions = self.next_row().select(*series.column_keys, "scaled_prediction", "prediction")
+        known = columns.join(self.data.scaler.by_column(), series.column_keys, "left")
+        status = (
+            F.when(F.col("n_rows") < self.data.settings.window_size, "too_short")
+            .when(F.isnull("data_min") | ~self.models.has_model(position), "unfitted")
+            .otherwise("ok")
+        )
+        return known.join(predictions, series.column_keys, "left").select(
+            *series.column_keys,
+            *named(target_no=position + 1, status=status, row_index=F.col("n_rows") + 1),
+            "data_min",
+            "data_max",
+            *(F.when(status == "ok", F.col(name)).alias(name) for name in ("scaled_prediction", "prediction")),
+        )
+
     def rows_ahead(self, steps: int) -> DataFrame:
         """One row per series and ``step``: the window used, and its predictions scaled and in original units."""
         data, width = self.data, len(self.models.names)

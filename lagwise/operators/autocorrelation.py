@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from lagwise.settings import WINDOW_SIZE
 
 MAX_LAG = 50
 MAX_SEASONAL_LAG = 100
+SEASON_LEVEL = 0.01
 
 _CO_MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
 # A difference that is a smaller share of its terms than this has lost too many digits.
@@ -67,16 +70,25 @@ def seasonal_lags(series: SeriesFrame, max_lag: int = MAX_SEASONAL_LAG) -> DataF
 def seasonal_profiles(series: SeriesFrame, max_lag: int = MAX_SEASONAL_LAG) -> DataFrame:
     """Each cyclic column's ``period``, and the ``mean`` of its ``n`` values in every ``phase`` of it.
 
-    The period is the significant lag at which the autocorrelation has climbed furthest from an earlier
-    low, by more than the width of its confidence band. That of a trend or a random walk only falls.
+    A period scores by how far the autocorrelation at its multiples stands above that at all lags up to the
+    last of them, in standard errors. The fundamental has the most multiples and so beats its own; a trend or
+    a random walk, whose autocorrelation only falls, scores below zero. The best period must be significant
+    at the ``SEASON_LEVEL`` after correcting for the number tried.
     """
-    acf, limit = F.col("acf"), F.col("conf_limit")
-    climb = acf - F.min(acf).over(Window.partitionBy(*series.column_keys).orderBy("lag"))
-    lags = autocorrelation(series.anchored, max_lag).withColumn("_climb", F.round(climb, RANKING_DECIMALS))
+    by_lag = F.sort_array(F.collect_list(F.struct("lag", "acf")))["acf"].alias("_curve")
+    curves = autocorrelation(series.anchored, max_lag).where("lag > 0").groupBy(*series.column_keys, "n").agg(by_lag)
+    curve, period = F.col("_curve"), F.col("period")
+    tried = curves.where(F.size(curve) >= 2).select(
+        "*", *named(_inflation=_variance_inflation(curve), period=F.explode(F.sequence(F.lit(2), F.size(curve))))
+    )
+    multiples = F.transform(F.sequence(period, F.size(curve), period), lambda lag: curve[lag - 1])
+    contrast = _average(multiples) - _average(F.slice(curve, 1, F.size(multiples) * period))
+    variance = F.col("_inflation") * (1 - 1 / period) / (F.size(multiples) * F.col("n"))
     periods = (
-        lags.where((acf > limit) & (F.col("_climb") > 2 * limit))
+        tried.withColumn("_score", F.round(contrast / F.sqrt(variance), RANKING_DECIMALS))
+        .where(F.col("_score") > NormalDist().inv_cdf(1 - SEASON_LEVEL / max_lag))
         .groupBy(*series.column_keys)
-        .agg(F.max_by("lag", F.struct("_climb", -F.col("lag"))).alias("period"))
+        .agg(F.max_by(period, F.struct("_score", -period)).alias("period"))
     )
     cells = series.indexed.cells(periods).where(F.isnotnull("period") & F.isnotnull("value"))
     phase = (F.col("row_index") % F.col("period")).cast("int").alias("phase")
@@ -121,6 +133,17 @@ def strongest_lag_features(series: SeriesFrame, window_size: int = WINDOW_SIZE,
     )
 
 
+def _average(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+
+def _variance_inflation(curve: Column) -> Column:
+    """Bartlett's factor for short memory: from the lags before the autocorrelation first falls to its mean."""
+    heights = F.zip_with(curve, F.array_repeat(_average(curve), F.size(curve)), lambda acf, mean: acf - mean)
+    n_above = F.array_position(F.array_append(F.transform(heights, lambda height: height > 0), False), False) - 1
+    return F.aggregate(F.slice(heights, 1, n_above.cast("int")), F.lit(1.0), lambda total, height: total + 2 * height**2)
+
+
 def _centred_blocks(series: SeriesFrame, lookback: int, least_range: float = 0.0) -> DataFrame:
     """Blocks of deviations from each column's mean; all null in a column that doesn't vary."""
 
@@ -128,7 +151,7 @@ def _centred_blocks(series: SeriesFrame, lookback: int, least_range: float = 0.0
         spread = F.max(slot) - F.min(slot)
         return F.when((spread > 0) & (spread >= least_range), F.avg(slot)).alias(f"{slot}_mean")
 
-    means = series.rows.groupBy(*series.keys).agg(*map(centre, series.slots))
+    means = series.without_overlap().rows.groupBy(*series.keys).agg(*map(centre, series.slots))
     deviations = {slot: F.col(slot) - F.col(f"{slot}_mean") for slot in series.slots}
     centred = series.with_rows(series.attach(means).rows.withColumns(deviations)).narrowed()
     return centred.blocks(lookback)

@@ -89,15 +89,19 @@ def box_fliers(series: SeriesFrame, column_boxes: DataFrame) -> DataFrame:
     return fliers.select(*series.column_keys, *series.order, "value", scaled)
 
 
-def normality(series: SeriesFrame) -> DataFrame:
-    """The D'Agostino-Pearson omnibus test of each column that varies and has at least eight values."""
+def normality_moments() -> dict[str, Column]:
+    """The aggregates of ``value`` that :func:`normality` works from."""
     testable = (F.count("value") >= 8) & ~statistics.is_constant("value")
-    shape = series.summarise(
-        n=F.count("value"),
-        _n=F.when(testable, F.count("value").cast("double")),
-        _skewness=F.skewness("value"),
-        _kurtosis=F.kurtosis("value") + 3,
-    )
+    n, kurtosis = F.count("value"), F.kurtosis("value") + 3
+    return {"n": n, "_n": F.when(testable, n.cast("double")), "_skewness": F.skewness("value"), "_kurtosis": kurtosis}
+
+
+def normality(series: SeriesFrame, moments: DataFrame | None = None) -> DataFrame:
+    """The D'Agostino-Pearson omnibus test of each column that varies and has at least eight values.
+
+    Passing the columns' :func:`normality_moments` saves computing them.
+    """
+    shape = series.summarise(**normality_moments()) if moments is None else moments
     n = F.col("_n")
     k2 = _skewness_score(F.col("_skewness"), n) ** 2 + _kurtosis_score(F.col("_kurtosis"), n) ** 2
     p_value = F.exp(-F.col("k2") / 2)

@@ -101,6 +101,10 @@ class Groups:
         """Bring each group into one partition if all are small, so that later steps share a shuffle."""
         return rows if self.has_large else rows.repartition(shuffle_width(rows.sparkSession), *self.keys)
 
+    def may_broadcast(self, facts: DataFrame, size: int | None = None) -> bool:
+        """Whether one row of ``facts`` per group, or so many values, are proven to be few."""
+        return (self.count * len(facts.columns) if size is None else size) <= MAX_BROADCAST_VALUES
+
     def attach(
         self,
         rows: DataFrame,
@@ -114,7 +118,7 @@ class Groups:
         The facts are broadcast if the counted groups prove them small, else joined with salt.
         Facts that hold arrays or structs, or cover other groups too, need their ``size`` in values.
         """
-        if (self.count * len(facts.columns) if size is None else size) <= MAX_BROADCAST_VALUES:
+        if self.may_broadcast(facts, size):
             return rows.join(F.broadcast(facts), list(self.keys), how)
         return self.join(rows, facts, salt_by, how)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lagwise.operators.versions import latest_versions
 from lagwise.operators.windows import lag_windows
 from lagwise.settings import WINDOW_SIZE
 from lagwise.sources.keyed_table import KeyedTable
+from lagwise.sources.outputs import OutputFolder
+from lagwise.sources.storage import materialize
 
 
 def summary_state() -> dict[str, Column]:
@@ -49,32 +52,53 @@ def state_std() -> Column:
 
 
 class SummaryTable(KeyedTable):
-    """The current :func:`summary_state` of each key. The log ``states`` has it as of every batch with rows."""
-
-    def merge(self, arrived: DataFrame, last_batch: int) -> None:
-        """Merge in the states of batches up to ``last_batch``. Batches that were merged before are ignored."""
-        finished = self.last_batch()
-        if finished is None:
-            states = running_summaries(arrived, self.keys)
-        else:
-            is_new = F.col("batch") > finished
-            parts = arrived.where(is_new).unionByName(self.read(wanted=arrived))
-            states = running_summaries(parts, self.keys).where(is_new)
-        self.upsert(latest_versions(states, self.keys, ["batch"]), last_batch, states=states)
-
-
-def refresh_windows(
-    table: KeyedTable, series: SeriesFrame, is_new: Column, window_size: int = WINDOW_SIZE
-) -> DataFrame:
-    """Upsert the windows that new rows add or alter, and return them with their ``change``.
-
-    ``series`` holds old and new rows, and the table's key is among its order columns. Only series
-    with a new row are windowed, and only windows that hold one are compared with the stored ones.
-    Rows are only ever added, so a window is unchanged exactly if it starts at the same row; merging
-    the same rows again therefore changes nothing.
+    """The current :func:`summary_state` of each key."""
+
+    def merge(self, arrived: DataFrame, batch: int) -> None:
+        """Merge in the states of a numbered batch, unless it was merged before."""
+        parts, stored = arrived.withColumn("batch", F.lit(batch)), self.read(wanted=arrived)
+        states = running_summaries(parts if stored is None else parts.unionByName(stored), self.keys)
+        self.upsert(states.where(F.col("batch") == batch), batch)
+
+
+def unmerged_batches(folder: OutputFolder, sizes: Mapping[int, int]) -> list[int]:
+    """Of batches that now have these numbers of rows: the first that is new or has grown, and all later ones."""
+    merged = edition.notes["batches"] if (edition := folder.latest()) else {}
+    return list(dropwhile(lambda batch: merged.get(str(batch)) == sizes[batch], sorted(sizes)))
+
+
+def merge_batches(folder: OutputFolder, parts: DataFrame, keys: Sequence[str], sizes: Mapping[int, int]) -> None:
+    """Merge the states of some whole, consecutive batches into those stored for the batches before them.
+
+    ``states`` has each key as of every batch in which it has rows, and ``summaries`` its latest state.
+    What was stored for these batches is replaced, and later ones count as unmerged again.
+    """
+    first, batch = min(sizes), F.col("batch")
+    with folder.publish() as draft:
+        merged = {}
+        if draft.previous:
+            merged = {number: size for number, size in draft.previous.notes["batches"].items() if int(number) < first}
+            earlier = draft.previous.read("states", set(map(int, merged))).join(parts, list(keys), "left_semi")
+            parts = parts.unionByName(latest_versions(earlier, keys, ["batch"]))
+        states = materialize(running_summaries(parts, keys).where(batch >= first))
+        draft.write_parts("states", states, batch, draft.previous, sizes.keys())
+        draft.replace_records("summaries", latest_versions(states, keys, ["batch"]), keys, replaced=states)
+        draft.notes["batches"] = merged | {str(number): size for number, size in sizes.items()}
+
+
+def refresh_windows(table: KeyedTable, series: SeriesFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
+    """Upsert the windows that the rows not yet merged add or alter, and return them with their ``change``.
+
+    The table's key is among the order columns of ``series``, and its log ``merged`` lists the rows that it has
+    seen. Only series with a new row are windowed, and only windows that hold one are compared with the stored
+    ones. Rows are only ever added, so a window is unchanged exactly if it starts at the same row.
     """
-    marked = series.with_rows(series.rows.withColumn("_new", is_new))
-    touched = marked.attach(marked.rows.where("_new").select(*series.keys).distinct())
+    stored, is_new, marked = table.read(), F.isnull("_merged"), series.rows.withColumn("_merged", F.lit(None))
+    if stored is not None:
+        marked = series.rows.join(table.history("merged").withColumn("_merged", F.lit(True)), table.keys, "left")
+    marked = series.with_rows(marked.withColumn("_new", is_new).drop("_merged"))
+    arrived = materialize(marked.rows.where("_new").select(*series.keys, *table.keys))
+    touched = marked.attach(arrived.select(*series.keys).distinct())
 
     def reach(past: WindowSpec) -> dict[str, Column]:
         return {
@@ -84,7 +108,6 @@ def refresh_windows(
 
     windows = lag_windows(touched, window_size, extras=reach).where("_touched")
     windows = windows.select(*series.keys, *series.order, "first_row", "features", "targets")
-    stored = table.read()
     if stored is None:
         changes = windows.withColumn("change", F.lit("inserted"))
     else:
@@ -95,5 +118,5 @@ def refresh_windows(
             .withColumn("change", F.when(F.isnull("_first_before"), "inserted").otherwise("updated"))
             .drop("_first_before")
         )
-    table.upsert(changes)
+    table.upsert(changes, merged=arrived.select(*table.keys))
     return table.last_changes()

@@ -72,8 +72,14 @@ class SeriesFrame:
     def other_columns(self) -> list[str]:
         """The columns that are carried along but are neither key, order nor value."""
         own = {*self.keys, *self.order, *self.slots, "_position", "_length"}
+        own |= {"row_index", "n_rows", "_block", "_overlap"} if self.is_blocked else set()
         return [name for name in self.rows.columns if name not in own]
 
+    @property
+    def is_blocked(self) -> bool:
+        """Whether the rows come from :meth:`blocks`, and so are already partitioned into groups of bounded size."""
+        return "_overlap" in self.rows.columns
+
     @property
     def column_keys(self) -> list[str]:
         """The key of a result that has one row per series and column."""
@@ -120,6 +126,10 @@ class SeriesFrame:
 
     def attach(self, facts: DataFrame, how: str = "inner", size: int | None = None) -> SeriesFrame:
         """The series with one row of ``facts`` per series joined onto every row."""
+        if "_block" in self.rows.columns and not self.groups.may_broadcast(facts, size):
+            block = [*self.keys, "_block"]
+            per_block = self.rows.select(*block).distinct().join(facts, list(self.keys))
+            return self.with_rows(self.rows.join(per_block, block, how))
         return self.with_rows(self.groups.attach(self.rows, facts, self.order, how, size))
 
     def with_facts(self, facts: DataFrame) -> SeriesFrame:
@@ -174,6 +184,12 @@ class SeriesFrame:
         rows = self.attach(self.rows.groupBy(*self.keys).agg(chunks.alias("_chunks"))).rows
         return self.with_rows(rows.withColumn("_chunk", F.pmod(F.xxhash64(*self.order), "_chunks")))
 
+    def packed(self) -> SeriesFrame:
+        """One row per block, or else per chunk, whose slots each list the present values of their column."""
+        if "_block" in self.rows.columns:
+            return self.folded(F.collect_list, "_block")
+        return self.chunked().folded(F.collect_list, "_chunk")
+
     def map_chunks(self, facts: DataFrame, kernel: Callable[[Group, list[dict]], Columns], schema: str) -> DataFrame:
         """What a NumPy ``kernel`` makes of each chunk of a :meth:`chunked` frame, given its series' ``facts``.
 
@@ -220,8 +236,10 @@ class SeriesFrame:
         """The indexed rows, partitioned into blocks of bounded size.
 
         A short series is one block. A long one is cut by position, and each block also gets copies
-        of the ``lookback`` rows before it, marked as ``_overlap``.
+        of the ``lookback`` rows before it, marked as ``_overlap``. Rows that are blocks already stay as they are.
         """
+        if self.is_blocked:
+            return self.rows
         rows, overlap = self.anchored.rows, F.lit(False)
         ordered = Window.partitionBy(*self.block_keys).orderBy(*self._block_order)
         index = F.row_number().over(ordered).cast("bigint") - 1
@@ -241,6 +259,10 @@ class SeriesFrame:
         )
         return spread.withColumns({"row_index": index, "n_rows": length, "_overlap": overlap})
 
+    def without_overlap(self) -> SeriesFrame:
+        """The series with each row once, even if its rows are :meth:`blocks`."""
+        return self.with_rows(self.rows.where(~F.col("_overlap"))) if self.is_blocked else self
+
     def over_past(
         self, lookback: int, columns: Callable[[WindowSpec], Mapping[str, Column]], start: Column | None = None
     ) -> SeriesFrame:

@@ -117,19 +117,19 @@ def split_plan(series: SeriesFrame, configs: Sequence[tuple[int, int, float]]) -
 
     ``first_test`` holds the order columns of the hold-out's first target, null without a hold-out.
     """
+
+    def speaks_for(config: Column) -> Column:
+        """One row speaks for a series: the first of its hold-out, or else its very first."""
+        first_test = config["_window"] + training_windows(F.col("n_rows"), config["_window"], config["_split"])
+        return F.col("row_index") == F.when(first_test < F.col("n_rows"), first_test).otherwise(0)
+
     listed = F.array(*(F.struct(*map(F.lit, config)) for config in configs))
-    rows = series.indexed.rows.select(
-        *series.keys,
-        *series.order,
-        "row_index",
-        "n_rows",
-        F.inline(listed.cast("array<struct<config_id:bigint,_window:int,_split:double>>")),
-    )
+    own_configs = F.filter(listed.cast("array<struct<config_id:bigint,_window:int,_split:double>>"), speaks_for)
+    rows = series.indexed.rows.select(*series.keys, *series.order, "n_rows", F.inline(own_configs))
     n_windows = F.greatest(F.col("n_rows") - F.col("_window"), F.lit(0))
     n_train = training_windows(F.col("n_rows"), F.col("_window"), F.col("_split"))
     has_test = n_train < n_windows
-    # One row speaks for the series: the first of its hold-out, or else its very first.
-    return rows.where(F.col("row_index") == F.when(has_test, F.col("_window") + n_train).otherwise(0)).select(
+    return rows.select(
         "config_id",
         *series.keys,
         *named(

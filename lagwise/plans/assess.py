@@ -34,7 +34,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
         )
         overall = metrics.overall_metrics(per_target, pairs, ["run_id"], "step_no")
         reports = metrics.metrics_report(per_target, overall, ["run_id"])
-        draft.json("metrics_reports", draft.carry_over("metrics_reports", reports, ["run_id"]))
+        draft.replace_records("metrics_reports", reports, ["run_id"], replaced=per_target, form="json")
     return per_target
 
 

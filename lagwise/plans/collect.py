@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lagwise.draws import crawl, pages, records
 from lagwise.functions.columns import named
-from lagwise.functions.dates import format_day, weekday_name
+from lagwise.functions.dates import format_day, parse_day, weekday_name
 from lagwise.sources import draw_json
-from lagwise.sources.outputs import Draft, OutputFolder
+from lagwise.sources.outputs import Draft, OutputFolder, distinct_parts
+from lagwise.sources.storage import materialize
 from lagwise.sources.tables import read_table, read_text_files
 
 
@@ -62,7 +63,7 @@ def crawl_backfill_run(
     """Crawl every request's fetched pages, and save the ``draws`` as JSON records and as CSV.
 
     ``start_date`` (dd-MM-yyyy) and ``end_year`` override those of the requests. A record replaces the
-    one saved earlier for its target and date; the others stay. Returns the draws of this crawl.
+    one saved earlier for its target and date; the others stay. The CSV and the result hold this crawl's draws.
     """
     overrides = {"start_date": start_date, "end_year": end_year}
     targets = read_table(spark, data_dir, "crawl_targets").withColumns(
@@ -72,10 +73,8 @@ def crawl_backfill_run(
     with OutputFolder(spark, output_dir).publish() as draft:
         draft.json("bad_requests", crawl.bad_requests(targets))
         found = draft.keep("crawled", found)
-        saved = draft.carry_over("draws", records.to_json_records(found), ["target_id", "date"])
-        draft.json("draws", saved)
-        lines = records.flatten(records.from_json_records(saved), ["target_id"])
-        draft.csv_lines("draws_csv", lines, ["target_id"], ["draw_date"])
+        _save_by_year(draft, found, "target_id")
+        draft.csv_lines("draws_csv", records.flatten(found, ["target_id"]), ["target_id"], ["draw_date"])
     return found
 
 
@@ -103,7 +102,7 @@ def draw_json_ingest(
 
 
 def merge_into_store(draft: Draft, data_dir: str, crawled: DataFrame | None = None) -> DataFrame:
-    """Write the previous edition's ``draws``, merged with the log, the draw files and any ``crawled`` draws.
+    """Merge the log, the draw files and any ``crawled`` draws into the folder's ``draws``.
 
     Bad files are listed in ``skipped_files``. Returns the store as read back.
     """
@@ -113,8 +112,12 @@ def merge_into_store(draft: Draft, data_dir: str, crawled: DataFrame | None = No
     arrived = arrived.unionByName(records.as_versions(draw_json.good_files(files), "file", "file_id"))
     if crawled is not None:
         arrived = arrived.unionByName(records.as_versions(crawled, "page", "fetch_id", "fetched_at"))
-    stored = records.from_json_records(draft.previous.read("draws")) if draft.previous else None
-    draft.json("draws", records.to_json_records(records.merge_versions(arrived, stored)), keep_nulls=True)
+    if draft.previous:
+        stored = draft.previous.read("draws", distinct_parts(arrived, F.year("draw_date")))
+        merged = materialize(records.merge_versions(arrived, records.from_json_records(stored)))
+    else:
+        merged = records.merge_versions(arrived)
+    _save_by_year(draft, merged, "game")
     draft.json("skipped_files", draw_json.bad_files(files).drop("body"))
     return records.from_json_records(draft.read("draws"))
 
@@ -124,3 +127,9 @@ def draw_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     with OutputFolder(spark, output_dir).publish() as draft:
         store = merge_into_store(draft, data_dir)
     return store.select(*records.DRAW_KEY, "saved_at", "winning_numbers", "special_numbers", "change")
+
+
+def _save_by_year(draft: Draft, draws: DataFrame, owner: str) -> None:
+    """Replace JSON records by ``owner`` and date. Only the years in which one changes are written."""
+    year = F.year(parse_day("date"))
+    draft.replace_records("draws", records.to_json_records(draws), [owner, "date"], part=year, form="json")

@@ -21,13 +21,13 @@ def draw_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def draw_numeric_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_per_game: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_per_game: bool = True
 ) -> DataFrame:
     """Each game's draws as a date-ordered numeric series.
 
-    Writes ``series_csv`` in the shape that the CSV loader takes: an index, then six winning numbers. A
-    game's rows stand together in date order, with the game as index, so that many games share a file.
-    With ``file_per_game`` the date is the index, and each file's folder is named by the MD5 of its game.
+    Writes ``series_csv`` in the shape that the CSV loader takes: a file per game, in a folder named by the MD5
+    of the game, with the date as index and then six winning numbers. Without ``file_per_game`` many games share
+    a file and the game is the index; read that with the ``key_column`` of ``read_csv_series``.
     """
     with OutputFolder(spark, output_dir).publish() as draft:
         series = draft.keep("series", records.numeric_series(_current_draws(spark, data_dir)))
@@ -58,9 +58,9 @@ def draw_ball_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ball_frequencies(_current_draws(spark, data_dir))
 
 
-def draw_fairness_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def draw_fairness_test(spark: SparkSession, data_dir: str, ball_range: tuple[int, int] | None = None) -> DataFrame:
     """Whether each game's winning numbers come about equally often."""
-    return audit.fairness(_current_draws(spark, data_dir))
+    return audit.fairness(_current_draws(spark, data_dir), ball_range)
 
 
 def draw_slot_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagwise.operators import autocorrelation as lagged
 from lagwise.operators import correlation, density, distribution, rank_correlation, trend
-from lagwise.operators.exploration import write_exploration
+from lagwise.operators.exploration import correlations, write_exploration
+from lagwise.settings import ExploreSettings
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import read_series
 
 
-def eda_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def eda_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExploreSettings = ExploreSettings()
+) -> DataFrame:
     """Write the data behind all exploratory charts of every series, and return the report's statistics."""
     with OutputFolder(spark, output_dir).publish() as draft:
-        return write_exploration(draft, read_series(spark, data_dir))
+        return write_exploration(draft, read_series(spark, data_dir), options)
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def detrended_series(spark: SparkSession, data_dir: str, columns: Sequence[str]
     return cells.select("row_id", "column_name", "series_id", "row_index", "value", "trend", "residual")
 
 
-def rolling_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and volatility band over the last fifty rows, for every reading and column."""
-    return trend.rolling_bands(read_series(spark, data_dir)).select(
+def rolling_bands(spark: SparkSession, data_dir: str, options: ExploreSettings = ExploreSettings()) -> DataFrame:
+    """The mean and volatility band over the last rows, by default fifty, for every reading and column."""
+    return trend.rolling_bands(read_series(spark, data_dir), options.rolling_rows).select(
         "row_id", "column_name", "series_id", "row_index", "rolling_mean", "rolling_std", "band_low", "band_high"
     )
 
@@ -52,9 +55,10 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.pearson_matrix(read_series(spark, data_dir))
 
 
-def correlation_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_insights(spark: SparkSession, data_dir: str, options: ExploreSettings = ExploreSettings()) -> DataFrame:
     """Each series' strongly correlated column pairs, or the verdict that its columns are independent."""
-    return correlation.strong_pairs(read_series(spark, data_dir))
+    series = read_series(spark, data_dir)
+    return correlation.strong_pairs(series, correlations(series, options.method), options.threshold)
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +76,9 @@ def approx_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_correlation.approximate_rank_correlations(read_series(spark, data_dir))
 
 
-def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The autocorrelation function of every series column up to lag 50, with its 95% limit."""
-    lags = lagged.autocorrelation(read_series(spark, data_dir))
+def autocorrelation(spark: SparkSession, data_dir: str, options: ExploreSettings = ExploreSettings()) -> DataFrame:
+    """The autocorrelation function of every series column, by default up to lag 50, with its 95% limit."""
+    lags = lagged.autocorrelation(read_series(spark, data_dir), options.max_lag)
     return lags.select("series_id", "column_name", "lag", "acf", "conf_limit")
 
 

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from lagwise.functions.columns import finite, named
 from lagwise.functions.dates import hour_start, is_late
-from lagwise.operators import impute, incremental, scaling, windows
+from lagwise.operators import impute, incremental, repair, scaling, windows
 from lagwise.operators.preprocess import Preprocessed
 from lagwise.operators.scaling import Scaler
 from lagwise.operators.series import SeriesFrame
+from lagwise.operators.versions import latest_versions
 from lagwise.session import union_all
-from lagwise.settings import TRAIN_SPLIT, WINDOW_SIZE, Settings
+from lagwise.settings import HORIZONS, TRAIN_SPLIT, WINDOW_SIZE, Settings
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.storage import materialize
 from lagwise.sources.tables import READING_COLUMNS, as_series, read_series, read_table
 
-HORIZONS = (1, 3, 7)
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 _CONFIGS_PER_SCAN = 100
 
@@ -37,6 +37,23 @@ def linear_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return holes.select("row_id", "column_name", "series_id", "row_index", "filled_value", "gap_length")
 
 
+def series_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make every series evenly spaced: drop resent rows and outliers, add absent steps, fill holes, cut at gaps.
+
+    Writes the ``repaired`` series, and a ``quarantine`` of superseded readings and outlying values with the reason.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    kept = materialize(latest_versions(readings.drop("remark"), ["series_id", "ts"], ["arrived_at", "row_id"]))
+    regular = repair.regularise(repair.blank_outliers(as_series(kept).narrowed())).to_frame()
+    place = ["series_id", "ts", "row_id"]
+    with OutputFolder(spark, output_dir).publish() as draft:
+        repaired = draft.keep("repaired", regular.withColumn("n_outliers", F.zeroifnull(F.array_size("outliers"))))
+        superseded = readings.join(kept, "row_id", "left_anti").withColumn("reason", F.lit("superseded"))
+        outlying = repaired.select(*place, F.lit("outlier").alias("reason"), F.inline("outliers"))
+        draft.parquet("quarantine", outlying.unionByName(superseded, allowMissingColumns=True))
+    return repaired.select("series_id", "ts", "segment_no", "row_id", *READING_COLUMNS, "n_outliers", "n_filled")
+
+
 def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The readings on each series' 0-to-1 scale. Writes the fitted ``scaler``."""
     series = read_series(spark, data_dir)
@@ -111,13 +128,13 @@ def event_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_window_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge late readings into the stored window table, and return the windows that this adds or repairs.
+    """Merge new readings, late or not, into the stored window table; return the windows added or repaired.
 
     If there is no table yet, it is first built from the readings that came in time.
     """
-    table = KeyedTable(OutputFolder(spark, output_dir), ["row_id"])
+    table = KeyedTable(OutputFolder(spark, output_dir), ["row_id"], part=F.unix_date(F.col("ts").cast("date")))
     series = as_series(read_table(spark, data_dir, "readings").drop("remark"))
     if table.folder.latest() is None:
-        incremental.refresh_windows(table, series.with_rows(series.rows.where(~is_late())), F.lit(True))
-    changes = incremental.refresh_windows(table, series, is_late())
+        incremental.refresh_windows(table, series.with_rows(series.rows.where(~is_late())))
+    changes = incremental.refresh_windows(table, series)
     return changes.select("row_id", "series_id", "change", "features", "targets")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named, verbatim
 from lagwise.functions.text import parse_number, present_text
 from lagwise.operators.series import SeriesFrame
+from lagwise.sources.csv_text import count_fields
 from lagwise.sources.storage import materialize, require_path
 
+_PLACE = ("file_path", "file_offset", "record_no")
+
 
 def read_csv_series(
     spark: SparkSession,
@@ -24,24 +27,43 @@ def read_csv_series(
     The column at position ``index_column``, counted from 0, labels the rows and is left out. Other
     text columns stay in the rows. With a ``key_column``, a file holds one series for each of its
     values, which become ``series_key``. A large file is read in parallel unless ``multi_line`` allows
-    line breaks inside quotes.
+    line breaks inside quotes. Short records are padded. Files whose headers differ, and records longer than the
+    header, are refused.
     """
-    table = spark.read.csv(require_path(spark, str(path)), header=True, escape='"', multiLine=multi_line)
-    names = [name for position, name in enumerate(table.columns) if position != index_column and name != key_column]
+    reader = spark.read.options(escape='"', multiLine=multi_line, columnNameOfCorruptRecord="_uneven")
+    header = reader.csv(require_path(spark, str(path)), header=True).columns
+    names = [name for position, name in enumerate(header) if position != index_column and name != key_column]
     if expected_columns is not None and len(names) != expected_columns:
         raise ValueError(f"{path} should have {expected_columns} data columns but has {len(names)}: {names}")
-
-    keys = {"file_path": F.col("_metadata.file_path")}
-    if key_column:
-        keys["series_key"] = F.coalesce(verbatim(key_column), F.lit(""))
-    order = {"file_offset": F.col("_metadata.file_block_start"), "record_no": F.monotonically_increasing_id()}
-    if taken := sorted({*keys, *order} & set(names)):
+    if taken := sorted({"series_key", *_PLACE} & set(names)):
         raise ValueError(f"{path} has columns named {taken}, which are reserved for each row's place")
-    # Serial numbers depend on how splits are packed into tasks, so they are stored before any use.
-    fields = [present_text(verbatim(name)).alias(name) for name in names]
-    texts = materialize(table.select(*named(**keys, **order), *fields))
+    if key_column and key_column not in header:
+        raise ValueError(f"{path} has no column named {key_column}")
+
+    field = {name: F.col("_fields")[position] for position, name in enumerate(header)}
+    keys = {"series_key": F.coalesce(field[key_column], F.lit(""))} if key_column else {}
+    values = [present_text(field[name]).alias(name) for name in names]
+    texts = _checked_records(reader, str(path), len(header)).select(*_PLACE, *named(**keys), *values)
 
     only_numbers = texts.select(*(F.count(verbatim(name)) == F.count(parse_number(verbatim(name))) for name in names))
     numeric = [name for name, holds in zip(names, only_numbers.first() or ()) if holds]
     typed = [parse_number(verbatim(name)).alias(name) if name in numeric else verbatim(name) for name in texts.columns]
-    return SeriesFrame.of(texts.select(*typed), list(order), list(keys), numeric)
+    return SeriesFrame.of(texts.select(*typed), _PLACE[1:], ["file_path", *keys], numeric)
+
+
+def _checked_records(reader: DataFrameReader, path: str, width: int) -> DataFrame:
+    """The ``_fields`` of all records. Spark would apply one header to all files, so headers are read as records."""
+    slots = [f"_{position}" for position in range(width)]
+    table = reader.schema(", ".join(f"{name} string" for name in (*slots, "_uneven"))).csv(path, header=False)
+    place = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    content = named(_fields=F.array(*slots), _too_long=count_fields(F.col("_uneven")) > width)
+    # Serial numbers depend on how splits are packed into tasks, so they are stored before any use.
+    rows = materialize(table.select(*named(**dict(zip(_PLACE, place))), *content))
+
+    first = F.min(F.struct(*_PLACE[1:], "_fields")).alias("_first")
+    files = materialize(rows.groupBy("file_path").agg(first, F.max("_too_long").alias("_too_long")))
+    if faulty := files.where("_too_long").first():
+        raise ValueError(f"{faulty.file_path} has a record longer than the header of {width} fields")
+    if len(layouts := files.groupBy("_first._fields").agg(F.min("file_path")).take(2)) > 1:
+        raise ValueError("The headers differ: " + " and ".join(f"{file} has {header}" for header, file in layouts))
+    return rows.join(files.select("file_path", "_first.*"), list(_PLACE), "left_anti")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.operators.versions import latest_versions
 from lagwise.session import union_all
-from lagwise.sources.outputs import Edition, OutputFolder
+from lagwise.sources.outputs import Draft, Edition, OutputFolder, distinct_parts
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -17,8 +18,10 @@ CHANGES_PER_SNAPSHOT = 16
 class KeyedTable:
     """One row per key, kept as Parquet change sets that are merged when read.
 
-    Every upsert publishes an edition holding its ``changes``. Every sixteenth also holds a
-    ``snapshot`` of the whole table, so a read never opens more than sixteen.
+    Every upsert publishes an edition holding its ``changes``. Every sixteenth also compacts the changes so far
+    into the ``snapshot``, so a read never opens more than sixteen. The snapshot is kept in parts, and only those
+    with changes are written again. ``part`` is an integer that is equal in all versions of a row, such as its
+    day; by default it is a bucket of the keys. A table that is only read batch by batch never ``compacts``.
 
     An upsert holds one row per key. ``combine`` reduces the rows of several upserts to that, and must
     not depend on how they are batched; without it the row written last wins.
@@ -29,10 +32,12 @@ class KeyedTable:
         folder: OutputFolder,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        part: Column | None = None,
+        compacts: bool = True,
     ):
         self.folder = folder
         self.keys = list(keys)
-        self._combine = combine
+        self._combine, self._part, self._compacts = combine, part, compacts
 
     def last_batch(self) -> int | None:
         """The number of the last numbered batch that was written whole."""
@@ -48,8 +53,8 @@ class KeyedTable:
             draft.notes["batch"] = last if batch is None else batch
             for name, rows in {"changes": changes, **logs}.items():
                 draft.parquet(name, rows)
-            if draft.number % CHANGES_PER_SNAPSHOT == 0:
-                draft.parquet("snapshot", self._merge([draft, *self._live_editions()]))
+            if self._compacts and draft.number % CHANGES_PER_SNAPSHOT == 0:
+                self._compact(draft)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame | None:
         """The table, or only the keys that occur in ``wanted``. None before the first upsert."""
@@ -59,11 +64,27 @@ class KeyedTable:
     def last_changes(self) -> DataFrame:
         return self.folder.current().read("changes")
 
+    def changes_of_batches(self, after: int | None, up_to: int) -> DataFrame:
+        """The rows that the numbered batches in this range brought, as they came."""
+        later = takewhile(lambda edition: after is None or edition.notes["batch"] > after, self.folder.editions())
+        return self._read_all("changes", [edition for edition in later if edition.notes["batch"] <= up_to])
+
     def history(self, name: str = "changes") -> DataFrame:
         """Every row that was ever upserted, or stored in the log of this ``name``."""
-        paths = [edition.path(name) for edition in self.folder.editions()]
+        return self._read_all(name, self.folder.editions())
+
+    def _read_all(self, name: str, editions: Iterable[Edition]) -> DataFrame:
+        paths = [edition.path(name) for edition in editions]
         return self.folder.spark.read.schema(self.folder.current().read(name).schema).parquet(*paths)
 
+    def _compact(self, draft: Draft) -> None:
+        editions, part = [draft, *self._live_editions()], self._part
+        part = draft.key_bucket(self.keys) if part is None else part
+        base = editions[-1] if "snapshot" in editions[-1].datasets else None
+        changes = union_all(edition.read("changes") for edition in editions if edition is not base)
+        touched = distinct_parts(changes, part)
+        draft.write_parts("snapshot", self._merge(editions, parts=touched), part, base, touched)
+
     def _live_editions(self) -> list[Edition]:
         live = []
         for edition in self.folder.editions():
@@ -72,9 +93,9 @@ class KeyedTable:
                 break
         return live
 
-    def _merge(self, editions: list[Edition], wanted: DataFrame | None = None) -> DataFrame:
+    def _merge(self, editions: list[Edition], wanted: DataFrame | None = None, parts: set | None = None) -> DataFrame:
         def rows_of(edition: Edition) -> DataFrame:
-            stored = edition.read("snapshot" if "snapshot" in edition.datasets else "changes")
+            stored = edition.read("snapshot" if "snapshot" in edition.datasets else "changes", parts)
             return stored.withColumn("_edition", F.lit(edition.number))
 
         rows = union_all(map(rows_of, editions))

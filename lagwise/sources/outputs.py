@@ -7,18 +7,21 @@ A run writes its data sets into a new *edition* of the output folder and then pu
 
 Readers follow the newest manifest. A run that stops half way has published nothing, so the earlier
 edition stays in use. Earlier editions are never deleted here; retention is up to the folder's owner.
+
+A data set that runs add to is kept in *parts*. An edition writes only the parts that change, and its
+manifest points to the earlier editions that hold the others.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,
 }
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Edition:
@@ -43,15 +47,22 @@ class Edition:
         self.number: int = manifest["number"]
         self.notes: dict[str, Any] = manifest["notes"]
         self.datasets: dict[str, Any] = manifest["datasets"]
-        self._folder = f"{root}/{manifest['folder']}"
+        self._root = root
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        """The folder of what this edition itself wrote of a data set."""
+        return f"{self._root}/{self.manifest['folder']}/{name}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A data set, or of one that is kept in parts only the given ones."""
         entry = self.datasets[name]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.options(**entry["options"]).format(entry["format"]).load(self.path(name))
+        schema, paths = StructType.fromJson(entry["schema"]), [self.path(name)]
+        if "parts" in entry:
+            held = {part: folder for part, folder in entry["parts"].items() if parts is None or int(part) in parts}
+            paths = [f"{self._root}/{folder}/{name}/_part={part}" for part, folder in held.items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).options(**entry["options"]).format(entry["format"]).load(paths)
 
 
 class Draft(Edition):
@@ -61,17 +72,18 @@ class Draft(Edition):
         self.previous = previous
         number = previous.number + 1 if previous else 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        super().__init__(spark, root, {"number": number, "folder": folder, "notes": {}, "datasets": {}})
+        buckets = previous.manifest.get("buckets") if previous else None
+        manifest = {"number": number, "folder": folder, "buckets": buckets or shuffle_width(spark)}
+        super().__init__(spark, root, {**manifest, "notes": {}, "datasets": {}})
         self._pool = pool
         self._writes: dict[str, Future] = {}
 
     def parquet(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, frame, "parquet", {}, partition_by)
 
-    def json(self, name: str, frame: DataFrame, keep_nulls: bool = False) -> None:
-        """One UTF-8 JSON record per row. Null fields are left out unless ``keep_nulls``."""
-        options = {"ignoreNullFields": not keep_nulls, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        self._write(name, frame, "json", options)
+    def json(self, name: str, frame: DataFrame) -> None:
+        """One UTF-8 JSON record per row. Null fields are left out."""
+        self._write(name, frame, "json", _JSON_OPTIONS)
 
     def csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, frame, "csv", _CSV_OPTIONS, partition_by)
@@ -97,27 +109,64 @@ class Draft(Edition):
         self.parquet(name, frame, partition_by)
         return self.read(name)
 
-    def carry_over(
-        self, name: str, frame: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
-    ) -> DataFrame:
-        """``frame``, plus the previous edition's rows of data set ``name`` that it doesn't replace.
-
-        A row is replaced if its keys occur in ``replaced``, by default in ``frame`` itself.
+    def replace_records(
+        self,
+        name: str,
+        frame: DataFrame,
+        keys: Sequence[str],
+        replaced: DataFrame | None = None,
+        part: Column | None = None,
+        form: str = "parquet",
+    ) -> None:
+        """Put ``frame`` in place of the stored rows whose keys occur in ``replaced``, by default in ``frame``.
+
+        ``part`` is an integer that the keys determine, by default their :meth:`key_bucket`. Only the parts whose
+        rows really change are written. On a rerun ``frame`` is read several times, so it should be cheap.
         """
-        if self.previous is None or name not in self.previous.datasets:
-            return frame
+        base = self.previous if self.previous and name in self.previous.datasets else None
+        part = self.key_bucket(keys) if part is None else part
+        if base is None:
+            return self.write_parts(name, frame, part, form=form)
         renewed = (frame if replaced is None else replaced).select(*keys)
-        kept = self.previous.read(name).join(renewed, list(keys), "left_anti")
-        return frame.unionByName(kept, allowMissingColumns=True)
-
-    def read(self, name: str) -> DataFrame:
-        self._writes[name].result()
-        return super().read(name)
+        outgoing = base.read(name, distinct_parts(renewed, part)).join(renewed, list(keys), "left_semi")
+        changed = _parts_that_differ(frame, outgoing.select(*frame.columns), part)
+        kept = base.read(name, changed).join(renewed, list(keys), "left_anti")
+        self.write_parts(name, frame.where(part.isin(changed)).unionByName(kept), part, base, changed, form)
+
+    def write_parts(
+        self,
+        name: str,
+        frame: DataFrame,
+        part: Column,
+        base: Edition | None = None,
+        rewritten: Collection[int] = (),
+        form: str = "parquet",
+    ) -> None:
+        """Write whole parts of a data set, and point to those of ``base`` that are not ``rewritten``."""
+        placed = frame.withColumn("_part", part).hint("rebalance", "_part")
+        self._write(name, placed, form, _JSON_OPTIONS if form == "json" else {}, ["_part"])
+        earlier = base.datasets[name]["parts"] if base else {}
+        inherited = {number: folder for number, folder in earlier.items() if int(number) not in rewritten}
+        self.datasets[name] |= {"schema": frame.schema.jsonValue(), "parts": inherited}
+
+    def key_bucket(self, keys: Sequence[str]) -> Column:
+        """A part by hash. A folder keeps the number of buckets, one per shuffle partition, of its first edition."""
+        return F.pmod(F.xxhash64(*keys), self.manifest["buckets"])
+
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        self._await(name)
+        return super().read(name, parts)
 
     def finish(self) -> None:
         """Wait for all writes; raise the error of the first that failed."""
-        for write in self._writes.values():
-            write.result()
+        for name in self._writes:
+            self._await(name)
+
+    def _await(self, name: str) -> None:
+        self._writes[name].result()
+        if "parts" in self.datasets[name]:
+            written = [child for child in storage.list_names(self.spark, self.path(name)) if child.startswith("_part=")]
+            self.datasets[name]["parts"] |= {child.removeprefix("_part="): self.manifest["folder"] for child in written}
 
     def _write(self, name: str, frame: DataFrame, form: str, options: dict, partition_by: Sequence[str] = ()) -> None:
         self.datasets[name] = {"format": form, "options": options, "schema": frame.schema.jsonValue()}
@@ -172,3 +221,18 @@ class OutputFolder:
 
     def _manifest(self, number: int) -> str:
         return f"{self.path}/_manifests/{number:08d}.json"
+
+
+def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
+    """The parts that ``rows`` fall into. They are as few as the folders of a data set."""
+    return {number for (number,) in rows.select(part).distinct().collect()}
+
+
+def _parts_that_differ(one: DataFrame, other: DataFrame, part: Column) -> set[int]:
+    digest = F.sha2(F.to_json(F.struct("*"), _JSON_OPTIONS), 256)
+    ours, theirs = (
+        rows.select(part.alias("part"), digest.alias("digest"), F.lit(sign).alias("sign"))
+        for rows, sign in ((one, 1), (other, -1))
+    )
+    surplus = ours.union(theirs).groupBy("part", "digest").agg(F.sum("sign").alias("surplus"))
+    return distinct_parts(surplus.where("surplus != 0"), F.col("part"))

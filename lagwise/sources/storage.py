@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 # large packed arrays, so the writer watches its buffers from the first one.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
+# For each thread that is inside a scope, the scratch folders that it has made there.
+_MADE_IN_SCOPE: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -20,7 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lagwise-"))
+    own = tempfile.mkdtemp(prefix="lagwise-")
+    file_system, path = _locate(spark, own)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -30,18 +39,35 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one, which is dropped when the application ends."""
+    """A new, empty folder in the shared one. It is dropped when its :func:`scratch_scope` or the application ends."""
     folder = fresh_folder(spark, label)
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _MADE_IN_SCOPE.get(get_ident(), []).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch folders that this thread makes inside the block. Nothing may read them afterwards."""
+    outer = _MADE_IN_SCOPE.get(get_ident())
+    _MADE_IN_SCOPE[get_ident()] = []
+    try:
+        yield
+    finally:
+        made = _MADE_IN_SCOPE.pop(get_ident())
+        if outer is not None:
+            _MADE_IN_SCOPE[get_ident()] = outer
+        for file_system, path in (_locate(spark, folder) for folder in made):
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a table that outlives any executor, and read that instead.
 
-    The table gets a new folder of its own, which is dropped when the application ends.
+    The table gets a :func:`scratch_folder` of its own.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "scratch")

@@ -13,7 +13,7 @@ from lagwise.operators.versions import drop_copies
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, as_series, stream_table
-from lagwise.streaming.runner import run_stream, stored_rows
+from lagwise.streaming.runner import run_stream, runs_continuously, stored_rows
 
 
 def stream_daily_quality(
@@ -60,20 +60,44 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each value that is an outlier among those of its column that arrived before it.
 
-    Files must land in the order in which their rows arrived; within a batch that order is restored.
-    The table ``history`` sums up what each column has shown in earlier batches.
+    Pending files are first ``staged``, in any order and batching, and then judged together in order of arrival.
+    ``history`` sums up what each column has shown and ``arrivals`` has each series' last judged reading.
+    A reading that turns up after a later one was judged cannot take its place any more, since alerts are
+    never withdrawn. It is judged as if it came next, and listed in the ``out_of_order`` log of ``alerts``.
     """
-    folder = OutputFolder(spark, output_dir)
+    folder, order = OutputFolder(spark, output_dir), ["arrived_at", "row_id"]
+    staged = KeyedTable(folder.child("staged"), ["row_id"], compacts=False)
     alerts = KeyedTable(folder.child("alerts"), ["row_id", "column_name"], combine=lambda appended: appended)
+    arrivals = KeyedTable(folder.child("arrivals"), ["series_id"], combine=_last_arrivals)
     history = incremental.SummaryTable(folder.child("history"), ["series_id", "column_name"])
 
-    def write_batch(readings: DataFrame, batch: int) -> None:
-        series = SeriesFrame.of(readings, ["arrived_at", "row_id"], ["series_id"], READING_COLUMNS)
-        # Alerts go first: if the batch comes again, they are either stored or the history is still without it.
-        alerts.upsert(outliers.outliers_on_arrival(series, history.read()), batch)
-        history.merge(series.summarise(**incremental.summary_state()).withColumn("batch", F.lit(batch)), batch)
+    def judge(up_to: int | None) -> None:
+        if up_to == history.last_batch():
+            return
+        readings = staged.changes_of_batches(history.last_batch(), up_to)
+        series = SeriesFrame.of(readings, order, ["series_id"], READING_COLUMNS)
+        moments = series.rows.select("series_id", F.struct(*order).alias("last"))
+        judged_before = series.groups.join(series.rows, arrivals.read() or moments.limit(0), order)
+        overtaken = judged_before.where(F.struct(*order) < F.col("last")).select("series_id", *order, "last")
+        # The history goes last: until it has these batches, a restart takes them up again.
+        alerts.upsert(outliers.outliers_on_arrival(series, history.read()), up_to, out_of_order=overtaken)
+        arrivals.upsert(_last_arrivals(moments), up_to)
+        history.merge(series.summarise(**incremental.summary_state()), up_to)
+
+    def judge_staged() -> None:
+        judge(alerts.last_batch())
+        judge(staged.last_batch())
 
-    run_stream(stream_table(spark, data_dir, "readings", files_per_batch).drop("ts", "remark"), folder, write_batch)
+    def write_batch(readings: DataFrame, batch: int) -> None:
+        staged.upsert(readings, batch)
+        if is_continuous:
+            judge_staged()
+
+    # A stream that never ends takes all pending files at each trigger, and judges them then.
+    is_continuous = runs_continuously(spark)
+    stream = stream_table(spark, data_dir, "readings", None if is_continuous else files_per_batch)
+    run_stream(stream.drop("ts", "remark"), folder, write_batch)
+    judge_staged()
     return stored_rows(
         alerts,
         "row_id bigint, column_name string, series_id bigint, value double, "
@@ -81,6 +105,10 @@ def stream_outlier_alerts(
     )
 
 
+def _last_arrivals(moments: DataFrame) -> DataFrame:
+    return moments.groupBy("series_id").agg(F.max("last").alias("last"))
+
+
 def _keep_updated(aggregates: DataFrame, folder: OutputFolder, name: str, keys: list[str]) -> DataFrame:
     table = KeyedTable(folder.child(name), keys)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lagwise.session import shuffle_width
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
+from lagwise.sources.storage import scratch_scope
 
 TRIGGER_SETTING = "spark.lagwise.triggerInterval"
 
@@ -23,9 +24,15 @@ def run_stream(
 
     The stream then ends, unless the session's ``TRIGGER_SETTING`` names an interval at which to go on.
     After a failure Spark offers the last batch again under the same number, which a
-    :class:`KeyedTable` recognises; together they count every row exactly once.
+    :class:`KeyedTable` recognises; together they count every row exactly once. A batch's scratch
+    tables are dropped when it is written.
     """
     spark = stream.sparkSession
+
+    def write_and_release(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(spark):
+            write_batch(rows, batch)
+
     # No row is ever too late, so state only grows and belongs on disk. The session's own choices win.
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -34,7 +41,7 @@ def run_stream(
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     interval = spark.conf.get(TRIGGER_SETTING, None)
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_release)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     try:
         for name in unset:
@@ -46,6 +53,10 @@ def run_stream(
     query.awaitTermination()
 
 
+def runs_continuously(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(TRIGGER_SETTING, None))
+
+
 def stored_rows(table: KeyedTable, columns: str) -> DataFrame:
     """The table's ``columns``, given as a schema; no rows if no batch has arrived yet."""
     stored = table.read()

@@ -60,7 +60,7 @@ def stream_next_step_forecast(
 
     Scaler and models are loaded from ``model_dir`` and stay frozen. Without one, the first call fits them
     on all readings with ``settings`` and saves them in the output's ``model`` folder. A series that the
-    scaler has not seen gets no forecast.
+    scaler has not seen gets no forecast; it is listed in the table ``unfitted_series``.
     """
     folder, history = OutputFolder(spark, output_dir), read_series(spark, data_dir)
     saved = OutputFolder(spark, model_dir) if model_dir else folder.child("model")
@@ -71,12 +71,15 @@ def stream_next_step_forecast(
     window_size = frozen.data.settings.window_size
     tails = KeyedTable(folder.child("tails"), ["series_id"])
     forecasts = KeyedTable(folder.child("forecasts"), ["series_id", "column_name"])
+    unfitted = KeyedTable(folder.child("unfitted_series"), ["series_id"])
 
     def write_batch(readings: DataFrame, batch: int) -> None:
         tails.upsert(_updated_tails(tails, as_series(readings), window_size), batch)
         windows = frozen.data.windows_of(tails.last_changes())
         cells = predicted_cells(frozen.data, windows.withColumn("outputs", frozen.models.predict("features")))
         forecasts.upsert(cells.withColumn("last_row_id", F.col("last.row_id")).drop("last"), batch)
+        lengths = tails.last_changes().select("series_id", "n_rows")
+        unfitted.upsert(lengths.join(frozen.data.scaler.extremes, "series_id", "left_anti"), batch)
 
     run_stream(_readings(spark, data_dir, files_per_batch), folder, write_batch)
     return stored_rows(

@@ -29,7 +29,7 @@ def stream_readings_upsert(
     """Merge arriving readings into the table ``readings``, where a resent row replaces the earlier one."""
     folder, keys = OutputFolder(spark, output_dir), ["series_id", "ts"]
     settle = _counting_versions(keys, ["arrived_at", "row_id"])
-    table = KeyedTable(folder.child("readings"), keys, settle)
+    table = KeyedTable(folder.child("readings"), keys, settle, part=F.unix_date(F.col("ts").cast("date")))
     cleaned = as_series(stream_table(spark, data_dir, "readings", files_per_batch).drop("remark")).to_frame()
     versions = cleaned.withColumn("n_versions", F.lit(1))
     run_stream(versions, folder, lambda rows, batch: table.upsert(settle(rows), batch))
@@ -43,7 +43,7 @@ def stream_draw_ingest(
     """Load arriving draw files into the table ``draws``, latest save first, and bad ones into ``quarantine``."""
     folder = OutputFolder(spark, output_dir)
     settle = _counting_versions(DRAW_KEY, ["saved_at", "file_id"])
-    draws = KeyedTable(folder.child("draws"), DRAW_KEY, settle)
+    draws = KeyedTable(folder.child("draws"), DRAW_KEY, settle, part=F.unix_date("draw_date"))
     quarantine = KeyedTable(folder.child("quarantine"), ["file_id"])
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
@@ -66,7 +66,7 @@ def stream_page_draws(
     def settle(versions: DataFrame) -> DataFrame:
         return latest_versions(versions, keys, ["fetched_at", "fetch_id"])
 
-    table = KeyedTable(folder.child("draws"), keys, settle)
+    table = KeyedTable(folder.child("draws"), keys, settle, part=F.unix_date("page_date"))
 
     def write_batch(fetches: DataFrame, batch: int) -> None:
         attempts = pages.extract_draws(fetches, read_table(fetches.sparkSession, data_dir, "crawl_targets"))

@@ -3,6 +3,7 @@
 import json
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -19,7 +20,7 @@ def run_sql(statement: str, data_dir) -> pa.Table:
 
 
 def json_records(edition, name: str) -> list[dict]:
-    texts = (path.read_text("utf-8") for path in Path(edition.path(name)).glob("part-*"))
+    texts = (Path(unquote(urlparse(file).path)).read_text("utf-8") for file in edition.read(name).inputFiles())
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 

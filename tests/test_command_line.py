@@ -32,7 +32,7 @@ def test_a_csv_file_read_in_several_splits_keeps_its_order(spark, wave_csv):
     assert_same_rows(series.indexed.to_frame().select("row_index", "beat"), expected)
 
 
-def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path):
+def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path, answers_in_process):
     settings, output = tmp_path / "settings.json", tmp_path / "out"
     settings.write_text(json.dumps({"preprocessing": {"window_size": 5}, "model": {"max_iter": 40}}))
     options = ["--csv", wave_csv, "--index-column", "0", "--settings", str(settings), "--output", str(output)]
@@ -43,6 +43,23 @@ def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path):
     issues = edition.read("issues").select("check", "column_name")
     assert_same_rows(issues, [("non_numeric", "remark"), ("missing_values", "beat")])
 
+    options = ["--csv", wave_csv, "--model", str(output), "--confidence-level", "0.9", "--output", str(tmp_path / "next")]
+    assert main(["predict", *options]) == 0
+    predicted = OutputFolder(spark, tmp_path / "next").current().read("statuses")
+    assert_same_rows(predicted.select(forecasts.columns), forecasts)
+    assert all(row.margin_of_error == 1.645 * row.historical_rmse for row in predicted.collect())
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("other, message", [("b,a\n3,4\n", "headers differ"), ("a,b\n3,4,5\n", "record longer")])
+def test_files_that_do_not_fit_one_header_are_refused(spark, tmp_path, multi_line, other, message):
+    (tmp_path / "one.csv").write_text('a,b\n1,"2"\n7\n')
+    (tmp_path / "two.csv").write_text(other)
+    with pytest.raises(ValueError, match=message):
+        read_csv_series(spark, tmp_path, multi_line=multi_line)
+    alone = read_csv_series(spark, tmp_path / "one.csv", multi_line=multi_line)
+    assert_same_rows(alone.to_frame().select("a", "b"), [(1.0, 2.0), (7.0, None)])
+
 
 @pytest.mark.parametrize(
     "options, message", [(["--expected-columns", "6"], "should have 6 data columns"), (["--csv", "absent"], "No such")]

@@ -9,14 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lagwise.draws.markup import Layout, read_blocks
+from lagwise.draws.markup import Layout, game_blocks, read_blocks
 from lagwise.draws.records import WINNING_SLOTS
 from lagwise.plans import collect, draws, uploads
 from lagwise.sources.csv_file import read_csv_series
 from lagwise.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.odd_tables import START, read_rows, write_table
+from tests.odd_tables import START, read_rows, result_pages, write_table
 
 TITLED = "<div class=game-block><a class=game-title>T</a>"
 
@@ -118,6 +118,19 @@ def test_backfill_takes_a_start_date_and_reports_a_bad_one(spark, odd_tables, tm
     assert not list(Path(edition.path("draws_csv")).rglob("part-*"))
 
 
+def test_the_crawl_parses_only_the_pages_that_it_visits(spark, tmp_path, monkeypatch):
+    def guarded(page):
+        return game_blocks(F.when(F.col(page) == "unwanted", F.raise_error("parsed in vain")).otherwise(F.col(page)))
+
+    monkeypatch.setattr("lagwise.draws.pages.game_blocks", guarded)
+    day, page = date(2024, 6, 30), result_pages()[1][-1]
+    superseded, untargeted, too_old, too_new = (1, day), (2, day), (1, date(2023, 12, 31)), (1, date(2024, 7, 3))
+    fetched = [(*place, "unwanted") for place in (superseded, untargeted, too_old, too_new)] + [(1, day, page)]
+    write_table(tmp_path, "result_pages", [(n, START, *row[:2], "url", 200, row[2]) for n, row in enumerate(fetched)])
+    write_table(tmp_path, "crawl_targets", [(1, 1, "Pick 3", "30-06-2024", 2024)])
+    assert collect.crawl_backfill_run(spark, tmp_path).count() == 1
+
+
 def test_json_ingest(spark, any_tables, tmp_path):
     files = [(file, brute_force.draw_file(file["body"])) for file in read_rows(any_tables, "draw_files")]
     expected = [(file["file_id"], *read) for file, read in files]
@@ -159,6 +172,8 @@ def test_store_keeps_draws_whose_files_are_gone(spark, odd_tables, tmp_path):
     write_table(tmp_path, "draw_files", [(1, START, "a.json", body)])
     after = collect.draw_store_upsert(spark, tmp_path, tmp_path / "store").collect()
     assert_same_rows(after, [*before, ("New", date(2020, 1, 1), START, [], [], "inserted")])
+    rewritten = Path(OutputFolder(spark, tmp_path / "store").current().path("draws")).glob("_part=*")
+    assert [path.name for path in rewritten] == ["_part=2020"]
 
 
 def test_exported_csv_reads_back_under_each_games_header(spark, odd_tables, tmp_path):
@@ -168,17 +183,18 @@ def test_exported_csv_reads_back_under_each_games_header(spark, odd_tables, tmp_
 
 
 def test_the_loader_accepts_the_numeric_series(spark, odd_tables, tmp_path):
-    series = draws.draw_numeric_series(spark, odd_tables, tmp_path, file_per_game=True).collect()
+    series = draws.draw_numeric_series(spark, odd_tables, tmp_path).collect()
     loaded = uploads.csv_load_run(spark, OutputFolder(spark, tmp_path).current().path("series_csv"), from_folder=True)
     expected = [
         (row.row_index, str(row.draw_date), *(ball if ball is None else float(ball) for ball in row[3:9]))
         for row in series
     ]
     assert_same_rows(loaded.drop("file_id"), expected)
+    assert loaded.select("file_id").distinct().count() == len({row.game for row in series})
 
 
 def test_both_loaders_accept_games_that_share_files(spark, any_tables, tmp_path):
-    series = draws.draw_numeric_series(spark, any_tables, tmp_path)
+    series = draws.draw_numeric_series(spark, any_tables, tmp_path, file_per_game=False)
     folder = OutputFolder(spark, tmp_path).current().path("series_csv")
     slots = [series[name].cast("double") for name in WINNING_SLOTS]
     loaded = uploads.csv_load_run(spark, folder, from_folder=True).drop("file_id", "row_index")

@@ -54,9 +54,9 @@ def test_kendall_over_many_stripes(awkward, awkward_series):
     assert_same_rows(rank_correlation.kendall(awkward_series), [(*row[:4], row[5]) for row in expected])
 
 
-def test_estimated_rank_correlations(spark, odd_tables, both_paths):
-    expected = exact_rank_correlations(brute_force.series_frames(odd_tables))
-    assert_same_rows(explore.approx_rank_correlation(spark, odd_tables), expected, tolerance=0.02)
+def test_estimated_rank_correlations(spark, any_tables, both_paths):
+    expected = exact_rank_correlations(brute_force.series_frames(any_tables))
+    assert_same_rows(explore.approx_rank_correlation(spark, any_tables), expected, tolerance=0.02)
 
 
 def test_estimated_rank_correlations_with_heavy_ties(awkward, awkward_series):
@@ -122,9 +122,14 @@ def test_estimated_density_curves(spark, any_tables):
     assert_curves_agree(explore.approx_density_curves(spark, any_tables), explore.density_curves(spark, any_tables))
 
 
-def test_estimated_density_curves_of_a_long_spiky_series(awkward_series):
+def test_estimated_density_curves_of_a_long_spiky_series(awkward, awkward_series):
     estimated = density.density_curves(awkward_series, approximate=True)
     assert_curves_agree(estimated, density.density_curves(awkward_series))
+    for name, curve in estimated.toPandas().groupby("column_name"):
+        values = awkward[name].dropna().to_numpy()
+        width = values.std(ddof=1) * len(values) ** -0.2
+        exact = np.exp(-(np.subtract.outer(curve["x"].to_numpy(), values) ** 2) / (2 * width**2)).mean(axis=1)
+        np.testing.assert_allclose(curve["density"] * width * math.sqrt(2 * math.pi), exact, atol=0.01 * exact.max())
 
 
 def test_trimming_takes_further_passes_when_the_tails_are_too_long(spark, set_group_limit):

@@ -1,5 +1,6 @@
 """The model jobs: counts and baselines against pandas, and held-out accuracy against the baselines."""
 
+from datetime import datetime
 from itertools import product
 
 import numpy as np
@@ -8,11 +9,12 @@ import pytest
 from pytest import approx
 
 from lagwise import BoostSettings, Settings
+from lagwise.models import trees
 from lagwise.models.forecaster import Forecaster
 from lagwise.models.per_series import load_series_models
 from lagwise.models.pooled import ColumnModels
 from lagwise.operators.preprocess import Preprocessed
-from lagwise.operators.windows import feature_names
+from lagwise.operators.windows import feature_names, lagged_view
 from lagwise.plans import draw_forecast, forecast
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import READING_COLUMNS, read_series
@@ -20,6 +22,8 @@ from tests import brute_force
 from tests.compare import assert_same_rows, json_records
 from tests.odd_tables import read_rows, readings, write_table
 
+pytestmark = pytest.mark.usefixtures("answers_in_process")
+
 COLUMN = ["series_id", "column_name"]
 QUICK = Settings(boosting=BoostSettings(max_iter=3, max_depth=2))
 
@@ -167,6 +171,71 @@ def test_importances(spark, any_tables):
     assert result.loc["col_1", "importance"].idxmax() == "col_1_lag_1"
 
 
+def test_there_are_no_importances_without_training_targets(spark, odd_tables):
+    assert forecast.feature_importances(spark, odd_tables, Settings(window_size=500)).isEmpty()
+
+
+def test_forecast_from_models_saved_earlier(spark, tmp_path):
+    until, late = datetime(2024, 4, 10), datetime(2025, 1, 1)
+    rows = [(*row[:3], late, *row[4:]) if row[1] == 2**33 + 7 else row for row in readings()]
+    write_table(tmp_path, "readings", rows)
+    write_table(tmp_path / "early", "readings", [row for row in rows if row[3] < until])
+    first = forecast.saved_model_forecast_run(spark, tmp_path, tmp_path / "out", trained_until=str(until))
+    result, early = indexed(first, COLUMN), brute_force.series_frames(tmp_path / "early")
+    expected = holdout_baselines(target_cells(tmp_path / "early"))
+    models = ColumnModels.load(OutputFolder(spark, tmp_path / "out" / "model").current()).models
+    for key, frame in brute_force.series_frames(tmp_path).items():
+        low, high = (early.get(key, frame[:0]).agg(name) for name in ("min", "max"))
+        span, own = (high - low).replace(0, 1), result.loc[key]
+        assert list(own["status"]) == ["too_short" if len(frame) < 15 else "ok" if v == v else "unfitted" for v in low]
+        np.testing.assert_allclose(own[["data_min", "data_max", "row_index"]].T, [low, high, [len(frame) + 1] * 6])
+        window = ((frame - low) / span).to_numpy()[-15:].reshape(-1, 1)
+        scaled = [trees.predict(model, window)[0] if ok else np.nan for model, ok in zip(models, own["status"] == "ok")]
+        np.testing.assert_allclose(own[["scaled_prediction", "prediction"]].T, [scaled, scaled * span + low])
+    assert set(result["status"]) == {"ok", "unfitted", "too_short"} and (result["confidence_level"] == 0.9).all()
+    assert result["n_test"].equals(expected["n_test"].reindex(result.index, fill_value=0))
+    assert pooled(result["historical_rmse"], expected) < pooled(expected["baseline_rmse"], expected)
+    np.testing.assert_allclose(result["upper_bound"], result["prediction"] + 1.645 * result["historical_rmse"])
+
+    again = forecast.saved_model_forecast_run(spark, tmp_path, tmp_path / "out", confidence_level=0.95)
+    assert_same_rows(again.select(*COLUMN, "prediction"), first.select(*COLUMN, "prediction"))
+    reports = json_records(OutputFolder(spark, tmp_path / "out").current(), "prediction_reports")
+    assert sorted(report["series_id"] for report in reports) == sorted({key for key, _ in result.query("status == 'ok'").index})
+    assert {entry.get("confidence_level") for report in reports for entry in report["predictions"].values()} == {0.95, None}
+    with pytest.raises(FileNotFoundError):
+        forecast.saved_model_forecast_run(spark, tmp_path, model_dir=tmp_path / "absent")
+
+
+def test_direct_and_recursive_horizons(spark, any_tables):
+    result = indexed(forecast.direct_horizon_forecast(spark, any_tables), ["horizon", *COLUMN])
+    trained = ColumnModels.train_horizons(Preprocessed.fit(read_series(spark, any_tables)), (1, 3, 7))
+    columns, frames = columns_with_values(any_tables, 15), brute_force.series_frames(any_tables)
+    assert list(result.index) == sorted((horizon, *key) for horizon in trained for key in columns)
+    fit_errors = {(horizon, name): [] for horizon in trained for name in READING_COLUMNS}
+    for horizon, key in product(trained, {key for key, _ in columns}):
+        frame, scaled = frames[key], brute_force.scaled(frames[key])
+        known = windows = lagged_view(np.ascontiguousarray(scaled), 15).T
+        for _ in range(horizon):
+            known = np.vstack([known, *(trees.predict(model, known[-90:]) for model in trained[1].models)])
+        is_test = np.arange(14 + horizon, len(frame)) >= 15 + int(0.9 * (len(frame) - 15))
+        for index, name in ((index, name) for index, name in enumerate(frame) if (key, name) in columns):
+            values, outputs = frame[name], [trees.predict(trained[horizon].models[index], windows), known[index - 6]]
+            direct, recursive = np.multiply(outputs, values.max() - values.min() or 1) + values.min()
+            targets = values[14 + horizon :]
+            guesses = direct[: len(targets)], recursive[: len(targets)], targets[~is_test].mean()
+            errors = [((targets - guess)[is_test] ** 2).mean() ** 0.5 for guess in guesses]
+            expected = [len(frame) + horizon, direct[-1], recursive[-1], targets[is_test].count(), *errors]
+            np.testing.assert_allclose(result.loc[horizon, key, name], expected, atol=1e-8)
+            fit_errors[horizon, name] += list((scaled[name][14 + horizon :] - outputs[0][: len(targets)])[~is_test].dropna())
+    for (horizon, name), errors in fit_errors.items():
+        model = trained[horizon].models[READING_COLUMNS.index(name)]
+        assert (model["n_samples"], model["train_rmse"]) == approx((len(errors), np.mean(np.square(errors)) ** 0.5))
+    spans = pd.Series({key: values.max() - values.min() or 1 for key, values in columns.items()})
+    for horizon in trained:
+        own = result.loc[horizon].assign(span=spans)
+        assert pooled(own["direct_rmse"], own) < pooled(own["baseline_rmse"], own)
+
+
 def test_reloaded_models_score_as_before_saving(spark, any_tables):
     scored = forecast.saved_model_scoring(spark, any_tables)
     data = Preprocessed.fit(read_series(spark, any_tables))

@@ -1,13 +1,16 @@
 """What the jobs write beside the result that they return, and what a second run makes of it."""
 
-from datetime import datetime
+from bisect import bisect
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from lagwise.operators.exploration import cached_blocks, column_analyses
 from lagwise.operators.validation import ValidationError
 from lagwise.operators.windows import lag_windows
 from lagwise.plans import assess, explore, prepare, quality
+from lagwise.settings import ExploreSettings
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import read_series
@@ -16,7 +19,13 @@ from tests.compare import assert_same_rows, json_records, run_sql
 from tests.odd_tables import START, holdout_pairs, readings, write_table
 
 
-def test_the_exploration_writes_what_the_single_analyses_return(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_the_exploration_writes_what_the_single_analyses_return(
+    spark, odd_tables, tmp_path, set_group_limit, monkeypatch, split
+):
+    if split:
+        set_group_limit(40)
+        monkeypatch.setattr("lagwise.operators.groups.MAX_BROADCAST_VALUES", 0)
     explore.eda_report_run(spark, odd_tables, tmp_path)
     edition = OutputFolder(spark, tmp_path).current()
     same_as = {
@@ -53,14 +62,67 @@ def test_strict_validation_of_series_names_the_issues(spark, odd_tables):
         quality.series_validation_report(spark, odd_tables, strict=True)
 
 
-def test_summaries_go_on_after_the_last_merged_quarter(spark, odd_tables, tmp_path):
-    cut = datetime(2024, 4, 1)
-    write_table(tmp_path, "readings", [row for row in readings() if row[3] < cut], part=0)
-    quality.incremental_summary_merge(spark, tmp_path, tmp_path / "out")
-    write_table(tmp_path, "readings", [row for row in readings() if row[3] >= cut], part=1)
-    for _ in range(2):
-        merged = quality.incremental_summary_merge(spark, tmp_path, tmp_path / "out", batches_per_commit=1)
-        assert_same_rows(merged, run_sql(sql_specs()["incremental_summary_merge"], odd_tables))
+def test_exploration_options_reach_the_analyses(spark, odd_tables, tmp_path):
+    explore.eda_report_run(spark, odd_tables, tmp_path, ExploreSettings("spearman", 0.9, max_lag=3, rolling_rows=2))
+    edition = OutputFolder(spark, tmp_path).current()
+    ranked = run_sql(sql_specs()["spearman_matrix"], odd_tables)
+    assert_same_rows(edition.read("spearman_matrix"), ranked)
+    assert edition.read("strong_correlations").dropna().count() == sum(ranked.to_pandas()["rho"].abs().round(9) >= 0.9)
+    assert edition.read("autocorrelation").agg({"lag": "max"}).first()[0] == 3
+    assert edition.read("rolling_statistics").dropna().agg({"row_index": "min"}).first()[0] == 1
+
+
+def test_the_analyses_do_not_shuffle_the_cached_rows_again(spark, odd_tables):
+    def row_shuffles(plan) -> int:
+        children = [plan.children().apply(number) for number in range(plan.children().size())]
+        is_reduced = children and "Aggregate" in children[0].nodeName()
+        return sum(map(row_shuffles, children)) + (plan.nodeName() == "Exchange" and not is_reduced)
+
+    with cached_blocks(read_series(spark, odd_tables), ExploreSettings()) as blocked:
+        for name, analysis in column_analyses(blocked, ExploreSettings()).items():
+            plan = analysis._jdf.queryExecution().executedPlan()
+            assert row_shuffles(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan) == 0, name
+
+
+def deliveries() -> list[list[tuple]]:
+    """Cut inside two quarters. The last delivery also brings a few rows of the first quarter."""
+    cuts = [datetime(2024, 3, 20), datetime(2024, 5, 1)]
+    numbers = [2 if row[0] % 50 == 0 else bisect(cuts, row[3]) for row in readings()]
+    return [[row for row, own in zip(readings(), numbers) if own == number] for number in range(3)]
+
+
+def test_summaries_equal_a_rebuild_after_every_delivery(spark, tmp_path):
+    for part, rows in enumerate([*deliveries(), []]):
+        write_table(tmp_path, "readings", rows, part)
+        before = OutputFolder(spark, tmp_path / "out").latest()
+        merged = quality.incremental_summary_merge(spark, tmp_path, tmp_path / "out", batches_per_commit=2)
+        assert_same_rows(merged, run_sql(sql_specs()["incremental_summary_merge"], tmp_path))
+    assert OutputFolder(spark, tmp_path / "out").current().number == before.number
+    figures = ["series_id", "column_name", "n", "mean", "min_value", "max_value"]
+    whole = run_sql(sql_specs()["summary_statistics"], tmp_path)
+    assert_same_rows(before.read("summaries").select(figures), whole.select(figures))
+
+
+def test_windows_equal_a_rebuild_after_every_delivery(spark, tmp_path):
+    table, columns = KeyedTable(OutputFolder(spark, tmp_path / "out"), ["row_id"]), ["row_id", "features", "targets"]
+    for part, rows in enumerate(deliveries()):
+        write_table(tmp_path, "readings", rows, part)
+        prepare.incremental_window_refresh(spark, tmp_path, tmp_path / "out")
+        assert_same_rows(table.read().select(columns), lag_windows(read_series(spark, tmp_path)).select(columns))
+
+
+def test_repair_of_a_planted_series(spark, tmp_path):
+    hours = [*range(30), 30, 33, 34, 36.5, 100, 101, 102]
+    values = [*[1.0, 2.0] * 5, 1e6, *[2.0, 1.0] * 9, 2.0, 9.0, 3.0, 6.0, None, 13.0, None, 5.0, None]
+    rows = [(n, 1, START + timedelta(hours=h), START, v, *[None] * 6) for n, (h, v) in enumerate(zip(hours, values))]
+    write_table(tmp_path, "readings", rows)
+    repaired = prepare.series_repair_run(spark, tmp_path, tmp_path / "out").orderBy("ts").toPandas()
+    assert list((repaired["ts"] - START) / timedelta(hours=1)) == [*range(36), 36.5, 100, 101, 102]
+    assert list(repaired["segment_no"]) == [1] * 37 + [2] * 3
+    assert list(repaired["col_1"][30:].fillna(-1)) == pytest.approx([3, 4, 5, 6, 8, 10, 13, -1, 5, -1])
+    assert list(repaired.loc[10, ["col_1", "n_outliers", "n_filled"]]) == [2, 1, 1]
+    quarantine = OutputFolder(spark, tmp_path / "out").current().read("quarantine")
+    assert_same_rows(quarantine.select("row_id", "reason", "value"), [(10, "outlier", 1e6), (30, "superseded", None)])
 
 
 def test_refreshed_windows_equal_a_rebuild_and_a_second_merge_changes_nothing(spark, odd_tables, tmp_path):

@@ -54,6 +54,32 @@ def test_upserts_replace_rows_across_snapshots_and_skip_repeated_batches(spark,
     assert reopened.history().count() == 8
 
 
+def written_parts(edition, name: str) -> list[str]:
+    return sorted(path.name for path in Path(edition.path(name)).glob("_part=*"))
+
+
+def test_compaction_writes_only_the_parts_with_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lagwise.sources.keyed_table.CHANGES_PER_SNAPSHOT", 2)
+    table = KeyedTable(OutputFolder(spark, tmp_path), ["id"], part=F.expr("id div 10"))
+    for batch, ids in enumerate([(0, 50), (50, 60), (12, 13), (60, 61)]):
+        table.upsert(spark.range(*ids).withColumn("batch", F.lit(batch)), batch)
+    assert written_parts(table.folder.current(), "snapshot") == ["_part=1", "_part=6"]
+    assert_same_rows(table.read(), [(n, {12: 2, 60: 3}.get(n, n // 50)) for n in range(61)])
+
+
+@pytest.mark.parametrize("form", ["parquet", "json"])
+def test_replacing_records_writes_only_the_parts_that_change(spark, tmp_path, form):
+    folder, part = OutputFolder(spark, tmp_path), F.expr("id div 10")
+    numbers = spark.range(41).withColumn("value", F.col("id"))
+    with folder.publish() as draft:
+        draft.replace_records("numbers", numbers, ["id"], part=part, form=form)
+    changed = numbers.where("id between 10 and 39").replace(25, -1, ["value"])
+    with folder.publish() as draft:
+        draft.replace_records("numbers", changed, ["id"], spark.range(10, 41), part, form)
+    assert written_parts(draft, "numbers") == ["_part=2"]
+    assert_same_rows(folder.current().read("numbers"), [(n, -1 if n == 25 else n) for n in range(40)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(storage.shared_folder(spark).removeprefix("file:") in file for file in files)

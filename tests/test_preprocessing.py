@@ -94,5 +94,5 @@ def test_value_columns_default_to_the_numeric_ones(spark):
 
 def test_bands_can_have_any_level(spark):
     cells = spark.createDataFrame([(10.0,)], "prediction double")
-    banded = bands.with_band(cells, F.lit(2.0), bands.exact_z_score(0.99)).first()
+    banded = bands.with_band(cells, F.lit(2.0), bands.score_of_level(0.99)).first()
     assert (banded.lower_bound, banded.upper_bound) == pytest.approx((4.848, 15.152), abs=1e-3)

@@ -14,9 +14,9 @@ SIZE_AWARE = """
     detrended_series draw_slot_autocorrelation duplicate_rows empirical_forecast_bands event_hourly_windows
     forecast_band_coverage forward_fill horizon_windows incremental_window_refresh iterative_outlier_trim
     lag_feature_correlations linear_interpolation minmax_scale mixed_table_profile preprocess_run residual_histograms
-    rolling_bands saved_scaler_on_new_rows seasonal_profiles series_gap_check series_row_index significant_lags
-    spearman_matrix split_plan_by_config stationarity_test stream_outlier_alerts stuck_stretches summary_statistics
-    train_test_drift value_histograms""".split()
+    rolling_bands saved_scaler_on_new_rows seasonal_profiles series_gap_check series_repair_run series_row_index
+    significant_lags spearman_matrix split_plan_by_config stationarity_test stream_outlier_alerts stuck_stretches
+    summary_statistics train_test_drift value_histograms""".split()
 
 
 def check(spark, name, data_dir):

@@ -11,6 +11,7 @@ from lagwise import BoostSettings, Settings
 from lagwise.cli import jobs
 from lagwise.models.forecaster import Forecaster
 from lagwise.plans import forecast
+from lagwise.sources import storage
 from lagwise.sources.keyed_table import KeyedTable
 from lagwise.sources.outputs import OutputFolder
 from lagwise.sources.tables import read_series
@@ -69,6 +70,28 @@ def test_alerts_carry_history_across_batches(interrupted, odd_tables):
     assert_same_rows(alerts, run_sql(sql_specs()["stream_outlier_alerts"], odd_tables))
 
 
+def test_pending_files_give_the_same_alerts_in_any_order(spark, odd_tables, tmp_path):
+    rows = all_tables()["readings"]
+    for part in range(2):
+        write_table(tmp_path, "readings", rows[part::2], part)
+    alerts = jobs()["stream_outlier_alerts"](spark, tmp_path, tmp_path / "out", files_per_batch=1)
+    assert_same_rows(alerts, run_sql(sql_specs()["stream_outlier_alerts"], odd_tables))
+
+    series, moment = 2**33 + 10, min(row[3] for row in rows)
+    overtaken, timely = (1, series, moment, moment), (2, series, moment, max(row[3] for row in rows).replace(year=2030))
+    write_table(tmp_path, "readings", [overtaken, timely], part=2)
+    jobs()["stream_outlier_alerts"](spark, tmp_path, tmp_path / "out")
+    table = KeyedTable(OutputFolder(spark, tmp_path / "out" / "alerts"), ["row_id", "column_name"])
+    assert_same_rows(table.history("out_of_order").select("row_id"), [(1,)])
+
+
+def test_a_stream_drops_the_scratch_tables_of_each_batch(spark, odd_tables, tmp_path):
+    before = storage.list_names(spark, f"{storage.shared_folder(spark)}/lagwise")
+    stored = upserts.stream_draw_ingest(spark, odd_tables, tmp_path, files_per_batch=1)
+    assert storage.list_names(spark, f"{storage.shared_folder(spark)}/lagwise") == before
+    assert_same_rows(stored, latest_draw_files(odd_tables))
+
+
 def test_a_continuous_stream_takes_files_as_they_land(spark, odd_tables, tmp_path):
     rows, landing = all_tables()["readings"], tmp_path / "readings.parquet"
     write_table(tmp_path, "readings", rows[:200], part=0)
@@ -141,8 +164,13 @@ def test_streamed_forecasts_equal_the_frozen_models_batch_forecasts(spark, inter
     streamed = interrupted(scoring.stream_next_step_forecast, "readings", model_dir=tmp_path / "model")
     assert_same_rows(streamed, batch_forecasts(spark, tmp_path / "model", odd_tables))
 
+    write_table(tmp_path, "readings", [(row[0] % 1000, 5, *row[2:]) for row in all_tables()["readings"][:20]], part=3)
+    scoring.stream_next_step_forecast(spark, str(tmp_path), tmp_path / "out", model_dir=tmp_path / "model")
+    unfitted = KeyedTable(OutputFolder(spark, tmp_path / "out" / "unfitted_series"), ["series_id"])
+    assert_same_rows(unfitted.read(), [(5, 20)])
+
 
-def test_forecast_stream_trains_its_own_models_once(spark, any_tables, tmp_path):
+def test_forecast_stream_trains_its_own_models_once(spark, any_tables, tmp_path, answers_in_process):
     for _ in range(2):
         streamed = scoring.stream_next_step_forecast(spark, any_tables, tmp_path)
     assert OutputFolder(spark, tmp_path / "model").current().number == 1
