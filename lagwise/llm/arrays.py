@@ -90,6 +90,17 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, data])
 
 
+def deflate(column: pa.Array) -> pa.Array:
+    """Each row compressed with Zstandard, which shrinks text far more than the shuffle's own codec does."""
+    codec = pa.Codec("zstd", 1)
+    return pa.array([codec.compress(row, asbytes=True) for row in column.to_pylist()], pa.large_binary())
+
+
+def inflate(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """The ``size`` bytes of all the rows that :func:`deflate` made, one row after another."""
+    return np.frombuffer(pa.Codec("zstd").decompress(unpack(column)[0], size), np.uint8)
+
+
 def arrow_schema(frame: DataFrame, columns: str) -> pa.Schema:
     """The Arrow form in which the session of ``frame`` expects the given columns."""
     large = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"

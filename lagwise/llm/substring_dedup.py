@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lagwise.llm import bwt
-from lagwise.llm.arrays import balanced_cuts, offsets_of, pack, run_offsets, scale_down, unpack
+from lagwise.llm.arrays import balanced_cuts, deflate, inflate, offsets_of, pack, run_offsets, scale_down, unpack
 from lagwise.llm.census import BLOCK_BYTES, Blocks, Counts
 from lagwise.llm.pieces import MAX_WINDOWS, MIN_WINDOW, Pieces
 from lagwise.llm.task_files import TaskFolder
@@ -36,7 +36,8 @@ _COLLECTION_PIECES = 2048
 # The piece that starts ``at`` a place in its block loses the ``windows`` in this bit set, and those that
 # the piece at ``like`` loses.
 _MARK = np.dtype([("at", "<u4"), ("like", "<u4"), ("windows", "<u4")])
-_SENT = "bucket long, sender long, strings binary, counts binary, keys binary, doc_ids binary, starts binary, marks binary"
+_SENT = """
+    bucket long, sender long, strings binary, counts binary, keys binary, doc_ids binary, starts binary, marks binary"""
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -84,7 +85,7 @@ def _send_pieces(block: pa.Table, pieces: Pieces, counts: Counts, n_buckets: int
     return [
         buckets[runs[:-1]],
         pa.repeat(block["block"][0], len(runs) - 1),
-        pack(strings, offsets[bounds]),
+        deflate(pack(strings, offsets[bounds])),
         *(pack(values[is_first].astype(dtype), bounds) for values, dtype in fields),
         pack(marks[~is_first], runs - bounds),
     ]
@@ -93,8 +94,8 @@ def _send_pieces(block: pa.Table, pieces: Pieces, counts: Counts, n_buckets: int
 def _mark_repeats(received: pa.Table, window: int, folder: TaskFolder) -> list:
     """Answer each block with marks on the windows that a document with a smaller id holds too."""
     counts, bounds = unpack(received["counts"])
-    doc_ids = unpack(received["doc_ids"], np.int64)[0]
-    encoded = pack(unpack(received["strings"])[0], offsets_of(counts + (window - 1))).dictionary_encode()
+    doc_ids, offsets = unpack(received["doc_ids"], np.int64)[0], offsets_of(counts + (window - 1))
+    encoded = pack(inflate(received["strings"], offsets[-1]), offsets).dictionary_encode()
     numbers = encoded.indices.to_numpy()
     keys, owners = np.zeros(len(encoded.dictionary), np.uint16), np.full(len(encoded.dictionary), doc_ids.max())
     keys[numbers] = unpack(received["keys"], np.uint16)[0]
