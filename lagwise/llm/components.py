@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagwise.llm.corpus import broadcast_if_small
 from lagwise.sources.storage import materialize
 
 
@@ -32,9 +33,13 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each node's larger neighbours to the least of its neighbourhood."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    """Move each node's larger neighbours to the least of its neighbourhood.
+
+    The minima are stored, because adaptive execution splits no join that reads straight from an aggregate.
+    """
+    least = materialize(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
+    moved = links.join(broadcast_if_small(least, 64), "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
