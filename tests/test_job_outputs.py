@@ -112,7 +112,7 @@ def test_windows_equal_a_rebuild_after_every_delivery(spark, tmp_path):
 
 
 def test_repair_of_a_planted_series(spark, tmp_path):
-    hours = [*range(30), 30, 33, 34, 36.5, 100, 101, 102]
+    hours = [*range(31), 30, 33, 34, 36.5, 100, 101, 102]
     values = [*[1.0, 2.0] * 5, 1e6, *[2.0, 1.0] * 9, 2.0, 9.0, 3.0, 6.0, None, 13.0, None, 5.0, None]
     rows = [(n, 1, START + timedelta(hours=h), START, v, *[None] * 6) for n, (h, v) in enumerate(zip(hours, values))]
     write_table(tmp_path, "readings", rows)
