@@ -147,7 +147,8 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataF
 
 
 def _tile(pairs: DataFrame, tiling: Tiling) -> DataFrame:
-    columns = "doc_id long, item_id long, coverage double, tiles array<struct<item_start:int,doc_start:long,length:int>>"
+    tile_type = "struct<item_start: int, doc_start: long, length: int>"
+    columns = f"doc_id long, item_id long, coverage double, tiles array<{tile_type}>"
     schema = arrow_schema(pairs, columns)
 
     def leaks(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -32,7 +32,8 @@ from lagwise.sources.storage import materialize
 
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
-_PROBES = "doc_id long, n_shingles long, oddness double, text string, probes array<struct<group:long,signatures:binary>>"
+_PROBES = """
+    doc_id long, n_shingles long, oddness double, text string, probes array<struct<group: long, signatures: binary>>"""
 
 
 def similarity_classes(
@@ -65,14 +66,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _choose_probes(block: pa.Table, signatures: Signatures, counts: Counts) -> list:
-    """Each row with the signatures that it joins on, by group. Only a row with any keeps its text."""
+    """Each row with the signatures that it joins on, by group. Only a row with any keeps its text.
+
+    ``oddness`` is the mean rarity of all its signatures.
+    """
     chosen = signatures.rarest_shared(counts.total)
     chosen = chosen[np.lexsort((counts.origin[chosen], signatures.rows[chosen]))]
     rows, groups = signatures.rows[chosen], counts.origin[chosen]
     heads = np.flatnonzero(run_heads(rows) | run_heads(groups))
     packed = pack(signatures.keys[chosen].astype(np.uint32), np.append(heads, len(chosen)))
     bounds = np.searchsorted(rows[heads], np.arange(len(block) + 1)).astype(np.int32)
-    probes = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([groups[heads], packed], ["group", "signatures"]))
+    entries = pa.StructArray.from_arrays([groups[heads], packed], ["group", "signatures"])
+    probes = pa.ListArray.from_arrays(bounds, entries)
     n_signatures = np.maximum(np.bincount(signatures.rows, minlength=len(block)), 1)
     oddness = np.bincount(signatures.rows, 1 / counts.total, len(block)) / n_signatures
     return [block["doc_id"], signatures.sizes, oddness, pc.if_else(np.diff(bounds) > 0, block["text"], None), probes]

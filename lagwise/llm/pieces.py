@@ -6,7 +6,7 @@ bytes alone. Neighbouring windows mostly have the same one, and a run of them ma
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +73,7 @@ class Pieces:
         source = np.repeat(np.arange(len(parts)), parts)
         skipped = ranges(np.zeros_like(parts), parts) * most[source]
         counts = np.minimum(self.counts[source] - skipped, most[source])
-        return Pieces(self.data, self.window, self.starts[source] + skipped, counts, self.keys[source], self.rows[source])
+        return replace(self.take(source), starts=self.starts[source] + skipped, counts=counts)
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:

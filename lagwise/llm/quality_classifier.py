@@ -48,7 +48,8 @@ class QualityModel:
         Spark cuts those into chains of up to ``CHAIN_LINES`` lines, and the driver fits on at most
         ``max_chains`` of them. Without any labels, every text scores 0.5.
         """
-        listed = map_texts(labelled_sample(docs, labels, label, max_rows), _chains, "chains array<binary>", _BATCH_BYTES)
+        labelled = labelled_sample(docs, labels, label, max_rows)
+        listed = map_texts(labelled, _chains, "chains array<binary>", _BATCH_BYTES)
         chains = listed.select("doc_id", "label", F.posexplode("chains").alias("number", "features"))
         sample = chains.orderBy(F.xxhash64("doc_id", "number")).limit(max_chains).toArrow()
         values, offsets = unpack(sample["features"], np.float32)
@@ -87,7 +88,8 @@ class QualityModel:
         good = Chains(lines.offsets).posterior(lines.features @ self.weights, self.transitions).good
         heads = lines.offsets[:-1]
         scores = np.add.reduceat(good * lines.lengths, heads) / np.add.reduceat(lines.lengths, heads)
-        return [np.clip(scores, 0, 1), pa.ListArray.from_arrays(lines.offsets.astype(np.int32), good.astype(np.float32))]
+        by_line = pa.ListArray.from_arrays(lines.offsets.astype(np.int32), good.astype(np.float32))
+        return [np.clip(scores, 0, 1), by_line]
 
 
 def _chains(batch: pa.Array) -> list:

@@ -78,7 +78,8 @@ def test_odd_rows_and_missing_labels(spark, training_tables, kind):
     model = kind.fit(docs.unionByName(odd), labels)
     scored = model.score(odd).collect()
     assert in_order(row.doc_id for row in scored) == in_order(doc_id for doc_id, _ in odd_rows())
-    assert all(0 <= row.score <= 1 for row in scored) and len({row.score for row in scored if row.doc_id in (0, 1)}) == 1
+    assert all(0 <= row.score <= 1 for row in scored)
+    assert len({row.score for row in scored if row.doc_id in (0, 1)}) == 1
     assert model.score(docs.limit(0)).count() == 0
     assert scores_of(kind.fit(docs.limit(0), labels), spark, ["a", None]) == [0.5, 0.5]
     assert scores_of(kind.fit(docs, labels.where("quality = 0 and toxic = 0")), spark, ["a"])[0] < 0.5
@@ -86,7 +87,8 @@ def test_odd_rows_and_missing_labels(spark, training_tables, kind):
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     docs = table(spark, [*enumerate("abcdef"), (0, "z")])
-    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (9, 0)], "doc_id int, y int")
+    given = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (9, 0)]
+    labels = spark.createDataFrame(given, "doc_id int, y int")
     assert as_tuples(labelled_sample(docs, labels, "y", 10)) == [(0, 1, "a"), (4, 0, "e")]
     assert labelled_sample(docs, labels, "y", 1).count() == 1
 

@@ -66,7 +66,8 @@ def test_reordered_and_reformatted_items_are_caught_and_quotes_are_not(spark):
     expected = [(n, True, 2, 8, share) for n, share in enumerate([1.0, 1.0, 1.0, 0.5])]
     expected += [(n, False, 0, None, None) for n in (4, 5, 6)]
     assert as_tuples(contamination(table(spark, docs), benchmark)) == expected
-    assert as_tuples(decontaminate(table(spark, docs), benchmark), "doc_id", "seeds") == [(n, "extra") for n in (4, 5, 6)]
+    kept = decontaminate(table(spark, docs), benchmark)
+    assert as_tuples(kept, "doc_id", "seeds") == [(n, "extra") for n in (4, 5, 6)]
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -89,4 +90,5 @@ def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, small_tables
     items = [plain(row.text) for row in read_table(spark, small_tables, "benchmark").collect()]
     expected = [(doc_id, any(map(plain(text).__contains__, items))) for doc_id, text in small_documents]
     assert any(flag for _, flag in expected)
-    assert as_tuples(queries.benchmark_contamination(spark, small_tables), "doc_id", "contaminated") == in_order(expected)
+    flagged = queries.benchmark_contamination(spark, small_tables)
+    assert as_tuples(flagged, "doc_id", "contaminated") == in_order(expected)

@@ -5,7 +5,16 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lagwise.llm import queries
-from lagwise.llm.quality_rules import Rule, Step, apply_cascade, default_rules, judge, measure, order_rules, plan_cascade
+from lagwise.llm.quality_rules import (
+    Rule,
+    Step,
+    apply_cascade,
+    default_rules,
+    judge,
+    measure,
+    order_rules,
+    plan_cascade,
+)
 from lagwise.sources.tables import read_table
 from tests.llm.made_up import as_tuples, in_order, odd_rows, prose, table, words
 

@@ -16,7 +16,7 @@ from lagwise.llm.token_counts import count_tokens
 from lagwise.llm.token_store import TokenStore
 from tests.llm.made_up import as_tuples, in_order, odd_rows, prose, table
 
-FRAGMENTS = [*"ab Z9.,!'\n\t\r", "  ", "'s", "é", "\u0301", "Σ", "\u00a0", "\u2003", "\x1c", "漢", "\u1100", "🙂", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9.,!'\n\t\réΣ漢🙂́  \x1cᄀ", "  ", "'s", "<|endoftext|>"]
 
 
 def library_ids(tokenizer: TokenizerFile, texts) -> list[list[int]]:
