@@ -123,7 +123,7 @@ def fairness(draws: DataFrame, ball_range: tuple[int, int] | None = None) -> Dat
     marked = draws.select("game", *named(_balls=balls, _size=F.size(numbers), _stale=is_stale))
     sound = marked.where(~F.col("_stale") & (F.size("_balls") == F.col("_size")) & (F.col("_size") > 0))
     regular = sound.withColumn("_usual", F.mode("_size", deterministic=True).over(game)).where("_size = _usual")
-    counts = regular.select("game", "_size", F.explode("_balls").alias("_ball")).groupBy("game", "_size", "_ball").count()
+    counts = regular.withColumn("_ball", F.explode("_balls")).groupBy("game", "_size", "_ball").count()
 
     lowest, highest = map(F.lit, ball_range or (F.least(F.min("_ball"), F.lit(1)), F.max("_ball")))
     n_balls, n_numbers = F.sum("count"), (highest - lowest + 1).cast("bigint")
@@ -133,7 +133,8 @@ def fairness(draws: DataFrame, ball_range: tuple[int, int] | None = None) -> Dat
     variance = 2 / (9 * freedom)
     z_score = (F.cbrt(chi_square / freedom) - 1 + variance) / F.sqrt(variance)
     sizes = named(n_balls=n_balls, n_numbers=n_numbers, n_never_drawn=n_numbers - F.count("*"))
-    return counts.groupBy("game").agg(*sizes, *named(chi_square=chi_square, z_score=z_score, looks_fair=z_score <= Z_90))
+    verdict = named(chi_square=chi_square, z_score=z_score, looks_fair=z_score <= Z_90)
+    return counts.groupBy("game").agg(*sizes, *verdict)
 
 
 def slot_autocorrelation(draws: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def _variance_inflation(curve: Column) -> Column:
     """Bartlett's factor for short memory: from the lags before the autocorrelation first falls to its mean."""
     heights = F.zip_with(curve, F.array_repeat(_average(curve), F.size(curve)), lambda acf, mean: acf - mean)
     n_above = F.array_position(F.array_append(F.transform(heights, lambda height: height > 0), False), False) - 1
-    return F.aggregate(F.slice(heights, 1, n_above.cast("int")), F.lit(1.0), lambda total, height: total + 2 * height**2)
+    first_heights = F.slice(heights, 1, n_above.cast("int"))
+    return F.aggregate(first_heights, F.lit(1.0), lambda total, height: total + 2 * height**2)
 
 
 def _centred_blocks(series: SeriesFrame, lookback: int, least_range: float = 0.0) -> DataFrame:

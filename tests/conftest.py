@@ -42,7 +42,7 @@ def both_paths(request, set_group_limit):
 
 @pytest.fixture
 def answers_in_process(monkeypatch):
-    """Answer the learner here instead of in hundreds of Spark jobs. The boosting tests show that the models are equal."""
+    """Answer the learner here and not in hundreds of Spark jobs. The boosting tests show that no bit changes."""
 
     def learn(own: list, settings) -> Learner:
         if own:

@@ -43,8 +43,8 @@ def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path, answe
     issues = edition.read("issues").select("check", "column_name")
     assert_same_rows(issues, [("non_numeric", "remark"), ("missing_values", "beat")])
 
-    options = ["--csv", wave_csv, "--model", str(output), "--confidence-level", "0.9", "--output", str(tmp_path / "next")]
-    assert main(["predict", *options]) == 0
+    options = ["--csv", wave_csv, "--model", str(output), "--confidence-level", "0.9"]
+    assert main(["predict", *options, "--output", str(tmp_path / "next")]) == 0
     predicted = OutputFolder(spark, tmp_path / "next").current().read("statuses")
     assert_same_rows(predicted.select(forecasts.columns), forecasts)
     assert all(row.margin_of_error == 1.645 * row.historical_rmse for row in predicted.collect())

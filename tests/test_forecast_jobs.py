@@ -200,8 +200,10 @@ def test_forecast_from_models_saved_earlier(spark, tmp_path):
     again = forecast.saved_model_forecast_run(spark, tmp_path, tmp_path / "out", confidence_level=0.95)
     assert_same_rows(again.select(*COLUMN, "prediction"), first.select(*COLUMN, "prediction"))
     reports = json_records(OutputFolder(spark, tmp_path / "out").current(), "prediction_reports")
-    assert sorted(report["series_id"] for report in reports) == sorted({key for key, _ in result.query("status == 'ok'").index})
-    assert {entry.get("confidence_level") for report in reports for entry in report["predictions"].values()} == {0.95, None}
+    forecast_keys = {key for key, _ in result.query("status == 'ok'").index}
+    assert sorted(report["series_id"] for report in reports) == sorted(forecast_keys)
+    levels = {entry.get("confidence_level") for report in reports for entry in report["predictions"].values()}
+    assert levels == {0.95, None}
     with pytest.raises(FileNotFoundError):
         forecast.saved_model_forecast_run(spark, tmp_path, model_dir=tmp_path / "absent")
 
@@ -226,7 +228,8 @@ def test_direct_and_recursive_horizons(spark, any_tables):
             errors = [((targets - guess)[is_test] ** 2).mean() ** 0.5 for guess in guesses]
             expected = [len(frame) + horizon, direct[-1], recursive[-1], targets[is_test].count(), *errors]
             np.testing.assert_allclose(result.loc[horizon, key, name], expected, atol=1e-8)
-            fit_errors[horizon, name] += list((scaled[name][14 + horizon :] - outputs[0][: len(targets)])[~is_test].dropna())
+            residuals = scaled[name][14 + horizon :] - outputs[0][: len(targets)]
+            fit_errors[horizon, name] += list(residuals[~is_test].dropna())
     for (horizon, name), errors in fit_errors.items():
         model = trained[horizon].models[READING_COLUMNS.index(name)]
         assert (model["n_samples"], model["train_rmse"]) == approx((len(errors), np.mean(np.square(errors)) ** 0.5))

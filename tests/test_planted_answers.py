@@ -26,7 +26,8 @@ def test_periods_are_found_in_cycles_and_not_in_noise(spark):
     cycle = np.sin(2 * np.pi * step / 12)
     smooth = pd.DataFrame(noise[2].T).ewm(alpha=0.2, adjust=False).mean().to_numpy().T
     plain = {"noise": noise[0], "walk": noise[1].cumsum(axis=1), "smooth": smooth}
-    cyclic = {"cycle": cycle + noise[3], "rising": cycle + step / 200 + noise[4] / 2, "weekly": 2 * (step % 7 == 0) + noise[5]}
+    weekly = 2 * (step % 7 == 0) + noise[5]
+    cyclic = {"cycle": cycle + noise[3], "rising": cycle + step / 200 + noise[4] / 2, "weekly": weekly}
     found = autocorrelation.seasonal_profiles(as_series(spark, **plain, **cyclic)).where("phase = 0").toPandas()
     for name in plain:
         assert sum(found["column_name"] == name) <= 5, name
@@ -67,7 +68,8 @@ def test_fairness_sees_absent_balls_and_ignores_stale_pages(spark):
     games = {f"fair {number}": drawn(range(1, 41), 20, 40) for number in range(300)}
     games["gap"], games["low"] = drawn([*range(1, 10), *range(20, 41)], 6, 1000), drawn(range(1, 36), 6, 300)
     games["stale"] = games["fair 0"] + games["fair 0"][-1:] * 50
-    rows = [(game, date(2020, 1, 1) + timedelta(n), balls) for game, own in games.items() for n, balls in enumerate(own)]
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(1000)]
+    rows = [(game, *draw) for game, own in games.items() for draw in zip(days, own)]
     draws = spark.createDataFrame(rows, "game string, draw_date date, winning_numbers array<string>")
     verdicts = audit.fairness(draws).toPandas().set_index("game")
     assert list(verdicts.loc["gap", ["n_numbers", "n_never_drawn", "looks_fair"]]) == [40, 10, False]
@@ -92,6 +94,7 @@ def test_an_append_leaves_the_last_record_as_it_was(spark):
 
 
 def test_halfway_figures_round_to_the_even_digit(spark):
-    cases = {0.00125: 0.0012, 0.00175: 0.0018, -0.00125: -0.0012, 0.0012500005: 0.0012, 0.001250002: 0.0013, 1e305: 1e305}
+    cases = {0.00125: 0.0012, 0.00175: 0.0018, -0.00125: -0.0012, 1e305: 1e305}
+    cases |= {0.0012500005: 0.0012, 0.001250002: 0.0013}
     figures = spark.createDataFrame([(value,) for value in cases], "x double")
     assert dict(figures.select("x", round_half_even(F.col("x"), 4)).collect()) == cases
