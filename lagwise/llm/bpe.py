@@ -26,6 +26,8 @@ from lagwise.llm.merges import Merges
 from lagwise.llm.segments import SegmentEncoder, TokenizerFile, cuts_are_safe
 
 ID_TYPE = np.dtype("<u4")
+# Less than the default, since a worker holds the merge tables as Python objects too.
+_CACHE_BYTES = 64 << 20
 
 # Byte-level vocabularies spell these bytes as the Latin-1 character of the same number, and all others
 # as the characters from U+0100 on.
@@ -87,7 +89,7 @@ class Codec:
         self._specials = re.compile(f"({specials or '(?!)'})")
         # Words are found by the library's splitter, since what counts as a letter depends on its Unicode tables.
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._segments = SegmentEncoder(lambda batch: list(map(self._encode_segment, batch)), cuts_are_safe(config))
+        self._segments = SegmentEncoder(self._encode_segments, cuts_are_safe(config), _CACHE_BYTES)
 
         spelled = {token: bytes(map(_BYTE_OF.get, word)) for word, token in vocabulary.items()}
         spelled |= {token: word.encode() for word, token in self._id_of_special.items()}
@@ -104,6 +106,9 @@ class Codec:
         spelled = pack(data, bounds[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in spelled], pa.large_string())
 
+    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
+        return list(map(self._encode_segment, segments))
+
     def _encode_segment(self, segment: str) -> list[int]:
         ids = []
         for stretch in self._specials.split(segment):
