@@ -36,7 +36,7 @@ class Learner:
         try:
             self.question = self._training.send(tally)
         except StopIteration:
-            self.question = None
+            self.question = self._training = None
 
     def model(self, cuts: Sequence[np.ndarray], window_size: int) -> Model:
         """The trained model, cut back to its lowest validation error but not to less than one tree."""

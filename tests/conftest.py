@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -41,20 +42,15 @@ def both_paths(request, set_group_limit):
 
 
 @pytest.fixture
-def answers_in_process(monkeypatch):
-    """Answer the learner here and not in hundreds of Spark jobs. The boosting tests show that no bit changes."""
+def a_task_per_model(monkeypatch):
+    """Make a model's sums in one task and not in hundreds of jobs. The boosting tests show that no bit changes."""
 
-    def learn(own: list, settings) -> Learner:
-        if own:
-            return boost(own, settings)
+    def boost_in_tasks(batches, n_models, settings) -> list[Learner]:
+        trained = batches.groupByKey(n_models).mapValues(list).mapValues(partial(boost, settings=settings))
         (untrained := Learner(settings)).hear(Tally())
-        return untrained
+        return list((dict.fromkeys(range(n_models), untrained) | trained.collectAsMap()).values())
 
-    def boost_here(batches, n_models, settings) -> list[Learner]:
-        held = batches.collect()
-        return [learn([windows for owner, windows in held if owner == model], settings) for model in range(n_models)]
-
-    monkeypatch.setattr("lagwise.models.training.boost_in_passes", boost_here)
+    monkeypatch.setattr("lagwise.models.training.boost_in_passes", boost_in_tasks)
 
 
 @pytest.fixture(scope="session")

@@ -32,7 +32,7 @@ def test_a_csv_file_read_in_several_splits_keeps_its_order(spark, wave_csv):
     assert_same_rows(series.indexed.to_frame().select("row_index", "beat"), expected)
 
 
-def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path, answers_in_process):
+def test_a_csv_file_is_forecast_from_end_to_end(spark, wave_csv, tmp_path, a_task_per_model):
     settings, output = tmp_path / "settings.json", tmp_path / "out"
     settings.write_text(json.dumps({"preprocessing": {"window_size": 5}, "model": {"max_iter": 40}}))
     options = ["--csv", wave_csv, "--index-column", "0", "--settings", str(settings), "--output", str(output)]

@@ -22,7 +22,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, json_records
 from tests.odd_tables import read_rows, readings, write_table
 
-pytestmark = pytest.mark.usefixtures("answers_in_process")
+pytestmark = pytest.mark.usefixtures("a_task_per_model")
 
 COLUMN = ["series_id", "column_name"]
 QUICK = Settings(boosting=BoostSettings(max_iter=3, max_depth=2))

@@ -170,7 +170,7 @@ def test_streamed_forecasts_equal_the_frozen_models_batch_forecasts(spark, inter
     assert_same_rows(unfitted.read(), [(5, 20)])
 
 
-def test_forecast_stream_trains_its_own_models_once(spark, any_tables, tmp_path, answers_in_process):
+def test_forecast_stream_trains_its_own_models_once(spark, any_tables, tmp_path, a_task_per_model):
     for _ in range(2):
         streamed = scoring.stream_next_step_forecast(spark, any_tables, tmp_path)
     assert OutputFolder(spark, tmp_path / "model").current().number == 1
