@@ -24,7 +24,10 @@ HISTOGRAM_UNITS = 1 << 21
 MOMENT_UNITS = 1 << 43
 
 # Few enough windows at a time that a count and a sum of residuals fit side by side in one exact double.
-_WINDOWS_PER_STEP = 2_048
+_COUNT_BITS = 16
+_WINDOWS_PER_STEP = 1 << 15
+# Up to so many windows, one call for all features costs less than one for each.
+_FEW_WINDOWS = 2_048
 
 
 class Split(NamedTuple):
@@ -123,22 +126,24 @@ class Windows(NamedTuple):
         """The histogram of the windows with these ``numbers``, in 32 bits if it fits."""
         shares = np.broadcast_to(self.weights, self.residuals.shape)[numbers] / scale.heaviest
         units = np.rint(shares * self.residuals[numbers] / scale.reach * HISTOGRAM_UNITS)
-        both = self._sum_by_code(numbers, units * MAX_ROWS + 1)
-        layers = [both & (MAX_ROWS - 1), both // MAX_ROWS]
-        if scale.is_weighted:
-            layers.append(self._sum_by_code(numbers, np.ceil(shares * HISTOGRAM_UNITS)))
-        is_small = all(-(2**31) <= layer.min() and layer.max() < 2**31 for layer in layers[1:])
-        return np.array(layers, np.int32 if is_small else np.int64)
+        n_features = (len(self.codes) - len(self.residuals)) * self.codes.shape[1]
+        layers = np.zeros((2 + scale.is_weighted, n_features, self.bins), np.int64)
+        for start in range(0, len(numbers), _WINDOWS_PER_STEP):
+            step = slice(start, start + _WINDOWS_PER_STEP)
+            both = self._sum_by_code(numbers[step], units[step] * (1 << _COUNT_BITS) + 1)
+            layers[0] += both & ((1 << _COUNT_BITS) - 1)
+            layers[1] += both >> _COUNT_BITS
+            if scale.is_weighted:
+                layers[2] += self._sum_by_code(numbers[step], np.ceil(shares[step] * HISTOGRAM_UNITS))
+        return layers.astype(np.int32) if -(2**31) <= layers[1:].min() and layers[1:].max() < 2**31 else layers
 
     def _sum_by_code(self, numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        features = lagged_view(self.codes, len(self.codes) - len(self.residuals))
+        features = lagged_view(self.codes, len(self.codes) - len(self.residuals))[numbers]
+        if len(numbers) > _FEW_WINDOWS:
+            return np.array([np.bincount(codes, amounts, self.bins) for codes in features.T], np.int64)
         width = features.shape[1]
-        sums, first_cells = np.zeros(width * self.bins, np.int64), np.arange(width) * self.bins
-        for start in range(0, len(numbers), _WINDOWS_PER_STEP):
-            step = slice(start, start + _WINDOWS_PER_STEP)
-            cells = features[numbers[step]] + first_cells
-            sums += np.bincount(cells.ravel(), amounts[step].repeat(width), len(sums)).astype(np.int64)
-        return sums.reshape(width, self.bins)
+        sums = np.bincount((features + np.arange(width) * self.bins).ravel(), amounts.repeat(width), width * self.bins)
+        return sums.astype(np.int64).reshape(width, self.bins)
 
     def _totals(self, scale: Scale | None) -> Tally:
         present = ~np.isnan(self.residuals)

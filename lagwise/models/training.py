@@ -93,6 +93,8 @@ def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -
     worth_a_task = min(math.ceil(sum(sizes) / group_limit(spark)), spark.sparkContext.defaultParallelism)
     n_tasks = max(2, worth_a_task, math.ceil(sum(sizes) / _WINDOWS_PER_TASK))
     slices = [max(2, math.ceil(size * n_tasks / sum(sizes))) for size in sizes]
+    # Further tasks would not lighten the busiest one.
+    n_tasks = math.ceil(sum(slices) / math.ceil(sum(slices) / n_tasks))
     first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
     placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash(*series_keys, "start"), count))
     return placed.sortWithinPartitions("model").select(*_PIECE)
