@@ -10,6 +10,7 @@ residuals and, only if the weights differ, their weights.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +18,15 @@ import numpy as np
 from lagwise.models.trees import look_up, move_right
 from lagwise.operators.windows import lagged_view
 
-# One Windows object holds fewer rows than this.
-MAX_ROWS = 1 << 19
+# One Windows object holds so few rows that a count and a sum of residuals fit side by side in 64 bits.
+_COUNT_BITS = 19
+MAX_ROWS = 1 << _COUNT_BITS
 # Units in the largest residual or weight. Histograms stay within 64 bits up to four trillion windows.
 HISTOGRAM_UNITS = 1 << 21
 MOMENT_UNITS = 1 << 43
 
-# Few enough windows at a time that a count and a sum of residuals fit side by side in one exact double.
-_COUNT_BITS = 16
-_WINDOWS_PER_STEP = 1 << 15
 # Up to so many windows, one call for all features costs less than one for each.
-_FEW_WINDOWS = 2_048
+_FEW_WINDOWS = 4_096
 
 
 class Split(NamedTuple):
@@ -125,33 +124,37 @@ class Windows(NamedTuple):
     def histogram(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:
         """The histogram of the windows with these ``numbers``, in 32 bits if it fits."""
         shares = np.broadcast_to(self.weights, self.residuals.shape)[numbers] / scale.heaviest
-        units = np.rint(shares * self.residuals[numbers] / scale.reach * HISTOGRAM_UNITS)
-        n_features = (len(self.codes) - len(self.residuals)) * self.codes.shape[1]
-        layers = np.zeros((2 + scale.is_weighted, n_features, self.bins), np.int64)
-        for start in range(0, len(numbers), _WINDOWS_PER_STEP):
-            step = slice(start, start + _WINDOWS_PER_STEP)
-            both = self._sum_by_code(numbers[step], units[step] * (1 << _COUNT_BITS) + 1)
-            layers[0] += both & ((1 << _COUNT_BITS) - 1)
-            layers[1] += both >> _COUNT_BITS
-            if scale.is_weighted:
-                layers[2] += self._sum_by_code(numbers[step], np.ceil(shares[step] * HISTOGRAM_UNITS))
-        return layers.astype(np.int32) if -(2**31) <= layers[1:].min() and layers[1:].max() < 2**31 else layers
+        units = np.rint(shares * self.residuals[numbers] / scale.reach * HISTOGRAM_UNITS).astype(np.int64)
+        both = self._sum_by_code(numbers, (units << _COUNT_BITS) + 1)
+        layers = [both & (MAX_ROWS - 1), both >> _COUNT_BITS]
+        if scale.is_weighted:
+            layers.append(self._sum_by_code(numbers, np.ceil(shares * HISTOGRAM_UNITS).astype(np.int64)))
+        fits = all(-(2**31) <= layer.min() and layer.max() < 2**31 for layer in layers[1:])
+        return np.array(layers, np.int32 if fits else np.int64)
 
     def _sum_by_code(self, numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        features = lagged_view(self.codes, len(self.codes) - len(self.residuals))[numbers]
-        if len(numbers) > _FEW_WINDOWS:
-            return np.array([np.bincount(codes, amounts, self.bins) for codes in features.T], np.int64)
-        width = features.shape[1]
-        sums = np.bincount((features + np.arange(width) * self.bins).ravel(), amounts.repeat(width), width * self.bins)
-        return sums.astype(np.int64).reshape(width, self.bins)
+        window_size = len(self.codes) - len(self.residuals)
+        sums = np.zeros((window_size * self.codes.shape[1], self.bins), np.int64)
+        if len(numbers) <= _FEW_WINDOWS:
+            cells = lagged_view(self.codes, window_size)[numbers] + np.arange(len(sums)) * self.bins
+            np.add.at(sums.ravel(), cells.ravel(), amounts.repeat(len(sums)))
+        else:
+            for own, (lag, column) in zip(sums, product(range(window_size), np.ascontiguousarray(self.codes.T))):
+                np.add.at(own, look_up(column[lag:], numbers), amounts)
+        return sums
 
     def _totals(self, scale: Scale | None) -> Tally:
         present = ~np.isnan(self.residuals)
         residuals, weights = self.residuals[present], np.broadcast_to(self.weights, present.shape)[present]
-        extremes = np.array([values.max(initial=-np.inf) for values in (residuals, -residuals, weights, -weights)])
+        if not len(residuals):
+            return Tally()
+        extremes = np.array([residuals.max(), -residuals.min(), weights.max(), -weights.min()])
         if scale is None:
             return Tally(extremes)
         shares, sizes = weights / scale.heaviest * MOMENT_UNITS, residuals / scale.reach
-        terms = np.rint([np.ones(len(sizes)), shares, shares * sizes, shares * sizes * sizes]).astype(np.int64)
-        held_out = terms[:, self.held_out[present]].sum(axis=1)
-        return Tally(extremes, np.stack([terms.sum(axis=1) - held_out, held_out], axis=1).astype(object))
+        held_out = self.held_out[present].nonzero()[0]
+        moments = [(len(sizes), len(held_out))]
+        for terms in (shares, shares * sizes, shares * sizes * sizes):
+            units = np.rint(terms).astype(np.int64)
+            moments.append((int(units.sum()), int(units[held_out].sum())))
+        return Tally(extremes, np.array([(total - held, held) for total, held in moments], object))

@@ -8,6 +8,7 @@ nothing from query planning and would pay for it every time.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
@@ -24,6 +25,8 @@ Batch = tuple[int, Windows]
 # Finished trees are applied anew in every pass until so many have piled up; then they are subtracted for good.
 _STEPS_PER_SUBTRACTION = 4
 _PARTITIONS_PER_REDUCER = 32
+# More live objects than any pass makes; only imported libraries leave so many.
+_LIBRARY_OBJECTS = 20_000
 
 
 def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings) -> list[Learner]:
@@ -62,9 +65,17 @@ def _subtract(questions: Mapping[int, Question], batches: Iterable[Batch]) -> It
 
 
 def _answer(questions: Mapping[int, Question], batches: Iterable[Batch]) -> Iterator[dict[int, Tally]]:
+    _freeze_libraries()
     tallies = ({model: windows.answer(questions[model])} for model, windows in batches if model in questions)
     yield reduce(_merge, tallies, {})
 
 
 def _merge(one: dict[int, Tally], other: dict[int, Tally]) -> dict[int, Tally]:
     return one | {model: one[model].plus(tally) if model in one else tally for model, tally in other.items()}
+
+
+def _freeze_libraries() -> None:
+    """Spare the collector the imported libraries. A worker runs it after every task, for longer than a pass takes."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
