@@ -3,7 +3,8 @@
 1. A seed is a run of ``min_match`` words, and every tile is made of seeds. The benchmark's seeds set the bits
    of a filter of fixed size; one pass over the documents keeps only the words under seeds that pass it.
 2. Spark joins those seeds with the benchmark's. The words of an item under shared seeds bound its coverage,
-   and pairs that cannot reach the threshold end here.
+   and pairs that cannot reach the threshold end here. Stock phrases, which many items share, are taken as
+   covered and not joined on, so "which of the following is" pairs no document with every question.
 3. The other pairs are tiled (:mod:`tiling`).
 
 Neither table passes through the driver, and no whole text is shuffled.
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagwise.llm.arrays import arrow_schema, map_texts, mix, offsets_of, pack, ranges
@@ -31,6 +32,8 @@ from lagwise.sources.storage import materialize
 # by chance, which costs time and changes no result.
 FILTER_WORDS = 1 << 20
 _BIT_SHIFTS = (46, 52, 58)
+# A seed that more items hold is a stock phrase. The number changes no result.
+STOCK_ITEMS = 8
 
 
 @dataclass(frozen=True)
@@ -57,16 +60,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     Other columns are ignored, and if either table is empty there are no rows.
     """
     items = materialize(_items(benchmark, tiling.min_match))
-    item_seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
-    item_seeds = materialize(item_seeds.groupBy("seed", "item", "n_words").agg(F.collect_list("start").alias("starts")))
-    excerpts = materialize(_excerpts(docs, _seed_filter(item_seeds), tiling.min_match))
+    excerpts = materialize(_excerpts(docs, _seed_filter(items), tiling.min_match))
+    telling = broadcast_if_small(materialize(_telling_seeds(items, tiling)), 96 + 4 * F.size("under"))
 
-    shared = excerpts.select("excerpt", F.explode("seeds").alias("seed")).join(
-        broadcast_if_small(item_seeds, 96 + 4 * F.size("starts")), "seed"
-    )
-    under_seeds = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + tiling.min_match - 1)))
-    reach = F.size(F.array_distinct(F.flatten(F.collect_set(under_seeds))))
-    pairs = shared.groupBy("excerpt", "item", "n_words").agg(reach.alias("reach"))
+    shared = excerpts.select("excerpt", F.explode("seeds").alias("seed")).join(telling, "seed")
+    reach = F.col("n_granted") + F.size(F.array_distinct(F.flatten(F.collect_list("under"))))
+    pairs = shared.groupBy("excerpt", "item", "n_words", "n_granted").agg(reach.alias("reach"))
     pairs = pairs.where(F.col("reach") / F.col("n_words") >= tiling.min_coverage).select("excerpt", "item")
 
     patterns = items.select("item", "item_id", "pattern")
@@ -115,7 +114,30 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return map_texts(keyed, describe, "n_words long, pattern binary, seeds array<long>")
 
 
-def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
+def _telling_seeds(items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each ``seed`` to join an ``item`` on, with the positions of the words ``under`` it that are not granted.
+
+    An item is granted ``n_granted`` words of stock phrases, the commonest first and too few to reach the
+    threshold. A document that holds the item must therefore share a seed over one of its other words.
+    """
+    holders = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
+    stock = broadcast_if_small(materialize(holders.where(F.col("count") > STOCK_ITEMS)), 32)
+    seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed")).join(stock, "seed", "left")
+    words = (
+        seeds.withColumn("word", F.explode(F.sequence("start", F.col("start") + tiling.min_match - 1)))
+        .groupBy("item", "n_words", "word")
+        .agg(F.max("count").alias("n_holders"), F.collect_set("seed").alias("seeds"))
+    )
+    own = Window.partitionBy("item")
+    share = F.row_number().over(own.orderBy(F.desc_nulls_last("n_holders"), "word")) / F.col("n_words")
+    words = words.withColumn("granted", F.isnotnull("n_holders") & (share < tiling.min_coverage))
+    rest = words.withColumn("n_granted", F.count_if("granted").over(own)).where(~F.col("granted"))
+    by_seed = rest.withColumn("seed", F.explode("seeds")).groupBy("seed", "item", "n_words", "n_granted")
+    return by_seed.agg(F.collect_list("word").alias("under"))
+
+
+def _seed_filter(items: DataFrame) -> np.ndarray:
+    item_seeds = items.select(F.explode("seeds").alias("seed"))
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
     used = item_seeds.groupBy(F.col("seed").bitwiseAND(FILTER_WORDS - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
     words = np.zeros(FILTER_WORDS, np.int64)

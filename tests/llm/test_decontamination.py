@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lagwise.llm import queries
+from lagwise.llm import decontamination, queries
 from lagwise.llm.decontamination import Tiling, contamination, decontaminate, find_leaks
 from lagwise.llm.tiling import greedy_tiles
 from lagwise.sources.tables import read_table
@@ -38,6 +38,7 @@ def test_tiles_match_the_plain_greedy_search(pattern, text, min_match):
 def test_leaks_match_tiling_of_all_pairs(spark, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr("lagwise.llm.decontamination.FILTER_WORDS", 1)
+        monkeypatch.setattr("lagwise.llm.decontamination.STOCK_ITEMS", 1)
         monkeypatch.setattr("lagwise.llm.corpus.MAX_BROADCAST_BYTES", 0)
     rng = random.Random(15)
     docs, items = ([rng.choices("abcd", k=rng.randint(0, most)) for _ in range(n)] for n, most in ((40, 50), (12, 16)))
@@ -70,6 +71,18 @@ def test_reordered_and_reformatted_items_are_caught_and_quotes_are_not(spark):
     assert as_tuples(kept, "doc_id", "seeds") == [(n, "extra") for n in (4, 5, 6)]
 
 
+def test_a_stock_phrase_is_not_joined_on_and_still_counts_as_covered(spark):
+    rng, phrase = random.Random(17), "which of the following statements is most likely true"
+    endings = [words(rng, 17) for _ in range(30)]
+    benchmark = table(spark, [" ".join([phrase, *ending]) for ending in endings], key="item_id")
+    telling = decontamination._telling_seeds(decontamination._items(benchmark, 4), Tiling())
+    assert telling.groupBy("seed").count().where("count > 8").isEmpty()
+
+    own_words = " ".join(endings[7][5:9])
+    docs = [f"{own_words}. {prose(rng, 9)} {phrase}", own_words, *(f"{prose(rng, 20)} {phrase}" for _ in range(20))]
+    assert as_tuples(find_leaks(table(spark, docs), benchmark), "doc_id", "item_id", "coverage") == [(0, 7, 0.5)]
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = [*odd_rows(), (40, "la " * 20_000)]
     benchmark = table(spark, [*rows, (None, rows[9][1]), (41, "la " * 50)], key="item_id")
