@@ -7,7 +7,7 @@ A word is a run of characters other than ASCII white space.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -88,19 +88,34 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the positions that those cover."""
-    last = F.size(words) - 3
+    """Count the positions under repeated windows. Hashes, which sort fast, pick those to compare by their words."""
 
-    def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("gram"), at.alias("at"))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def covered(windows: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), last), lambda rank: windows[rank]["gram"] == windows[rank - 1]["gram"])
-        starts = F.flatten(F.transform(repeats, lambda rank: F.array(windows[rank - 1]["at"], windows[rank]["at"])))
-        positions = F.flatten(F.transform(F.array_distinct(starts), lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(positions))
+    def hash_and_start(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), last), window)), covered)
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("gram"), at.alias("at"))
+
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_start)
+    suspects = F.transform(_repeated(hashed, lambda entry: F.shiftright(entry, 32)), spelled)
+    starts = _repeated(suspects, lambda entry: entry["gram"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _repeated(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting must make such entries neighbours."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_equal(entry: Column, rank: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, rank - 1))) | (key(entry) == key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_equal)
+
+    return let(F.sort_array(entries), beside_an_equal)
 
 
 def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Step]:
