@@ -113,12 +113,12 @@ class Windows(NamedTuple):
     def leaves(self, splits: Sequence[Split]) -> np.ndarray:
         """Each window's leaf in the tree that these splits make."""
         columns, leaves = np.ascontiguousarray(self.codes.T), np.zeros(len(self.residuals), np.uint8)
-        for new_leaf, split in enumerate(splits, start=1):
-            lag, column = divmod(split.feature, len(columns))
+        for new_leaf, (leaf, feature, code, missing_right, _) in enumerate(splits, start=1):
+            lag, column = divmod(feature, len(columns))
             codes = columns[column, lag : lag + len(leaves)]
             # Subtracting one wraps the missing code around to the top.
-            right = codes - 1 >= split.code if split.missing_right else codes > split.code
-            move_right(leaves, right, split.leaf, new_leaf)
+            right = codes - 1 >= code if missing_right else codes > code
+            move_right(leaves, right, leaf, new_leaf)
         return leaves
 
     def histogram(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:

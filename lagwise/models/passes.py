@@ -4,23 +4,29 @@ A pass answers the current question of every model in training, so it advances a
 Every window counts in every split and leaf. Only histograms, whose size the settings fix, leave the
 executors. This is the one place that uses RDDs: hundreds of short passes over cached NumPy arrays gain
 nothing from query planning and would pay for it every time.
+
+Windows, questions and tallies travel as plain tuples. The library's classes are pickled with their code,
+which would cost more than the sums of a short pass.
 """
 
 from __future__ import annotations
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 from pyspark import RDD, StorageLevel
 
 from lagwise.models.boosting import Learner
-from lagwise.models.histograms import Question, Tally, Windows
+from lagwise.models.histograms import Question, Scale, Tally, Windows
+from lagwise.session import shipped_once
 from lagwise.settings import BoostSettings
 
 # Some windows, and the number of the model that they belong to.
 Batch = tuple[int, Windows]
+_PlainBatch = tuple[int, tuple]
+_ByModel = dict[int, tuple]
 
 # Finished trees are applied anew in every pass until so many have piled up; then they are subtracted for good.
 _STEPS_PER_SUBTRACTION = 4
@@ -32,46 +38,58 @@ _LIBRARY_OBJECTS = 20_000
 def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings) -> list[Learner]:
     """Train all models together. The batches are cached, and a lost executor costs only their recomputation."""
     depth = max(1, math.ceil(math.log(max(batches.getNumPartitions(), 1), _PARTITIONS_PER_REDUCER)))
+    subtract, answer, merge = (shipped_once(batches.context, work) for work in (_subtract, _answer, _merge))
     learners, n_subtracted = [Learner(settings) for _ in range(n_models)], [0] * n_models
-    cached = [batches.persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [batches.mapValues(tuple).persist(StorageLevel.MEMORY_AND_DISK)]
 
-    def open_questions() -> dict[int, Question]:
-        return {
-            model: learner.question._replace(steps=learner.question.steps[n_subtracted[model] :])
-            for model, learner in enumerate(learners)
-            if learner.question
-        }
+    def plain(questions: dict[int, Question]) -> _ByModel:
+        return {model: _plain(question, n_subtracted[model]) for model, question in questions.items()}
 
     try:
-        while questions := open_questions():
-            if any(len(question.steps) >= _STEPS_PER_SUBTRACTION for question in questions.values()):
-                remaining = cached[-1].mapPartitions(partial(_subtract, questions))
+        while questions := {model: learner.question for model, learner in enumerate(learners) if learner.question}:
+            if any(len(own.steps) - n_subtracted[model] >= _STEPS_PER_SUBTRACTION for model, own in questions.items()):
+                remaining = cached[-1].mapPartitions(partial(subtract, plain(questions)))
                 cached.append(remaining.persist(StorageLevel.MEMORY_AND_DISK))
                 for model, question in questions.items():
-                    n_subtracted[model] += len(question.steps)
-            tallies = cached[-1].mapPartitions(partial(_answer, open_questions())).treeReduce(_merge, depth)
+                    n_subtracted[model] = len(question.steps)
+            tallies = cached[-1].mapPartitions(partial(answer, plain(questions))).treeReduce(merge, depth)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             for model in questions:
-                learners[model].hear(tallies.get(model, Tally()))
+                learners[model].hear(Tally(*tallies.get(model, ())))
     finally:
         for stale in cached:
             stale.unpersist()
     return learners
 
 
-def _subtract(questions: Mapping[int, Question], batches: Iterable[Batch]) -> Iterator[Batch]:
-    return ((model, windows.less(questions[model].steps)) for model, windows in batches if model in questions)
+def _plain(question: Question, n_subtracted: int) -> tuple:
+    """The question without the steps that are already off the residuals."""
+    steps = [(list(map(tuple, splits)), values) for splits, values in question.steps[n_subtracted:]]
+    return steps, question.scale and tuple(question.scale), list(map(tuple, question.splits)), question.leaves
+
+
+def _restored(steps: list, scale: tuple | None, splits: list, leaves: list) -> Question:
+    return Question(steps, scale and Scale(*scale), splits, leaves)
+
+
+def _asked(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[tuple[int, Windows, Question]]:
+    return ((model, Windows(*fields), _restored(*questions[model])) for model, fields in batches if model in questions)
+
+
+def _subtract(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[_PlainBatch]:
+    return ((model, tuple(windows.less(question.steps))) for model, windows, question in _asked(questions, batches))
 
 
-def _answer(questions: Mapping[int, Question], batches: Iterable[Batch]) -> Iterator[dict[int, Tally]]:
+def _answer(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[_ByModel]:
     _freeze_libraries()
-    tallies = ({model: windows.answer(questions[model])} for model, windows in batches if model in questions)
+    tallies = ({model: tuple(windows.answer(question))} for model, windows, question in _asked(questions, batches))
     yield reduce(_merge, tallies, {})
 
 
-def _merge(one: dict[int, Tally], other: dict[int, Tally]) -> dict[int, Tally]:
-    return one | {model: one[model].plus(tally) if model in one else tally for model, tally in other.items()}
+def _merge(one: _ByModel, other: _ByModel) -> _ByModel:
+    both = one.keys() & other.keys()
+    return one | other | {model: tuple(Tally(*one[model]).plus(Tally(*other[model]))) for model in both}
 
 
 def _freeze_libraries() -> None:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce, wraps
+from functools import lru_cache, reduce, wraps
 from operator import call
 from threading import RLock
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_LIMIT_SETTING = "spark.lagwise.maxGroupRows"
@@ -29,6 +30,7 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -82,6 +84,23 @@ def computed_once(method: Callable[[Item], Result]) -> property:
     return property(get)
 
 
+@lru_cache(maxsize=8)
+def shipped_once(context: SparkContext, function: Callable[..., Result]) -> Callable[..., Result]:
+    """A stand-in for a function that many short jobs call. Workers unpack its code once, and not in every task."""
+    shared = context.broadcast(_WithCode(function))
+    return lambda *arguments: shared.value(*arguments)
+
+
+class _WithCode:
+    """Unpickles as the function itself. A plain broadcast would send only its name."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)

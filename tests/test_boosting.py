@@ -14,6 +14,7 @@ from lagwise.models.histograms import HISTOGRAM_UNITS, Scale, Windows
 from lagwise.models.passes import boost_in_passes
 from lagwise.models.per_series import train_per_series
 from lagwise.operators.windows import lagged_view
+from lagwise.session import shipped_once
 
 WINDOW = 2
 
@@ -192,6 +193,25 @@ def test_losing_the_cache_changes_no_model(spark, rows, monkeypatch):
     assert boost_in_passes(batches, 1, settings)[0].model(cuts, WINDOW) == train_locally(rows, settings)
 
 
+def test_tallies_that_executors_merge_give_the_same_model(spark, rows, monkeypatch):
+    monkeypatch.setattr("lagwise.models.passes._PARTITIONS_PER_REDUCER", 3)
+    settings = BoostSettings(max_iter=3, max_depth=2)
+    cuts = binning.column_cuts(rows, settings.max_bins)
+    batches = spark.sparkContext.parallelize([(0, windows) for windows in batches_of(rows, cuts, size=150)], 8)
+    trained, without_windows = boost_in_passes(batches, 2, settings)
+    assert trained.model(cuts, WINDOW) == train_locally(rows, settings)
+    assert without_windows.model(cuts, WINDOW)["n_samples"] == 0
+
+
+def test_shipped_code_needs_no_import_in_tasks_and_is_sent_once(spark):
+    def triple(number):
+        return 3 * number
+
+    stand_in = shipped_once(spark.sparkContext, triple)
+    assert spark.sparkContext.parallelize([1, 2], 2).map(stand_in).collect() == [stand_in(1), 6] == [3, 6]
+    assert shipped_once(spark.sparkContext, triple) is stand_in
+
+
 @pytest.mark.parametrize("change", [{"max_iter": 0}, {"learning_rate": float("nan")}, {"max_bins": 300}])
 def test_impossible_settings_are_named(change):
     with pytest.raises(ValueError, match=next(iter(change))):
