@@ -48,7 +48,7 @@ def n_codes(cuts: Sequence[np.ndarray]) -> int:
 def encode(rows: np.ndarray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """The codes of a matrix that has one column for each entry of ``cuts``."""
     codes = np.column_stack([np.searchsorted(points, values) + 1 for points, values in zip(cuts, rows.T)])
-    return np.where(np.isnan(rows), 0, codes).astype(np.uint8, order="C")
+    return np.where(np.isnan(rows), 0, codes).astype(np.uint8, order="F")
 
 
 def threshold(cuts: Sequence[np.ndarray], feature: int, code: int) -> float:

@@ -10,23 +10,25 @@ residuals and, only if the weights differ, their weights.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from lagwise.models.trees import look_up, move_right
-from lagwise.operators.windows import lagged_view
 
-# One Windows object holds so few rows that a count and a sum of residuals fit side by side in 64 bits.
-_COUNT_BITS = 19
-MAX_ROWS = 1 << _COUNT_BITS
+# One Windows object holds so few rows that its moments fit in 64 bits.
+MAX_ROWS = 1 << 19
 # Units in the largest residual or weight. Histograms stay within 64 bits up to four trillion windows.
 HISTOGRAM_UNITS = 1 << 21
 MOMENT_UNITS = 1 << 43
 
+# So few windows are summed at a time that a count and a sum of residuals fit side by side in a double, exactly.
+_COUNT_BITS = 16
+_MOST_COUNTED = (1 << _COUNT_BITS) - 1
 # Up to so many windows, one call for all features costs less than one for each.
-_FEW_WINDOWS = 4_096
+_FEW_WINDOWS = 768
+# From so many on, it pays to sum two lags in one go, by the pair of their codes.
+_MANY_WINDOWS = 24_000
 
 
 class Split(NamedTuple):
@@ -88,6 +90,7 @@ class Windows(NamedTuple):
 
     The last rows of ``codes`` are each the target of the rows before it, unless its residual is NaN.
     A lag feature is a shifted view of its column, so the windows themselves are never stored or sent.
+    Work is fastest if ``codes`` lies in memory column by column.
     """
 
     codes: np.ndarray
@@ -122,39 +125,62 @@ class Windows(NamedTuple):
         return leaves
 
     def histogram(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:
-        """The histogram of the windows with these ``numbers``, in 32 bits if it fits."""
-        shares = np.broadcast_to(self.weights, self.residuals.shape)[numbers] / scale.heaviest
-        units = np.rint(shares * self.residuals[numbers] / scale.reach * HISTOGRAM_UNITS).astype(np.int64)
-        both = self._sum_by_code(numbers, (units << _COUNT_BITS) + 1)
-        layers = [both & (MAX_ROWS - 1), both >> _COUNT_BITS]
+        """The histogram of the windows with these ``numbers``."""
+        if len(numbers) > _MOST_COUNTED:
+            parts = np.array_split(numbers, len(numbers) // _MOST_COUNTED + 1)
+            return sum(self.histogram(part, scale) for part in parts)
+        shares = self._weights_at(numbers) / scale.heaviest
+        units = np.rint(shares * look_up(self.residuals, numbers) / scale.reach * HISTOGRAM_UNITS)
+        both = self._sum_by_code(numbers, units * (1 << _COUNT_BITS) + 1).astype(np.int64)
+        layers = np.empty((2 + scale.is_weighted, *both.shape), np.int64)
+        np.bitwise_and(both, _MOST_COUNTED, out=layers[0])
+        np.right_shift(both, _COUNT_BITS, out=layers[1])
         if scale.is_weighted:
-            layers.append(self._sum_by_code(numbers, np.ceil(shares * HISTOGRAM_UNITS).astype(np.int64)))
-        fits = all(-(2**31) <= layer.min() and layer.max() < 2**31 for layer in layers[1:])
-        return np.array(layers, np.int32 if fits else np.int64)
+            layers[2] = self._sum_by_code(numbers, np.full(len(numbers), np.ceil(shares * HISTOGRAM_UNITS)))
+        return layers
 
     def _sum_by_code(self, numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        window_size = len(self.codes) - len(self.residuals)
-        sums = np.zeros((window_size * self.codes.shape[1], self.bins), np.int64)
+        columns, window_size = np.ascontiguousarray(self.codes.T), len(self.codes) - len(self.residuals)
+        width, n_lags, bins = len(columns), window_size + window_size % 2, self.bins
+        # The lags of a window's column are neighbouring bytes, which are fetched as one item.
+        runs = np.ndarray((len(self.residuals), width), f"V{n_lags}", columns, strides=(1, len(self.codes)))
         if len(numbers) <= _FEW_WINDOWS:
-            cells = lagged_view(self.codes, window_size)[numbers] + np.arange(len(sums)) * self.bins
-            np.add.at(sums.ravel(), cells.ravel(), amounts.repeat(len(sums)))
+            firsts = np.arange(0, n_lags * width * bins, bins).reshape(n_lags, width).T.ravel()
+            cells = np.ascontiguousarray(runs[numbers]).view(np.uint8) + firsts
+            sums = np.bincount(cells.ravel(), amounts.repeat(len(firsts)), len(firsts) * bins)
         else:
-            for own, (lag, column) in zip(sums, product(range(window_size), np.ascontiguousarray(self.codes.T))):
-                np.add.at(own, look_up(column[lag:], numbers), amounts)
-        return sums
+            lags = (column[numbers].view(np.uint8).reshape(-1, n_lags) for column in runs.T)
+            sums = np.stack([_sum_by_lag(codes, amounts, bins) for codes in lags], axis=1)
+        return sums.reshape(-1, bins)[: window_size * width]
+
+    def _weights_at(self, numbers: np.ndarray) -> np.ndarray:
+        """The weights of some windows, or the one weight that all share."""
+        return self.weights[numbers] if isinstance(self.weights, np.ndarray) else np.float64(self.weights)
 
     def _totals(self, scale: Scale | None) -> Tally:
         present = ~np.isnan(self.residuals)
-        residuals, weights = self.residuals[present], np.broadcast_to(self.weights, present.shape)[present]
+        residuals, weights = self.residuals[present], self._weights_at(present)
         if not len(residuals):
             return Tally()
         extremes = np.array([residuals.max(), -residuals.min(), weights.max(), -weights.min()])
         if scale is None:
             return Tally(extremes)
-        shares, sizes = weights / scale.heaviest * MOMENT_UNITS, residuals / scale.reach
-        held_out = self.held_out[present].nonzero()[0]
+        terms, sizes = np.full(len(residuals), weights / scale.heaviest * MOMENT_UNITS), residuals / scale.reach
+        held_out, units = self.held_out[present].nonzero()[0], np.empty(len(sizes), np.int64)
         moments = [(len(sizes), len(held_out))]
-        for terms in (shares, shares * sizes, shares * sizes * sizes):
-            units = np.rint(terms).astype(np.int64)
+        for _ in range(3):
+            np.rint(terms, out=units, casting="unsafe")
             moments.append((int(units.sum()), int(units[held_out].sum())))
+            terms *= sizes
         return Tally(extremes, np.array([(total - held, held) for total, held in moments], object))
+
+
+def _sum_by_lag(codes: np.ndarray, amounts: np.ndarray, bins: int) -> np.ndarray:
+    """The amounts by lag and code, from a matrix with a row per window and an even number of lags."""
+    if len(codes) < _MANY_WINDOWS:
+        return np.array([np.bincount(lag, amounts, bins) for lag in codes.T])
+    sums, ones = [], np.ones(bins)
+    for pair in codes.view("<u2").T:
+        joint = np.bincount(pair, amounts, bins * 256).reshape(bins, 256)[:, :bins]
+        sums += [ones @ joint, joint @ ones]
+    return np.array(sums)

@@ -29,7 +29,9 @@ _PlainBatch = tuple[int, tuple]
 _ByModel = dict[int, tuple]
 
 # Finished trees are applied anew in every pass until so many have piled up; then they are subtracted for good.
-_STEPS_PER_SUBTRACTION = 4
+_STEPS_PER_SUBTRACTION = 2
+# The batches are bytes already. Serialising them again would mean decompressing them in every pass.
+_CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 _PARTITIONS_PER_REDUCER = 32
 # More live objects than any pass makes; only imported libraries leave so many.
 _LIBRARY_OBJECTS = 20_000
@@ -40,7 +42,7 @@ def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings)
     depth = max(1, math.ceil(math.log(max(batches.getNumPartitions(), 1), _PARTITIONS_PER_REDUCER)))
     subtract, answer, merge = (shipped_once(batches.context, work) for work in (_subtract, _answer, _merge))
     learners, n_subtracted = [Learner(settings) for _ in range(n_models)], [0] * n_models
-    cached = [batches.mapValues(tuple).persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [batches.mapValues(tuple).persist(_CACHE_LEVEL)]
 
     def plain(questions: dict[int, Question]) -> _ByModel:
         return {model: _plain(question, n_subtracted[model]) for model, question in questions.items()}
@@ -49,7 +51,7 @@ def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings)
         while questions := {model: learner.question for model, learner in enumerate(learners) if learner.question}:
             if any(len(own.steps) - n_subtracted[model] >= _STEPS_PER_SUBTRACTION for model, own in questions.items()):
                 remaining = cached[-1].mapPartitions(partial(subtract, plain(questions)))
-                cached.append(remaining.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(remaining.persist(_CACHE_LEVEL))
                 for model, question in questions.items():
                     n_subtracted[model] = len(question.steps)
             tallies = cached[-1].mapPartitions(partial(answer, plain(questions))).treeReduce(merge, depth)

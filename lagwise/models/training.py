@@ -134,4 +134,4 @@ def _join(pieces: Sequence[tuple], bins: int, window_size: int) -> Windows:
     codes, *per_row = map(np.frombuffer, map(b"".join, zip(*pieces)), kinds)
     targets, weights, held_out = (array[window_size:] for array in per_row)
     weights = 1.0 if (weights[~np.isnan(targets)] == 1).all() else weights
-    return Windows(codes.reshape(len(per_row[0]), -1), targets, weights, held_out, bins)
+    return Windows(np.asfortranarray(codes.reshape(len(per_row[0]), -1)), targets, weights, held_out, bins)

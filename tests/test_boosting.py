@@ -1,5 +1,6 @@
 """The tree learner against an exhaustive search, and distributed training against local training."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -81,6 +82,22 @@ def test_histograms_equal_plain_sums(width, bins, weighted, count):
     np.testing.assert_array_equal(found, expected[: 2 + weighted])
 
 
+@pytest.mark.parametrize("window", [3, 4])
+@pytest.mark.parametrize("bins, extreme", [(256, None), (7, None), (1, 4.0), (1, -4.0)])
+def test_a_large_leaf_is_summed_exactly_in_little_memory(window, bins, extreme):
+    random, count = np.random.default_rng(bins), 500_000
+    codes = np.asfortranarray(random.integers(0, bins, (count + window, 2), np.uint8))
+    residuals, chosen = np.full(count, extreme or random.uniform(-4, 4, count)), np.arange(count)
+    windows = Windows(codes, residuals, 1.0, np.zeros(count, bool), bins)
+    tracemalloc.start()
+    found, (_, peak) = windows.histogram(chosen, Scale(4.0, 1.0, False)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    amounts = [np.ones(count), np.rint(residuals / 4 * HISTOGRAM_UNITS)]
+    expected = [[np.bincount(own, layer, bins) for own in lagged_view(codes, window)[:-1].T] for layer in amounts]
+    np.testing.assert_array_equal(found, expected)
+    assert peak < 2 * residuals.nbytes
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_boosting_equals_an_exhaustive_search(rows, copies):
     rows = np.tile(rows, (copies, 1))
