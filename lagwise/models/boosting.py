@@ -14,7 +14,8 @@ from functools import reduce
 import numpy as np
 
 from lagwise.models import binning
-from lagwise.models.histograms import HISTOGRAM_UNITS, MOMENT_UNITS, Question, Scale, Split, Step, Tally, Windows
+from lagwise.models.histograms import MOMENT_UNITS, Candidate, Question, Scale, Split, Step, Tally, Windows
+from lagwise.models.splitting import next_level, with_candidates
 from lagwise.models.trees import Model
 from lagwise.settings import BoostSettings
 
@@ -67,9 +68,9 @@ class Learner:
             root = yield Question(steps, scale, leaves=[] if is_last else [0])
             if self._stops_at(_moments(root, scale)[3]):
                 return
-            tree = _Tree(root.histograms[0], scale, self._settings)
-            while wanted := tree.deepen():
-                tree.absorb((yield Question(steps, scale, list(tree.splits), wanted)).histograms)
+            tree, latest = _Tree(scale, self._settings), root
+            while wanted := tree.deepen(latest.candidates):
+                latest = yield Question(steps, scale, list(tree.splits), wanted)
             if not tree.splits:
                 break
             self._trees.append(Step(tree.splits, tree.values()))
@@ -101,92 +102,44 @@ class Learner:
 
 def boost(batches: Sequence[Windows], settings: BoostSettings) -> Learner:
     """Train on windows that one task holds."""
-    learner, n_taken = Learner(settings), 0
+    learner, n_taken, level = Learner(settings), 0, {}
     while question := learner.question:
         batches, n_taken = [windows.less(question.steps[n_taken:]) for windows in batches], len(question.steps)
-        learner.hear(reduce(Tally.plus, (windows.answer(question._replace(steps=())) for windows in batches)))
+        tally = reduce(Tally.plus, (windows.answer(question._replace(steps=())) for windows in batches))
+        level = next_level(level, question, tally.histograms)
+        learner.hear(with_candidates(tally, level, question.scale, settings))
     return learner
 
 
 class _Tree:
-    """A growing tree. It keeps the histograms of its newest leaves, summed up to each code."""
+    """A growing tree, with the totals of each leaf by histogram layer."""
 
-    def __init__(self, root: np.ndarray, scale: Scale, settings: BoostSettings):
+    def __init__(self, scale: Scale, settings: BoostSettings):
         self.splits: list[Split] = []
-        self._settings, self._depth = settings, 0
-        self._sum_unit = scale.reach * scale.heaviest / HISTOGRAM_UNITS
-        self._weight_layer = 2 if scale.is_weighted else 0
-        self._weight_unit = scale.heaviest / HISTOGRAM_UNITS if scale.is_weighted else scale.heaviest
-        self._newest = {0: root.cumsum(axis=2, dtype=np.int64)}
-        self._totals = [self._newest[0][:, 0, -1]]
-        self._awaited: list[tuple[int, int, np.ndarray]] = []
-
-    def deepen(self) -> list[int]:
+        self._scale, self._settings, self._depth = scale, settings, 0
+        self._totals: dict[int, np.ndarray] = {}
+
+    def deepen(self, candidates: Sequence[Candidate]) -> list[int]:
         """Split the newest leaves, or the most promising ones if not all fit; give the leaves to sum next.
 
         Those are the smaller of each pair that may be split again. The other follows by subtraction.
         """
-        settings, self._awaited = self._settings, []
-        found = filter(None, (self._best_split(leaf, histogram) for leaf, histogram in self._newest.items()))
-        for split, left in sorted(found, key=lambda best: -best[0].gain)[: settings.max_leaves - len(self._totals)]:
+        settings, wanted = self._settings, []
+        room = settings.max_leaves - 1 - len(self.splits)
+        for split, left, right in sorted(candidates, key=lambda best: -best.split.gain)[:room]:
             self.splits.append(split)
-            self._totals.append(self._totals[split.leaf] - left)
-            self._totals[split.leaf] = left
+            self._totals |= {split.leaf: left, len(self.splits): right}
             smaller, larger = sorted((split.leaf, len(self.splits)), key=lambda leaf: self._totals[leaf][0])
             if self._totals[larger][0] >= 2 * settings.min_samples_leaf:
-                self._awaited.append((smaller, larger, self._newest[split.leaf]))
+                wanted.append(smaller)
         self._depth += 1
         is_full = self._depth == settings.max_depth or len(self._totals) == settings.max_leaves
-        return [] if is_full else [smaller for smaller, _, _ in self._awaited]
-
-    def absorb(self, histograms: Sequence[np.ndarray]) -> None:
-        """Take the histograms of the leaves that :meth:`deepen` gave."""
-        self._newest = {}
-        for (smaller, larger, parent), histogram in zip(self._awaited, histograms):
-            self._newest[smaller] = histogram.cumsum(axis=2, dtype=np.int64)
-            self._newest[larger] = parent - self._newest[smaller]
+        return [] if is_full else wanted
 
     def values(self) -> np.ndarray:
-        totals = np.transpose(self._totals)
-        weights = totals[self._weight_layer] * self._weight_unit + self._settings.l2_regularization
-        return self._settings.learning_rate * totals[1] * self._sum_unit / weights
-
-    def _best_split(self, leaf: int, histogram: np.ndarray) -> tuple[Split, np.ndarray] | None:
-        """The split that lowers the squared error most, and the totals of its left side. The first of equals wins.
-
-        Missing values are tried on both sides. If the leaf has none, they will follow the larger child.
-        """
-        least, totals = self._settings.min_samples_leaf, histogram[:, 0, -1].tolist()
-        if totals[0] < 2 * least:
-            return None
-        missing = histogram[0, :, 0]
-        gappy = missing.nonzero()[0]
-        if len(gappy):
-            histogram = histogram.take(np.append(np.arange(len(missing)), gappy), axis=1)
-            histogram[:, len(missing) :] -= histogram[:, len(missing) :, :1].copy()
-        lefts = histogram.reshape(len(histogram), -1)
-        allowed = (lefts[0] >= least) & (lefts[0] <= totals[0] - least)
-        allowed[1:] &= lefts[0, 1:] != lefts[0, :-1]
-        if self._weight_layer:
-            allowed &= (lefts[2] > 0) & (lefts[2] < totals[2])
-        if not len(cells := allowed.nonzero()[0]):
-            return None
-
-        # A split gains by how far its left sum lies from an even share of the total.
-        l2 = self._settings.l2_regularization / self._weight_unit
-        total, whole = totals[1], totals[self._weight_layer] + 2 * l2
-        weights = lefts[self._weight_layer].take(cells) + l2
-        scores = lefts[1].take(cells) - weights * (total / whole)
-        scores *= scores
-        scores /= weights * (whole - weights)
-        best = scores.argmax()
-        gain = (float(scores[best]) * whole - total**2 * l2 / (whole * (whole - l2))) / self._weight_unit
-        if not gain > 0:
-            return None
-        left, (feature, code) = lefts[:, cells[best]].copy(), divmod(int(cells[best]), histogram.shape[2])
-        missing_right = feature >= len(missing) or bool(not missing[feature] and 2 * left[0] < totals[0])
-        feature = int(gappy[feature - len(missing)]) if feature >= len(missing) else feature
-        return Split(leaf, feature, code, missing_right, gain * self._sum_unit * self._sum_unit), left
+        scale, totals = self._scale, np.transpose(list(self._totals.values()))
+        weights = totals[scale.weight_layer] * scale.weight_unit + self._settings.l2_regularization
+        return self._settings.learning_rate * totals[1] * scale.sum_unit / weights
 
 
 def _constant(value: float) -> Step:

@@ -55,6 +55,18 @@ class Scale(NamedTuple):
     heaviest: float
     is_weighted: bool
 
+    @property
+    def sum_unit(self) -> float:
+        return self.reach * self.heaviest / HISTOGRAM_UNITS
+
+    @property
+    def weight_unit(self) -> float:
+        return self.heaviest / HISTOGRAM_UNITS if self.is_weighted else self.heaviest
+
+    @property
+    def weight_layer(self) -> int:
+        return 2 if self.is_weighted else 0
+
 
 class Question(NamedTuple):
     """Asks, for the residuals that ``steps`` leave, for the histograms of some ``leaves`` of a growing tree.
@@ -69,16 +81,26 @@ class Question(NamedTuple):
     leaves: Sequence[int] = ()
 
 
+class Candidate(NamedTuple):
+    """A leaf's best split, and the totals of its two sides by histogram layer."""
+
+    split: Split
+    left: np.ndarray
+    right: np.ndarray
+
+
 class Tally(NamedTuple):
     """The answer to a question.
 
     ``extremes`` are the greatest residual, negated residual, weight and negated weight. ``moments`` has the
     count, weights, weighted residuals and weighted squares, each for the fitted and the held-out windows.
+    Once all windows are in, ``candidates`` take the place of the ``histograms``.
     """
 
     extremes: np.ndarray = np.full(4, -np.inf)
     moments: np.ndarray = np.zeros((4, 2), object)
     histograms: Sequence[np.ndarray] = ()
+    candidates: Sequence[Candidate] = ()
 
     def plus(self, other: Tally) -> Tally:
         histograms = [np.add(*pair, dtype=np.int64) for pair in zip(self.histograms, other.histograms)]

@@ -1,9 +1,9 @@
 """Boosting on windows that are spread over the cluster, with one Spark job per pass over them.
 
 A pass answers the current question of every model in training, so it advances all of them by a level.
-Every window counts in every split and leaf. Only histograms, whose size the settings fix, leave the
-executors. This is the one place that uses RDDs: hundreds of short passes over cached NumPy arrays gain
-nothing from query planning and would pay for it every time.
+Every window counts in every split and leaf. Histograms are shuffled to one task per model, which finds the
+best splits, and only those reach the driver. This is the one place that uses RDDs: hundreds of short passes
+over cached NumPy arrays gain nothing from query planning and would pay for it every time.
 
 Windows, questions and tallies travel as plain tuples. The library's classes are pickled with their code,
 which would cost more than the sums of a short pass.
@@ -14,12 +14,16 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from dataclasses import asdict
+from functools import partial
+from operator import itemgetter
 
+import numpy as np
 from pyspark import RDD, StorageLevel
 
 from lagwise.models.boosting import Learner
-from lagwise.models.histograms import Question, Scale, Tally, Windows
+from lagwise.models.histograms import Candidate, Question, Scale, Split, Tally, Windows
+from lagwise.models.splitting import next_level, with_candidates
 from lagwise.session import shipped_once
 from lagwise.settings import BoostSettings
 
@@ -27,38 +31,60 @@ from lagwise.settings import BoostSettings
 Batch = tuple[int, Windows]
 _PlainBatch = tuple[int, tuple]
 _ByModel = dict[int, tuple]
+# A tally under its model, its level of the tree, and the number of the reducer that it goes to among the model's.
+_Addressed = tuple[tuple[int, int, int], tuple]
 
 # Finished trees are applied anew in every pass until so many have piled up; then they are subtracted for good.
 _STEPS_PER_SUBTRACTION = 2
 # The batches are bytes already. Serialising them again would mean decompressing them in every pass.
 _CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 _PARTITIONS_PER_REDUCER = 32
+# A union keeps the partitions of shuffles together only if they were all made by the very same function.
+_MODEL_OF = itemgetter(0)
 # More live objects than any pass makes; only imported libraries leave so many.
 _LIBRARY_OBJECTS = 20_000
 
 
 def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings) -> list[Learner]:
     """Train all models together. The batches are cached, and a lost executor costs only their recomputation."""
-    depth = max(1, math.ceil(math.log(max(batches.getNumPartitions(), 1), _PARTITIONS_PER_REDUCER)))
-    subtract, answer, merge = (shipped_once(batches.context, work) for work in (_subtract, _answer, _merge))
+    context, n_partitions = batches.context, batches.getNumPartitions()
+    subtract, answer, merge, search = (shipped_once(context, work) for work in (_subtract, _answer, _merge, _search))
+    n_reducers = max(1, math.ceil(n_partitions / n_models / _PARTITIONS_PER_REDUCER))
+    n_searchers = max(1, min(n_models, n_partitions, context.defaultParallelism))
     learners, n_subtracted = [Learner(settings) for _ in range(n_models)], [0] * n_models
     cached = [batches.mapValues(tuple).persist(_CACHE_LEVEL)]
 
     def plain(questions: dict[int, Question]) -> _ByModel:
         return {model: _plain(question, n_subtracted[model]) for model, question in questions.items()}
 
+    def open_questions() -> dict[int, Question]:
+        return {model: learner.question for model, learner in enumerate(learners) if learner.question}
+
+    def grow_trees(questions: dict[int, Question]) -> None:
+        """One tree per model. The search reads the shuffles of the earlier levels again, and so needs no state."""
+        asked, levels = [], None
+        while questions:
+            asked = [*asked, plain(questions)]
+            tallies = cached[-1].mapPartitionsWithIndex(partial(answer, asked[-1], len(asked) - 1, n_reducers))
+            if n_reducers > 1:
+                tallies = tallies.partitionBy(n_models * n_reducers, hash).mapPartitions(merge)
+            newest = tallies.partitionBy(n_searchers, _MODEL_OF)
+            levels = levels.union(newest) if levels else newest
+            found = dict(levels.mapPartitions(partial(search, asked, asdict(settings))).collect())
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            for model in questions:
+                learners[model].hear(_restored_tally(*found[model]) if model in found else Tally())
+            questions = {model: question for model, question in open_questions().items() if question.splits}
+
     try:
-        while questions := {model: learner.question for model, learner in enumerate(learners) if learner.question}:
+        while questions := open_questions():
             if any(len(own.steps) - n_subtracted[model] >= _STEPS_PER_SUBTRACTION for model, own in questions.items()):
                 remaining = cached[-1].mapPartitions(partial(subtract, plain(questions)))
                 cached.append(remaining.persist(_CACHE_LEVEL))
                 for model, question in questions.items():
                     n_subtracted[model] = len(question.steps)
-            tallies = cached[-1].mapPartitions(partial(answer, plain(questions))).treeReduce(merge, depth)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            for model in questions:
-                learners[model].hear(Tally(*tallies.get(model, ())))
+            grow_trees(questions)
     finally:
         for stale in cached:
             stale.unpersist()
@@ -75,6 +101,10 @@ def _restored(steps: list, scale: tuple | None, splits: list, leaves: list) -> Q
     return Question(steps, scale and Scale(*scale), splits, leaves)
 
 
+def _restored_tally(extremes: np.ndarray, moments: np.ndarray, candidates: list) -> Tally:
+    return Tally(extremes, moments, (), [Candidate(Split(*split), *sides) for split, *sides in candidates])
+
+
 def _asked(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[tuple[int, Windows, Question]]:
     return ((model, Windows(*fields), _restored(*questions[model])) for model, fields in batches if model in questions)
 
@@ -83,15 +113,42 @@ def _subtract(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[_
     return ((model, tuple(windows.less(question.steps))) for model, windows, question in _asked(questions, batches))
 
 
-def _answer(questions: _ByModel, batches: Iterable[_PlainBatch]) -> Iterator[_ByModel]:
+def _answer(
+    questions: _ByModel, depth: int, n_reducers: int, partition: int, batches: Iterable[_PlainBatch]
+) -> Iterator[_Addressed]:
     _freeze_libraries()
-    tallies = ({model: tuple(windows.answer(question))} for model, windows, question in _asked(questions, batches))
-    yield reduce(_merge, tallies, {})
+    place, asked = (depth, partition % n_reducers), _asked(questions, batches)
+    return _sent(_added(((model, *place), windows.answer(question)) for model, windows, question in asked))
 
 
-def _merge(one: _ByModel, other: _ByModel) -> _ByModel:
-    both = one.keys() & other.keys()
-    return one | other | {model: tuple(Tally(*one[model]).plus(Tally(*other[model]))) for model in both}
+def _merge(tallies: Iterable[_Addressed]) -> Iterator[_Addressed]:
+    return _sent(_added(((model, depth, 0), fields) for (model, depth, _), fields in tallies))
+
+
+def _search(asked: list[_ByModel], settings: dict, tallies: Iterable[_Addressed]) -> Iterator[tuple[int, tuple]]:
+    _freeze_libraries()
+    totals = _added((address, fields) for address, fields in tallies if address[0] in asked[-1])
+    for model in set(map(_MODEL_OF, totals)):
+        level = {}
+        for depth, questions in enumerate(asked):
+            question, tally = _restored(*questions[model]), totals.pop((model, depth, 0))
+            level = next_level(level, question, tally.histograms)
+        extremes, moments, _, found = with_candidates(tally, level, question.scale, BoostSettings(**settings))
+        yield model, (extremes, moments, [(tuple(split), *sides) for split, *sides in found])
+
+
+def _added(tallies: Iterable[_Addressed]) -> dict[tuple, Tally]:
+    totals = {}
+    for address, fields in tallies:
+        totals[address] = totals[address].plus(Tally(*fields)) if address in totals else Tally(*fields)
+    return totals
+
+
+def _sent(totals: dict[tuple, Tally]) -> Iterator[_Addressed]:
+    """The tallies as plain tuples, with each histogram in 32 bits if it fits."""
+    for address, (extremes, moments, histograms, _) in totals.items():
+        narrow = [own.astype(np.int32) if max(-own.min(), own.max()) < 2**31 else own for own in histograms]
+        yield address, (extremes, moments, narrow)
 
 
 def _freeze_libraries() -> None:

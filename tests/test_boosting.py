@@ -16,6 +16,7 @@ from lagwise.models.passes import boost_in_passes
 from lagwise.models.per_series import train_per_series
 from lagwise.operators.windows import lagged_view
 from lagwise.session import shipped_once
+from tests.job_costs import job_costs
 
 WINDOW = 2
 
@@ -220,6 +221,17 @@ def test_tallies_that_executors_merge_give_the_same_model(spark, rows, monkeypat
     assert without_windows.model(cuts, WINDOW)["n_samples"] == 0
 
 
+def test_passes_collect_splits_and_no_histograms(spark):
+    wide, settings = np.random.default_rng(5).random((3000, 30)), BoostSettings(max_iter=2, max_depth=3)
+    cuts = binning.column_cuts(wide, settings.max_bins)
+    batches = spark.sparkContext.parallelize([(0, windows) for windows in batches_of(wide, cuts, size=1500)], 2)
+    with job_costs(spark) as costs:
+        (trained,) = boost_in_passes(batches, 1, settings)
+    one_histogram = 2 * WINDOW * len(cuts) * binning.n_codes(cuts) * 4
+    assert 0 < costs["collected"] < one_histogram
+    assert trained.model(cuts, WINDOW) == train_locally(wide, settings)
+
+
 def test_shipped_code_needs_no_import_in_tasks_and_is_sent_once(spark):
     def triple(number):
         return 3 * number
