@@ -5,12 +5,15 @@ Files differ in width, so every column of a file is analysed as a series of its
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions.columns import named
 from lagwise.operators import exploration, uploads
 from lagwise.operators.correlation import RANKING_DECIMALS
+from lagwise.operators.density import CURVE_POINTS
 from lagwise.operators.series import SeriesFrame
 from lagwise.settings import ExploreSettings
 from lagwise.sources import csv_text
@@ -28,12 +31,14 @@ def explore_files(draft: Draft, parsed: DataFrame, options: ExploreSettings) ->
     files, usable = csv_text.files_of(parsed), uploads.typed_columns(parsed).where(F.isnotnull("feature_no"))
     columns = materialize(usable.select(*_COLUMN, "column_name"))
     numeric = uploads.per_file(columns).select("file_id", F.col("columns.column_no").alias("column_nos"))
-    records = csv_text.records(uploads.join_files(parsed, numeric)).withColumnRenamed("row_index", "record_no")
-    cells = records.withColumn("column_no", F.explode("column_nos"))
+    records = csv_text.records(uploads.join_files(parsed, numeric))
+    numbers = named(record_no=F.col("row_index"), values=F.col("fields.value"))
+    stored_records = materialize(records.select("file_id", "column_nos", *numbers))
+    cells = stored_records.withColumn("column_no", F.explode("column_nos"))
 
     def write(name: str, frame: DataFrame, form: str = "parquet") -> None:
         stored = materialize(frame) if draft.previous else frame
-        draft.replace_records(name, stored, ["file_id"], replaced=files, form=form)
+        draft.replace_records(name, stored, ["file_id"], replaced=files, form=form, is_dealt=name == "density_curves")
 
     def read(name: str) -> DataFrame:
         return draft.read(name).join(files, "file_id", "left_semi") if draft.previous else draft.read(name)
@@ -45,7 +50,8 @@ def explore_files(draft: Draft, parsed: DataFrame, options: ExploreSettings) ->
 
     series = SeriesFrame.of(cells.select(*_COLUMN, "record_no", _value_in("column_no")), ["record_no"], _COLUMN)
     with exploration.cached_blocks(series, options) as blocked:
-        analyses = exploration.column_analyses(blocked, options)
+        deal = partial(draft.deal, keys=["file_id"], n_written=series.groups.count * CURVE_POINTS)
+        analyses = exploration.column_analyses(blocked, options, place_curves=deal)
         for name, analysis in analyses.items():
             write(name, analysis.drop("column_name"))
         written = {name: read(name) for name in ("correlation_matrix", *analyses)}
@@ -58,7 +64,7 @@ def explore_files(draft: Draft, parsed: DataFrame, options: ExploreSettings) ->
 
 
 def _value_in(number: str) -> Column:
-    return F.get("fields", F.col(number) - 1)["value"].alias(f"value_in_{number}")
+    return F.get("values", F.col(number) - 1).alias(f"value_in_{number}")
 
 
 def _correlation_matrix(cells: DataFrame, method: str) -> DataFrame:
