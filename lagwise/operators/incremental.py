@@ -90,13 +90,16 @@ def refresh_windows(table: KeyedTable, series: SeriesFrame, window_size: int = W
     """Upsert the windows that the rows not yet merged add or alter, and return them with their ``change``.
 
     The table's key is among the order columns of ``series``, and its log ``merged`` lists the rows that it has
-    seen. Only series with a new row are windowed, and only windows that hold one are compared with the stored
-    ones. Rows are only ever added, so a window is unchanged exactly if it starts at the same row.
+    seen. Only series with a new row are windowed. Rows are only ever added, so a window changes exactly if it
+    holds a new one. The rows learn whether they had a window before they are widened into windows.
     """
-    stored, is_new, marked = table.read(), F.isnull("_merged"), series.rows.withColumn("_merged", F.lit(None))
+    stored, marked = table.read(), series.rows.withColumns({"_new": F.lit(True), "_had_window": F.lit(False)})
     if stored is not None:
-        marked = series.rows.join(table.history("merged").withColumn("_merged", F.lit(True)), table.keys, "left")
-    marked = series.with_rows(marked.withColumn("_new", is_new).drop("_merged"))
+        seen = table.history("merged").withColumn("_had_window", F.lit(False))
+        windowed = stored.select(*table.keys, F.lit(True).alias("_had_window"))
+        known = seen.unionByName(windowed).groupBy(*table.keys).agg(F.max("_had_window").alias("_had_window"))
+        marked = series.rows.join(known, table.keys, "left").withColumn("_new", F.isnull("_had_window"))
+    marked = series.with_rows(marked)
     arrived = materialize(marked.rows.where("_new").select(*series.keys, *table.keys))
     touched = marked.attach(arrived.select(*series.keys).distinct())
 
@@ -107,16 +110,7 @@ def refresh_windows(table: KeyedTable, series: SeriesFrame, window_size: int = W
         }
 
     windows = lag_windows(touched, window_size, extras=reach).where("_touched")
-    windows = windows.select(*series.keys, *series.order, "first_row", "features", "targets")
-    if stored is None:
-        changes = windows.withColumn("change", F.lit("inserted"))
-    else:
-        before = stored.select(*table.keys, F.col("first_row").alias("_first_before"))
-        changes = (
-            windows.join(before, table.keys, "left")
-            .where(~F.col("first_row").eqNullSafe(F.col("_first_before")))
-            .withColumn("change", F.when(F.isnull("_first_before"), "inserted").otherwise("updated"))
-            .drop("_first_before")
-        )
+    change = F.when(F.col("_had_window"), "updated").otherwise("inserted").alias("change")
+    changes = windows.select(*series.keys, *series.order, "first_row", "features", "targets", change)
     table.upsert(changes, merged=arrived.select(*table.keys))
     return table.last_changes()
