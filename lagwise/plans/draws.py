@@ -31,10 +31,12 @@ def draw_numeric_series(
     """
     with OutputFolder(spark, output_dir).publish() as draft:
         series = draft.keep("series", records.numeric_series(_current_draws(spark, data_dir)))
-        games = series.withColumn("game_key", F.md5("game")).repartition(shuffle_width(spark), "game_key")
-        index, folders = ("draw_date", ["game_key"]) if file_per_game else ("game", [])
-        lines = games.sortWithinPartitions("game_key", "draw_date").select(index, *records.WINNING_SLOTS, *folders)
-        draft.csv("series_csv", lines, partition_by=folders)
+        games, slots = series.withColumn("game_key", F.md5("game")), records.WINNING_SLOTS
+        if file_per_game:
+            draft.csv_per_key("series_csv", games.select("draw_date", *slots, "game_key"), "game_key", ["draw_date"])
+        else:
+            in_order = games.repartition(shuffle_width(spark), "game_key").sortWithinPartitions("game_key", "draw_date")
+            draft.csv("series_csv", in_order.select("game", *slots))
     return series
 
 

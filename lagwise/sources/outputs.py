@@ -16,12 +16,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 from typing import Any
+from urllib.parse import urlsplit
+from urllib.request import url2pathname
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +97,23 @@ class Draft(Edition):
     def csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, frame, "csv", _CSV_OPTIONS, partition_by)
 
+    def csv_per_key(self, name: str, frame: DataFrame, key: str, order: Sequence[str]) -> None:
+        """CSV with a folder and a file for each value of ``key``, sorted by ``order``.
+
+        The values and all column names must be plain words. On a mounted file system Hadoop starts several
+        processes for every file that it creates, so there the tasks write their files themselves.
+        """
+        rows = frame.repartition(shuffle_width(self.spark), key).sortWithinPartitions(key, *order)
+        edition = urlsplit(storage.make_folder(self.spark, self.path("")))
+        if edition.scheme != "file":
+            return self.csv(name, rows, partition_by=[key])
+        columns = frame.drop(key).columns
+        lines = rows.select(key, F.to_csv(F.struct(*columns), _CSV_OPTIONS))
+        write = partial(_write_files, Path(url2pathname(edition.path), name), key, ",".join(columns))
+        storage.make_folder(self.spark, self.path(name))
+        self.datasets[name] = {"format": "csv", "options": _CSV_OPTIONS, "schema": frame.schema.jsonValue()}
+        self._writes[name] = self._pool.submit(in_job_group(self.spark, lines.foreachPartition), write)
+
     def csv_lines(self, name: str, lines: DataFrame, together: Sequence[str], order: Sequence[str] = ()) -> None:
         """CSV whose columns differ between rows: each ``csv_line`` stands under its ``csv_header``.
 
@@ -242,6 +265,17 @@ def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
     return {number for (number,) in rows.select(part).distinct().collect()}
 
 
+def _write_files(folder: Path, key: str, header: str, lines: Iterable[Row]) -> None:
+    """A file takes its name only when it is whole, so a task that runs twice leaves it once."""
+    for value, own in groupby(lines, itemgetter(0)):
+        unfinished = folder / f"{key}={value}" / f".{uuid.uuid4().hex}.draft"
+        unfinished.parent.mkdir(exist_ok=True)
+        with unfinished.open("w", encoding="utf-8", newline="") as file:
+            file.write(f"{header}\n")
+            file.writelines(f"{line}\n" for _, line in own)
+        unfinished.replace(unfinished.with_name("part-00000.csv"))
+
+
 def _parts_that_differ(one: DataFrame, other: DataFrame, part: Column) -> set[int]:
     digest = F.sha2(F.to_json(F.struct("*"), _JSON_OPTIONS), 256)
     ours, theirs = (
