@@ -55,7 +55,9 @@ class Preprocessed:
         columns = [*self.series.keys, *self.series.order, "row_index", "split", "features", "targets"]
         draft.parquet("final_windows", self.final_windows)
         draft.parquet("short_series", self.too_short())
-        return draft.keep("windows", self.windows.select(*dict.fromkeys(columns)), partition_by=["split"])
+        train, test = (side.select(*dict.fromkeys(columns)) for side in (self.train, self.test))
+        draft.parquet_by_value("windows", "split", {"train": train, "test": test})
+        return draft.read("windows")
 
     @property
     def is_training(self) -> Column:

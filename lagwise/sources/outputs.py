@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -90,6 +90,17 @@ class Draft(Edition):
     def parquet(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._write(name, frame, "parquet", _PARQUET_OPTIONS, partition_by)
 
+    def parquet_by_value(self, name: str, column: str, frames: Mapping[str, DataFrame]) -> None:
+        """Parquet partitioned by ``column``, from a frame for each of its values. That spares sorting wide rows."""
+
+        def save() -> None:
+            for value, frame in frames.items():
+                frame.drop(column).write.options(**_PARQUET_OPTIONS).parquet(f"{self.path(name)}/{column}={value}")
+
+        schema = next(iter(frames.values())).schema
+        self.datasets[name] = {"format": "parquet", "options": _PARQUET_OPTIONS, "schema": schema.jsonValue()}
+        self._writes[name] = self._pool.submit(in_job_group(self.spark, save))
+
     def json(self, name: str, frame: DataFrame) -> None:
         """One UTF-8 JSON record per row. Null fields are left out."""
         self._write(name, frame, "json", _JSON_OPTIONS)

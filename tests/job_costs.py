@@ -4,12 +4,17 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 
-_TOTALS = {"shuffled": "shuffleWriteBytes", "shuffled_rows": "shuffleWriteRecords", "collected": "resultSize"}
+_TOTALS = {
+    "shuffled": "shuffleWriteBytes",
+    "shuffled_rows": "shuffleWriteRecords",
+    "collected": "resultSize",
+    "task_memory": "peakExecutionMemory",
+}
 
 
 @contextmanager
 def job_costs(spark):
-    """Gives a counter that is filled when the block ends: bytes ``shuffled`` and ``collected``, ``shuffled_rows``."""
+    """Gives a counter that is filled with the ``_TOTALS`` when the block ends. Sizes are in bytes."""
     context, group, costs = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
