@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwise.functions import statistics
 from lagwise.functions.columns import named
 from lagwise.functions.dates import microseconds
+from lagwise.operators.groups import MAX_BROADCAST_VALUES
 from lagwise.operators.profile import MAJOR_GAP_FACTOR
 from lagwise.operators.quantiles import quantiles
 from lagwise.operators.running import FirstAfter, LastBefore, SumBefore
@@ -15,6 +18,18 @@ from lagwise.operators.series import SeriesFrame
 from lagwise.sources.storage import materialize
 
 
+def superseded_rows(rows: DataFrame, winners: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """The rows that share their ``keys`` with one of the ``winners``, but not its ``identity``.
+
+    Only keys with several versions need a winner. If those are counted to be few, the rows are not shuffled.
+    """
+    listed = winners.select(*named(_key=F.struct(*keys), _winner=F.col(identity)))
+    if listed.count() * (len(keys) + 1) <= MAX_BROADCAST_VALUES:
+        listed = F.broadcast(listed)
+    same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
+    return rows.join(listed, [*same_key, F.col(identity) != F.col("_winner")], "left_semi")
+
+
 def blank_outliers(series: SeriesFrame) -> SeriesFrame:
     """The series with its outliers missing. ``outliers`` lists each row's, by ``column_name`` and ``value``."""
     spread = series.summarise(mean=statistics.mean("value"), std=statistics.sample_std("value"))
@@ -67,7 +82,7 @@ def _with_steps(series: SeriesFrame) -> DataFrame:
     """The rows with the ``_gap`` to the row before and their series' ``_step``, in microseconds."""
     now = microseconds(series.order[0])
     gapped = series.over_past(1, lambda past: {"_gap": now - F.lag(now).over(past)}).rows
-    stored = materialize(gapped.select(*series.rows.columns, "_gap"))
+    stored = materialize(gapped.select(*series.rows.columns, "_gap"), compact=True)
     gaps = SeriesFrame.of(stored.drop(*series.slots), series.order, series.keys, ["_gap"], series.groups)
     steps = quantiles(gaps, {"_step": 0.5}, interpolate=False).select(*series.keys, F.col("_step").cast("bigint"))
     return series.with_rows(stored).attach(steps).rows

@@ -42,13 +42,15 @@ def series_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the ``repaired`` series, and a ``quarantine`` of superseded readings and outlying values with the reason.
     """
-    readings = read_table(spark, data_dir, "readings")
-    kept = materialize(latest_versions(readings.drop("remark"), ["series_id", "ts"], ["arrived_at", "row_id"]))
+    readings, moment = read_table(spark, data_dir, "readings"), ["series_id", "ts"]
+    latest = latest_versions(readings.drop("remark"), moment, ["arrived_at", "row_id"], _resent=F.count("*") > 1)
+    kept = materialize(latest.drop("arrived_at"), compact=True)
     regular = repair.regularise(repair.blank_outliers(as_series(kept).narrowed())).to_frame()
-    place = ["series_id", "ts", "row_id"]
+    place = [*moment, "row_id"]
+    replaced = repair.superseded_rows(readings, kept.where("_resent"), moment, "row_id")
     with OutputFolder(spark, output_dir).publish() as draft:
         repaired = draft.keep("repaired", regular.withColumn("n_outliers", F.zeroifnull(F.array_size("outliers"))))
-        superseded = readings.join(kept, "row_id", "left_anti").withColumn("reason", F.lit("superseded"))
+        superseded = replaced.withColumn("reason", F.lit("superseded"))
         outlying = repaired.select(*place, F.lit("outlier").alias("reason"), F.inline("outliers"))
         draft.parquet("quarantine", outlying.unionByName(superseded, allowMissingColumns=True))
     return repaired.select("series_id", "ts", "segment_no", "row_id", *READING_COLUMNS, "n_outliers", "n_filled")
