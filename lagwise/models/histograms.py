@@ -22,13 +22,15 @@ MAX_ROWS = 1 << 19
 HISTOGRAM_UNITS = 1 << 21
 MOMENT_UNITS = 1 << 43
 
-# So few windows are summed at a time that a count and a sum of residuals fit side by side in a double, exactly.
-_COUNT_BITS = 16
-_MOST_COUNTED = (1 << _COUNT_BITS) - 1
+# The count of such rows takes the low bits of a whole number, and the sum of their residuals the others.
+_COUNT_BITS = MAX_ROWS.bit_length()
 # Up to so many windows, one call for all features costs less than one for each.
 _FEW_WINDOWS = 768
-# From so many on, it pays to sum two lags in one go, by the pair of their codes.
-_MANY_WINDOWS = 24_000
+# From so many on, it pays to sum two features in one go, by the pair of their codes.
+_MANY_WINDOWS = 14_000
+# So many windows are summed, and so many transposed, at a time, which keeps the work in the processor's cache.
+_SUMMED_AT_ONCE = 100_000
+_TRANSPOSED_AT_ONCE = 512
 
 
 class Split(NamedTuple):
@@ -132,54 +134,50 @@ class Windows(NamedTuple):
         steps, scale, splits, wanted = question
         windows = self.less(steps)
         leaves, fitted = self.leaves(splits), ~(np.isnan(self.residuals) | self.held_out)
+        if wanted:
+            windows = windows._replace(codes=np.stack(list(self.codes.T), axis=1))
         histograms = [windows.histogram(((leaves == leaf) & fitted).nonzero()[0], scale) for leaf in wanted]
-        return (Tally() if splits else windows._totals(scale))._replace(histograms=histograms)
+        return (Tally() if splits else windows.totals(scale))._replace(histograms=histograms)
 
     def leaves(self, splits: Sequence[Split]) -> np.ndarray:
         """Each window's leaf in the tree that these splits make."""
         columns, leaves = np.ascontiguousarray(self.codes.T), np.zeros(len(self.residuals), np.uint8)
         for new_leaf, (leaf, feature, code, missing_right, _) in enumerate(splits, start=1):
             lag, column = divmod(feature, len(columns))
-            codes = columns[column, lag : lag + len(leaves)]
-            # Subtracting one wraps the missing code around to the top.
-            right = codes - 1 >= code if missing_right else codes > code
+            right = goes_right(columns[column, lag : lag + len(leaves)], code, missing_right)
             move_right(leaves, right, leaf, new_leaf)
         return leaves
 
     def histogram(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:
-        """The histogram of the windows with these ``numbers``."""
-        if len(numbers) > _MOST_COUNTED:
-            parts = np.array_split(numbers, len(numbers) // _MOST_COUNTED + 1)
-            return sum(self.histogram(part, scale) for part in parts)
+        """The histogram of the windows with these ascending ``numbers``."""
+        rows = np.ascontiguousarray(self.codes)
+        n_features = (len(rows) - len(self.residuals)) * rows.shape[1]
+        # A window's features are neighbouring bytes. An odd number of them is made even by the byte that follows.
+        shape = len(self.residuals), n_features + n_features % 2
+        features = np.ndarray(shape, np.uint8, rows, strides=(rows.shape[1], 1))
+        layers = np.zeros((2 + scale.is_weighted, shape[1], self.bins), np.int64)
+        for start in range(0, len(numbers), _SUMMED_AT_ONCE):
+            part = numbers[start : start + _SUMMED_AT_ONCE]
+            amounts = [(self.units(part, scale) << _COUNT_BITS) + 1]
+            if scale.is_weighted:
+                weights = np.ceil(self._weights_at(part) / scale.heaviest * HISTOGRAM_UNITS)
+                amounts.append(np.full(len(part), weights, np.int64))
+            (_add_singly if len(part) < _MANY_WINDOWS else _add_in_pairs)(layers[1:], features, part, amounts)
+        np.bitwise_and(layers[1], (1 << _COUNT_BITS) - 1, out=layers[0])
+        layers[1] >>= _COUNT_BITS
+        return layers[:, :n_features]
+
+    def units(self, numbers: np.ndarray, scale: Scale) -> np.ndarray:
+        """The weighted residuals of some windows, as whole numbers of the scale's ``sum_unit``."""
         shares = self._weights_at(numbers) / scale.heaviest
-        units = np.rint(shares * look_up(self.residuals, numbers) / scale.reach * HISTOGRAM_UNITS)
-        both = self._sum_by_code(numbers, units * (1 << _COUNT_BITS) + 1).astype(np.int64)
-        layers = np.empty((2 + scale.is_weighted, *both.shape), np.int64)
-        np.bitwise_and(both, _MOST_COUNTED, out=layers[0])
-        np.right_shift(both, _COUNT_BITS, out=layers[1])
-        if scale.is_weighted:
-            layers[2] = self._sum_by_code(numbers, np.full(len(numbers), np.ceil(shares * HISTOGRAM_UNITS)))
-        return layers
-
-    def _sum_by_code(self, numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        columns, window_size = np.ascontiguousarray(self.codes.T), len(self.codes) - len(self.residuals)
-        width, n_lags, bins = len(columns), window_size + window_size % 2, self.bins
-        # The lags of a window's column are neighbouring bytes, which are fetched as one item.
-        runs = np.ndarray((len(self.residuals), width), f"V{n_lags}", columns, strides=(1, len(self.codes)))
-        if len(numbers) <= _FEW_WINDOWS:
-            firsts = np.arange(0, n_lags * width * bins, bins).reshape(n_lags, width).T.ravel()
-            cells = np.ascontiguousarray(runs[numbers]).view(np.uint8) + firsts
-            sums = np.bincount(cells.ravel(), amounts.repeat(len(firsts)), len(firsts) * bins)
-        else:
-            lags = (column[numbers].view(np.uint8).reshape(-1, n_lags) for column in runs.T)
-            sums = np.stack([_sum_by_lag(codes, amounts, bins) for codes in lags], axis=1)
-        return sums.reshape(-1, bins)[: window_size * width]
+        return np.rint(shares * look_up(self.residuals, numbers) / scale.reach * HISTOGRAM_UNITS).astype(np.int64)
 
     def _weights_at(self, numbers: np.ndarray) -> np.ndarray:
         """The weights of some windows, or the one weight that all share."""
         return self.weights[numbers] if isinstance(self.weights, np.ndarray) else np.float64(self.weights)
 
-    def _totals(self, scale: Scale | None) -> Tally:
+    def totals(self, scale: Scale | None) -> Tally:
+        """The extremes and, given a ``scale``, the moments."""
         present = ~np.isnan(self.residuals)
         residuals, weights = self.residuals[present], self._weights_at(present)
         if not len(residuals):
@@ -197,12 +195,48 @@ class Windows(NamedTuple):
         return Tally(extremes, np.array([(total - held, held) for total, held in moments], object))
 
 
-def _sum_by_lag(codes: np.ndarray, amounts: np.ndarray, bins: int) -> np.ndarray:
-    """The amounts by lag and code, from a matrix with a row per window and an even number of lags."""
-    if len(codes) < _MANY_WINDOWS:
-        return np.array([np.bincount(lag, amounts, bins) for lag in codes.T])
-    sums, ones = [], np.ones(bins)
-    for pair in codes.view("<u2").T:
-        joint = np.bincount(pair, amounts, bins * 256).reshape(bins, 256)[:, :bins]
-        sums += [ones @ joint, joint @ ones]
-    return np.array(sums)
+def goes_right(codes: np.ndarray, code: int, missing_right: bool) -> np.ndarray:
+    """Which of a feature's ``codes`` a split at ``code`` moves into its new leaf."""
+    # Subtracting one wraps the missing code around to the top.
+    return codes - 1 >= code if missing_right else codes > code
+
+
+def _add_singly(layers: np.ndarray, features: np.ndarray, numbers: np.ndarray, amounts: Sequence[np.ndarray]) -> None:
+    """Add to each layer its amounts for the windows with these ``numbers``, by feature and code."""
+    codes = _rows_at(features, numbers)
+    for layer, own in zip(layers, amounts):
+        if len(numbers) <= _FEW_WINDOWS:
+            cells = codes + np.arange(0, layer.size, layer.shape[1])
+            np.add.at(layer.reshape(-1), cells.ravel(), own.repeat(len(layer)))
+        else:
+            for sums, feature in zip(layer, codes.T):
+                np.add.at(sums, feature.astype(np.intp), own)
+
+
+def _add_in_pairs(layers: np.ndarray, features: np.ndarray, numbers: np.ndarray, amounts: Sequence[np.ndarray]) -> None:
+    """Like :func:`_add_singly` in half as many additions: two features' sums are the margins of their joint table."""
+    span = features[numbers[0] : numbers[-1] + 1]
+    if 4 * len(span) < 5 * len(numbers):
+        # Adding zeros for the few windows in between costs less than picking out the others.
+        pairs, spread = span.view("<u2").T, np.zeros((len(layers), len(span)), np.int64)
+        for padded, own in zip(spread, amounts):
+            padded[numbers - numbers[0]] = own
+        amounts = spread
+    else:
+        pairs = np.empty((features.shape[1] // 2, len(numbers)), np.uint16)
+        for start in range(0, len(numbers), _TRANSPOSED_AT_ONCE):
+            part = slice(start, start + _TRANSPOSED_AT_ONCE)
+            pairs[:, part] = _rows_at(features, numbers[part]).view("<u2").T
+    bins = layers.shape[2]
+    for layer, own in zip(layers, amounts):
+        joint, margins = np.zeros((bins, 256), np.int64), np.zeros((len(pairs) + 1, 2, bins), np.int64)
+        for pair, so_far in zip(pairs, margins[1:]):
+            np.add.at(joint.reshape(-1), np.ascontiguousarray(pair), own)
+            so_far[:] = joint.sum(axis=0)[:bins], joint.sum(axis=1)
+        # The table is never cleared. Differences of its margins are exact even if it wraps around.
+        layer += np.diff(margins, axis=0).reshape(layer.shape)
+
+
+def _rows_at(features: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``features[numbers]``, fetching each row as one item."""
+    return features.view(f"V{features.shape[1]}")[:, 0][numbers].view(np.uint8).reshape(-1, features.shape[1])
