@@ -24,6 +24,7 @@ from pyspark import RDD, StorageLevel
 from lagwise.models.boosting import Learner
 from lagwise.models.histograms import Candidate, Question, Scale, Split, Tally, Windows
 from lagwise.models.splitting import next_level, with_candidates
+from lagwise.operators.kernels import reuse_freed_memory
 from lagwise.session import shipped_once
 from lagwise.settings import BoostSettings
 
@@ -117,6 +118,7 @@ def _answer(
     questions: _ByModel, depth: int, n_reducers: int, partition: int, batches: Iterable[_PlainBatch]
 ) -> Iterator[_Addressed]:
     _freeze_libraries()
+    reuse_freed_memory()
     place, asked = (depth, partition % n_reducers), _asked(questions, batches)
     return _sent(_added(((model, *place), windows.answer(question)) for model, windows, question in asked))
 
@@ -127,6 +129,7 @@ def _merge(tallies: Iterable[_Addressed]) -> Iterator[_Addressed]:
 
 def _search(asked: list[_ByModel], settings: dict, tallies: Iterable[_Addressed]) -> Iterator[tuple[int, tuple]]:
     _freeze_libraries()
+    reuse_freed_memory()
     totals = _added((address, fields) for address, fields in tallies if address[0] in asked[-1])
     for model in set(map(_MODEL_OF, totals)):
         level = {}
