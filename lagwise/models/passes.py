@@ -50,7 +50,7 @@ def boost_in_passes(batches: RDD[Batch], n_models: int, settings: BoostSettings)
     """Train all models together. The batches are cached, and a lost executor costs only their recomputation."""
     context, n_partitions = batches.context, batches.getNumPartitions()
     subtract, answer, merge, search = (shipped_once(context, work) for work in (_subtract, _answer, _merge, _search))
-    n_reducers = max(1, math.ceil(n_partitions / n_models / _PARTITIONS_PER_REDUCER))
+    n_reducers = max(1, math.ceil(n_partitions / _PARTITIONS_PER_REDUCER))
     n_searchers = max(1, min(n_models, n_partitions, context.defaultParallelism))
     learners, n_subtracted = [Learner(settings) for _ in range(n_models)], [0] * n_models
     cached = [batches.mapValues(tuple).persist(_CACHE_LEVEL)]

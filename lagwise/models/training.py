@@ -28,7 +28,8 @@ from lagwise.session import group_limit
 from lagwise.settings import BoostSettings, Settings
 
 _WINDOWS_PER_PIECE = 2_048
-_WINDOWS_PER_TASK = 4_000_000
+# A task reads its windows batch by batch; so many make a cached block of about 200 MB.
+_WINDOWS_PER_TASK = 12_000_000
 _PIECE = {"model": "int", "start": "bigint", **dict.fromkeys(["codes", "targets", "weights", "held_out"], "binary")}
 
 
@@ -84,17 +85,25 @@ def train_models(
     return {key: learner.model(cuts[key.pool], settings.window_size) for key, learner in zip(keys, learners)}
 
 
-def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-    """Cut each model's windows into slices of about a task's share, at least two, and deal the slices in turn.
+def slice_counts(sizes: Sequence[int], cores: int, least_per_task: int) -> tuple[list[int], int]:
+    """Into how many slices to cut models with so many windows, and over how many tasks to deal those in turn.
 
-    A model that few tasks hold sends few histograms.
+    A pass lasts as long as its slowest task. So tasks come in whole waves over the cores, and a large model has a
+    slice in every task: none idles while that model has large leaves or after another has stopped. Each slice
+    sends histograms of its own, so a small model is cut only as far as the cores need, and at least in two.
     """
-    spark = pieces.sparkSession
-    worth_a_task = min(math.ceil(sum(sizes) / group_limit(spark)), spark.sparkContext.defaultParallelism)
-    n_tasks = max(2, worth_a_task, math.ceil(sum(sizes) / _WINDOWS_PER_TASK))
-    slices = [max(2, math.ceil(size * n_tasks / sum(sizes))) for size in sizes]
+    total = sum(sizes)
+    waves = math.ceil(total / cores / _WINDOWS_PER_TASK)
+    n_tasks = max(2, min(math.ceil(total / min(least_per_task, _WINDOWS_PER_TASK)), waves * cores))
+    wanted = [n_tasks if 2 * size >= n_tasks * MAX_ROWS else math.ceil(size / MAX_ROWS) for size in sizes]
+    slices = [max(2, math.ceil(size * n_tasks / total), count) for size, count in zip(sizes, wanted)]
     # Further tasks would not lighten the busiest one.
-    n_tasks = math.ceil(sum(slices) / math.ceil(sum(slices) / n_tasks))
+    return slices, math.ceil(sum(slices) / math.ceil(sum(slices) / n_tasks))
+
+
+def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    spark = pieces.sparkSession
+    slices, n_tasks = slice_counts(sizes, spark.sparkContext.defaultParallelism, group_limit(spark))
     first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
     placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash(*series_keys, "start"), count))
     return placed.sortWithinPartitions("model").select(*_PIECE)
