@@ -7,10 +7,10 @@ shuffle deals every model's pieces over the tasks, and :mod:`lagwise.models.pass
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, groupby
-from operator import attrgetter
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -106,7 +106,8 @@ def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -
     slices, n_tasks = slice_counts(sizes, spark.sparkContext.defaultParallelism, group_limit(spark))
     first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
     placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash(*series_keys, "start"), count))
-    return placed.sortWithinPartitions("model").select(*_PIECE)
+    # A sort here would tie the whole query plan to every task of every pass, and each would report all its metrics.
+    return placed.select(*_PIECE)
 
 
 def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], window_size: int) -> Columns:
@@ -127,15 +128,15 @@ def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], wind
 
 
 def _batches(pieces: Iterable[Row], bins: Sequence[int], window_size: int) -> Iterator[Batch]:
-    for model, own in groupby(pieces, attrgetter("model")):
-        waiting, rows = [], 0
-        for piece in own:
-            if rows + len(piece.held_out) >= MAX_ROWS:
-                yield model, _join(waiting, bins[model], window_size)
-                waiting, rows = [], 0
-            waiting.append((piece.codes, piece.targets, piece.weights, piece.held_out))
-            rows += len(piece.held_out)
-        yield model, _join(waiting, bins[model], window_size)
+    waiting, rows = defaultdict(list), Counter()
+    for model, _, codes, targets, weights, held_out in pieces:
+        if rows[model] + len(held_out) >= MAX_ROWS:
+            yield model, _join(waiting.pop(model), bins[model], window_size)
+            rows[model] = 0
+        waiting[model].append((codes, targets, weights, held_out))
+        rows[model] += len(held_out)
+    for model in list(waiting):
+        yield model, _join(waiting.pop(model), bins[model], window_size)
 
 
 def _join(pieces: Sequence[tuple], bins: int, window_size: int) -> Windows:
