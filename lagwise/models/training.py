@@ -111,9 +111,12 @@ def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -
 
 
 def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], window_size: int) -> Columns:
-    """Cut a block into pieces that start with the rows before their first window, so any can follow any."""
+    """Cut a block into pieces that start with the rows before their first window, so any can follow any.
+
+    If all the block's weights are 1, its pieces leave them out.
+    """
     values, weights, index = arrays_matrix(block.arrow("values")), block["weight"], block["row_index"]
-    pool, pieces = block["pool"][0], []
+    pool, pieces, is_weighted = block["pool"][0], [], (weights[~np.isnan(weights)] != 1).any()
     codes = binning.encode(values, cuts[pool]) if pool in cuts else None
     for model, (_, horizon, column) in ((model, key) for model, key in enumerate(keys) if key.pool == pool):
         used = ~np.isnan(weights) & (index >= window_size + horizon - 1)
@@ -122,7 +125,8 @@ def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], wind
             first, last = places[start : start + _WINDOWS_PER_PIECE][[0, -1]]
             span = np.arange(first - window_size, last + 1)
             own = np.where(span >= first, targets[span], np.nan)
-            arrays = codes[span - (horizon - 1)], own, weights[span], block["held_out"][span]
+            own_weights = weights[span] if is_weighted else np.empty(0)
+            arrays = codes[span - (horizon - 1)], own, own_weights, block["held_out"][span]
             pieces.append((model, index[first], *(array.tobytes() for array in arrays)))
     return as_columns(list(_PIECE), pieces)
 
@@ -140,8 +144,10 @@ def _batches(pieces: Iterable[Row], bins: Sequence[int], window_size: int) -> It
 
 
 def _join(pieces: Sequence[tuple], bins: int, window_size: int) -> Windows:
+    if any(weights for _, _, weights, _ in pieces):
+        pieces = [(*rest, weights or np.ones(len(held)).tobytes(), held) for *rest, weights, held in pieces]
     kinds = (np.uint8, np.float64, np.float64, np.bool_)
     codes, *per_row = map(np.frombuffer, map(b"".join, zip(*pieces)), kinds)
     targets, weights, held_out = (array[window_size:] for array in per_row)
-    weights = 1.0 if (weights[~np.isnan(targets)] == 1).all() else weights
+    weights = 1.0 if not len(weights) or (weights[~np.isnan(targets)] == 1).all() else weights
     return Windows(np.asfortranarray(codes.reshape(len(per_row[0]), -1)), targets, weights, held_out, bins)
