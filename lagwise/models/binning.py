@@ -35,9 +35,19 @@ def cut_points(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
 
 def column_cuts(rows: np.ndarray, bins: int) -> list[np.ndarray]:
     """What :func:`fit_cuts` gives, for the columns of a matrix that one task holds."""
-    fractions, exponents = np.frexp(rows)
-    rounded = np.ldexp(np.rint(np.ldexp(fractions, _SIGNIFICANT_BITS + 1)), exponents - _SIGNIFICANT_BITS - 1)
-    return [cut_points(*np.unique(column[~np.isnan(column)], return_counts=True), bins) for column in rounded.T]
+    return [cut_points(*np.unique(own[~np.isnan(own)], return_counts=True), bins) for own in _rounded(rows).T]
+
+
+def count_values(rows: np.ndarray) -> Columns:
+    """The ``count`` of each rounded ``value`` in each ``column`` of a matrix. Missing values count as one, NaN."""
+    values, counts = zip(*(np.unique(_rounded(column), return_counts=True) for column in rows.T))
+    columns = np.repeat(np.arange(len(values)), list(map(len, values)))
+    return {"column": columns, "value": np.concatenate(values), "count": np.concatenate(counts)}
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(np.ldexp(fractions, _SIGNIFICANT_BITS + 1)), exponents - _SIGNIFICANT_BITS - 1)
 
 
 def n_codes(cuts: Sequence[np.ndarray]) -> int:
@@ -57,13 +67,9 @@ def threshold(cuts: Sequence[np.ndarray], feature: int, code: int) -> float:
     return -np.inf if code == 0 else np.inf if code > len(points) else float(points[code - 1])
 
 
-def fit_cuts(rows: DataFrame, bins: int) -> dict[int, PoolCuts]:
-    """For each of a few ``pool`` numbers, the cut points of each position of ``values``, from all its rows."""
-    value = F.col("value")
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - _SIGNIFICANT_BITS)
-    rounded = F.coalesce(F.rint(F.try_divide(value, unit)) * unit, value * 0).alias("value")
-    cells = rows.select("pool", F.posexplode("values").alias("column", "value"))
-    counted = cells.groupBy("pool", "column", rounded).count()
+def fit_cuts(value_counts: DataFrame, bins: int) -> dict[int, PoolCuts]:
+    """For each of a few ``pool`` numbers, each column's cut points, from the :func:`count_values` of all its rows."""
+    counted = value_counts.groupBy("pool", "column", "value").agg(F.sum("count").alias("count"))
 
     def kernel(group: Group) -> Columns:
         values, counts = group.columns(["value", "count"])

@@ -1,6 +1,6 @@
 """Training boosted-tree models, one per column and horizon, on the lag windows of many series.
 
-The rows are coded once and packed into pieces, at a few bytes per row however wide the window is. One
+The rows are ordered and coded once and packed into pieces, at a few bytes per row however wide the window is. One
 shuffle deals every model's pieces over the tasks, and :mod:`lagwise.models.passes` trains all models at once.
 """
 
@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lagwise.functions.columns import named
 from lagwise.models import binning
@@ -30,7 +34,11 @@ from lagwise.settings import BoostSettings, Settings
 _WINDOWS_PER_PIECE = 2_048
 # A task reads its windows batch by batch; so many make a cached block of about 200 MB.
 _WINDOWS_PER_TASK = 12_000_000
-_PIECE = {"model": "int", "start": "bigint", **dict.fromkeys(["codes", "targets", "weights", "held_out"], "binary")}
+_VALUES_AT_ONCE = 1 << 20
+_BLOCK = {"pool": "bigint", **dict.fromkeys(["positions", "values", "weights", "held_out"], "binary")}
+_BLOCK_KINDS = (np.int64, np.float64, np.float64, np.bool_)
+_COUNTS = {"pool": "bigint", "column": "int", "value": "double", "count": "bigint"}
+_PIECE = {"model": "int", "salt": "bigint", **dict.fromkeys(["codes", "targets", "weights", "held_out"], "binary")}
 
 
 class ModelKey(NamedTuple):
@@ -41,6 +49,28 @@ class ModelKey(NamedTuple):
     column: int
 
 
+class _Block(NamedTuple):
+    """Consecutive rows of a ``series``, which goes by a hash of its key. Packed, they are one row of a table."""
+
+    series: int
+    pool: int
+    positions: np.ndarray
+    values: np.ndarray
+    weights: np.ndarray
+    held_out: np.ndarray
+
+    @staticmethod
+    def pack(rows: Group) -> Columns:
+        arrays = rows["row_index"], arrays_matrix(rows.arrow("values")), rows["weight"], rows["held_out"]
+        packed = (array.tobytes() for array in map(np.asarray, arrays, _BLOCK_KINDS))
+        return as_columns(list(_BLOCK), [(rows["pool"][0], *packed)])
+
+    @classmethod
+    def unpack(cls, series: int, pool: int, *packed: bytes) -> _Block:
+        positions, values, weights, held_out = map(np.frombuffer, packed, _BLOCK_KINDS)
+        return cls(series, pool, positions, values.reshape(len(positions), -1), weights, held_out)
+
+
 def is_held_out(settings: BoostSettings, *identity: Column | str) -> Column:
     """Whether a training window validates instead of fitting: at random, but the same in every run."""
     share = settings.validation_fraction if settings.early_stopping else 0.0
@@ -66,7 +96,20 @@ def train_models(
         "row_index",
         *named(pool=F.lit(pool), values=values, weight=F.when(~F.col("_overlap"), weight), held_out=held_out),
     )
-    pools = binning.fit_cuts(rows.where(F.isnotnull("weight")), settings.boosting.max_bins)
+    blocks = map_groups(rows, series.block_keys, _Block.pack, _ddl(_BLOCK), ["row_index"])
+    # Both the cuts and the codes need the ordered rows. Memory is left to the windows, which every pass reads.
+    blocks.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _train_on_blocks(blocks, series.keys, settings, horizons)
+    finally:
+        blocks.unpersist()
+
+
+def _train_on_blocks(
+    blocks: DataFrame, series_keys: Sequence[str], settings: Settings, horizons: Sequence[int]
+) -> dict[ModelKey, Model]:
+    blocks = blocks.select(F.hash(*series_keys).alias("series"), *_BLOCK)
+    pools = binning.fit_cuts(_map_blocks(blocks, _count_values, _COUNTS), settings.boosting.max_bins)
     keys = [
         ModelKey(number, horizon, column)
         for number, (cuts, _) in pools.items()
@@ -76,9 +119,8 @@ def train_models(
     if not keys:
         return {}
     cuts = {number: found.cuts for number, found in pools.items()}
-    pack = partial(_pack, keys=keys, cuts=cuts, window_size=settings.window_size)
-    pieces = map_groups(rows, series.block_keys, pack, ", ".join(map(" ".join, _PIECE.items())), ["row_index"])
-    dealt = _deal(pieces, series.keys, [pools[key.pool].n_rows for key in keys])
+    pieces = _map_blocks(blocks, partial(_pieces, keys=keys, cuts=cuts, window_size=settings.window_size), _PIECE)
+    dealt = _deal(pieces, [pools[key.pool].n_rows for key in keys])
     bins = [binning.n_codes(cuts[key.pool]) for key in keys]
     batches = dealt.rdd.mapPartitions(partial(_batches, bins=bins, window_size=settings.window_size))
     learners = boost_in_passes(batches, len(keys), settings.boosting)
@@ -101,34 +143,71 @@ def slice_counts(sizes: Sequence[int], cores: int, least_per_task: int) -> tuple
     return slices, math.ceil(sum(slices) / math.ceil(sum(slices) / n_tasks))
 
 
-def _deal(pieces: DataFrame, series_keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+def _deal(pieces: DataFrame, sizes: Sequence[int]) -> DataFrame:
     spark = pieces.sparkSession
     slices, n_tasks = slice_counts(sizes, spark.sparkContext.defaultParallelism, group_limit(spark))
     first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
-    placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash(*series_keys, "start"), count))
+    placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash("salt"), count))
     # A sort here would tie the whole query plan to every task of every pass, and each would report all its metrics.
     return placed.select(*_PIECE)
 
 
-def _pack(block: Group, keys: Sequence[ModelKey], cuts: Mapping[int, list], window_size: int) -> Columns:
+def _ddl(fields: Mapping[str, str]) -> str:
+    return ", ".join(map(" ".join, fields.items()))
+
+
+def _map_blocks(blocks: DataFrame, kernel: Callable[[list[_Block]], Columns], fields: Mapping[str, str]) -> DataFrame:
+    """What ``kernel`` makes of packed blocks. It gets many of one pool at a time, with a bounded number of values."""
+    schema = to_arrow_schema(StructType.fromDDL(_ddl(fields)))
+
+    def answers(waiting: list[_Block]) -> Iterator[pa.RecordBatch]:
+        for pool in {block.pool for block in waiting}:
+            found = kernel([block for block in waiting if block.pool == pool])
+            yield pa.record_batch([pa.array(found[own.name], own.type, from_pandas=True) for own in schema], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_values = [], 0
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            waiting.append(_Block.unpack(*(cell.as_py() for cell in row)))
+            n_values += waiting[-1].values.size
+            if n_values >= _VALUES_AT_ONCE:
+                yield from answers(waiting)
+                waiting, n_values = [], 0
+        yield from answers(waiting)
+
+    return blocks.mapInArrow(run, _ddl(fields))
+
+
+def _count_values(blocks: Sequence[_Block]) -> Columns:
+    counted = binning.count_values(np.concatenate([block.values[~np.isnan(block.weights)] for block in blocks]))
+    return {"pool": np.full(len(counted["count"]), blocks[0].pool), **counted}
+
+
+def _pieces(blocks: Sequence[_Block], keys: Sequence[ModelKey], cuts: Mapping[int, list], window_size: int) -> Columns:
+    pieces = (_cut(block, keys, cuts[block.pool], window_size) for block in blocks if block.pool in cuts)
+    return as_columns(list(_PIECE), list(chain.from_iterable(pieces)))
+
+
+def _cut(block: _Block, keys: Sequence[ModelKey], cuts: list, window_size: int) -> Iterator[tuple]:
     """Cut a block into pieces that start with the rows before their first window, so any can follow any.
 
     If all the block's weights are 1, its pieces leave them out.
     """
-    values, weights, index = arrays_matrix(block.arrow("values")), block["weight"], block["row_index"]
-    pool, pieces, is_weighted = block["pool"][0], [], (weights[~np.isnan(weights)] != 1).any()
-    codes = binning.encode(values, cuts[pool]) if pool in cuts else None
-    for model, (_, horizon, column) in ((model, key) for model, key in enumerate(keys) if key.pool == pool):
+    series, pool, index, values, weights, held_out = block
+    codes, is_weighted = binning.encode(values, cuts), (weights[~np.isnan(weights)] != 1).any()
+    models = [(model, key) for model, key in enumerate(keys) if key.pool == pool]
+    for horizon in {key.horizon for _, key in models}:
         used = ~np.isnan(weights) & (index >= window_size + horizon - 1)
-        targets, places = np.where(used, values[:, column], np.nan), used.nonzero()[0]
+        places = used.nonzero()[0]
         for start in range(0, len(places), _WINDOWS_PER_PIECE):
             first, last = places[start : start + _WINDOWS_PER_PIECE][[0, -1]]
             span = np.arange(first - window_size, last + 1)
-            own = np.where(span >= first, targets[span], np.nan)
-            own_weights = weights[span] if is_weighted else np.empty(0)
-            arrays = codes[span - (horizon - 1)], own, own_weights, block["held_out"][span]
-            pieces.append((model, index[first], *(array.tobytes() for array in arrays)))
-    return as_columns(list(_PIECE), pieces)
+            targets = np.where(used[span] & (span >= first), values[span].T, np.nan)
+            features = codes[span - (horizon - 1)].tobytes()
+            shared = weights[span].tobytes() if is_weighted else b"", held_out[span].tobytes()
+            for model, key in models:
+                if key.horizon == horizon:
+                    yield model, series + int(index[first]), features, targets[key.column].tobytes(), *shared
 
 
 def _batches(pieces: Iterable[Row], bins: Sequence[int], window_size: int) -> Iterator[Batch]:

@@ -42,3 +42,20 @@ def test_blocks_with_and_without_weights_share_a_batch(spark, set_group_limit, l
     series, weights = series_of(spark, rows), np.where(np.arange(900) < 450, 1.0, 0.25)
     expected = train_locally(rows, SETTINGS.boosting, weights=weights)
     assert first_model(series, F.array(*series.slots), weight) == expected
+
+
+def test_the_rows_are_computed_once_and_released(spark):
+    rows, seen = walk(900, 0.02, 6), spark.sparkContext.accumulator(0)
+    series, cached = series_of(spark, rows), set(spark.sparkContext._jsc.getPersistentRDDs())
+    values = F.udf(lambda row: seen.add(1) or row, "array<double>")(F.array(*series.slots))
+    assert first_model(series, values, F.lit(1.0)) == train_locally(rows, SETTINGS.boosting)
+    assert seen.value == len(rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_counting_a_few_blocks_at_a_time_gives_the_same_model(spark, set_group_limit, monkeypatch):
+    set_group_limit(20)
+    monkeypatch.setattr(training, "_VALUES_AT_ONCE", 100)
+    rows = walk(900, 0.02, 6)
+    series = series_of(spark, rows)
+    assert first_model(series, F.array(*series.slots), F.lit(1.0)) == train_locally(rows, SETTINGS.boosting)
