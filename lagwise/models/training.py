@@ -7,6 +7,7 @@ shuffle deals every model's pieces over the tasks, and :mod:`lagwise.models.pass
 from __future__ import annotations
 
 import math
+from binascii import a2b_base64
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -149,7 +150,8 @@ def _deal(pieces: DataFrame, sizes: Sequence[int]) -> DataFrame:
     first, count = (F.lit(numbers)[F.col("model")] for numbers in (list(accumulate(slices, initial=0)), slices))
     placed = pieces.repartitionById(n_tasks, first + F.pmod(F.hash("salt"), count))
     # A sort here would tie the whole query plan to every task of every pass, and each would report all its metrics.
-    return placed.select(*_PIECE)
+    # Spark hands bytes to a Python RDD by recoding them one by one, but copies ASCII text as it is.
+    return placed.select("model", *(F.base64(name) for name, kind in _PIECE.items() if kind == "binary"))
 
 
 def _ddl(fields: Mapping[str, str]) -> str:
@@ -212,7 +214,8 @@ def _cut(block: _Block, keys: Sequence[ModelKey], cuts: list, window_size: int)
 
 def _batches(pieces: Iterable[Row], bins: Sequence[int], window_size: int) -> Iterator[Batch]:
     waiting, rows = defaultdict(list), Counter()
-    for model, _, codes, targets, weights, held_out in pieces:
+    for model, *texts in pieces:
+        codes, targets, weights, held_out = map(a2b_base64, texts)
         if rows[model] + len(held_out) >= MAX_ROWS:
             yield model, _join(waiting.pop(model), bins[model], window_size)
             rows[model] = 0

@@ -59,3 +59,13 @@ def test_counting_a_few_blocks_at_a_time_gives_the_same_model(spark, set_group_l
     rows = walk(900, 0.02, 6)
     series = series_of(spark, rows)
     assert first_model(series, F.array(*series.slots), F.lit(1.0)) == train_locally(rows, SETTINGS.boosting)
+
+
+def test_pieces_reach_python_as_text_and_lose_no_byte(spark):
+    codes, targets = np.arange(256, dtype=np.uint8), np.append(np.linspace(-1, 1, 255), np.nan)
+    piece = 0, 0, codes.tobytes(), targets.tobytes(), b"", bytes(256)
+    dealt = training._deal(spark.createDataFrame([piece], training._ddl(training._PIECE)), [256])
+    assert "binary" not in dict(dealt.dtypes).values()
+    ((_, windows),) = training._batches(dealt.collect(), [256], WINDOW)
+    np.testing.assert_array_equal(windows.codes[:, 0], codes)
+    np.testing.assert_array_equal(windows.residuals, targets[WINDOW:])
